@@ -1,0 +1,32 @@
+"""Submitting independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """Apply ``action`` to each item from its own thread, so that one job's idle cores serve the next.
+
+    Results keep the order of ``items``. The threads inherit the caller's job group and tags, so
+    cancelling the caller cancels them too.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions side by side and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

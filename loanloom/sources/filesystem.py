@@ -1,0 +1,57 @@
+"""Folder listings and small files on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, addressed like the paths given to ``spark.read``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def subfolders(self) -> list[str]:
+        """Sorted names of the folders inside, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def file_count(self) -> int:
+        """Number of files at any depth; 0 if the folder does not exist."""
+        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
+    def size(self) -> int:
+        """Number of bytes at any depth."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        stream = self._fs.create(self._path)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def create_temporary_folder(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its contents. Only for folders that the caller itself has made."""
+        self._fs.delete(self._path, True)

@@ -1,0 +1,19 @@
+"""Tables made of a few values that are already at hand: settings, weights and metrics."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """The given tuples as a DataFrame.
+
+    They travel as one Arrow batch, which Spark plans as a local relation of known size; a plain
+    list would be read through Python workers each time the table is used.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -1,0 +1,54 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanloom.errors import LoanloomError
+from loanloom.sources.filesystem import Location
+from loanloom.sources.versions import write_table
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise LoanloomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="loanloom-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    Location(spark, path).create_temporary_folder()
+    return path
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them, with their partitions and order, for several readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, whose columns can be pruned and whose size is known."""
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of the block; lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,0 +1,99 @@
+"""The document store: ``<root>/<database>/<collection>``, each collection a keyed Parquet table."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.errors import LoanloomError, require_columns
+from loanloom.operators.reshape import union_named
+from loanloom.schemas import BORROWER, COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType
+from loanloom.sources.filesystem import Location
+from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
+
+DEFAULT_DATABASE = "credit"
+
+Conditions = Mapping[str, object]
+
+# A document has a line id if it came from the feed, and a number of source rows if from a backfill.
+_ORIGIN_COLUMNS = {LINE_ID: "bigint", "n_source_rows": "bigint"}
+# Any feed line replaces a backfilled document, and a later backfill replaces an earlier one.
+_VERSION = f"coalesce({LINE_ID}, {BATCH_ID} - {2**63 - 1})"
+
+
+class Collection(KeyedTable):
+    """The documents of one record type, keyed by ``doc_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, record: RecordType):
+        super().__init__(spark, path, {DOC_ID: "string", **_ORIGIN_COLUMNS, **record.columns}, [DOC_ID], _VERSION)
+        self.record = record
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        absent = {name: F.lit(None) for name in _ORIGIN_COLUMNS if name not in rows.columns}
+        return super().upsert(rows.withColumns(absent), batch_id)
+
+    def find(self, conditions: Conditions | None = None) -> DataFrame:
+        """The current documents whose fields, named in either case, have exactly the given values."""
+        wanted = {name.lower(): value for name, value in (conditions or {}).items()}
+        require_columns(self.columns, wanted, self.record.collection)
+        documents = self.read()
+        for name, value in wanted.items():
+            documents = documents.where(F.col(name).eqNullSafe(F.lit(value)))
+        return documents
+
+    def find_one(self, conditions: Conditions | None = None) -> Row | None:
+        """The matching document with the lowest key."""
+        return self.find(conditions).orderBy(*self.record.key).first()
+
+    def count(self, conditions: Conditions | None = None) -> int:
+        return self.find(conditions).count()
+
+
+def database_names(spark: SparkSession, root: str) -> list[str]:
+    """The databases of a store: its folders that hold a collection."""
+    return [name for name in Location(spark, root).subfolders() if Database(spark, root, name).collection_names()]
+
+
+class Database:
+    """Up to three collections under one name."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str = DEFAULT_DATABASE):
+        self.spark = spark
+        self.path = f"{root}/{name}"
+        self._collections = {
+            record.collection: Collection(spark, f"{self.path}/{record.collection}", record) for record in RECORD_TYPES
+        }
+
+    def __getitem__(self, name: str) -> Collection:
+        if name not in self._collections:
+            raise LoanloomError(f"unknown collection {name!r}; expected one of {sorted(self._collections)}")
+        return self._collections[name]
+
+    def collection_names(self) -> list[str]:
+        """The collections that have been written, found by listing the store."""
+        return [name for name in Location(self.spark, self.path).subfolders() if name in self._collections]
+
+    def summary(self) -> DataFrame:
+        """One row per document of any collection, with its origin, its borrower and its ``amount``."""
+        shown = (DOC_ID, *_ORIGIN_COLUMNS, BORROWER)
+        parts = {
+            name: collection.read().selectExpr(*shown, f"{collection.record.amount} AS amount")
+            for name, collection in self._collections.items()
+        }
+        return union_named(parts, COLLECTION)
+
+    def overview(self, column: str, value: object) -> DataFrame:
+        """Per stored collection: ``n_documents``, ``n_matching`` the value, and an ``example_doc_id``."""
+
+        def counts(collection: Collection) -> DataFrame:
+            matches = F.col(column) == value if column in collection.columns else F.lit(False)
+            return collection.read().agg(
+                F.count("*").alias("n_documents"),
+                F.count_if(matches).alias("n_matching"),
+                F.min(DOC_ID).alias("example_doc_id"),
+            )
+
+        names = self.collection_names()
+        if not names:
+            raise LoanloomError(f"there are no collections in {self.path}")
+        return union_named({name: counts(self[name]) for name in names}, COLLECTION)

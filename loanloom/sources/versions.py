@@ -1,0 +1,67 @@
+"""Replacing a job's output without ever destroying the last good one.
+
+Each run writes into a new numbered folder under the output path and marks it complete at the
+end. Readers take the newest complete folder, so a run that stops halfway changes nothing for
+them and the next run simply takes its place. Earlier versions are left to the storage's
+retention rules.
+"""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loanloom.errors import LoanloomError
+from loanloom.sources.filesystem import Location
+
+_COMPLETE = "_COMPLETE"
+_VERSION_NAME = re.compile(r"v(\d+)")
+
+
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    matches = map(_VERSION_NAME.fullmatch, Location(spark, path).subfolders())
+    return sorted(int(match[1]) for match in matches if match)
+
+
+def _version_folder(path: str, number: int) -> str:
+    return f"{path}/v{number:06d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version under ``path``, if there is one."""
+    folders = (_version_folder(path, number) for number in reversed(_version_numbers(spark, path)))
+    return next((folder for folder in folders if Location(spark, f"{folder}/{_COMPLETE}").exists()), None)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder, which becomes the current version if the block ends without an error."""
+    folder = _version_folder(path, max(_version_numbers(spark, path), default=0) + 1)
+    yield folder
+    Location(spark, f"{folder}/{_COMPLETE}").write_text("")
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and return them as read from there."""
+    with new_version(rows.sparkSession, path) as folder:
+        return write_table(rows, folder)
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The current version's folder; it is an error if no run has completed."""
+    folder = current_version(spark, path)
+    if folder is None:
+        raise LoanloomError(f"nothing has been published at {path}")
+    return folder
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``publish`` last wrote to ``path``."""
+    return spark.read.parquet(published_folder(spark, path))
