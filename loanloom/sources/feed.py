@@ -8,18 +8,22 @@ integers. Of the valid lines with one key, that with the highest ``line_id`` is
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.json_values import typed_value
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.upserts import latest_per_key
-from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType
+from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
+from loanloom.sources.text_lines import with_line_id, with_origin
 
 FEED_TABLE = "feed_lines"
 LINE_COLUMNS = {LINE_ID: "bigint", "sent_at": "timestamp", "line_text": "string"}
 
+# Feed files hold raw lines (text) or rows of ``LINE_COLUMNS`` (json, parquet).
+FORMATS = ("text", "json", "parquet")
+
 # The variant column that holds a parsed line, and the path of the record's fields in it.
 PARSED = "parsed"
 DATA_PATH = "$[0].data"
@@ -32,6 +36,14 @@ _OBJECT_START = literal(r"\A\s*\{")
 _IS_ONE_OBJECT = f"try_variant_get({PARSED}, '$[1]', 'bigint') <=> {_CHECKSUM} AND line_text RLIKE {_OBJECT_START}"
 
 
+def read_feed(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
+    """The lines of feed files. Raw lines are numbered in reading order and dated by their file."""
+    if file_format == "text":
+        numbered = with_line_id(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+        return numbered.withColumnRenamed("modified_at", "sent_at").select(*LINE_COLUMNS)
+    return spark.read.load(path, file_format, ddl(LINE_COLUMNS), mode="FAILFAST", recursiveFileLookup=True)
+
+
 def field(column: str, sql_type: str) -> str:
     """SQL for a column of a parsed line's record; null if its field is absent or mistyped."""
     return typed_value(PARSED, f"{DATA_PATH}.{column.upper()}", sql_type)

@@ -48,6 +48,11 @@ class Collection(KeyedTable):
     def count(self, conditions: Conditions | None = None) -> int:
         return self.find(conditions).count()
 
+    def distinct(self, field: str) -> DataFrame:
+        """The non-null values that a field has among the current documents."""
+        require_columns(self.columns, [field.lower()], self.record.collection)
+        return self.read().select(field.lower()).where(F.col(field.lower()).isNotNull()).distinct()
+
 
 def database_names(spark: SparkSession, root: str) -> list[str]:
     """The databases of a store: its folders that hold a collection."""
@@ -73,6 +78,12 @@ class Database:
         """The collections that have been written, found by listing the store."""
         return [name for name in Location(self.spark, self.path).subfolders() if name in self._collections]
 
+    def existing(self, name: str) -> Collection:
+        """A collection that has been written; a mistyped path is an error and not an empty collection."""
+        if name not in self.collection_names():
+            raise LoanloomError(f"there is no collection {name!r} in {self.path}")
+        return self[name]
+
     def summary(self) -> DataFrame:
         """One row per document of any collection, with its origin, its borrower and its ``amount``."""
         shown = (DOC_ID, *_ORIGIN_COLUMNS, BORROWER)

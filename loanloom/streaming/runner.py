@@ -16,7 +16,6 @@ from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.text_lines import with_line_id, with_origin
 
 BATCH_SECONDS = 60
-FORMATS = ("text", "json", "parquet")
 
 # Raw lines get ids from their batch number times this, which bounds the lines in one batch.
 _IDS_PER_BATCH = 2**36
