@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from loanloom.cli import batch, feed, store
 from loanloom.errors import LoanloomError
-from loanloom.session import build_session
+from loanloom.runtime.session import build_session
 
 log = logging.getLogger(__name__)
 

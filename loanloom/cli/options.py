@@ -6,10 +6,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.schemas import LoanTables
+from loanloom.sinks.store import DEFAULT_DATABASE
+from loanloom.sinks.versions import publish
 from loanloom.sources.feed import FORMATS, read_feed
-from loanloom.sources.store import DEFAULT_DATABASE
-from loanloom.sources.tables import LoanTables
-from loanloom.sources.versions import publish
+from loanloom.sources.tables import read_loan_csvs, read_loan_tables
 
 Args = argparse.Namespace
 Option = Callable[[argparse.ArgumentParser], object]
@@ -56,7 +57,7 @@ def null_limit(default: float) -> Option:
 OUTPUT = option("--output", required=True, help="folder for the results")
 DATABASE = option("--database", default=DEFAULT_DATABASE)
 CSV_OPTIONS = option(
-    "--csv-option", type=name_and_value, action="append", default=[], metavar="NAME=VALUE", help="for Spark's CSV reader"
+    "--csv-option", type=name_and_value, action="append", default=[], metavar="NAME=VALUE", help="for the CSV reader"
 )
 TABLES = (
     option("--tables", required=True, help="folder of application_train, previous_application, installments_payments"),
@@ -75,8 +76,8 @@ RESULT = (
 
 def loan_tables(spark: SparkSession, args: Args) -> LoanTables:
     if args.table_format == "parquet":
-        return LoanTables.from_parquet(spark, args.tables)
-    return LoanTables.from_csv(spark, args.tables, dict(args.csv_option))
+        return read_loan_tables(spark, args.tables)
+    return read_loan_csvs(spark, args.tables, dict(args.csv_option))
 
 
 def feed_lines(spark: SparkSession, args: Args) -> DataFrame:

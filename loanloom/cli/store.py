@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from loanloom.cli.options import DATABASE, RESULT, TABLES, Args, Commands, deliver, loan_tables, name_and_value, option
 from loanloom.jobs import collections
 from loanloom.schemas import RECORD_TYPES
-from loanloom.sources.store import Collection, Database, database_names
+from loanloom.sinks.store import Collection, Database, database_names
 
 commands = Commands()
 

@@ -1,33 +1,63 @@
-"""Strictly typed reads of JSON values, as SQL text over a ``variant`` column.
+"""Strict reads of JSON text.
 
-Spark's JSON readers convert what they can: a number becomes text and ``"NaN"`` a number. Here a
-value counts only if it was written with the right JSON type.
+Left to itself, Spark's parser overlooks whatever follows the first value, accepts single quotes,
+reads ``"NaN"`` as a number and turns any value into text. Here a text counts only if it is exactly
+one JSON object, and a value only if it was written with the JSON type of its column.
 """
 
-from loanloom.functions.sql_text import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_FAULT = "fault"
+_CHECKSUM = "text checksum"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 
-def type_as_written(value: str) -> str:
-    """``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for JSON null.
+# The type to parse a column's field as, so that ``typed_value`` can tell whether it fits.
+PARSE_TYPES = {"int": "bigint", "bigint": "bigint", "double": "double", "string": "variant"}
 
-    A number with a fraction or an exponent is a double even if it is whole, as ``1.0`` is.
+
+def parse_object(text: Column, fields: str) -> Column:
+    """Parse ``text`` with the given DDL ``fields``; read the result with ``parsed_object`` and ``is_one_object``.
+
+    The text is parsed as the first element of an array whose second one holds the text's checksum.
+    The parser finds the checksum there only if the text was one complete value.
     """
-    return f"""CASE left(schema_of_variant({value}), 3)
-        WHEN 'BIG' THEN 'bigint' WHEN 'DEC' THEN 'double' WHEN 'DOU' THEN 'double' WHEN 'BOO' THEN 'boolean'
-        WHEN 'STR' THEN 'string' WHEN 'OBJ' THEN 'struct' WHEN 'ARR' THEN 'array' END"""
+    checksum = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]}'))
+    return F.from_json(framed, f"values array<struct<{fields}, `{_CHECKSUM}` string>>, {_FAULT} string", _STRICT)
+
+
+def parsed_object(parsed: Column) -> Column:
+    """The fields that ``parse_object`` found. One that is absent or of another type is null."""
+    return F.get(parsed["values"], 0)
+
+
+def _is_faultless(text: Column, parsed: Column) -> Column:
+    reached_end = F.get(parsed["values"], 1)[_CHECKSUM].eqNullSafe(F.xxhash64(text).cast("string"))
+    return parsed[_FAULT].isNull() & parsed_object(parsed).isNotNull() & reached_end
 
 
-def typed_value(variant: str, path: str, sql_type: str) -> str:
-    """The value at ``path`` as ``int``, ``bigint``, ``double`` or ``string``; null if absent or unfit.
+def is_one_object(text: Column, parsed: Column) -> Column:
+    """Whether ``text``, of which ``parse_object`` made ``parsed``, is exactly one well-formed object.
 
-    An integer fits a double. Text never fits a number, nor a number text.
+    The parser reports a mistyped field just like broken syntax. So the few texts with a fault are
+    parsed once more, with no field that could be mistyped.
     """
-    written = f"schema_of_variant(try_variant_get({variant}, {literal(path)}))"
-    value = f"try_variant_get({variant}, {literal(path)}, '{sql_type}')"
-    fits = {
-        "int": "= 'BIGINT'",
-        "bigint": "= 'BIGINT'",
-        "double": "NOT IN ('STRING', 'BOOLEAN')",
-        "string": "= 'STRING'",
-    }
-    return f"if({written} {fits[sql_type]}, {value}, NULL)"
+    return F.when(_is_faultless(text, parsed), True).otherwise(_is_faultless(text, parse_object(text, "any string")))
+
+
+def typed_value(value: str, sql_type: str) -> str:
+    """SQL that narrows a value parsed as ``PARSE_TYPES[sql_type]`` to ``sql_type``; null if it does not fit."""
+    if sql_type == "string":
+        return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
+    return f"try_cast({value} AS {sql_type})"
+
+
+def type_as_written(variant: str) -> str:
+    """SQL for ``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for JSON null.
+
+    A number with a fraction or an exponent is a double even if it is whole, as ``1.0`` is.
+    """
+    return f"""CASE left(schema_of_variant({variant}), 3)
+        WHEN 'BIG' THEN 'bigint' WHEN 'DEC' THEN 'double' WHEN 'DOU' THEN 'double' WHEN 'BOO' THEN 'boolean'
+        WHEN 'STR' THEN 'string' WHEN 'OBJ' THEN 'struct' WHEN 'ARR' THEN 'array' END"""

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.concurrency import map_concurrently
 from loanloom.operators.upserts import table_documents
-from loanloom.schemas import RECORD_TYPES, RecordType
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.schemas import RECORD_TYPES, LoanTables, RecordType
+from loanloom.sinks.store import Database
+from loanloom.sinks.versions import publish, read_published
 from loanloom.sources import feed
-from loanloom.sources.store import Database
-from loanloom.sources.tables import LoanTables
-from loanloom.sources.versions import publish, read_published
 
 
 def _load_number() -> int:

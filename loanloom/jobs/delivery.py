@@ -4,12 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.concurrency import map_concurrently
 from loanloom.operators.features import with_history, zero_filled
-from loanloom.schemas import APPLICATION, INSTALLMENT, LINE_ID, PREVIOUS, RecordType, ddl
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.schemas import APPLICATION, INSTALLMENT, LINE_ID, PREVIOUS, LoanTables, RecordType, ddl
+from loanloom.sinks.versions import new_version, publish, published_folder
 from loanloom.sources.csv_delivery import parse_lines
-from loanloom.sources.tables import LoanTables
-from loanloom.sources.versions import new_version, publish, published_folder
 
 _REJECT_COLUMNS = {"file_name": "string", "line_no": "bigint", "reason": "string", "line_text": "string"}
 

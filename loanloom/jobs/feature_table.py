@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import map_concurrently
 from loanloom.jobs.merging import merge_feed
 from loanloom.operators.features import (
     DAILY_NULL_LIMIT,
@@ -23,12 +22,12 @@ from loanloom.operators.features import (
 )
 from loanloom.operators.profiling import NullShares
 from loanloom.operators.reshape import union_all
-from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS
-from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
-from loanloom.sources.literals import small_table
-from loanloom.sources.scratch import stored
-from loanloom.sources.tables import LoanTables
-from loanloom.sources.versions import publish
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.literals import small_table
+from loanloom.runtime.scratch import stored
+from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS, LoanTables
+from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
+from loanloom.sinks.versions import publish
 
 log = logging.getLogger(__name__)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.draws import one_of
 from loanloom.schemas import LINE_ID
-from loanloom.sources.versions import new_version
+from loanloom.sinks.versions import new_version
 
 N_BATCHES = 1000
 SEED = 123

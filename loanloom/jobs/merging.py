@@ -4,13 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.concurrency import map_concurrently
 from loanloom.operators.upserts import Merge
-from loanloom.schemas import LINE_ID, RecordType
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.scratch import stored
+from loanloom.schemas import LINE_ID, LoanTables, RecordType
+from loanloom.sinks.versions import publish
 from loanloom.sources import feed
-from loanloom.sources.scratch import stored
-from loanloom.sources.tables import LoanTables
-from loanloom.sources.versions import publish
 
 
 def _merge(table: DataFrame, lines: DataFrame, record: RecordType) -> Merge:

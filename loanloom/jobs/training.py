@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanloom.errors import require_columns
-from loanloom.jobs.reports import report_metrics
 from loanloom.models.classifiers import DAILY_MODELS, TUNED_MODELS, fitted_parameters, with_probability
 from loanloom.models.encoding import Encoding
 from loanloom.models.examples import Examples, default_class
@@ -15,10 +14,11 @@ from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT,
 from loanloom.operators.roc import SCORE_NAME, auc_per_column, decision_auc
 from loanloom.operators.splits import TEST, TRAIN
 from loanloom.operators.voting import WEIGHTINGS, align_by_key, with_votes
+from loanloom.runtime.scratch import checkpointed
 from loanloom.schemas import APPLICATION, BORROWER, LABEL, TARGET
-from loanloom.sources.scratch import checkpointed
-from loanloom.sources.tables import LoanTables, read_csv_table
-from loanloom.sources.versions import publish
+from loanloom.sinks.metrics import report_metrics
+from loanloom.sinks.versions import publish
+from loanloom.sources.tables import read_csv_table, read_loan_csvs
 
 VOTERS = tuple(DAILY_MODELS)
 RATED = (*VOTERS, *WEIGHTINGS)
@@ -49,7 +49,7 @@ def run_daily_training(
     All models score the same rows in one pass, so their probabilities need no join. The metrics
     replace those of the last run in ``<output>/metrics.json``.
     """
-    features = build_features(LoanTables.from_csv(spark, input_dir, csv_options), null_limit)
+    features = build_features(read_loan_csvs(spark, input_dir, csv_options), null_limit)
     examples = Examples.of(features)
     scorer = Scorer.train(DAILY_MODELS, examples.part(TRAIN), examples.encoding, default_class(examples.rows))
     rated = _by_name(auc_per_column(with_votes(scorer.predict(examples.part(TEST)), VOTERS), RATED))
@@ -75,7 +75,7 @@ def run_experiment(
     Besides ``metrics.json``, which lists the fitted parameters, it publishes ``predictions`` (each test
     application's probabilities and votes) and ``slot_weights`` (importances and coefficients).
     """
-    features = build_features(LoanTables.from_csv(spark, input_dir, csv_options), null_limit)
+    features = build_features(read_loan_csvs(spark, input_dir, csv_options), null_limit)
     examples = Examples.of(features)
     scorer = Scorer.train(DAILY_MODELS, examples.part(TRAIN), examples.encoding)
 

@@ -7,7 +7,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import map_concurrently
 from loanloom.models.classifiers import BASELINE_MODELS, Boosted, Logistic, Settings, fit, with_staged_margins
 from loanloom.models.encoding import FEATURES
 from loanloom.models.examples import Examples
@@ -15,8 +14,9 @@ from loanloom.models.scorer import Scorer
 from loanloom.models.tuning import best_position
 from loanloom.operators.roc import SCORE, SCORE_NAME, exact_auc, stacked_scores
 from loanloom.operators.splits import SPLIT, TEST, TRAIN, with_split
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import LABEL
-from loanloom.sources.literals import small_table
 
 # Every L2 penalty that a job or a grid uses.
 PENALTIES = (0.01, 0.0255, 0.03, 0.255, 0.5)

@@ -10,8 +10,8 @@ from loanloom.models.encoding import Encoding
 from loanloom.operators.breakdowns import label_frequencies
 from loanloom.operators.features import FeatureTable
 from loanloom.operators.splits import SPLIT, with_split
+from loanloom.runtime.scratch import checkpointed
 from loanloom.schemas import BORROWER, LABEL
-from loanloom.sources.scratch import checkpointed
 
 _ROWS_WORTH_A_PARTITION = 1_250
 _MOST_ROWS_PER_PARTITION = 1_000_000

@@ -11,8 +11,8 @@ from loanloom.models.classifiers import Model, slot_weights
 from loanloom.models.scorer import Scorer
 from loanloom.operators.roc import SCORE_NAME, exact_auc, stacked_scores
 from loanloom.operators.splits import SEED
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import BORROWER, LABEL
-from loanloom.sources.literals import small_table
 
 # Values are permuted within random groups of about this many rows.
 _ROWS_PER_GROUP = 500

@@ -9,14 +9,14 @@ from typing import get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import map_concurrently
 from loanloom.errors import LoanloomError
 from loanloom.models.classifiers import Model, Settings, fit, fitted_parameters, with_probability
 from loanloom.models.encoding import FEATURES, Encoding
 from loanloom.operators.features import DERIVED_COLUMNS
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.filesystem import Location
 from loanloom.schemas import BORROWER
-from loanloom.sources.filesystem import Location
-from loanloom.sources.versions import new_version, published_folder
+from loanloom.sinks.versions import new_version, published_folder
 
 log = logging.getLogger(__name__)
 

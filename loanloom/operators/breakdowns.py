@@ -9,8 +9,8 @@ from loanloom.functions.numbers import without_nan
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.ordering import with_running_totals
 from loanloom.operators.reshape import column_statistics
+from loanloom.runtime.scratch import checkpointed
 from loanloom.schemas import LABEL
-from loanloom.sources.scratch import checkpointed
 
 
 def with_share(groups: DataFrame, value: str) -> DataFrame:

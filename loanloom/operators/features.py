@@ -12,16 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import map_concurrently
 from loanloom.errors import MissingColumnsError, require_columns
 from loanloom.functions.numbers import loan_duration
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.profiling import NullShares
 from loanloom.operators.reshape import column_statistics, numeric_columns
 from loanloom.operators.skew import SkewedRows
-from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS, TARGET, RecordType
-from loanloom.sources.scratch import stored
-from loanloom.sources.tables import LoanTables
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.scratch import stored
+from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS, TARGET, LoanTables, RecordType
 
 log = logging.getLogger(__name__)
 

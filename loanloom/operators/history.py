@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.reshape import union_all
-from loanloom.schemas import BORROWER, LOAN, TARGET
-from loanloom.sources.tables import LoanTables
+from loanloom.schemas import BORROWER, LOAN, TARGET, LoanTables
 
 _DAYS_LATE = "bigint(days_entry_payment) - days_instalment"
 

@@ -5,14 +5,13 @@ rows. Each block is handled on its own, and only one summary row per block is ca
 """
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.sources.literals import small_table
-from loanloom.sources.scratch import checkpointed
+from loanloom.runtime.literals import broadcast_if_small
+from loanloom.runtime.scratch import checkpointed
 
 BLOCK = "_block"
 
@@ -31,27 +30,30 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
-def number_blocks(blocks: DataFrame, name: str) -> tuple[DataFrame, int]:
-    """Number rows from 0, block after block, and count them.
+def number_blocks(blocks: DataFrame, numberings: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Number rows from 0, block after block.
 
-    The rows of each ``BLOCK`` must lie together, already in order, in one partition. Only the
-    blocks' sizes are gathered and broadcast, so the rows themselves are not shuffled.
+    The rows of each ``BLOCK`` must lie together, already in order, in one partition. The windows run
+    over one row per block, and the rows are not shuffled as long as those fit a broadcast.
+
+    Args:
+        numberings: the name of each new column, with the fields of ``BLOCK`` at which it starts again.
     """
-    blocks = checkpointed(blocks.withColumn(name, F.monotonically_increasing_id()))
-    sizes = sorted(blocks.groupBy(BLOCK).agg(F.min(name), F.count("*")).collect())
-    starts = list(accumulate((size for _, _, size in sizes), initial=0))
-    shifts = small_table(
-        blocks.sparkSession,
-        ((block, start - first_id) for (block, first_id, _), start in zip(sizes, starts)),
-        f"{BLOCK} {dict(blocks.dtypes)[BLOCK]}, _shift bigint",
-    )
-    numbered = blocks.join(F.broadcast(shifts), BLOCK).withColumn(name, F.col(name) + F.col("_shift"))
-    return numbered.drop(BLOCK, "_shift"), starts[-1]
+    blocks = checkpointed(blocks.withColumn("_place", F.monotonically_increasing_id()))
+    sizes = blocks.groupBy(BLOCK).agg(F.min("_place").alias("first_place"), F.count("*").alias("size"))
+
+    def shift(restart: Sequence[str]) -> Column:
+        end = F.sum("size").over(Window.partitionBy(*restart).orderBy(BLOCK))
+        return end - F.col("size") - F.col("first_place")
+
+    shifts = sizes.select(BLOCK, *[shift(restart).alias(name) for name, restart in numberings.items()])
+    numbers = {name: F.col(name) + F.col("_place") for name in numberings}
+    return blocks.join(broadcast_if_small(shifts), BLOCK).withColumns(numbers).drop(BLOCK, "_place")
 
 
-def with_row_index(rows: DataFrame, order: Order, name: str = "row_index") -> tuple[DataFrame, int]:
-    """``rows`` numbered from 0 along ``order`` without gaps, and how many there are."""
-    return number_blocks(in_blocks(rows, order).sortWithinPartitions(*order), name)
+def with_row_index(rows: DataFrame, order: Order, name: str = "row_index") -> DataFrame:
+    """``rows`` numbered from 0 along ``order`` without gaps."""
+    return number_blocks(in_blocks(rows, order).sortWithinPartitions(*order), {name: []})
 
 
 def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.reshape import column_statistics, floating_columns
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import BORROWER, LABEL, LOAN
-from loanloom.sources.literals import small_table
 
 NEVER_PRUNED = (BORROWER, LOAN, LABEL)
 

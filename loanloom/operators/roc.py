@@ -17,8 +17,8 @@ from loanloom.functions.numbers import without_nan
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.ordering import BLOCK, in_blocks, with_row_index, with_running_totals
 from loanloom.operators.reshape import column_statistics, union_all
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import LABEL
-from loanloom.sources.literals import small_table
 
 SCORE = "score"
 SCORE_NAME = "score_name"
@@ -26,8 +26,8 @@ SCORE_NAME = "score_name"
 
 def stacked_scores(rows: DataFrame, scores: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per input row and score column: ``carried``, ``label``, ``score_name`` and ``score``."""
-    entries = ", ".join(f"struct({literal(name)} AS {SCORE_NAME}, double({quoted(name)}) AS {SCORE})" for name in scores)
-    return rows.select(*carried, LABEL, F.expr(f"inline(array({entries}))"))
+    entries = [f"struct({literal(name)} AS {SCORE_NAME}, double({quoted(name)}) AS {SCORE})" for name in scores]
+    return rows.select(*carried, LABEL, F.expr(f"inline(array({', '.join(entries)}))"))
 
 
 def score_names(spark: SparkSession, scores: Sequence[str]) -> DataFrame:
@@ -149,8 +149,8 @@ def gains_table(scored: DataFrame, tie_breaker: str, n_bands: int = 10) -> DataF
     ``captured_share`` is the share of all defaults that lie in the band or a riskier one.
     """
     usable = scored.where(without_nan(SCORE).isNotNull()).select(tie_breaker, SCORE, LABEL)
-    ranked, n_rows = with_row_index(usable, [F.desc(SCORE), tie_breaker])
-    bands = ranked.groupBy(F.expr(f"int({n_bands} * row_index DIV {max(n_rows, 1)}) + 1 AS band")).agg(
+    ranked = with_row_index(usable, [F.desc(SCORE), tie_breaker])
+    bands = ranked.groupBy(F.expr(f"int({n_bands} * row_index DIV {max(usable.count(), 1)}) + 1 AS band")).agg(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count_if({LABEL} = 1) AS n_defaults"),
         F.expr(f"avg({SCORE}) AS mean_score"),

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import ddl
-from loanloom.sources.literals import small_table
 
 # A key is hot from about this many rows.
 HOT_ROWS = 200_000

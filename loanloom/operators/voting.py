@@ -7,13 +7,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import map_concurrently
 from loanloom.functions.numbers import rounded
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.ordering import with_row_index
 from loanloom.operators.roc import SCORE, exact_auc
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import LABEL
-from loanloom.sources.literals import small_table
 
 Weightings = Mapping[str, Sequence[float]]
 
@@ -85,8 +85,7 @@ def align_by_position(score_lists: Sequence[DataFrame], order: str) -> DataFrame
     """
 
     def numbered(scores: DataFrame) -> DataFrame:
-        rows, _ = with_row_index(scores, [order])
-        return rows.drop(order)
+        return with_row_index(scores, [order]).drop(order)
 
     lists = map_concurrently(score_lists[0].sparkSession, numbered, score_lists)
     return reduce(lambda left, right: left.join(right, "row_index"), lists)

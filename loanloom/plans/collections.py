@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.jobs.collections import backfill, load_feed
 from loanloom.operators.breakdowns import count_values, distinct_values
 from loanloom.operators.reshape import text_columns
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, DOC_ID, INSTALLMENT, LINE_ID, PREVIOUS, RECORD_TYPES, RecordType
-from loanloom.sources.feed import FEED_TABLE
-from loanloom.sources.scratch import scratch_folder
-from loanloom.sources.store import Collection, Database
-from loanloom.sources.tables import LoanTables, read_table
+from loanloom.sinks.store import Collection, Database
+from loanloom.sources.feed import read_feed_table
+from loanloom.sources.tables import read_loan_tables
 
 GENDER_CAPTIONS = {"M": "Male", "F": "Female"}
 REVOLVING = "Revolving loans"
@@ -17,7 +17,7 @@ REVOLVING = "Revolving loans"
 
 def _ingested(spark: SparkSession, data_dir: str, *record_types: RecordType) -> Database:
     database = Database(spark, scratch_folder(spark, "store"))
-    load_feed(read_table(spark, data_dir, FEED_TABLE), database, record_types)
+    load_feed(read_feed_table(spark, data_dir), database, record_types)
     return database
 
 
@@ -28,7 +28,7 @@ def _collection(spark: SparkSession, data_dir: str, record: RecordType) -> Colle
 def collections_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the three collections from the batch tables, and list their documents."""
     database = Database(spark, scratch_folder(spark, "store"))
-    backfill(LoanTables.from_parquet(spark, data_dir), database)
+    backfill(read_loan_tables(spark, data_dir), database)
     return database.summary().drop(LINE_ID)
 
 

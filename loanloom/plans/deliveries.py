@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.jobs.delivery import delivery_features, load_table
 from loanloom.operators.features import DERIVED_COLUMNS
 from loanloom.operators.reshape import union_all
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, LINE_ID, PREVIOUS, RECORD_TYPES, RecordType
 from loanloom.sources.csv_delivery import DELIVERY_TABLE, LINE_COLUMNS, delivery_report, infer_columns, parse_lines
-from loanloom.sources.scratch import scratch_folder
 from loanloom.sources.tables import read_table
 
 

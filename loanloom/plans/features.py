@@ -21,9 +21,9 @@ from loanloom.operators.ordering import first_rows
 from loanloom.operators.reshape import numeric_columns, union_named
 from loanloom.operators.roc import SCORE, SCORE_NAME, exact_auc, score_names, stacked_scores
 from loanloom.operators.splits import with_fold, with_split
+from loanloom.runtime.scratch import checkpointed, scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS
-from loanloom.sources.scratch import checkpointed, scratch_folder
-from loanloom.sources.tables import LoanTables, read_table
+from loanloom.sources.tables import read_loan_tables, read_table
 
 WORKING_SET_SIZE = 10_000
 # Means that agree to this many decimals are ranked as ties.
@@ -36,7 +36,7 @@ def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole feature table; return its amounts, its derived columns and its number of columns."""
-    table = publish_feature_table(LoanTables.from_parquet(spark, data_dir), scratch_folder(spark, "features"))
+    table = publish_feature_table(read_loan_tables(spark, data_dir), scratch_folder(spark, "features"))
     return table.selectExpr(
         BORROWER, LABEL, "amt_credit", "amt_annuity", *DERIVED_COLUMNS, f"{len(table.columns)} AS n_columns"
     )
@@ -44,12 +44,12 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column of the experiments' feature table, what zero-filling made up and how defaulters differ."""
-    return filling_profile(build_features(LoanTables.from_parquet(spark, data_dir), EXPERIMENT_NULL_LIMIT))
+    return filling_profile(build_features(read_loan_tables(spark, data_dir), EXPERIMENT_NULL_LIMIT))
 
 
 def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric feature predicts default on its own; ``strength`` ignores the direction."""
-    table = build_features(LoanTables.from_parquet(spark, data_dir)).rows
+    table = build_features(read_loan_tables(spark, data_dir)).rows
     columns = numeric_columns(table.drop(BORROWER, LABEL))
     values = stacked_scores(table, columns).withColumn(SCORE, rounded(F.col(SCORE), FEATURE_DECIMALS))
     return exact_auc(values, [SCORE_NAME], score_names(spark, columns)).selectExpr(
@@ -80,7 +80,7 @@ def installment_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's features as the hashed vector that the models see."""
-    table = build_features(LoanTables.from_parquet(spark, data_dir)).unfilled
+    table = build_features(read_loan_tables(spark, data_dir)).unfilled
     encoding = Encoding.of(table)
     return encoding.encode(table, BORROWER, LABEL).select(
         BORROWER, LABEL, F.lit(encoding.n_slots).alias("n_slots"), vector_to_array(F.col(FEATURES)).alias(FEATURES)
@@ -89,7 +89,7 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns and category values share each hash slot."""
-    table = build_features(LoanTables.from_parquet(spark, data_dir)).unfilled
+    table = build_features(read_loan_tables(spark, data_dir)).unfilled
     terms = checkpointed(Encoding.of(table).terms(table))
     # One row per slot, however many terms there are.
     crowding = F.broadcast(terms.groupBy("slot").agg(F.count("*").alias("n_terms_in_slot")))

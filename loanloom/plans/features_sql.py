@@ -1,7 +1,7 @@
 """DuckDB statements of the feature table and its parts."""
 
 from loanloom.operators.features import DERIVED_COLUMNS
-from loanloom.schemas import APPLICATION
+from loanloom.schemas import APPLICATION, BORROWER, TARGET
 
 _DURATION = "amt_credit / nullif(amt_annuity, 0)"
 
@@ -34,7 +34,7 @@ def joined_with_history(applications: str, previous: str, payments: str) -> str:
 
 _JOINED = joined_with_history("application_train", "previous_application", "installments_payments")
 
-_INPUT_TYPES = {name: sql_type for name, sql_type in APPLICATION.columns.items() if name not in ("sk_id_curr", "target")}
+_INPUT_TYPES = {name: sql_type for name, sql_type in APPLICATION.columns.items() if name not in (BORROWER, TARGET)}
 
 _CELL_LIST = ", ".join(
     f"""{{column_name: '{name}', is_numeric: {sql_type != "string"}, prunable: {name in _INPUT_TYPES},

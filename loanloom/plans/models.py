@@ -15,16 +15,16 @@ from loanloom.models.scorer import PROBABILITY, Scorer, prediction
 from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT, FeatureTable, build_features
 from loanloom.operators.roc import auc_per_column
 from loanloom.operators.splits import SHARES, SPLIT, TEST, TRAIN, with_split
+from loanloom.runtime.scratch import checkpointed, scratch_folder
 from loanloom.schemas import BORROWER, LABEL
-from loanloom.sources.feed import FEED_TABLE
-from loanloom.sources.scratch import checkpointed, scratch_folder
-from loanloom.sources.tables import NEW_APPLICATIONS, LoanTables, read_table
+from loanloom.sources.feed import read_feed_table
+from loanloom.sources.tables import NEW_APPLICATIONS, read_loan_tables, read_table
 
 log = logging.getLogger(__name__)
 
 
 def _features(spark: SparkSession, data_dir: str, null_limit: float = DAILY_NULL_LIMIT) -> FeatureTable:
-    return build_features(LoanTables.from_parquet(spark, data_dir), null_limit)
+    return build_features(read_loan_tables(spark, data_dir), null_limit)
 
 
 def _train(examples: Examples, *models: str) -> Scorer:
@@ -76,17 +76,17 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth by three-fold cross-validation, and refit the best."""
-    return run_grid_search(LoanTables.from_parquet(spark, data_dir), "rf", scratch_folder(spark, "forest-search"))
+    return run_grid_search(read_loan_tables(spark, data_dir), "rf", scratch_folder(spark, "forest-search"))
 
 
 def logistic_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose logistic regression's iteration limit and penalty by three-fold cross-validation, and refit the best."""
-    return run_grid_search(LoanTables.from_parquet(spark, data_dir), "lr", scratch_folder(spark, "logistic-search"))
+    return run_grid_search(read_loan_tables(spark, data_dir), "lr", scratch_folder(spark, "logistic-search"))
 
 
 def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the depth and number of boosted trees by three-fold cross-validation, and refit the best."""
-    return run_grid_search(LoanTables.from_parquet(spark, data_dir), "gbt", scratch_folder(spark, "boosted-search"))
+    return run_grid_search(read_loan_tables(spark, data_dir), "gbt", scratch_folder(spark, "boosted-search"))
 
 
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def column_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the three models, then score the second application table with them and their mean."""
-    tables = LoanTables.from_parquet(spark, data_dir)
+    tables = read_loan_tables(spark, data_dir)
     folder = scratch_folder(spark, "scoring")
     train_scorer(tables).save(spark, f"{folder}/model")
     return publish_scores(f"{folder}/model", read_table(spark, data_dir, NEW_APPLICATIONS), tables, f"{folder}/scores")
@@ -120,8 +120,8 @@ def score_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare logistic regression trained with and without the feed's records on the second labelled table."""
     return run_retraining(
-        LoanTables.from_parquet(spark, data_dir),
-        read_table(spark, data_dir, FEED_TABLE),
+        read_loan_tables(spark, data_dir),
+        read_feed_table(spark, data_dir),
         read_table(spark, data_dir, NEW_APPLICATIONS),
         scratch_folder(spark, "retraining"),
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.concurrency import map_concurrently
 from loanloom.jobs.feature_table import publish_pruned
 from loanloom.operators.breakdowns import label_frequencies
 from loanloom.operators.features import labelled
@@ -10,9 +9,10 @@ from loanloom.operators.history import coverage
 from loanloom.operators.profiling import approximate_distinct_counts, approximate_quantiles, missing_value_counts
 from loanloom.operators.reshape import numeric_columns, text_columns, union_named
 from loanloom.operators.upserts import key_collisions
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LOAN, PREVIOUS, TARGET
-from loanloom.sources.scratch import scratch_folder
-from loanloom.sources.tables import NEW_APPLICATIONS, LoanTables, read_table
+from loanloom.sources.tables import NEW_APPLICATIONS, read_loan_tables, read_table
 
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
 # The null limits of the daily job and of the experiments.
@@ -21,7 +21,7 @@ LIMIT_PERCENTS = (40, 50)
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and NaN values of every column of the three loan tables, from one scan of each."""
-    tables = LoanTables.from_parquet(spark, data_dir).by_name()
+    tables = read_loan_tables(spark, data_dir).by_name()
     return union_named({name: missing_value_counts(rows) for name, rows in tables.items()}, "table_name")
 
 
@@ -33,7 +33,7 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of every numeric column but the ids and the target, for chart axes and outlier checks."""
-    tables = LoanTables.from_parquet(spark, data_dir).by_name()
+    tables = read_loan_tables(spark, data_dir).by_name()
 
     def quantiles(rows: DataFrame) -> DataFrame:
         return approximate_quantiles(rows, numeric_columns(rows.drop(BORROWER, LOAN, TARGET)), QUANTILE_PERCENTS)
@@ -45,7 +45,7 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of borrowers, loans and category values, to size collections and the hash space."""
     counts = {
         record.table: approximate_distinct_counts(rows, [*record.ids, *text_columns(rows)])
-        for record, rows in LoanTables.from_parquet(spark, data_dir).by_record().items()
+        for record, rows in read_loan_tables(spark, data_dir).by_record().items()
     }
     return union_named(counts, "table_name")
 
@@ -60,7 +60,7 @@ def label_balance_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many borrowers have an application, earlier loans and payments, and how much history has no application."""
-    return coverage(LoanTables.from_parquet(spark, data_dir))
+    return coverage(read_loan_tables(spark, data_dir))
 
 
 def installment_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

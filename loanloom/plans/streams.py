@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.scoring import train_scorer
 from loanloom.models.classifiers import daily_models
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, PREVIOUS
 from loanloom.sources.feed import FEED_TABLE
-from loanloom.sources.scratch import scratch_folder
-from loanloom.sources.tables import LoanTables, read_table, table_path
+from loanloom.sources.tables import read_loan_tables, read_table, table_path
 from loanloom.streaming.arrivals import Arrivals
 from loanloom.streaming.ingest import Ingest, Quarantine
 from loanloom.streaming.live_tables import DashboardCounts, LiveFeatures, PaymentMeans
@@ -74,7 +74,7 @@ def stream_orphan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save logistic regression in batch, then score applications with it as they arrive."""
-    tables = LoanTables.from_parquet(spark, data_dir)
+    tables = read_loan_tables(spark, data_dir)
     folder = scratch_folder(spark, "live-scores")
     train_scorer(tables, daily_models("lr")).save(spark, f"{folder}/model")
     return LiveScores(spark, folder, f"{folder}/model", tables).catch_up(_feed(spark, data_dir)).read()

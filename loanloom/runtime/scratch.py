@@ -8,8 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import LoanloomError
-from loanloom.sources.filesystem import Location
-from loanloom.sources.versions import write_table
+from loanloom.runtime.filesystem import Location, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

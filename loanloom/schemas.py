@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 BORROWER = "sk_id_curr"
 LOAN = "sk_id_prev"
 TARGET = "target"
@@ -166,3 +168,24 @@ INSTALLMENT = RecordType(
 # Children first: written in this order, an application never shows up before the loans and
 # payments that arrived with it.
 RECORD_TYPES = (INSTALLMENT, PREVIOUS, APPLICATION)
+
+# A column has the same type in every record that has it.
+COLUMN_TYPES = {name: sql_type for record in RECORD_TYPES for name, sql_type in record.columns.items()}
+
+
+@dataclass(frozen=True)
+class LoanTables:
+    """Labelled applications with the borrowers' earlier applications and payments."""
+
+    applications: DataFrame
+    previous: DataFrame
+    payments: DataFrame
+
+    # The record type of each of the tables above.
+    RECORDS = (APPLICATION, PREVIOUS, INSTALLMENT)
+
+    def by_record(self) -> dict[RecordType, DataFrame]:
+        return dict(zip(self.RECORDS, (self.applications, self.previous, self.payments)))
+
+    def by_name(self) -> dict[str, DataFrame]:
+        return {record.table: rows for record, rows in self.by_record().items()}

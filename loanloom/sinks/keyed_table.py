@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.upserts import latest_per_key
+from loanloom.runtime.filesystem import Location
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import ddl
-from loanloom.sources.filesystem import Location
-from loanloom.sources.literals import small_table
-from loanloom.sources.versions import current_version, new_version
+from loanloom.sinks.versions import current_version, new_version
 
 BATCH_ID = "batch_id"
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError, require_columns
 from loanloom.operators.reshape import union_named
+from loanloom.runtime.filesystem import Location
 from loanloom.schemas import BORROWER, COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType
-from loanloom.sources.filesystem import Location
-from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
+from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 
 DEFAULT_DATABASE = "credit"
 

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.errors import LoanloomError
-from loanloom.sources.filesystem import Location
+from loanloom.runtime.filesystem import Location, write_table
 
 _COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)")
@@ -42,12 +42,6 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     Location(spark, f"{folder}/{_COMPLETE}").write_text("")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return them as read from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return them as read from there."""
     with new_version(rows.sparkSession, path) as folder:

@@ -1 +1 @@
-"""Readers and writers: loan tables, CSV deliveries, the JSON feed and stored collections."""
+"""Readers for the loan tables, raw CSV deliveries and the JSON feed."""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from loanloom.functions.csv_values import TYPES_BY_WIDTH, narrowest_type, typed_field
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once, union_all
+from loanloom.runtime.literals import small_table
 from loanloom.schemas import LINE_ID, RECORD_TYPES, RecordType
-from loanloom.sources.literals import small_table
 from loanloom.sources.tables import CSV_DIALECT
-from loanloom.sources.text_lines import with_line_id, with_line_no, with_origin
+from loanloom.sources.text_lines import numbered_lines, with_origin
 
 DELIVERY_TABLE = "csv_lines"
 LINE_COLUMNS = (LINE_ID, "file_kind", "file_name", "line_no", "line_text")
@@ -27,7 +27,7 @@ REASONS = ("empty", "wrong_width", "bad_number", "missing_id")
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files in ``folder``, which are named ``<kind>.csv`` or ``<kind>_<number>.csv``."""
-    lines = with_line_no(with_line_id(with_origin(spark.read.text(folder))))
+    lines = numbered_lines(with_origin(spark.read.text(folder)))
     kind = F.regexp_replace("file_name", r"([_-][0-9]+)?\.csv(\.\w+)?$", "")
     return lines.withColumn("file_kind", kind).select(*LINE_COLUMNS)
 

@@ -11,12 +11,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.json_values import typed_value
+from loanloom.functions.json_values import PARSE_TYPES, is_one_object, parse_object, parsed_object, typed_value
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.upserts import latest_per_key
-from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
-from loanloom.sources.text_lines import with_line_id, with_origin
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
+from loanloom.sources.tables import table_path
+from loanloom.sources.text_lines import numbered_lines, with_origin
 
 FEED_TABLE = "feed_lines"
 LINE_COLUMNS = {LINE_ID: "bigint", "sent_at": "timestamp", "line_text": "string"}
@@ -24,29 +25,25 @@ LINE_COLUMNS = {LINE_ID: "bigint", "sent_at": "timestamp", "line_text": "string"
 # Feed files hold raw lines (text) or rows of ``LINE_COLUMNS`` (json, parquet).
 FORMATS = ("text", "json", "parquet")
 
-# The variant column that holds a parsed line, and the path of the record's fields in it.
-PARSED = "parsed"
-DATA_PATH = "$[0].data"
-
-# Spark's parser stops after the first value and overlooks whatever follows it. So a line is parsed
-# as the array [line, checksum of the line]: only if it was exactly one value is the checksum second.
-_CHECKSUM = "xxhash64(line_text)"
-_PARSE = f"try_parse_json(concat('[', line_text, ',', {_CHECKSUM}, ']'))"
-_OBJECT_START = literal(r"\A\s*\{")
-_IS_ONE_OBJECT = f"try_variant_get({PARSED}, '$[1]', 'bigint') <=> {_CHECKSUM} AND line_text RLIKE {_OBJECT_START}"
+_KEY_COLUMNS = [name for record in RECORD_TYPES for name in record.key]
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
     """The lines of feed files. Raw lines are numbered in reading order and dated by their file."""
     if file_format == "text":
-        numbered = with_line_id(with_origin(spark.read.text(path, recursiveFileLookup=True)))
+        numbered = numbered_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
         return numbered.withColumnRenamed("modified_at", "sent_at").select(*LINE_COLUMNS)
     return spark.read.load(path, file_format, ddl(LINE_COLUMNS), mode="FAILFAST", recursiveFileLookup=True)
 
 
-def field(column: str, sql_type: str) -> str:
-    """SQL for a column of a parsed line's record; null if its field is absent or mistyped."""
-    return typed_value(PARSED, f"{DATA_PATH}.{column.upper()}", sql_type)
+def read_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a folder of Parquet tables keeps it."""
+    return read_feed(spark, table_path(data_dir, FEED_TABLE), "parquet")
+
+
+def field(column: str) -> str:
+    """SQL for a column that ``parse_lines`` was asked for; null if its field is absent or mistyped."""
+    return typed_value(f"data.{column.upper()}", COLUMN_TYPES[column])
 
 
 def by_collection(values: Mapping[RecordType, str], name_column: str = COLLECTION) -> str:
@@ -55,29 +52,37 @@ def by_collection(values: Mapping[RecordType, str], name_column: str = COLLECTIO
     return f"CASE {name_column} {cases} END"
 
 
+def _envelope(columns: Iterable[str]) -> str:
+    fields = {name.upper(): PARSE_TYPES[COLUMN_TYPES[name]] for name in (*_KEY_COLUMNS, *columns)}
+    return f"type string, data struct<{ddl(fields)}>"
+
+
 def _key_text(record: RecordType) -> str:
-    return " || '-' || ".join(f"string({field(name, 'bigint')})" for name in record.key)
+    return " || '-' || ".join(f"string(data.{name.upper()})" for name in record.key)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Parse each line once and add its verdict. Works on streams too.
 
     A valid line gets its ``collection`` and its ``doc_id``, the key fields joined by ``-``. Any other
     gets a ``reason`` instead: ``malformed``, ``unknown_type`` or ``missing_key``.
+
+    Args:
+        columns: what to keep in ``data`` besides the keys. The parser skips all other fields.
     """
-    # JSON may repeat a field name, and then the last value counts; by default Spark rejects the line.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.col("line_text")
     known = ", ".join(literal(record.collection) for record in RECORD_TYPES)
     key = by_collection({record: _key_text(record) for record in RECORD_TYPES}, "type")
+    collection = f"if({DOC_ID} IS NULL, NULL, type)"
     reason = f"""CASE WHEN {DOC_ID} IS NOT NULL THEN NULL WHEN NOT is_object THEN 'malformed'
         WHEN type IN ({known}) THEN 'missing_key' ELSE 'unknown_type' END"""
+    parsed = F.col("parsed")
+    envelope = parsed_object(parsed)
     return (
-        lines.select("*", computed_once(F.expr(_PARSE)).alias(PARSED))
-        .selectExpr("*", f"{_IS_ONE_OBJECT} AS is_object", f"try_variant_get({PARSED}, '$[0].type', 'string') AS type")
+        lines.select("*", computed_once(parse_object(text, _envelope(columns))).alias("parsed"))
+        .withColumns({"is_object": is_one_object(text, parsed), "type": envelope["type"], "data": envelope["data"]})
         .select("*", computed_once(F.expr(f"if(is_object, {key}, NULL)")).alias(DOC_ID))
-        .selectExpr(
-            *lines.columns, PARSED, f"if({DOC_ID} IS NULL, NULL, type) AS {COLLECTION}", DOC_ID, f"{reason} AS reason"
-        )
+        .selectExpr(*lines.columns, "data", f"{collection} AS {COLLECTION}", DOC_ID, f"{reason} AS reason")
     )
 
 
@@ -86,17 +91,22 @@ def valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(f"{DOC_ID} IS NOT NULL")
 
 
+def flattened(parsed: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The valid lines of any type as ``collection``, ``doc_id``, ``line_id`` and the typed ``columns``."""
+    return valid(parsed).selectExpr(COLLECTION, DOC_ID, LINE_ID, *[f"{field(name)} AS {name}" for name in columns])
+
+
 def records(parsed: DataFrame, record: RecordType, columns: Iterable[str] | None = None) -> DataFrame:
-    """The valid lines of one type, flattened: ``doc_id``, ``line_id`` and the typed columns."""
-    typed = [f"{field(name, record.columns[name])} AS {name}" for name in columns or record.columns]
-    return parsed.where(F.col(COLLECTION) == record.collection).selectExpr(DOC_ID, LINE_ID, *typed)
+    """The valid lines of one type as ``doc_id``, ``line_id`` and the typed ``columns``, by default all."""
+    of_type = parsed.where(F.col(COLLECTION) == record.collection)
+    return flattened(of_type, columns or record.columns).drop(COLLECTION)
 
 
 def parse_records(lines: DataFrame, record: RecordType, columns: Sequence[str] | None = None) -> DataFrame:
     """``records`` straight from raw lines, without parsing those that cannot be of the type."""
     text = F.col("line_text")
     may_match = text.contains(f'"{record.collection}"') | text.contains("\\u00")
-    return records(parse_lines(lines.where(may_match)), record, columns)
+    return records(parse_lines(lines.where(may_match), columns or record.columns), record, columns)
 
 
 def documents(lines: DataFrame, record: RecordType, columns: Sequence[str] | None = None) -> DataFrame:

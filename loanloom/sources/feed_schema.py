@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.draws import uniform
 from loanloom.functions.json_values import type_as_written
 from loanloom.schemas import APPLICATION, COLLECTION, INSTALLMENT, LINE_ID, PREVIOUS
-from loanloom.sources.feed import DATA_PATH, PARSED, parse_lines, valid
+from loanloom.sources.feed import parse_lines, valid
 
 # Share of each type's lines that a sampled inference looks at; payments are by far the most common.
 SAMPLE_RATES: Mapping[str, float] = {
@@ -22,7 +22,7 @@ _COMMON_TYPE = """CASE WHEN size(types) = 1 THEN types[0]
 
 
 def _describe_fields(parsed: DataFrame) -> DataFrame:
-    entries = f"explode(try_variant_get({PARSED}, '{DATA_PATH}', 'map<string, variant>')) AS (field_name, value)"
+    entries = "explode(from_json(line_text, 'data map<string, variant>').data) AS (field_name, value)"
     per_type = (
         valid(parsed)
         .selectExpr(COLLECTION, LINE_ID, entries)

@@ -1,20 +1,17 @@
 """Reading the loan tables from Parquet or from clean CSV files."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.concurrency import map_concurrently
-from loanloom.schemas import APPLICATION, INSTALLMENT, PREVIOUS, RecordType, ddl
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.schemas import LoanTables, RecordType, ddl
 
 NEW_APPLICATIONS = "application_test"
 
 # Comma-separated, with quotes inside a quoted field doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_LOAN_RECORDS = (APPLICATION, PREVIOUS, INSTALLMENT)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the Parquet file, or folder of files, called ``name``."""
@@ -43,30 +40,19 @@ def read_csv_table(
     return spark.read.options(**settings).csv(path, schema=ddl({name: record.columns[name] for name in names}))
 
 
-@dataclass(frozen=True)
-class LoanTables:
-    """Labelled applications with the borrowers' earlier applications and payments."""
-
-    applications: DataFrame
-    previous: DataFrame
-    payments: DataFrame
+def read_loan_tables(spark: SparkSession, data_dir: str) -> LoanTables:
+    """Read ``<table>.parquet`` for each of the three loan tables."""
 
-    @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> "LoanTables":
-        """Read ``<table>.parquet`` for each of the three tables."""
-        return cls(*map_concurrently(spark, lambda record: read_table(spark, data_dir, record.table), _LOAN_RECORDS))
+    def read(record: RecordType) -> DataFrame:
+        return read_table(spark, data_dir, record.table)
 
-    @classmethod
-    def from_csv(cls, spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> "LoanTables":
-        """Read ``<table>.csv`` for each of the three tables."""
+    return LoanTables(*map_concurrently(spark, read, LoanTables.RECORDS))
 
-        def read(record: RecordType) -> DataFrame:
-            return read_csv_table(spark, f"{data_dir}/{record.table}.csv", record, options)
 
-        return cls(*map_concurrently(spark, read, _LOAN_RECORDS))
+def read_loan_csvs(spark: SparkSession, data_dir: str, options: Mapping[str, str] | None = None) -> LoanTables:
+    """Read ``<table>.csv`` for each of the three loan tables."""
 
-    def by_record(self) -> dict[RecordType, DataFrame]:
-        return dict(zip(_LOAN_RECORDS, (self.applications, self.previous, self.payments)))
+    def read(record: RecordType) -> DataFrame:
+        return read_csv_table(spark, f"{data_dir}/{record.table}.csv", record, options)
 
-    def by_name(self) -> dict[str, DataFrame]:
-        return {record.table: rows for record, rows in self.by_record().items()}
+    return LoanTables(*map_concurrently(spark, read, LoanTables.RECORDS))

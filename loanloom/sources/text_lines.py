@@ -21,14 +21,10 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def with_line_id(lines: DataFrame) -> DataFrame:
-    """Number the result of ``with_origin`` from 0 in reading order, oldest file first."""
-    numbered, _ = number_blocks(lines, LINE_ID)
-    return numbered
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Number the result of ``with_origin`` in reading order, oldest file first.
 
-
-def with_line_no(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, the position in the file from 1, to the result of ``with_line_id``."""
-    # One row per file, and Spark already holds the list of files in memory.
-    starts = F.broadcast(lines.groupBy("file_name").agg(F.min(LINE_ID).alias("line_no")))
-    return lines.join(starts, "file_name").withColumn("line_no", F.col(LINE_ID) - F.col("line_no") + 1)
+    ``line_id`` runs from 0 through all files, and ``line_no`` from 1 through each.
+    """
+    numbered = number_blocks(lines, {LINE_ID: [], "line_no": [f"{BLOCK}.path"]})
+    return numbered.withColumn("line_no", F.col("line_no") + 1)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loanloom.operators.ordering import BLOCK, in_blocks
 from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.sources.keyed_table import KeyedTable
 from loanloom.streaming.runner import FeedJob
 
 _KEY = (COLLECTION, DOC_ID)
@@ -54,11 +54,11 @@ class Arrivals(FeedJob):
         self._table = KeyedTable(spark, f"{output}/arrivals", columns, [LINE_ID])
 
     def add(self, parsed: DataFrame, batch_id: int) -> None:
-        amount = feed.by_collection({record: feed.field(record.amount, "double") for record in RECORD_TYPES})
+        amount = feed.by_collection({record: feed.field(record.amount) for record in RECORD_TYPES})
         self._table.upsert(feed.valid(parsed).withColumn("amount", F.expr(amount)), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.add(feed.parse_lines(batch), batch_id)
+        self.add(feed.parse_lines(batch, [record.amount for record in RECORD_TYPES]), batch_id)
 
     def per_key(self) -> DataFrame:
         """Per key, its ``first_line_id`` and ``n_lines``, each line id counted once."""

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.operators.upserts import latest_per_key
+from loanloom.runtime.scratch import cached
 from loanloom.schemas import LINE_ID
-from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
-from loanloom.sources.scratch import cached
+from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 
 WEIGHT = "weight"
 

@@ -7,13 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.concurrency import run_concurrently
-from loanloom.schemas import COLLECTION, LINE_ID, RECORD_TYPES, ddl
+from loanloom.runtime.concurrency import run_concurrently
+from loanloom.runtime.literals import small_table
+from loanloom.runtime.scratch import cached
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, LINE_ID, RECORD_TYPES, ddl
+from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
+from loanloom.sinks.store import DEFAULT_DATABASE, Database
 from loanloom.sources import feed
-from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
-from loanloom.sources.literals import small_table
-from loanloom.sources.scratch import cached
-from loanloom.sources.store import DEFAULT_DATABASE, Database
 from loanloom.streaming.arrivals import Arrivals
 from loanloom.streaming.runner import FeedJob
 
@@ -84,7 +84,7 @@ class Ingest(FeedJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started_at, started = datetime.now(UTC), time.monotonic()
         text_if_invalid = F.expr("if(reason IS NULL, NULL, line_text)")
-        with cached(feed.parse_lines(batch).withColumn("line_text", text_if_invalid)) as parsed:
+        with cached(feed.parse_lines(batch, COLUMN_TYPES).withColumn("line_text", text_if_invalid)) as parsed:
             counts = dict(parsed.groupBy(COLLECTION).count().collect())
             seconds, _ = run_concurrently(
                 self.spark,

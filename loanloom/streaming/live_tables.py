@@ -4,24 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.numbers import loan_duration
 from loanloom.operators.breakdowns import with_share
-from loanloom.operators.features import (
-    DERIVED_COLUMNS,
-    LOAN_DURATION,
-    NEEDED_COLUMNS,
-    PAYMENT_MEANS,
-    PREVIOUS_MEANS,
-)
-from loanloom.schemas import (
-    APPLICATION,
-    BORROWER,
-    COLLECTION,
-    DOC_ID,
-    INSTALLMENT,
-    LABEL,
-    LINE_ID,
-    PREVIOUS,
-    TARGET,
-)
+from loanloom.operators.features import DERIVED_COLUMNS, LOAN_DURATION, NEEDED_COLUMNS, PAYMENT_MEANS, PREVIOUS_MEANS
+from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LABEL, PREVIOUS, TARGET
 from loanloom.sources import feed
 from loanloom.streaming.incremental import WEIGHT, DocumentChanges, RunningTotals, running_means
 from loanloom.streaming.runner import FeedJob
@@ -96,8 +80,7 @@ class LiveFeatures(FeedJob):
         self._totals = RunningTotals(spark, path, {BORROWER: "bigint"}, sums, filled)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        fields = [f"{feed.field(name, sql_type)} AS {name}" for name, sql_type in self._COLUMNS.items()]
-        records = feed.valid(feed.parse_lines(batch)).selectExpr(COLLECTION, DOC_ID, LINE_ID, *fields)
+        records = feed.flattened(feed.parse_lines(batch, self._COLUMNS), self._COLUMNS)
         measures = [
             f"{feed.by_collection({record: column})} AS {name}"
             for record, means in self._MEANS.items()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal
 from loanloom.operators.features import DAILY_NULL_LIMIT
-from loanloom.schemas import COLLECTION, RECORD_TYPES
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, RECORD_TYPES
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.sources.keyed_table import KeyedTable
 from loanloom.streaming.runner import AggregatingJob
 
 
@@ -20,7 +20,10 @@ class MinuteCounts(AggregatingJob):
 
     _COUNTS = {
         "n_received": "count(*)",
-        **{f"n_{record.collection}": f"count_if({COLLECTION} = '{record.collection}')" for record in RECORD_TYPES[::-1]},
+        **{
+            f"n_{record.collection}": f"count_if({COLLECTION} = {literal(record.collection)})"
+            for record in reversed(RECORD_TYPES)
+        },
         "n_invalid": f"count_if({COLLECTION} IS NULL)",
     }
 
@@ -50,8 +53,6 @@ class NullProfile(AggregatingJob):
     one row of counters per collection.
     """
 
-    _COLUMN_TYPES = {name: sql_type for record in RECORD_TYPES for name, sql_type in record.columns.items()}
-
     def __init__(self, spark: SparkSession, output: str, null_limit: float = DAILY_NULL_LIMIT):
         super().__init__(spark, output)
         self._null_limit = null_limit
@@ -66,16 +67,14 @@ class NullProfile(AggregatingJob):
         self._table = KeyedTable(spark, f"{output}/null_profile", columns, [COLLECTION, "column_name"])
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
-        def filled(name: str, sql_type: str) -> str:
-            owners = ", ".join(literal(record.collection) for record in RECORD_TYPES if name in record.columns)
-            return f"count(if({COLLECTION} IN ({owners}), {feed.field(name, sql_type)}, NULL)) AS {name}"
-
-        counters = [F.expr(filled(name, sql_type)) for name, sql_type in self._COLUMN_TYPES.items()]
-        return feed.valid(feed.parse_lines(lines)).groupBy(COLLECTION).agg(F.count("*").alias("n_lines"), *counters)
+        counters = [F.expr(f"count({feed.field(name)}) AS {name}") for name in COLUMN_TYPES]
+        parsed = feed.valid(feed.parse_lines(lines, COLUMN_TYPES))
+        return parsed.groupBy(COLLECTION).agg(F.count("*").alias("n_lines"), *counters)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         own_counters = {
-            record: f"map({', '.join(f'{literal(name)}, {name}' for name in record.columns)})" for record in RECORD_TYPES
+            record: "map(" + ", ".join(f"{literal(name)}, {name}" for name in record.columns) + ")"
+            for record in RECORD_TYPES
         }
         profile = (
             batch.selectExpr("*", f"explode({feed.by_collection(own_counters)}) AS (column_name, n_filled)")

@@ -7,13 +7,13 @@ from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import union_all, union_named
 from loanloom.operators.skew import SkewedRows
 from loanloom.operators.upserts import latest_per_key
+from loanloom.runtime.scratch import cached
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LINE_ID, LOAN, PREVIOUS
+from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 from loanloom.sources import feed
-from loanloom.sources.keyed_table import BATCH_ID, KeyedTable
-from loanloom.sources.scratch import cached
 from loanloom.streaming.runner import FeedJob
 
-_PARENT_ID = feed.by_collection({PREVIOUS: feed.field(BORROWER, "bigint"), INSTALLMENT: feed.field(LOAN, "bigint")})
+_PARENT_ID = feed.by_collection({PREVIOUS: feed.field(BORROWER), INSTALLMENT: feed.field(LOAN)})
 _CHILD_COLLECTION = feed.by_collection(
     {APPLICATION: literal(PREVIOUS.collection), PREVIOUS: literal(INSTALLMENT.collection)}
 )
@@ -48,8 +48,9 @@ class Orphans(FeedJob):
 
     def _existing_parents(self, documents: DataFrame, batch_id: int) -> DataFrame:
         """Of the parents that the batch names or brings, those that exist, and whether each ``is_new``."""
-        brought = documents.selectExpr(f"{_CHILD_COLLECTION} AS {COLLECTION}", f"try_cast({DOC_ID} AS bigint) AS parent_id")
-        brought = brought.dropna()
+        brought = documents.selectExpr(
+            f"{_CHILD_COLLECTION} AS {COLLECTION}", f"try_cast({DOC_ID} AS bigint) AS parent_id"
+        ).dropna()
         earlier = self._feed_parents.history().where(F.col(BATCH_ID) != batch_id).select(*_PARENT)
         mentioned = union_all([documents.select(*_PARENT), brought])
         known = union_all([self._batch_parents, earlier]).join(mentioned.distinct(), list(_PARENT), "left_semi")
@@ -60,14 +61,14 @@ class Orphans(FeedJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feed.valid(feed.parse_lines(batch)).selectExpr(COLLECTION, DOC_ID, LINE_ID, f"{_PARENT_ID} AS parent_id")
+        records = feed.valid(feed.parse_lines(batch)).withColumn("parent_id", F.expr(_PARENT_ID)).select(*_CHILD)
         with cached(latest_per_key(records, [COLLECTION, DOC_ID], LINE_ID)) as documents:
             # Counting fills the cache, which lets Spark see how few parents it has to look up.
             if documents.count() == 0:
                 return
             with cached(self._existing_parents(documents, batch_id)) as parents:
                 self._feed_parents.upsert(parents.where("is_new"), batch_id)
-                arrived = documents.where(F.col(COLLECTION) != APPLICATION.collection).withColumn("arrived", F.lit(True))
+                arrived = documents.where(f"{COLLECTION} != '{APPLICATION.collection}'").selectExpr("*", "true arrived")
                 waiting = self._children.history().where("NOT has_parent").select(*_CHILD)
                 marked = (
                     SkewedRows.detect(union_all([arrived, waiting]), list(_PARENT))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.runtime.filesystem import Location
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import LINE_ID, ddl
 from loanloom.sources.feed import LINE_COLUMNS
-from loanloom.sources.filesystem import Location
-from loanloom.sources.scratch import scratch_folder
-from loanloom.sources.text_lines import with_line_id, with_origin
+from loanloom.sources.text_lines import numbered_lines, with_origin
 
 BATCH_SECONDS = 60
 
@@ -47,7 +47,7 @@ class FeedSource:
     def lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One batch of the stream as ``line_id``, ``sent_at`` and ``line_text``."""
         if self.format == "text":
-            batch = with_line_id(batch).withColumn(LINE_ID, F.col(LINE_ID) + batch_id * _IDS_PER_BATCH)
+            batch = numbered_lines(batch).withColumn(LINE_ID, F.col(LINE_ID) + batch_id * _IDS_PER_BATCH)
         return batch.select(*LINE_COLUMNS)
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import require_columns
 from loanloom.models.scorer import PROBABILITY, Scorer, prediction
 from loanloom.operators.features import history_means, with_loan_duration
-from loanloom.schemas import APPLICATION, BORROWER, LINE_ID
+from loanloom.runtime.scratch import cached, stored
+from loanloom.schemas import APPLICATION, BORROWER, LINE_ID, LoanTables
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.sources.keyed_table import KeyedTable
-from loanloom.sources.scratch import cached, stored
-from loanloom.sources.tables import LoanTables
 from loanloom.streaming.runner import FeedJob
 
 

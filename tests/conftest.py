@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from loanloom.session import build_session
+from loanloom.runtime.session import build_session
 from tests.made_up_tables import odd_tables, write_tables
 from tests.support import settings
 

@@ -44,7 +44,8 @@ _SPARSE = {"own_car_age": 0.7, "wallsmaterial_mode": 0.6, "livingarea_avg": 0.45
 
 _MISTYPED = ["n/a", "12", "NaN", "", 1.0, 2.5, 3, 2**31, True, [1], {"type": "application"}]
 _BROKEN_LINES = ["", "  ", "null", "7", '"text"', "[]", "{}", "{", "not json", "{'type': 'application'}", "line\nbreak"]
-_BAD_FIELDS = ["n/a", " 1", "1 ", "1.5", "1e3", "+4", "007", "2147483648", "NaN", "nan", "Infinity", "1d", ".5", "5.", "-"]
+_BAD_FIELDS = ["n/a", " 1", "1 ", "1.5", "1e3", "+4", "007", "2147483648"]
+_BAD_FIELDS += ["NaN", "nan", "Infinity", "1d", ".5", "5.", "-"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]], n_files: int = 1) -> str:
@@ -86,7 +87,7 @@ def _row(chance: random.Random, record: RecordType, **fixed: object) -> dict:
 
 def _feed_text(chance: random.Random) -> str:
     record = chance.choice(RECORD_TYPES)
-    data = {}
+    kind, data = record.collection, {}
     for name, value in _row(chance, record).items():
         if chance.random() < 0.04:
             data[name.upper()] = chance.choice(_MISTYPED)
@@ -94,7 +95,7 @@ def _feed_text(chance: random.Random) -> str:
             data[name.upper()] = value
     extras = {"IS_VERIFIED": True, "ORIGIN": {"SK_ID_CURR": 1}, "TAGS": [], "EMPTY": None, "amt_credit": 1, "A.B": 1}
     data |= dict(chance.sample(sorted(extras.items(), key=str), chance.randrange(3)))
-    envelope = [("type", record.collection), ("data", data)]
+    envelope = [("type", kind), ("data", data)]
     chance.shuffle(envelope)
     text = json.dumps(dict(envelope), ensure_ascii=chance.random() < 0.5)
     if chance.random() < 0.8:
@@ -106,10 +107,10 @@ def _feed_text(chance: random.Random) -> str:
             text + chance.choice([" x", text, "," + text, "]", "}"]),
             f"[{text}]",
             f" \t{text} ",
-            text.replace(f'"{record.collection}"', f'"\\u00{ord(record.collection[0]):x}{record.collection[1:]}"'),
-            json.dumps({"type": chance.choice([None, 5, record.collection.upper(), [record.collection]]), "data": data}),
-            json.dumps({"type": record.collection, "data": chance.choice([None, "withheld", [data], json.dumps(data)])}),
-            json.dumps({"TYPE": record.collection, "DATA": data}),
+            text.replace(f'"{kind}"', f'"\\u00{ord(kind[0]):x}{kind[1:]}"'),
+            json.dumps({"type": chance.choice([None, 5, kind.upper(), [kind]]), "data": data}),
+            json.dumps({"type": kind, "data": chance.choice([None, "withheld", [data], json.dumps(data)])}),
+            json.dumps({"TYPE": kind, "DATA": data}),
         ]
     )
 
