@@ -7,6 +7,7 @@ from loanloom.functions.sql_text import literal
 
 _INTEGER = literal(r"\A[+-]?[0-9]+\z")
 _NUMBER = literal(r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z")
+_FIELD = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
 
 # From the narrowest type to the one that fits any text.
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
@@ -21,5 +22,16 @@ def typed_field(text: str, sql_type: str) -> str:
 
 def narrowest_type(text: str) -> str:
     """Position in ``TYPES_BY_WIDTH`` of the first type that fits the field; null for a null field."""
-    tests = (f"WHEN {typed_field(text, name)} IS NOT NULL THEN {rank}" for rank, name in enumerate(TYPES_BY_WIDTH))
-    return f"CASE {' '.join(tests)} END"
+    return f"""coalesce(
+        int({typed_field(text, "bigint")} NOT BETWEEN {-(2**31)} AND {2**31 - 1}),
+        CASE WHEN {text} RLIKE {_NUMBER} THEN 2 WHEN {text} IS NOT NULL THEN 3 END)"""
+
+
+def split_fields(line: str) -> str:
+    """The fields of a line of unknown width, as an array of texts that still have their quotes."""
+    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', {_FIELD}), split({line}, ','))"""
+
+
+def unquoted(field: str) -> str:
+    """One of ``split_fields`` without the quotes around it, and with those inside no longer doubled."""
+    return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

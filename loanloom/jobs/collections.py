@@ -31,7 +31,7 @@ def backfill(tables: LoanTables, database: Database) -> None:
 
     def load(record: RecordType) -> None:
         table = tables.by_record()[record]
-        database[record.collection].upsert(table_documents(table, record), number)
+        database[record.collection].load(table_documents(table, record), number)
         publish(table.where(" OR ".join(f"{name} IS NULL" for name in record.key)), _keyless_path(database, record))
 
     map_concurrently(database.spark, load, RECORD_TYPES)

@@ -77,7 +77,7 @@ class FeatureStore:
 
     def _upsert(self, features: DataFrame, touched: bool) -> None:
         (last_batch,) = self._table.history().agg(F.max(BATCH_ID)).first()
-        self._table.upsert(zero_filled(features).withColumn("touched", F.lit(touched)), (last_batch or 0) + 1)
+        self._table.load(zero_filled(features).withColumn("touched", F.lit(touched)), (last_batch or 0) + 1)
 
     def build(self, tables: LoanTables) -> None:
         """Store the features of all applications in the batch tables."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions.draws import one_of
+from loanloom.runtime.session import shuffle_partitions
 from loanloom.schemas import LINE_ID
 from loanloom.sinks.versions import new_version
 
@@ -21,7 +22,7 @@ def split_feed(lines: DataFrame, output: str, n_batches: int = N_BATCHES, seed:
     """
     spark = lines.sparkSession
     dealt = lines.withColumn("batch_no", one_of(n_batches, LINE_ID, seed, "batch"))
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     with new_version(spark, output) as folder:
         writer = dealt.repartitionByRange(n_tasks, "batch_no", LINE_ID).write.partitionBy("batch_no")
         writer.json(folder, timestampFormat=_FULL_PRECISION)

@@ -12,6 +12,7 @@ from loanloom.models.scorer import Scorer
 from loanloom.operators.roc import SCORE_NAME, exact_auc, stacked_scores
 from loanloom.operators.splits import SEED
 from loanloom.runtime.literals import small_table
+from loanloom.runtime.session import shuffle_partitions
 from loanloom.schemas import BORROWER, LABEL
 
 # Values are permuted within random groups of about this many rows.
@@ -52,7 +53,7 @@ def _permuted_copies(rows: DataFrame, columns: Sequence[str], n_rows: int, seed:
     # A fixed number of partitions, because their size says little about the work after the explode.
     return (
         rows.withColumn("_group", one_of(n_groups, BORROWER, seed, "permutation group"))
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_group")
+        .repartition(shuffle_partitions(spark), "_group")
         .withColumn("_donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
         .withColumn("variant", F.expr(f"explode(sequence({_UNCHANGED}, {len(columns) - 1}))"))
         .selectExpr("variant", LABEL, *swapped)

@@ -4,7 +4,6 @@ The rows are cut into *blocks*, consecutive ranges of the order with about equal
 rows. Each block is handled on its own, and only one summary row per block is carried across.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,14 +11,12 @@ from pyspark.sql import functions as F
 
 from loanloom.runtime.literals import broadcast_if_small
 from loanloom.runtime.scratch import checkpointed
+from loanloom.runtime.session import shuffle_partitions
 
 BLOCK = "_block"
 
 Order = Sequence[Column | str]
 
-_THRESHOLD_RANK_ERROR = 1e-4
-_LARGEST_ID = 2**63 - 1
-
 
 def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """``rows`` with a ``BLOCK`` number that never falls along ``order``.
@@ -30,6 +27,14 @@ def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id())
 
 
+def in_window_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """``in_blocks``, laid out for a window over ``BLOCK``: each block gets a task to itself.
+
+    The window's own shuffle would hash the block numbers, and give some tasks several blocks.
+    """
+    return in_blocks(rows, order).repartitionById(shuffle_partitions(rows.sparkSession), BLOCK)
+
+
 def number_blocks(blocks: DataFrame, numberings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Number rows from 0, block after block.
 
@@ -81,12 +86,12 @@ def with_running_totals(rows: DataFrame, groups: Sequence[str], order: Order, va
 def first_rows(rows: DataFrame, id_column: str, n: int, name: str = "row_no") -> DataFrame:
     """The ``n`` rows with the lowest values of a unique integer column, numbered from 1.
 
-    A plain top-n sends ``n`` rows from every input partition to a single task. On a large table
-    a quantile sketch of the ids first gives a bound that the ``n`` lowest are sure to lie under,
-    and the scan skips everything above it.
+    A plain top-n sends ``n`` rows from every input partition to a single task. So the ids are first
+    dealt into ``2n`` groups. At least ``n`` rows, and not many more, lie at or below the n-th lowest of
+    the groups' minima, and the scan skips everything above it.
     """
-    wanted_share = n / max(rows.count(), 1)
-    if wanted_share < 0.01:
-        (bound,) = rows.approxQuantile(id_column, [2 * (wanted_share + _THRESHOLD_RANK_ERROR)], _THRESHOLD_RANK_ERROR)
-        rows = rows.where(F.col(id_column) <= min(int(math.nextafter(bound, math.inf)), _LARGEST_ID))
+    minima = rows.groupBy(F.pmod(F.xxhash64(id_column), F.lit(2 * n))).agg(F.min(id_column).alias("lowest"))
+    n_groups, bound = minima.orderBy("lowest").limit(n).agg(F.count("*"), F.max("lowest")).first()
+    if n_groups == n:
+        rows = rows.where(F.col(id_column) <= bound)
     return rows.orderBy(id_column).limit(n).withColumn(name, F.row_number().over(Window.orderBy(id_column)))

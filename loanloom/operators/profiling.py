@@ -1,6 +1,6 @@
-"""Per-column statistics of wide tables, and the pruning of sparse columns."""
+"""Missing values per column of wide tables, and the pruning of sparse columns."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.reshape import column_statistics, floating_columns
-from loanloom.runtime.literals import small_table
 from loanloom.schemas import BORROWER, LABEL, LOAN
 
 NEVER_PRUNED = (BORROWER, LOAN, LABEL)
 
-# 2**14 registers give a standard error of 0.8%.
-_DISTINCT_SKETCH_BITS = 14
-# Sketches of the input partitions are first merged in this many groups, not all by one task.
-_SKETCH_MERGE_GROUPS = 256
-
 
 def missing_value_counts(rows: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_null``, ``n_nan`` and ``null_ratio``. NaN does not count as null."""
@@ -50,38 +44,3 @@ class NullShares:
     def sparse_columns(self, null_limit: float, spared: Collection[str] = NEVER_PRUNED) -> list[str]:
         """The columns to drop: those strictly above the limit, so one exactly at it stays."""
         return [name for name, ratio in self.ratios.items() if ratio > null_limit and name not in spared]
-
-
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 0.0005
-) -> DataFrame:
-    """Per column and percent, a value of the column whose rank is off by at most ``rank_error``.
-
-    Nulls and NaN are left out; ``n_values`` counts the rest and ``estimate`` is null without any.
-    """
-    counts = rows.selectExpr(*[f"count(nanvl({quoted(name)}, NULL))" for name in columns]).first()
-    estimates = rows.approxQuantile(list(columns), [percent / 100 for percent in percents], rank_error)
-    return small_table(
-        rows.sparkSession,
-        (
-            (name, percent, n_values, values[position] if values else None)
-            for name, n_values, values in zip(columns, counts, estimates)
-            for position, percent in enumerate(percents)
-        ),
-        "column_name string, percent int, n_values bigint, estimate double",
-    )
-
-
-def approximate_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, the exact number of non-null values and an estimate of the different ones."""
-    partials, totals = [], {}
-    for position, name in enumerate(columns):
-        # Values are hashed first because the sketch would skip the empty text.
-        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        partials.append(F.expr(f"count({quoted(name)}) AS n_{position}"))
-        partials.append(F.expr(f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}) AS sketch_{position}"))
-        # United with itself, a sketch forgets the order of its rows: equal sets get equal estimates.
-        sketch = f"hll_union_agg(sketch_{position})"
-        totals[name] = (f"coalesce(sum(n_{position}), 0)", f"hll_sketch_estimate(hll_union({sketch}, {sketch}))")
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS).groupBy("_group")
-    return column_statistics(grouped.agg(*partials), ("n_values", "est_distinct"), totals)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import without_nan
 from loanloom.functions.sql_text import literal, quoted
-from loanloom.operators.ordering import BLOCK, in_blocks, with_row_index, with_running_totals
+from loanloom.operators.ordering import BLOCK, in_window_blocks, with_row_index, with_running_totals
 from loanloom.operators.reshape import column_statistics, union_all
+from loanloom.operators.sketches import approximate_quantiles
 from loanloom.runtime.literals import small_table
 from loanloom.schemas import LABEL
 
@@ -44,27 +45,26 @@ def _counts_per_score(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _merge_ranges(ranges: DataFrame, within: Sequence[str], order: str) -> DataFrame:
-    """Merge adjacent score ranges, each described by ``n_pos``, ``n_neg`` and ``half_wins``.
+    """Merge adjacent score ranges into one, described by ``n_pos``, ``n_neg`` and ``half_wins``.
 
-    A won pair counts two half wins and a tied pair one. The counts are decimals because the
-    number of pairs outgrows 64 bits at a few billion rows.
+    A won pair counts two half wins and a tied pair one. Ranges that come without ``half_wins`` are
+    single scores or bins, in which every pair is tied. Pairs are counted in decimals because their
+    number outgrows 64 bits at a few billion rows.
     """
     lower = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    positives = "cast(nullif(n_pos, 0) AS decimal(18))"
+    inside = "half_wins" if "half_wins" in ranges.columns else f"{positives} * n_neg"
     return (
         ranges.withColumn("neg_below", F.sum("n_neg").over(lower))
         .groupBy(*within)
         .agg(
             F.expr("sum(n_pos) AS n_pos"),
             F.expr("sum(n_neg) AS n_neg"),
-            F.expr("sum(half_wins + cast(2 * n_pos AS decimal(18)) * coalesce(neg_below, 0)) AS half_wins"),
+            F.expr(f"sum({inside} + {positives} * coalesce(2 * neg_below, 0)) AS half_wins"),
         )
     )
 
 
-def _tied_ranges(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("half_wins", F.expr("cast(n_pos AS decimal(18)) * n_neg"))
-
-
 def _area(ranges: DataFrame, groups: Sequence[str], order: str, all_groups: DataFrame | None) -> DataFrame:
     if all_groups is not None:
         ranges = union_all([ranges, all_groups.selectExpr("*", "0L AS n_pos", "0L AS n_neg")])
@@ -82,8 +82,8 @@ def exact_auc(scored: DataFrame, groups: Sequence[str], all_groups: DataFrame |
         scored: rows with the ``groups`` columns, ``score`` and ``label``; null and NaN scores are skipped.
         all_groups: groups that get a row even if they have no usable score.
     """
-    counts = in_blocks(_counts_per_score(scored, groups), [*groups, SCORE])
-    return _area(_merge_ranges(_tied_ranges(counts), [*groups, BLOCK], SCORE), groups, BLOCK, all_groups)
+    counts = in_window_blocks(_counts_per_score(scored, groups), [*groups, SCORE])
+    return _area(_merge_ranges(counts, [*groups, BLOCK], SCORE), groups, BLOCK, all_groups)
 
 
 def auc_per_column(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
@@ -105,17 +105,14 @@ def binned_auc(rows: DataFrame, scores: Sequence[str], n_bins: int = 1000) -> Da
     """
     # Adding zero turns -0.0 into 0.0, which the search for the bin would otherwise tell apart.
     usable = rows.select(LABEL, *[(without_nan(name) + 0.0).alias(name) for name in scores])
-    steps = ", ".join(f"{step / n_bins}D" for step in range(1, n_bins))
-    quantiles = usable.selectExpr(
-        *[f"percentile_approx({quoted(name)}, array({steps}), {10 * n_bins})" for name in scores]
-    ).first()
+    shares = [step / n_bins for step in range(1, n_bins)]
+    quantiles = dict(approximate_quantiles(usable, scores, shares).select("column_name", "estimates").collect())
     bins = {f"_bin_{position}": name for position, name in enumerate(scores)}
-    bucketizer = Bucketizer(
-        inputCols=list(scores), outputCols=list(bins), splitsArray=[_bin_edges(values) for values in quantiles]
-    )
+    edges = [_bin_edges(quantiles[name]) for name in scores]
+    bucketizer = Bucketizer(inputCols=list(scores), outputCols=list(bins), splitsArray=edges)
     binned = bucketizer.transform(usable).drop(*scores).withColumnsRenamed(bins)
     counts = _counts_per_score(stacked_scores(binned, scores), [SCORE_NAME])
-    return _area(_tied_ranges(counts), [SCORE_NAME], SCORE, score_names(rows.sparkSession, scores))
+    return _area(counts, [SCORE_NAME], SCORE, score_names(rows.sparkSession, scores))
 
 
 def decision_auc(rows: DataFrame, scores: Sequence[str], cutoff: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.runtime.literals import small_table
+from loanloom.runtime.session import shuffle_partitions
 from loanloom.schemas import ddl
 
 # A key is hot from about this many rows.
@@ -42,7 +43,7 @@ class SkewedRows:
         common = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
         if not common:
             return cls(rows, key)
-        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = shuffle_partitions(spark)
         salted = [(*values, min(math.ceil(count / per_task), n_tasks)) for *values, count in common]
         return cls(rows, key, small_table(spark, salted, ddl({**dict(keys.dtypes), _N_SALTS: "int"})))
 

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
-from loanloom.operators.reshape import union_all
+from loanloom.operators.reshape import text_columns, union_all
 from loanloom.operators.skew import SkewedRows
 from loanloom.schemas import DOC_ID, LINE_ID, RecordType
 
@@ -14,9 +14,13 @@ from loanloom.schemas import DOC_ID, LINE_ID, RecordType
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """For each key, the whole row with the highest value of the SQL expression ``version``.
 
-    It is an aggregation rather than a window, so a key that comes again and again is reduced before
-    the shuffle, and one aggregate per column, so columns that nobody uses are not even read.
+    Rows of numbers are aggregated by hash. With text Spark would have to sort for that, and then its
+    top-one-per-group operator is twice as fast. Both run before the shuffle as well as after it, so
+    a key that comes again and again sends one row per task, and neither reads unused columns.
     """
+    if text_columns(rows.drop(*key)):
+        newest_first = Window.partitionBy(*key).orderBy(F.expr(version).desc())
+        return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
     others = [quoted(name) for name in rows.columns if name not in key]
     latest = rows.groupBy(*key).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in others])
     return latest.selectExpr(*map(quoted, rows.columns))

@@ -7,16 +7,11 @@ from loanloom.operators.features import DERIVED_COLUMNS
 from loanloom.operators.reshape import union_all
 from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, LINE_ID, PREVIOUS, RECORD_TYPES, RecordType
-from loanloom.sources.csv_delivery import DELIVERY_TABLE, LINE_COLUMNS, delivery_report, infer_columns, parse_lines
-from loanloom.sources.tables import read_table
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, DELIVERY_TABLE)
+from loanloom.sources.csv_delivery import LINE_COLUMNS, delivery_report, infer_columns, parse_lines, read_delivery_table
 
 
 def _load(spark: SparkSession, data_dir: str, record: RecordType) -> DataFrame:
-    return load_table(_lines(spark, data_dir), record, scratch_folder(spark, "delivery")).accepted
+    return load_table(read_delivery_table(spark, data_dir), record, scratch_folder(spark, "delivery")).accepted
 
 
 def csv_load_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +31,22 @@ def csv_load_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, whether its header is right and how many lines are good or bad for each reason."""
-    return delivery_report(_lines(spark, data_dir))
+    return delivery_report(read_delivery_table(spark, data_dir))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that a load would reject, with its place and reason, to send back to the supplier."""
-    lines = _lines(spark, data_dir)
+    lines = read_delivery_table(spark, data_dir)
     verdicts = union_all(parse_lines(lines, record).select(*LINE_COLUMNS, "reason") for record in RECORD_TYPES)
     return verdicts.where("reason IS NOT NULL")
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and types of each kind of file, from its header and all its values."""
-    return infer_columns(_lines(spark, data_dir))
+    return infer_columns(read_delivery_table(spark, data_dir))
 
 
 def csv_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw delivery to the feature table; returns the label and the derived columns."""
-    features = delivery_features(_lines(spark, data_dir), scratch_folder(spark, "delivery"))
+    features = delivery_features(read_delivery_table(spark, data_dir), scratch_folder(spark, "delivery"))
     return features.select(LINE_ID, BORROWER, LABEL, *DERIVED_COLUMNS)

@@ -1,15 +1,16 @@
 """What the loan tables hold: missing values, spreads, distinct values and how the tables overlap."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.jobs.feature_table import publish_pruned
 from loanloom.operators.breakdowns import label_frequencies
 from loanloom.operators.features import labelled
 from loanloom.operators.history import coverage
-from loanloom.operators.profiling import approximate_distinct_counts, approximate_quantiles, missing_value_counts
+from loanloom.operators.profiling import missing_value_counts
 from loanloom.operators.reshape import numeric_columns, text_columns, union_named
+from loanloom.operators.sketches import approximate_distinct_counts, approximate_quantiles
 from loanloom.operators.upserts import key_collisions
-from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LOAN, PREVIOUS, TARGET
 from loanloom.sources.tables import NEW_APPLICATIONS, read_loan_tables, read_table
@@ -33,12 +34,16 @@ def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tails of every numeric column but the ids and the target, for chart axes and outlier checks."""
-    tables = read_loan_tables(spark, data_dir).by_name()
-
-    def quantiles(rows: DataFrame) -> DataFrame:
-        return approximate_quantiles(rows, numeric_columns(rows.drop(BORROWER, LOAN, TARGET)), QUANTILE_PERCENTS)
-
-    return union_named(dict(zip(tables, map_concurrently(spark, quantiles, tables.values()))), "table_name")
+    shares = [percent / 100 for percent in QUANTILE_PERCENTS]
+    quantiles = {
+        name: approximate_quantiles(rows, numeric_columns(rows.drop(BORROWER, LOAN, TARGET)), shares)
+        for name, rows in read_loan_tables(spark, data_dir).by_name().items()
+    }
+    return (
+        union_named(quantiles, "table_name")
+        .select("*", F.posexplode(F.lit(list(QUANTILE_PERCENTS))).alias("position", "percent"))
+        .selectExpr("table_name", "column_name", "percent", "n_values", "estimates[position] AS estimate")
+    )
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:

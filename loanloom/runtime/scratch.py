@@ -13,6 +13,12 @@ from loanloom.runtime.filesystem import Location, write_table
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _temporary_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    Location(spark, path).create_temporary_folder()
+    return path
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise LoanloomError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="loanloom-")
+        folder = _temporary_folder(spark, tempfile.gettempdir(), "loanloom")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -28,9 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return _temporary_folder(spark, shared_folder(spark), purpose)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 An upsert only appends its rows, so it costs as much as the batch and not as much as the table;
 reading keeps the highest version of each key. Appending the same rows again therefore changes
 nothing, which is what makes a batch safe to repeat after a failure. When small files have piled
-up, the current rows are rewritten as a new version of the table. One job writes at a time.
+up, the current rows are rewritten as the ``base`` of a new version of the table. One job writes
+at a time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,10 +21,13 @@ from loanloom.sinks.versions import current_version, new_version
 BATCH_ID = "batch_id"
 
 # A table is compacted once its upserts have left this many files and this many times as many as
-# the last compaction wrote. The second condition makes compactions rarer as they get dearer.
+# its base has. The second condition makes compactions rarer as they get dearer.
 COMPACT_AFTER_FILES = 512
 COMPACT_AFTER_GROWTH = 4
 
+_BASE = "base"
+_UPSERTS = "upserts"
+
 
 class KeyedTable:
     """Rows with the given ``columns``, of which the highest ``version`` per ``key`` is current.
@@ -41,69 +45,63 @@ class KeyedTable:
         self.key = list(key)
         self.version = version
         self._stored_columns = {**columns, BATCH_ID: "bigint"}
-        self._own_compactions: list[str] = []
+        self._own_versions: list[str] = []
+
+    def history(self) -> DataFrame:
+        """The stored rows with their ``batch_id``, replaced ones too."""
+        return self._scan(self._parts(self._folder()))
+
+    def read(self) -> DataFrame:
+        """The current row of every key. Without upserts since the last rewrite, this is a plain scan."""
+        parts = self._parts(self._folder())
+        stored = self._scan(parts)
+        current = latest_per_key(stored, self.key, self.version) if _UPSERTS in parts else stored
+        return current.selectExpr(*self.columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store ``rows``, in which a key may occur any number of times."""
+        if self._needs_compaction():
+            self.compact()
+        self._as_stored(rows, batch_id).write.mode("append").parquet(f"{self._folder()}/{_UPSERTS}/{batch_id}")
+
+    def load(self, rows: DataFrame, batch_id: int) -> None:
+        """Upsert ``rows`` that hold each key once. In a new table they become the base."""
+        if self._parts(self._folder()):
+            self.upsert(rows, batch_id)
+        else:
+            self._rewrite(self._as_stored(rows, batch_id))
+
+    def compact(self) -> None:
+        """Rewrite the table without its replaced rows."""
+        self._rewrite(latest_per_key(self.history(), self.key, self.version))
 
     def _folder(self) -> str:
         return current_version(self.spark, self.path) or f"{self.path}/initial"
 
-    def _scan(self, *folders: str) -> DataFrame:
+    def _parts(self, folder: str) -> dict[str, str]:
+        return {name: f"{folder}/{name}" for name in Location(self.spark, folder).subfolders()}
+
+    def _scan(self, parts: Mapping[str, str]) -> DataFrame:
         schema = ddl(self._stored_columns)
-        existing = [folder for folder in folders if Location(self.spark, folder).exists()]
-        if not existing:
+        if not parts:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*existing, recursiveFileLookup=True)
-
-    def _current(self, history: DataFrame) -> DataFrame:
-        return latest_per_key(history, self.key, self.version).selectExpr(*self.columns)
-
-    def history(self, keys: DataFrame | None = None) -> DataFrame:
-        """The stored rows with their ``batch_id``, replaced ones too; with ``keys``, only theirs.
+        return self.spark.read.schema(schema).parquet(*parts.values(), recursiveFileLookup=True)
 
-        When Spark can tell that ``keys`` is small, because it is stored or cached, the table is
-        filtered as it is scanned and only the matches are shuffled.
-        """
-        folder = self._folder()
-        stored = self._scan(f"{folder}/base", f"{folder}/upserts")
-        if keys is None:
-            return stored
-        wanted = keys.selectExpr(*[f"{name} AS wanted_{name}" for name in self.key])
-        return stored.join(wanted, [F.expr(f"{name} <=> wanted_{name}") for name in self.key], "left_semi")
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those in ``keys``."""
-        return self._current(self.history(keys))
-
-    def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
-        """The rows of ``keys`` as they were before the batch in progress, even if it is being repeated."""
-        return self._current(self.history(keys).where(F.col(BATCH_ID) != batch_id))
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store ``rows`` and return what is stored under ``batch_id``, which has copies after a repeat."""
-        folder = self._folder()
-        if self._needs_compaction(folder):
-            folder = self.compact(in_progress=batch_id)
-        destination = f"{folder}/upserts/{batch_id}"
+    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
         typed = [f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self._stored_columns.items()]
-        rows.withColumn(BATCH_ID, F.lit(batch_id)).selectExpr(*typed).write.mode("append").parquet(destination)
-        return self._scan(destination)
+        return rows.withColumn(BATCH_ID, F.lit(batch_id)).selectExpr(*typed)
 
-    def _needs_compaction(self, folder: str) -> bool:
-        n_files = Location(self.spark, f"{folder}/upserts").file_count()
+    def _needs_compaction(self) -> bool:
+        folder = self._folder()
+        n_files = Location(self.spark, f"{folder}/{_UPSERTS}").file_count()
         if n_files < COMPACT_AFTER_FILES:
             return False
-        return n_files >= COMPACT_AFTER_GROWTH * Location(self.spark, f"{folder}/base").file_count()
-
-    def compact(self, in_progress: int | None = None) -> str:
-        """Rewrite the table without its replaced rows, sorted by key, and return the new folder.
+        return n_files >= COMPACT_AFTER_GROWTH * Location(self.spark, f"{folder}/{_BASE}").file_count()
 
-        Rows of the batch ``in_progress`` replace nothing yet, so that ``read_before`` stays right.
-        """
-        history = self.history().withColumn("pending", F.col(BATCH_ID).eqNullSafe(in_progress))
-        current = latest_per_key(history, [*self.key, "pending"], self.version).drop("pending")
+    def _rewrite(self, current: DataFrame) -> None:
         with new_version(self.spark, self.path) as folder:
-            current.sortWithinPartitions(self.key).write.parquet(f"{folder}/base")
-        # The version before this one stays for readers that are still at work on it.
-        self._own_compactions.append(folder)
-        while len(self._own_compactions) > 2:
-            Location(self.spark, self._own_compactions.pop(0)).remove()
-        return folder
+            current.write.parquet(f"{folder}/{_BASE}")
+        # Only versions that this object wrote are removed, and the one before stays for its readers.
+        self._own_versions.append(folder)
+        while len(self._own_versions) > 2:
+            Location(self.spark, self._own_versions.pop(0)).remove()

@@ -28,9 +28,9 @@ class Collection(KeyedTable):
         super().__init__(spark, path, {DOC_ID: "string", **_ORIGIN_COLUMNS, **record.columns}, [DOC_ID], _VERSION)
         self.record = record
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
         absent = {name: F.lit(None) for name in _ORIGIN_COLUMNS if name not in rows.columns}
-        return super().upsert(rows.withColumns(absent), batch_id)
+        return super()._as_stored(rows.withColumns(absent), batch_id)
 
     def find(self, conditions: Conditions | None = None) -> DataFrame:
         """The current documents whose fields, named in either case, have exactly the given values."""

@@ -5,21 +5,24 @@ A delivery is a table of raw lines: ``line_id``, ``file_kind`` (the table the fi
 the work spreads evenly however unequal the files are.
 """
 
-import csv
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_values import TYPES_BY_WIDTH, narrowest_type, typed_field
+from loanloom.functions.csv_values import TYPES_BY_WIDTH, narrowest_type, split_fields, typed_field, unquoted
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once, union_all
-from loanloom.runtime.literals import small_table
 from loanloom.schemas import LINE_ID, RECORD_TYPES, RecordType
-from loanloom.sources.tables import CSV_DIALECT
+from loanloom.sources.tables import CSV_DIALECT, read_lines_table
 from loanloom.sources.text_lines import numbered_lines, with_origin
 
 DELIVERY_TABLE = "csv_lines"
-LINE_COLUMNS = (LINE_ID, "file_kind", "file_name", "line_no", "line_text")
+LINE_COLUMNS = {
+    LINE_ID: "bigint",
+    "file_kind": "string",
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+}
 
 # Why a line is rejected; the first that fits applies.
 REASONS = ("empty", "wrong_width", "bad_number", "missing_id")
@@ -32,6 +35,11 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return lines.withColumn("file_kind", kind).select(*LINE_COLUMNS)
 
 
+def read_delivery_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivery as a folder of Parquet tables keeps it."""
+    return read_lines_table(spark, data_dir, DELIVERY_TABLE, LINE_COLUMNS)
+
+
 def _fields(width: int) -> Column:
     """``fields``: the texts ``f0``, ``f1``, ... and ``misfit``, which is set if there are more or fewer."""
     schema = ", ".join([*(f"f{position} string" for position in range(width)), "misfit string"])
@@ -84,40 +92,34 @@ def delivery_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> dict[str, list[str]]:
-    """The column names of each kind of file, from its header with the lowest line id."""
-    firsts = lines.where("line_no = 1").groupBy("file_kind").agg(F.min_by("line_text", LINE_ID)).collect()
-    return {kind: next(csv.reader([text])) or [""] for kind, text in firsts}
-
-
-def _type_evidence(lines: DataFrame, kind: str, width: int) -> DataFrame:
-    texts = ", ".join(f"fields.f{position}" for position in range(width))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """One row per field of each line: ``file_kind``, the line's ``width``, the ``ordinal`` and the ``text``."""
     return (
-        lines.where((F.col("file_kind") == kind) & (F.col("line_no") != 1))
-        .select("file_kind", _fields(width))
-        .where("fields.misfit IS NULL")
-        .selectExpr("file_kind", f"posexplode(array({texts})) AS (position, text)")
-        .selectExpr("file_kind", "position + 1 AS ordinal", f"{narrowest_type('text')} AS type_rank")
+        lines.select("file_kind", computed_once(F.expr(split_fields("line_text"))).alias("fields"))
+        .withColumn("width", F.size("fields"))
+        .selectExpr("file_kind", "width", "posexplode(fields) AS (position, field)")
+        .selectExpr("file_kind", "width", "position + 1 AS ordinal", f"{unquoted('field')} AS text")
     )
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
     """Per kind of file and header field, the narrowest type that fits all its values, and their number.
 
-    Lines with another number of fields than the header are left out.
+    A kind's header is the one with the lowest line id. Values are summed up per width of line before
+    they meet the headers, which then pick the lines of their own width.
     """
-    spark = lines.sparkSession
-    headers = _headers(lines)
-    names = small_table(
-        spark,
-        ((kind, ordinal, name) for kind, header in headers.items() for ordinal, name in enumerate(header, 1)),
-        "file_kind string, ordinal int, column_name string",
+    place = ["file_kind", "width", "ordinal"]
+    headers = lines.where("line_no = 1").groupBy("file_kind").agg(F.min_by("line_text", LINE_ID).alias("line_text"))
+    evidence = (
+        _with_fields(lines.where("line_no != 1"))
+        .where("text != ''")
+        .groupBy(place)
+        .agg(F.expr(f"max({narrowest_type('text')}) AS type_rank"), F.expr("count(*) AS n_values"))
     )
-    evidence = [_type_evidence(lines, kind, len(header)) for kind, header in headers.items()]
-    widest = F.get(F.lit(list(TYPES_BY_WIDTH)), F.max("type_rank"))
-    types = (
-        union_all([names.selectExpr("file_kind", "ordinal", "int(NULL) AS type_rank"), *evidence])
-        .groupBy("file_kind", "ordinal")
-        .agg(F.coalesce(widest, F.lit("string")).alias("inferred_type"), F.count("type_rank").alias("n_values"))
+    widest = F.coalesce(F.get(F.lit(list(TYPES_BY_WIDTH)), "type_rank"), F.lit("string"))
+    return (
+        _with_fields(headers)
+        .join(evidence, place, "left")
+        .select("file_kind", "ordinal", F.col("text").alias("column_name"), widest.alias("inferred_type"), "n_values")
+        .fillna(0, "n_values")
     )
-    return names.join(types, ["file_kind", "ordinal"])

@@ -16,7 +16,7 @@ from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.upserts import latest_per_key
 from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
-from loanloom.sources.tables import table_path
+from loanloom.sources.tables import read_lines_table
 from loanloom.sources.text_lines import numbered_lines, with_origin
 
 FEED_TABLE = "feed_lines"
@@ -38,7 +38,7 @@ def read_feed(spark: SparkSession, path: str, file_format: str = "text") -> Data
 
 def read_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as a folder of Parquet tables keeps it."""
-    return read_feed(spark, table_path(data_dir, FEED_TABLE), "parquet")
+    return read_lines_table(spark, data_dir, FEED_TABLE, LINE_COLUMNS)
 
 
 def field(column: str) -> str:
@@ -86,27 +86,28 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     )
 
 
+def parse_lines_of(record: RecordType, lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The valid lines of one type, parsed. Lines that cannot spell the type's name are never parsed."""
+    text = F.col("line_text")
+    # JSON may escape any letter; those of the type names are all among \u005f to \u007a.
+    may_match = text.contains(f'"{record.collection}"') | (text.contains("\\u00") & text.rlike(r"\\u00[5-7]"))
+    return parse_lines(lines.where(may_match), columns).where(F.col(COLLECTION) == record.collection)
+
+
 def valid(parsed: DataFrame) -> DataFrame:
     """The parsed lines that belong to a collection."""
     return parsed.where(f"{DOC_ID} IS NOT NULL")
 
 
-def flattened(parsed: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The valid lines of any type as ``collection``, ``doc_id``, ``line_id`` and the typed ``columns``."""
-    return valid(parsed).selectExpr(COLLECTION, DOC_ID, LINE_ID, *[f"{field(name)} AS {name}" for name in columns])
-
-
 def records(parsed: DataFrame, record: RecordType, columns: Iterable[str] | None = None) -> DataFrame:
     """The valid lines of one type as ``doc_id``, ``line_id`` and the typed ``columns``, by default all."""
-    of_type = parsed.where(F.col(COLLECTION) == record.collection)
-    return flattened(of_type, columns or record.columns).drop(COLLECTION)
+    typed = [f"{field(name)} AS {name}" for name in columns or record.columns]
+    return parsed.where(F.col(COLLECTION) == record.collection).selectExpr(DOC_ID, LINE_ID, *typed)
 
 
 def parse_records(lines: DataFrame, record: RecordType, columns: Sequence[str] | None = None) -> DataFrame:
-    """``records`` straight from raw lines, without parsing those that cannot be of the type."""
-    text = F.col("line_text")
-    may_match = text.contains(f'"{record.collection}"') | text.contains("\\u00")
-    return records(parse_lines(lines.where(may_match), columns or record.columns), record, columns)
+    """``records`` straight from raw lines."""
+    return records(parse_lines_of(record, lines, columns or record.columns), record, columns)
 
 
 def documents(lines: DataFrame, record: RecordType, columns: Sequence[str] | None = None) -> DataFrame:

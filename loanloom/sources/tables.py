@@ -1,17 +1,22 @@
 """Reading the loan tables from Parquet or from clean CSV files."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.runtime.concurrency import map_concurrently
-from loanloom.schemas import LoanTables, RecordType, ddl
+from loanloom.runtime.filesystem import Location
+from loanloom.schemas import LINE_ID, LoanTables, RecordType, ddl
 
 NEW_APPLICATIONS = "application_test"
 
 # Comma-separated, with quotes inside a quoted field doubled.
 CSV_DIALECT = {"quote": '"', "escape": '"'}
 
+_BYTES_WORTH_A_TASK = 256 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps the Parquet file, or folder of files, called ``name``."""
@@ -22,6 +27,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def parsing_tasks(spark: SparkSession, n_bytes: float) -> int:
+    """How many of the cores it is worth using to parse raw lines that take ``n_bytes`` in Parquet."""
+    return max(1, min(math.ceil(n_bytes / _BYTES_WORTH_A_TASK), spark.sparkContext.defaultParallelism))
+
+
+def read_lines_table(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a Parquet table of raw lines that are going to be parsed.
+
+    Parsing a line costs ten times as much as shuffling it. So a single small file, which may well be
+    one row group and thus one task, is spread over the cores. Any other table is left as it is.
+    """
+    path = table_path(data_dir, name)
+    lines = spark.read.schema(ddl(columns)).parquet(path)
+    location = Location(spark, path)
+    if not location.is_file() or location.size() > _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism:
+        return lines
+    n_tasks = parsing_tasks(spark, location.size())
+    return lines.repartition(n_tasks, LINE_ID) if n_tasks > 1 else lines
+
+
 def read_csv_table(
     spark: SparkSession, path: str, record: RecordType, options: Mapping[str, str] | None = None
 ) -> DataFrame:

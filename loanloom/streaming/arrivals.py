@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanloom.operators.ordering import BLOCK, in_blocks
+from loanloom.operators.ordering import BLOCK, in_window_blocks
 from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES
 from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
@@ -38,7 +38,7 @@ def amount_changes(arrivals: DataFrame) -> DataFrame:
     A key that comes very often spans several blocks, so no task has to sort all of its lines. A
     line that is recorded twice counts once.
     """
-    single_lines = in_blocks(arrivals.select(*_KEY, LINE_ID, "amount"), [*_KEY, LINE_ID]).selectExpr(
+    single_lines = in_window_blocks(arrivals.select(*_KEY, LINE_ID, "amount"), [*_KEY, LINE_ID]).selectExpr(
         *_KEY, BLOCK, LINE_ID, "1L AS n_lines", "0L AS n_changes", "amount AS first_amount", "amount AS last_amount"
     )
     per_key = _join_stretches(_join_stretches(single_lines, [*_KEY, BLOCK]), _KEY)

@@ -1,105 +1,106 @@
-"""Keeping sums and means current while documents replace each other.
+"""Keeping counts and means current while documents replace each other.
 
-Spark's streaming aggregations can only add. Here a replaced document is taken out of its group
-again: ``DocumentChanges`` turns a batch into rows of weight +1 and -1, and ``RunningTotals`` adds
-those to the stored totals. A batch shuffles and writes only the keys and groups that it touches;
-a group's other documents are never aggregated again, however many it has.
+A streaming aggregation can only add. So ``document_changes`` turns the feed into rows of weight 1
+for each new document and -1 for the one it replaces, and the aggregation sums weighted values.
+Both steps keep what they know in Spark's state store: a batch looks up only the keys and groups
+that it touches, however much has come before.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loanloom.operators.upserts import latest_per_key
-from loanloom.runtime.scratch import cached
-from loanloom.schemas import LINE_ID
-from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
+from loanloom.operators.reshape import computed_once
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
+from loanloom.sources import feed
 
 WEIGHT = "weight"
 
-# A column's SQL type and the SQL expression for its value.
-Definitions = Mapping[str, tuple[str, str]]
-
-
-class DocumentChanges:
-    """Remembers some ``columns`` of the current documents, to tell what each batch changes."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], columns: Mapping[str, str]):
-        self._payload = f"struct({', '.join([LINE_ID, *columns])})"
-        stored_columns = {**dict.fromkeys(key, "string"), LINE_ID: "bigint", **columns}
-        self._table = KeyedTable(spark, path, stored_columns, key, LINE_ID)
-
-    def apply(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch. Return its new documents with ``weight`` 1 and those they replace with -1.
-
-        A record that is older than the stored document changes nothing.
-        """
-        table = self._table
-        arrived = table.upsert(latest_per_key(records, table.key, LINE_ID), batch_id)
-        return (
-            table.history(arrived)
-            .groupBy(table.key)
-            .agg(
-                F.expr(f"max_by({self._payload}, if({BATCH_ID} = {batch_id}, NULL, {LINE_ID})) AS old"),
-                F.expr(f"max_by({self._payload}, {LINE_ID}) AS new"),
-            )
-            .where(f"NOT old.{LINE_ID} <=> new.{LINE_ID}")
-            .selectExpr(*table.key, f"explode(map(-1, old, 1, new)) AS ({WEIGHT}, document)")
-            .where("document IS NOT NULL")
-            .select(*table.key, WEIGHT, "document.*")
-        )
-
-
-class RunningTotals:
-    """A stored table of weighted sums per group, with columns that are derived from the sums.
-
-    Args:
-        key: the grouping columns and their types; null is a value like any other.
-        sums: what each document adds to each sum.
-        derived: columns that are computed from the sums whenever they change.
+# Keys that differ only in this many low bits of their parts share one entry of the state store.
+# That spreads the cost of a Python call over many documents, and it bounds an entry at 1,024
+# applications or loans, or 131,072 instalments, whatever the feed holds.
+_NEIGHBOUR_BITS = {"sk_id_curr": 10, "sk_id_prev": 10, "num_instalment_version": 1, "num_instalment_number": 6}
+
+
+def _neighbourhood(record: RecordType) -> str:
+    parts = (f"shiftright(data.{name.upper()}, {_NEIGHBOUR_BITS[name]})" for name in record.key)
+    return f"concat_ws(' ', {', '.join(parts)})"
+
+
+def _without_repeats(versions: DataFrame) -> DataFrame:
+    """Keep each key's newest version per Arrow batch, so that a hot key hardly reaches the shuffle."""
+
+    def newest(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame.sort_values(LINE_ID).drop_duplicates([COLLECTION, DOC_ID], keep="last")
+
+    return versions.mapInPandas(newest, versions.schema)
+
+
+def _replacements(versions: DataFrame) -> DataFrame:
+    """The ``values`` that enter and leave the current documents, with their ``weight``."""
+
+    def replace(group: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        doc_ids, *stored = state.getOption or ([], [], [])
+        documents = dict(zip(doc_ids, zip(*stored)))
+        for frame in frames:
+            changes = []
+            for doc_id, line_id, values in zip(frame[DOC_ID], frame[LINE_ID], frame["values"]):
+                if doc_id in documents:
+                    old_line_id, old_values = documents[doc_id]
+                    if line_id <= old_line_id:
+                        continue
+                    changes.append((group[0], -1, old_values))
+                documents[doc_id] = (line_id, values)
+                changes.append((group[0], 1, values))
+            if changes:
+                yield pd.DataFrame(changes, columns=[COLLECTION, WEIGHT, "values"])
+        state.update((list(documents), *map(list, zip(*documents.values()))))
+
+    return versions.groupBy(COLLECTION, "neighbourhood").applyInPandasWithState(
+        replace,
+        outputStructType=f"{COLLECTION} string, {WEIGHT} int, values string",
+        stateStructType="doc_ids array<string>, line_ids array<bigint>, values array<string>",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+
+
+def document_changes(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A stream of parsed lines as ``collection``, ``weight`` and the documents' typed ``columns``.
+
+    A line that is not newer than its key's document changes nothing, so lines may come in any order
+    and more than once.
     """
+    values = ", ".join(f"{feed.field(name)} AS {name}" for name in columns)
+    versions = feed.valid(parsed).selectExpr(
+        COLLECTION,
+        feed.by_collection({record: _neighbourhood(record) for record in RECORD_TYPES}) + " AS neighbourhood",
+        DOC_ID,
+        LINE_ID,
+        # As one text, the values pass through pandas untouched: nulls stay null and ids stay exact.
+        f"to_json(struct({values})) AS values",
+    )
+    document = F.from_json("values", ddl({name: COLUMN_TYPES[name] for name in columns}))
+    changes = _replacements(_without_repeats(versions))
+    return changes.withColumn("document", computed_once(document)).select(COLLECTION, WEIGHT, "document.*")
+
+
+def running_count(condition: str = "true") -> str:
+    """SQL aggregate over ``document_changes``: the number of current documents that meet ``condition``."""
+    return f"sum(if({condition}, {WEIGHT}, 0))"
+
+
+def running_mean(value: str) -> str:
+    """SQL aggregate over ``document_changes``: the mean of ``value`` in the current documents, skipping nulls.
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Mapping[str, str], sums: Definitions, derived: Definitions
-    ):
-        self._sums = sums
-        self._derived = derived
-        types = {name: sql_type for name, (sql_type, _) in {**sums, **derived}.items()}
-        self._table = KeyedTable(spark, path, {**key, **types}, list(key))
-
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Store the new totals of the groups in ``changes``, starting from those before this batch."""
-        key = self._table.key
-        weighted = [F.expr(f"sum({WEIGHT} * ({value})) AS {name}") for name, (_, value) in self._sums.items()]
-        with cached(changes.groupBy(key).agg(*weighted)) as differences:
-            # Counting fills the cache, which lets Spark see how few groups it has to look up.
-            if differences.count() == 0:
-                return
-            before = self._table.read_before(batch_id, differences).selectExpr(*key, *self._sums)
-            totals = (
-                differences.unionByName(before)
-                .groupBy(key)
-                .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in self._sums])
-                .selectExpr("*", *[f"{value} AS {name}" for name, (_, value) in self._derived.items()])
-            )
-            self._table.upsert(totals, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-def running_means(means: Mapping[str, str]) -> tuple[Definitions, Definitions]:
-    """The ``sums`` and ``derived`` columns that keep each named mean of a column, skipping nulls.
-
-    Sums are decimals, so that taking a value out again leaves no rounding error behind, even after
+    The sum is a decimal, so taking a value out again leaves no rounding error behind, even after
     billions of corrections. What a decimal cannot hold of an extreme value is summed beside it.
     """
-    sums, derived = {}, {}
-    for name, column in means.items():
-        exact = f"try_cast({column} AS decimal(27, 12))"
-        sums[f"{name}_count"] = ("bigint", f"int({column} IS NOT NULL)")
-        sums[f"{name}_sum"] = ("decimal(38, 12)", exact)
-        sums[f"{name}_rest"] = ("double", f"{column} - coalesce(double({exact}), 0)")
-        derived[name] = ("double", f"try_divide(double({name}_sum) + {name}_rest, {name}_count)")
-    return sums, derived
+    exact = f"try_cast({value} AS decimal(27, 12))"
+    rest = f"{value} - coalesce(double({exact}), 0)"
+    total = f"coalesce(double(sum(if({WEIGHT} > 0, {exact}, -{exact}))), 0) + sum({WEIGHT} * ({rest}))"
+    return f"try_divide({total}, {running_count(f'{value} IS NOT NULL')})"

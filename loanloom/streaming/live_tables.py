@@ -1,58 +1,60 @@
 """Dashboard counts, payment means and model features that follow the feed's current documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import loan_duration
+from loanloom.functions.sql_text import literal
 from loanloom.operators.breakdowns import with_share
 from loanloom.operators.features import DERIVED_COLUMNS, LOAN_DURATION, NEEDED_COLUMNS, PAYMENT_MEANS, PREVIOUS_MEANS
-from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LABEL, PREVIOUS, TARGET
+from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, INSTALLMENT, LABEL, PREVIOUS, TARGET
 from loanloom.sources import feed
-from loanloom.streaming.incremental import WEIGHT, DocumentChanges, RunningTotals, running_means
-from loanloom.streaming.runner import FeedJob
+from loanloom.streaming.incremental import document_changes, running_count, running_mean
+from loanloom.streaming.runner import AggregatingJob
 
 
-class DashboardCounts(FeedJob):
+class DashboardCounts(AggregatingJob):
     """Applications and defaults by gender and contract type; a corrected application moves to its new group."""
 
+    needs_line_ids = True
+
     _GROUP = {"code_gender": "string", "name_contract_type": "string"}
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        path = f"{output}/dashboard_counts"
-        sums = {"n_applications": ("bigint", "1"), "n_defaults": ("bigint", f"int({TARGET} <=> 1)")}
-        self._documents = DocumentChanges(spark, f"{path}_documents", [DOC_ID], {**self._GROUP, TARGET: "int"})
-        self._totals = RunningTotals(spark, path, self._GROUP, sums, derived={})
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feed.parse_records(batch, APPLICATION, [*self._GROUP, TARGET])
-        self._totals.add(self._documents.apply(records, batch_id), batch_id)
+        counts = {"n_applications": "bigint", "n_defaults": "bigint"}
+        super().__init__(spark, output, "dashboard_counts", self._GROUP, counts)
+
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        columns = [*self._GROUP, TARGET]
+        changes = document_changes(feed.parse_lines_of(APPLICATION, lines, columns), columns)
+        return changes.groupBy(*self._GROUP).agg(
+            F.expr(running_count()).alias("n_applications"), F.expr(running_count(f"{TARGET} = 1")).alias("n_defaults")
+        )
 
     def read(self) -> DataFrame:
-        return with_share(self._totals.read().where("n_applications > 0"), "n_applications")
+        return with_share(super().read().where("n_applications > 0"), "n_applications")
 
 
-class PaymentMeans(FeedJob):
+class PaymentMeans(AggregatingJob):
     """Each borrower's four payment means over their current instalment documents."""
 
-    _COLUMNS = {name: INSTALLMENT.columns[name] for name in NEEDED_COLUMNS[INSTALLMENT]}
+    needs_line_ids = True
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        path = f"{output}/payment_means"
-        sums, means = running_means(PAYMENT_MEANS)
-        sums = {"n_installments": ("bigint", "1"), **sums}
-        self._documents = DocumentChanges(spark, f"{path}_documents", [DOC_ID], self._COLUMNS)
-        self._totals = RunningTotals(spark, path, {BORROWER: "bigint"}, sums, means)
+        values = {"n_installments": "bigint", **dict.fromkeys(PAYMENT_MEANS, "double")}
+        super().__init__(spark, output, "payment_means", {BORROWER: "bigint"}, values)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._documents.apply(feed.parse_records(batch, INSTALLMENT, list(self._COLUMNS)), batch_id)
-        self._totals.add(changes.dropna(subset=BORROWER), batch_id)
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        columns = NEEDED_COLUMNS[INSTALLMENT]
+        changes = document_changes(feed.parse_lines_of(INSTALLMENT, lines, columns), columns).dropna(subset=BORROWER)
+        means = [F.expr(running_mean(column)).alias(name) for name, column in PAYMENT_MEANS.items()]
+        return changes.groupBy(BORROWER).agg(F.expr(running_count()).alias("n_installments"), *means)
 
     def read(self) -> DataFrame:
-        return self._totals.read().where("n_installments > 0").select(BORROWER, "n_installments", *PAYMENT_MEANS)
+        return super().read().where("n_installments > 0")
 
 
-class LiveFeatures(FeedJob):
+class LiveFeatures(AggregatingJob):
     """Label, duration and history means of every application on the feed, from the feed alone.
 
     Totals are kept for every borrower, so history may come long before or after its application
@@ -60,7 +62,8 @@ class LiveFeatures(FeedJob):
     and duration means like the others: means of one value.
     """
 
-    _COLUMNS = {name: record.columns[name] for record, names in NEEDED_COLUMNS.items() for name in names}
+    needs_line_ids = True
+
     _MEANS = {
         APPLICATION: {LABEL: TARGET, LOAN_DURATION: LOAN_DURATION},
         PREVIOUS: PREVIOUS_MEANS,
@@ -68,31 +71,27 @@ class LiveFeatures(FeedJob):
     }
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        path = f"{output}/live_features"
-        sums, means = running_means({name: name for name in (LABEL, *DERIVED_COLUMNS)})
-        sums = {"n_applications": ("bigint", f"int({COLLECTION} = '{APPLICATION.collection}')"), **sums}
-        filled = {
-            name: ("int" if name == LABEL else sql_type, f"coalesce({mean}, 0)")
-            for name, (sql_type, mean) in means.items()
-        }
-        self._documents = DocumentChanges(spark, f"{path}_documents", [COLLECTION, DOC_ID], self._COLUMNS)
-        self._totals = RunningTotals(spark, path, {BORROWER: "bigint"}, sums, filled)
+        values = {"n_applications": "bigint", LABEL: "int", **dict.fromkeys(DERIVED_COLUMNS, "double")}
+        super().__init__(spark, output, "live_features", {BORROWER: "bigint"}, values)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feed.flattened(feed.parse_lines(batch, self._COLUMNS), self._COLUMNS)
-        measures = [
-            f"{feed.by_collection({record: column})} AS {name}"
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        columns = sorted({name for names in NEEDED_COLUMNS.values() for name in names})
+        measures = {
+            name: F.expr(feed.by_collection({record: column}))
             for record, means in self._MEANS.items()
             for name, column in means.items()
-        ]
-        changes = (
-            self._documents.apply(records, batch_id)
+        }
+        return (
+            document_changes(feed.parse_lines(lines, columns), columns)
             .dropna(subset=BORROWER)
             .withColumn(LOAN_DURATION, loan_duration())
-            .selectExpr(WEIGHT, COLLECTION, BORROWER, *measures)
+            .withColumns(measures)
+            .groupBy(BORROWER)
+            .agg(
+                F.expr(running_count(f"{COLLECTION} = {literal(APPLICATION.collection)}")).alias("n_applications"),
+                *[F.expr(f"coalesce({running_mean(name)}, 0)").alias(name) for name in measures],
+            )
         )
-        self._totals.add(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self._totals.read().where("n_applications > 0").select(BORROWER, LABEL, *DERIVED_COLUMNS)
+        return super().read().where("n_applications > 0").drop("n_applications")

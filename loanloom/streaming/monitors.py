@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import literal
 from loanloom.operators.features import DAILY_NULL_LIMIT
 from loanloom.schemas import COLLECTION, COLUMN_TYPES, RECORD_TYPES
-from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
 from loanloom.streaming.runner import AggregatingJob
 
@@ -28,23 +27,17 @@ class MinuteCounts(AggregatingJob):
     }
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        columns = {"minute_start": "timestamp", **dict.fromkeys(self._COUNTS, "bigint")}
-        self._table = KeyedTable(spark, f"{output}/minute_counts", columns, ["minute_start"])
+        counts = dict.fromkeys(self._COUNTS, "bigint")
+        super().__init__(spark, output, "minute_counts", {"minute_start": "timestamp"}, counts)
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
         return (
             feed.parse_lines(lines)
             .groupBy(F.window("sent_at", "1 minute"))
             .agg(*[F.expr(f"{count} AS {name}") for name, count in self._COUNTS.items()])
+            .withColumn("minute_start", F.col("window.start"))
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch.withColumn("minute_start", F.col("window.start")), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
 
 class NullProfile(AggregatingJob):
     """Per collection and column, the share of valid lines in which it is absent, null or mistyped.
@@ -54,17 +47,10 @@ class NullProfile(AggregatingJob):
     """
 
     def __init__(self, spark: SparkSession, output: str, null_limit: float = DAILY_NULL_LIMIT):
-        super().__init__(spark, output)
+        key = {COLLECTION: "string", "column_name": "string"}
+        values = {"n_lines": "bigint", "n_null": "bigint", "null_ratio": "double", "too_sparse": "boolean"}
+        super().__init__(spark, output, "null_profile", key, values)
         self._null_limit = null_limit
-        columns = {
-            COLLECTION: "string",
-            "column_name": "string",
-            "n_lines": "bigint",
-            "n_null": "bigint",
-            "null_ratio": "double",
-            "too_sparse": "boolean",
-        }
-        self._table = KeyedTable(spark, f"{output}/null_profile", columns, [COLLECTION, "column_name"])
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
         counters = [F.expr(f"count({feed.field(name)}) AS {name}") for name in COLUMN_TYPES]
@@ -82,7 +68,4 @@ class NullProfile(AggregatingJob):
             .withColumn("null_ratio", F.expr("n_null / n_lines"))
             .withColumn("too_sparse", F.col("null_ratio") > self._null_limit)
         )
-        self._table.upsert(profile, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        super().process(profile, batch_id)

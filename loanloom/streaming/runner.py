@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,17 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.errors import LoanloomError
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.scratch import scratch_folder
+from loanloom.runtime.session import default_settings
 from loanloom.schemas import LINE_ID, ddl
-from loanloom.sources.feed import LINE_COLUMNS
+from loanloom.sinks.keyed_table import KeyedTable
+from loanloom.sources.feed import LINE_COLUMNS, read_feed
+from loanloom.sources.tables import parsing_tasks
 from loanloom.sources.text_lines import numbered_lines, with_origin
 
 BATCH_SECONDS = 60
 
 # Raw lines get ids from their batch number times this, which bounds the lines in one batch.
 _IDS_PER_BATCH = 2**36
-_SMALLEST_REPLAY_FILE = 256 * 1024
+
+_STATE_SETTINGS = {
+    # State is kept on the executors' disks, and only its changes are copied to the progress folder.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Spark refuses chained stateful steps in case a watermark drops rows between them. No job has one.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -61,8 +75,7 @@ def replay(spark: SparkSession, table: str, n_batches: int = 3) -> FeedSource:
     n_files = len(lines.inputFiles())
     if n_files >= n_batches and not location.is_file():
         return FeedSource(table, "parquet", math.ceil(n_files / n_batches))
-    worthwhile = math.ceil(location.size() / n_batches / _SMALLEST_REPLAY_FILE)
-    files_per_batch = max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
+    files_per_batch = parsing_tasks(spark, location.size() / n_batches)
     folder = f"{scratch_folder(spark, 'replay')}/lines"
     lines.repartition(n_batches * files_per_batch, LINE_ID).write.parquet(folder)
     return FeedSource(folder, "parquet", files_per_batch)
@@ -94,7 +107,8 @@ class FeedJob(ABC):
 
     def _start(self, source: FeedSource, **trigger: object) -> StreamingQuery:
         progress = f"{self.output}/_progress/{type(self).__name__}"
-        return self._writer(source).trigger(**trigger).start(checkpointLocation=progress)
+        with default_settings(self.spark, _STATE_SETTINGS):
+            return self._writer(source).trigger(**trigger).start(checkpointLocation=progress)
 
     def start(self, source: FeedSource, batch_seconds: float = BATCH_SECONDS) -> StreamingQuery:
         """Process a batch every ``batch_seconds`` until the returned query is stopped."""
@@ -107,11 +121,51 @@ class FeedJob(ABC):
 
 
 class AggregatingJob(FeedJob):
-    """A job whose running counts live in Spark's state store; ``process`` gets the groups that changed."""
+    """A streaming aggregation in Spark's state store, whose changed groups are upserted after each batch.
+
+    Args:
+        name: the folder of its table under ``output``.
+        key: the grouping columns with their types; null is a value like any other.
+        values: the table's other columns with their types.
+    """
+
+    # Whether ``aggregate`` reads ``line_id``, which raw text lines do not have yet.
+    needs_line_ids = False
+
+    def __init__(self, spark: SparkSession, output: str, name: str, key: Mapping[str, str], values: Mapping[str, str]):
+        super().__init__(spark, output)
+        self._table = KeyedTable(spark, f"{output}/{name}", {**key, **values}, list(key))
 
     @abstractmethod
     def aggregate(self, lines: DataFrame) -> DataFrame:
-        """The streaming aggregation over ``sent_at`` and ``line_text``."""
+        """The aggregation over the stream of lines."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
     def _writer(self, source: FeedSource) -> DataStreamWriter:
-        return self.aggregate(source.stream(self.spark)).writeStream.outputMode("update").foreachBatch(self.process)
+        lines = source.stream(self.spark)
+        if self.needs_line_ids and LINE_ID not in lines.columns:
+            raise LoanloomError(f"{type(self).__name__} needs line ids: let it follow the numbered-lines table")
+        return self.aggregate(lines).writeStream.outputMode("update").foreachBatch(self.process)
+
+
+class NumberedLines(FeedJob):
+    """Gives raw text lines their ids and keeps them as Parquet, as a ``source`` for other jobs.
+
+    A batch that is repeated after a failure leaves its lines twice under the same ids, which changes
+    nothing for a job that goes by ids.
+    """
+
+    @property
+    def source(self) -> FeedSource:
+        return FeedSource(f"{self.output}/numbered_lines", "parquet")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{self.source.path}/{batch_id}")
+
+    def read(self) -> DataFrame:
+        return read_feed(self.spark, self.source.path, "parquet").dropDuplicates([LINE_ID])
