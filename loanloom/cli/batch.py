@@ -20,6 +20,7 @@ from loanloom.jobs import delivery, scoring, training
 from loanloom.jobs.feature_table import publish_feature_table
 from loanloom.jobs.grid_search import run_grid_search
 from loanloom.models.classifiers import DAILY_MODELS, daily_models
+from loanloom.models.tuning import GRIDS
 from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT
 from loanloom.operators.splits import N_FOLDS
 from loanloom.plans.catalog import all_queries
@@ -94,11 +95,15 @@ def tuned_ensemble(spark: SparkSession, args: Args) -> None:
     *TABLES,
     OUTPUT,
     option("--folds", type=int, default=N_FOLDS),
+    option("--range", nargs=4, action="append", default=[], metavar=("SETTING", "LOWEST", "HIGHEST", "N")),
     null_limit(EXPERIMENT_NULL_LIMIT),
 )
 def grid_search(spark: SparkSession, args: Args) -> None:
     """Tune one model by cross-validation and refit the best settings."""
-    run_grid_search(loan_tables(spark, args), args.model, args.output, n_folds=args.folds, null_limit=args.null_limit)
+    grid = GRIDS[args.model]
+    for setting, lowest, highest, n in args.range:
+        grid = grid.with_range(setting, float(lowest), float(highest), int(n))
+    run_grid_search(loan_tables(spark, args), args.model, args.output, grid, args.folds, args.null_limit)
 
 
 @commands.command(
@@ -134,3 +139,10 @@ def retrain(spark: SparkSession, args: Args) -> None:
 def query(spark: SparkSession, args: Args) -> None:
     """Run one of the ready-made queries."""
     deliver(all_queries()[args.name](spark, args.tables), args)
+
+
+@commands.command()
+def list_queries(spark: SparkSession, args: Args) -> None:
+    """Say what each of the ready-made queries does."""
+    for name, function in all_queries().items():
+        print(f"{name}: {function.__doc__}")

@@ -20,16 +20,18 @@ from loanloom.jobs.feature_table import FeatureStore
 from loanloom.jobs.merging import publish_merged
 from loanloom.sources.feed_schema import infer_fields, infer_fields_from_sample
 from loanloom.streaming.arrivals import Arrivals
-from loanloom.streaming.ingest import Ingest, Quarantine
+from loanloom.streaming.ingest import Ingest, NumberedLines, Quarantine
 from loanloom.streaming.live_tables import DashboardCounts, LiveFeatures, PaymentMeans
 from loanloom.streaming.monitors import MinuteCounts, NullProfile
 from loanloom.streaming.orphans import Orphans
-from loanloom.streaming.runner import BATCH_SECONDS, FeedJob, FeedSource
+from loanloom.streaming.runner import BATCH_SECONDS, FeedJob
 from loanloom.streaming.scoring import LiveScores
+from loanloom.streaming.source import FeedSource
 
 commands = Commands()
 
 LIVE_TABLES = {
+    "numbered-lines": NumberedLines,
     "quarantine": Quarantine,
     "minute-counts": MinuteCounts,
     "null-profile": NullProfile,
@@ -106,6 +108,16 @@ def maintain(spark: SparkSession, args: Args) -> None:
     _follow(LIVE_TABLES[args.table](spark, args.output), args)
 
 
+@commands.command(
+    option("table", choices=list(LIVE_TABLES)),
+    option("--live", required=True, help="output of the maintain command"),
+    *RESULT,
+)
+def show(spark: SparkSession, args: Args) -> None:
+    """Show or export a live table as it stands."""
+    deliver(LIVE_TABLES[args.table](spark, args.live).read(), args)
+
+
 @commands.command(*TABLES, *STREAM)
 def track_orphans(spark: SparkSession, args: Args) -> None:
     """Keep the list of loans and payments without a parent record current."""

@@ -3,8 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from loanloom.operators.upserts import Merge
+from loanloom.operators.upserts import Merge, document_id
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.scratch import stored
 from loanloom.schemas import LINE_ID, LoanTables, RecordType
@@ -31,9 +32,20 @@ def merge_feed(
     return dict(zip(tables.by_record(), map_concurrently(lines.sparkSession, merge, tables.by_record())))
 
 
+def _without_stranded_rows(merged: DataFrame, lines: DataFrame, record: RecordType) -> DataFrame:
+    """An earlier merge's result without the rows from ``lines`` that no key can replace.
+
+    A key part that is too large for its column reads as null, so such a document would be added again.
+    """
+    stranded = F.col(LINE_ID).isNotNull() & document_id(record).isNull()
+    return merged.where(~stranded).unionByName(merged.where(stranded).join(lines, LINE_ID, "left_anti"))
+
+
 def publish_merged(table: DataFrame, lines: DataFrame, record: RecordType, output: str) -> DataFrame:
     """Replace the table at ``output`` with ``table`` after the merge, plus ``line_id`` and ``n_replaced``.
 
     ``table`` may be the result of an earlier merge, even the one at ``output``.
     """
-    return publish(_merge(table.drop(LINE_ID, "n_replaced"), lines, record).audited_rows(), output)
+    if LINE_ID in table.columns:
+        table = _without_stranded_rows(table, lines, record).drop(LINE_ID, "n_replaced")
+    return publish(_merge(table, lines, record).audited_rows(), output)

@@ -29,7 +29,9 @@ class Forest:
     max_depth: int
 
     def estimator(self) -> RandomForestClassifier:
-        return RandomForestClassifier(numTrees=self.num_trees, maxDepth=self.max_depth, seed=SEED)
+        # Rows that remember their node spare each pass from sending the deep trees to every task.
+        deep = self.max_depth > 10
+        return RandomForestClassifier(numTrees=self.num_trees, maxDepth=self.max_depth, cacheNodeIds=deep, seed=SEED)
 
 
 @dataclass(frozen=True)

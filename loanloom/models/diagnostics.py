@@ -1,18 +1,28 @@
 """Curves and comparisons that show how the models respond to their settings."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.models.classifiers import BASELINE_MODELS, Boosted, Logistic, Settings, fit, with_staged_margins
-from loanloom.models.encoding import FEATURES
+from loanloom.models.classifiers import (
+    BASELINE_MODELS,
+    Boosted,
+    Logistic,
+    Settings,
+    daily_models,
+    fit,
+    with_staged_margins,
+)
+from loanloom.models.encoding import FEATURES, Encoding
 from loanloom.models.examples import Examples
-from loanloom.models.scorer import Scorer
+from loanloom.models.scorer import PROBABILITY, Scorer
 from loanloom.models.tuning import best_position
-from loanloom.operators.roc import SCORE, SCORE_NAME, exact_auc, stacked_scores
+from loanloom.operators.features import FeatureTable
+from loanloom.operators.roc import SCORE, SCORE_NAME, auc_per_column, exact_auc, stacked_scores
 from loanloom.operators.splits import SPLIT, TEST, TRAIN, with_split
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.literals import small_table
@@ -21,6 +31,7 @@ from loanloom.schemas import LABEL
 # Every L2 penalty that a job or a grid uses.
 PENALTIES = (0.01, 0.0255, 0.03, 0.255, 0.5)
 LONG_BOOSTING = Boosted(max_depth=5, max_iter=20)
+SLOT_MULTIPLES = (1, 4, 16)
 
 _CONVERGENCE_ITERATIONS = 1000
 _CONVERGENCE_TOLERANCE = 1e-12
@@ -81,3 +92,23 @@ def penalty_path(examples: Examples, penalties: Sequence[float] = PENALTIES) ->
         ((step, penalty, examples.n_rows, *found) for step, (penalty, found) in enumerate(zip(penalties, minima), 1)),
         "path_step int, penalty double, n_rows bigint, objective double, log_loss double, n_iterations int",
     )
+
+
+def slot_count_curve(features: FeatureTable, multiples: Sequence[int] = SLOT_MULTIPLES) -> DataFrame:
+    """Logistic regression's test ``auc`` with each of several multiples of the standard number of slots.
+
+    ``n_colliding_columns`` counts the numeric columns that share their slot with another numeric one.
+    There the column with the larger values drowns the other, however telling that is.
+    """
+    spark = features.unfilled.sparkSession
+    standard = Encoding.of(features.unfilled)
+
+    def rate(multiple: int) -> tuple[int, int, float | None]:
+        examples = Examples.of(features, n_slots=multiple * standard.n_slots)
+        scorer = Scorer.train(daily_models("lr"), examples.part(TRAIN), examples.encoding)
+        rating = auc_per_column(scorer.predict(examples.part(TEST)), [PROBABILITY]).first()
+        numeric_sources = replace(examples.encoding, text=[]).slot_sources(features.unfilled)
+        return examples.encoding.n_slots, sum(len(names) for names in numeric_sources if len(names) > 1), rating.auc
+
+    rows = map_concurrently(spark, rate, multiples)
+    return small_table(spark, rows, "n_slots int, n_colliding_columns int, auc double")

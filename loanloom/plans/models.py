@@ -74,6 +74,11 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.penalty_path(Examples.of(_features(spark, data_dir)))
 
 
+def slot_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression's test AUC as the hashed vector gets longer, to see what shared slots cost."""
+    return diagnostics.slot_count_curve(_features(spark, data_dir).computed())
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the forest's size and depth by three-fold cross-validation, and refit the best."""
     return run_grid_search(read_loan_tables(spark, data_dir), "rf", scratch_folder(spark, "forest-search"))

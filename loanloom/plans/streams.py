@@ -13,8 +13,8 @@ from loanloom.streaming.ingest import Ingest, Quarantine
 from loanloom.streaming.live_tables import DashboardCounts, LiveFeatures, PaymentMeans
 from loanloom.streaming.monitors import MinuteCounts, NullProfile
 from loanloom.streaming.orphans import Orphans
-from loanloom.streaming.runner import FeedSource, replay
 from loanloom.streaming.scoring import LiveScores
+from loanloom.streaming.source import FeedSource, replay
 
 
 def _feed(spark: SparkSession, data_dir: str) -> FeedSource:
@@ -23,7 +23,7 @@ def _feed(spark: SparkSession, data_dir: str) -> FeedSource:
 
 def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the feed into the three collections, and list their documents."""
-    return Ingest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir)).read().drop("n_source_rows")
+    return Ingest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir)).read()
 
 
 def stream_batch_timings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -12,9 +13,6 @@ SETTINGS = {
     # Split the partitions of a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Tree training shuffles large arrays of split statistics.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
-    "spark.kryoserializer.buffer.max": "1g",
     # The JVM never compiles a longer method, and the wide application table would get one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # With these two, each batch of a stream reuses the code that was generated for the one before.
@@ -28,8 +26,12 @@ SETTINGS = {
 def build_session(
     app_name: str = "loanloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; without ``master`` it runs wherever ``spark-submit`` says."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. ``settings`` come first, then what ``spark-submit`` says, then ``SETTINGS``."""
+    settings = dict(settings or {})
+    # What spark-submit says can be read only once the JVM runs.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(settings.items())))
+    defaults = {name: value for name, value in SETTINGS.items() if not SparkConf().contains(name)}
+    builder = SparkSession.builder.appName(app_name).config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -40,13 +42,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``defaults`` that the session does not set itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

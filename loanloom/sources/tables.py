@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def parsing_tasks(spark: SparkSession, n_bytes: float) -> int:
-    """How many of the cores it is worth using to parse raw lines that take ``n_bytes`` in Parquet."""
-    return max(1, min(math.ceil(n_bytes / _BYTES_WORTH_A_TASK), spark.sparkContext.defaultParallelism))
+def useful_tasks(n_bytes: float) -> int:
+    """How many tasks it is worth starting for raw lines that take ``n_bytes`` in Parquet."""
+    return max(1, math.ceil(n_bytes / _BYTES_WORTH_A_TASK))
 
 
 def read_lines_table(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
@@ -41,9 +41,10 @@ def read_lines_table(spark: SparkSession, data_dir: str, name: str, columns: Map
     path = table_path(data_dir, name)
     lines = spark.read.schema(ddl(columns)).parquet(path)
     location = Location(spark, path)
-    if not location.is_file() or location.size() > _ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism:
+    n_cores = spark.sparkContext.defaultParallelism
+    if not location.is_file() or location.size() > n_cores * _ROW_GROUP_BYTES:
         return lines
-    n_tasks = parsing_tasks(spark, location.size())
+    n_tasks = min(n_cores, useful_tasks(location.size()))
     return lines.repartition(n_tasks, LINE_ID) if n_tasks > 1 else lines
 
 

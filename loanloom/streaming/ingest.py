@@ -16,6 +16,7 @@ from loanloom.sinks.store import DEFAULT_DATABASE, Database
 from loanloom.sources import feed
 from loanloom.streaming.arrivals import Arrivals
 from loanloom.streaming.runner import FeedJob
+from loanloom.streaming.source import FeedSource
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,24 @@ _BATCH_LOG_COLUMNS = {
 }
 
 
+class NumberedLines(FeedJob):
+    """Gives raw text lines their ids and keeps them as Parquet, as a ``source`` for other jobs.
+
+    A batch that is repeated after a failure leaves its lines twice under the same ids, which changes
+    nothing for a job that goes by ids.
+    """
+
+    @property
+    def source(self) -> FeedSource:
+        return FeedSource(f"{self.output}/numbered_lines", "parquet")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{self.source.path}/{batch_id}")
+
+    def read(self) -> DataFrame:
+        return feed.read_feed(self.spark, self.source.path, "parquet").dropDuplicates([LINE_ID])
+
+
 class Quarantine(FeedJob):
     """Keeps every line that cannot be stored, unchanged and with the ``reason``."""
 
@@ -98,4 +117,4 @@ class Ingest(FeedJob):
         self.batch_log.upsert(small_table(self.spark, [entry], ddl(_BATCH_LOG_COLUMNS)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.database.summary()
+        return self.database.summary().drop("n_source_rows")

@@ -17,6 +17,8 @@ class MinuteCounts(AggregatingJob):
     one small row per minute, about half a million a year, whatever the volume of the feed.
     """
 
+    most_partitions = 16
+
     _COUNTS = {
         "n_received": "count(*)",
         **{
@@ -46,6 +48,8 @@ class NullProfile(AggregatingJob):
     one row of counters per collection.
     """
 
+    most_partitions = len(RECORD_TYPES)
+
     def __init__(self, spark: SparkSession, output: str, null_limit: float = DAILY_NULL_LIMIT):
         key = {COLLECTION: "string", "column_name": "string"}
         values = {"n_lines": "bigint", "n_null": "bigint", "null_ratio": "double", "too_sparse": "boolean"}

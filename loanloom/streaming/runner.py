@@ -1,30 +1,21 @@
-"""Where the feed comes from, and the life cycle that all streaming jobs share."""
+"""The life cycle that all streaming jobs share."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.errors import LoanloomError
-from loanloom.runtime.filesystem import Location
-from loanloom.runtime.scratch import scratch_folder
-from loanloom.runtime.session import default_settings
-from loanloom.schemas import LINE_ID, ddl
+from loanloom.runtime.session import shuffle_partitions, temporary_settings
+from loanloom.schemas import LINE_ID
 from loanloom.sinks.keyed_table import KeyedTable
-from loanloom.sources.feed import LINE_COLUMNS, read_feed
-from loanloom.sources.tables import parsing_tasks
-from loanloom.sources.text_lines import numbered_lines, with_origin
+from loanloom.streaming.source import FeedSource
 
 BATCH_SECONDS = 60
 
-# Raw lines get ids from their batch number times this, which bounds the lines in one batch.
-_IDS_PER_BATCH = 2**36
-
+# These apply unless the session has values of its own.
 _STATE_SETTINGS = {
     # State is kept on the executors' disks, and only its changes are copied to the progress folder.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,51 +27,6 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class FeedSource:
-    """A folder in which the feed's files arrive.
-
-    Attributes:
-        format: ``text`` for raw lines, which are numbered as they are read and dated by their file;
-            ``json`` or ``parquet`` for rows of ``line_id``, ``sent_at`` and ``line_text``.
-        files_per_batch: most files that one batch takes; all that are waiting by default.
-    """
-
-    path: str
-    format: str = "text"
-    files_per_batch: int | None = None
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.option("recursiveFileLookup", True)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.format == "text":
-            return with_origin(reader.text(self.path)).withColumnRenamed("modified_at", "sent_at")
-        return reader.load(self.path, self.format, ddl(LINE_COLUMNS), mode="FAILFAST")
-
-    def lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One batch of the stream as ``line_id``, ``sent_at`` and ``line_text``."""
-        if self.format == "text":
-            batch = numbered_lines(batch).withColumn(LINE_ID, F.col(LINE_ID) + batch_id * _IDS_PER_BATCH)
-        return batch.select(*LINE_COLUMNS)
-
-
-def replay(spark: SparkSession, table: str, n_batches: int = 3) -> FeedSource:
-    """A source that plays a stored Parquet table of feed lines back in about ``n_batches`` batches.
-
-    A table of enough files is streamed where it lies. Only one of too few is first cut into more.
-    """
-    lines = spark.read.schema(ddl(LINE_COLUMNS)).parquet(table)
-    location = Location(spark, table)
-    n_files = len(lines.inputFiles())
-    if n_files >= n_batches and not location.is_file():
-        return FeedSource(table, "parquet", math.ceil(n_files / n_batches))
-    files_per_batch = parsing_tasks(spark, location.size() / n_batches)
-    folder = f"{scratch_folder(spark, 'replay')}/lines"
-    lines.repartition(n_batches * files_per_batch, LINE_ID).write.parquet(folder)
-    return FeedSource(folder, "parquet", files_per_batch)
-
-
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its progress under ``output``.
 
@@ -88,6 +34,9 @@ class FeedJob(ABC):
     an unfinished batch once more, so ``process`` must leave the same result when it is repeated.
     """
 
+    # A job whose state stays small sets this, to spare every batch thousands of idle tasks.
+    most_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -106,8 +55,12 @@ class FeedJob(ABC):
         )
 
     def _start(self, source: FeedSource, **trigger: object) -> StreamingQuery:
+        """Start the query. It keeps the settings that the session has at this moment."""
+        limits = (shuffle_partitions(self.spark), self.most_partitions, source.most_partitions)
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(min(limit for limit in limits if limit))
         progress = f"{self.output}/_progress/{type(self).__name__}"
-        with default_settings(self.spark, _STATE_SETTINGS):
+        with temporary_settings(self.spark, settings):
             return self._writer(source).trigger(**trigger).start(checkpointLocation=progress)
 
     def start(self, source: FeedSource, batch_seconds: float = BATCH_SECONDS) -> StreamingQuery:
@@ -151,21 +104,3 @@ class AggregatingJob(FeedJob):
         if self.needs_line_ids and LINE_ID not in lines.columns:
             raise LoanloomError(f"{type(self).__name__} needs line ids: let it follow the numbered-lines table")
         return self.aggregate(lines).writeStream.outputMode("update").foreachBatch(self.process)
-
-
-class NumberedLines(FeedJob):
-    """Gives raw text lines their ids and keeps them as Parquet, as a ``source`` for other jobs.
-
-    A batch that is repeated after a failure leaves its lines twice under the same ids, which changes
-    nothing for a job that goes by ids.
-    """
-
-    @property
-    def source(self) -> FeedSource:
-        return FeedSource(f"{self.output}/numbered_lines", "parquet")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{self.source.path}/{batch_id}")
-
-    def read(self) -> DataFrame:
-        return read_feed(self.spark, self.source.path, "parquet").dropDuplicates([LINE_ID])

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from loanloom.runtime.session import build_session
+from loanloom.runtime.session import build_session, temporary_settings
 from tests.made_up_tables import odd_tables, write_tables
-from tests.support import settings
+from tests.support import write_csv_files
 
 
 @pytest.fixture(scope="session")
@@ -32,11 +32,17 @@ def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def csv_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The tables of ``small_dir`` as CSV files."""
+    return write_csv_files(small_dir, tmp_path_factory.mktemp("csv"))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Plan small tables like large ones: many partitions, and no join side that is broadcast unasked."""
     overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, overrides):
+    with temporary_settings(spark, overrides):
         yield
 
 

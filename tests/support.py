@@ -1,15 +1,23 @@
 """Helpers for comparing results and for building small inputs."""
 
+import csv
 import json
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loanloom.runtime.literals import small_table
+from loanloom.schemas import ddl
+from loanloom.sources.feed import LINE_COLUMNS
 
 TABLES = (
     "application_train",
@@ -21,18 +29,6 @@ TABLES = (
 )
 
 
-@contextmanager
-def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in overrides}
-    for key, value in overrides.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
@@ -79,22 +75,45 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
-def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None:
-    """The AUC by its definition, comparing every pair."""
-    positives = [score for label, score in zip(labels, scores) if label == 1]
-    negatives = [score for label, score in zip(labels, scores) if label == 0]
-    if not positives or not negatives:
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float | None]) -> float | None:
+    """The AUC by its definition, comparing every pair. Null and NaN scores are left out."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    positives, negatives = (scores[(labels == label) & ~np.isnan(scores)] for label in (1, 0))
+    if not positives.size or not negatives.size:
         return None
-    return sum((high > low) + (high == low) / 2 for high in positives for low in negatives) / (
-        len(positives) * len(negatives)
-    )
+    return float(np.mean((positives[:, None] > negatives) + (positives[:, None] == negatives) / 2))
 
 
 def feed_line(kind: str, **fields: object) -> str:
     return json.dumps({"type": kind, "data": {name.upper(): value for name, value in fields.items()}})
 
 
+def payment_line(loan: int, number: int, **fields: object) -> str:
+    return feed_line("installment", sk_id_prev=loan, num_instalment_version=1, num_instalment_number=number, **fields)
+
+
+def feed_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
+    """The texts as feed lines numbered from 1."""
+    return small_table(spark, ((line_id, None, text) for line_id, text in enumerate(texts, 1)), ddl(LINE_COLUMNS))
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark ends up with when it runs ``rows``."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
+def write_csv_files(data_dir: str, folder: Path) -> str:
+    """Export the application and history tables as CSV files with upper-case headers."""
+    for name in TABLES[:4]:
+        table = run_sql(f"SELECT * FROM {name}", data_dir)
+        with open(folder / f"{name}.csv", "w", newline="", encoding="utf-8") as file:
+            rows = [["NaN" if value != value else value for value in row] for row in tuples(table)]
+            csv.writer(file, lineterminator="\n").writerows([map(str.upper, table.column_names), *rows])
+    return str(folder)
