@@ -22,6 +22,7 @@ from loanloom.operators.features import (
 )
 from loanloom.operators.profiling import NullShares
 from loanloom.operators.reshape import union_all
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.literals import small_table
 from loanloom.runtime.scratch import stored
@@ -94,6 +95,7 @@ class FeatureStore:
         merges = merge_feed(tables, lines, NEEDED_COLUMNS)
         changed = [rows for merge in merges.values() for rows in (merge.documents, merge.replaced_rows())]
         touched = stored(union_all(rows.select(BORROWER) for rows in changed).distinct(), "touched-borrowers")
+        touched = broadcast_if_small(touched, touched.count())
 
         # Spark moves this filter below the aggregation when the touched ids are few enough to
         # broadcast; otherwise it joins one row per borrower. Neither way shuffles a hot account whole.

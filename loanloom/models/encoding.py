@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from loanloom.errors import require_columns
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.reshape import numeric_columns
+from loanloom.operators.skew import broadcast_if_small
+from loanloom.runtime.scratch import checkpointed
 from loanloom.schemas import BORROWER, LABEL
 
 FEATURES = "features"
@@ -75,6 +77,12 @@ class Encoding:
         slot = F.unwrap_udt(FEATURES)["indices"][0]
         return hashed.select(F.col("terms")[0].alias("term"), "column_name", slot.alias("slot"), "n_rows")
 
+    def slot_map(self, rows: DataFrame) -> DataFrame:
+        """The ``terms`` with ``n_terms_in_slot``, the number of terms that share each one's slot."""
+        terms = checkpointed(self.terms(rows))
+        crowding = terms.groupBy("slot").agg(F.count("*").alias("n_terms_in_slot"))
+        return terms.join(broadcast_if_small(crowding, self.n_slots), "slot").select(*terms.columns, "n_terms_in_slot")
+
     def slot_sources(self, rows: DataFrame) -> list[list[str]]:
         """For each slot, the sorted names of the columns that feed it."""
         found = dict(self.terms(rows).groupBy("slot").agg(F.sort_array(F.collect_set("column_name"))).collect())

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.runtime.literals import broadcast_if_small
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.scratch import checkpointed
 from loanloom.runtime.session import shuffle_partitions
 
@@ -51,9 +51,9 @@ def number_blocks(blocks: DataFrame, numberings: Mapping[str, Sequence[str]]) ->
         end = F.sum("size").over(Window.partitionBy(*restart).orderBy(BLOCK))
         return end - F.col("size") - F.col("first_place")
 
-    shifts = sizes.select(BLOCK, *[shift(restart).alias(name) for name, restart in numberings.items()])
+    shifts = checkpointed(sizes.select(BLOCK, *[shift(restart).alias(name) for name, restart in numberings.items()]))
     numbers = {name: F.col(name) + F.col("_place") for name in numberings}
-    return blocks.join(broadcast_if_small(shifts), BLOCK).withColumns(numbers).drop(BLOCK, "_place")
+    return blocks.join(broadcast_if_small(shifts, shifts.count()), BLOCK).withColumns(numbers).drop(BLOCK, "_place")
 
 
 def with_row_index(rows: DataFrame, order: Order, name: str = "row_index") -> DataFrame:

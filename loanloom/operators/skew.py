@@ -1,4 +1,8 @@
-"""Joins whose left side may hold a few keys with a large share of all its rows."""
+"""Joins whose left side may hold a few keys with a large share of all its rows.
+
+If the other side is known to be small it is broadcast, and the left side stays where it is.
+Otherwise both are shuffled, with the hot keys spread over many tasks.
+"""
 
 import math
 from collections.abc import Sequence
@@ -11,6 +15,8 @@ from loanloom.runtime.literals import small_table
 from loanloom.runtime.session import shuffle_partitions
 from loanloom.schemas import ddl
 
+# Rows of a few key columns take about 100 MB per million when they are broadcast.
+MOST_BROADCAST_ROWS = 1_000_000
 # A key is hot from about this many rows.
 HOT_ROWS = 200_000
 # Any key beyond the most common thousand holds less than a thousandth of the rows.
@@ -21,6 +27,15 @@ _SALT = "_salt"
 _N_SALTS = "_n_salts"
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    return n_rows <= MOST_BROADCAST_ROWS
+
+
+def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
+    """A narrow join side of at most ``n_rows`` rows: broadcast if that fits, else left to be shuffled."""
+    return F.broadcast(keys) if fits_broadcast(n_rows) else keys
+
+
 @dataclass(frozen=True)
 class SkewedRows:
     """Rows together with their hot keys, each with the number of tasks to spread it over.
@@ -33,12 +48,12 @@ class SkewedRows:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def detect(cls, rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> "SkewedRows":
+    def detect(cls, rows: DataFrame, key: Sequence[str]) -> "SkewedRows":
         """Estimate the most common keys with one scan of the key columns."""
         spark = rows.sparkSession
         keys = rows.select(*key)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-        per_task = fraction * hot_rows
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
+        per_task = fraction * HOT_ROWS
         counts = keys.sample(fraction, seed=0).groupBy(*key).count().where(F.col("count") >= per_task)
         common = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
         if not common:

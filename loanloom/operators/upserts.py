@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import quoted
 from loanloom.operators.reshape import text_columns, union_all
-from loanloom.operators.skew import SkewedRows
+from loanloom.operators.skew import SkewedRows, broadcast_if_small, fits_broadcast
 from loanloom.schemas import DOC_ID, LINE_ID, RecordType
 
 
@@ -26,6 +26,17 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     return latest.selectExpr(*map(quoted, rows.columns))
 
 
+def latest_if_matching(rows: DataFrame, key: Sequence[str], version: str, condition: Column) -> DataFrame:
+    """Those of ``latest_per_key`` that meet ``condition``.
+
+    The condition reaches the scan, so of all other rows only the key and the version are shuffled.
+    """
+    matching = latest_per_key(rows.where(condition), key, version)
+    newest = rows.groupBy(*[F.col(name).alias(f"_{name}") for name in key]).agg(F.expr(f"max({version}) AS _version"))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+    return matching.join(newest, [*same, F.expr(f"{version} >= _version")], "left_semi")
+
+
 def document_id(record: RecordType) -> Column:
     """``doc_id`` of a table row: its key columns in decimal, joined by ``-``; null if a part is null."""
     return F.expr(" || '-' || ".join(f"string({name})" for name in record.key)).alias(DOC_ID)
@@ -73,10 +84,13 @@ class Merge:
         self._key = list(record.key)
         self._columns = table.columns
         self.documents = documents
-        self._table = SkewedRows(table, self._key) if record.unique else SkewedRows.detect(table, self._key)
+        n_documents = documents.count()
+        self._document_keys = broadcast_if_small(documents.select(self._key), n_documents)
+        may_skew = not record.unique and not fits_broadcast(n_documents)
+        self._table = SkewedRows.detect(table, self._key) if may_skew else SkewedRows(table, self._key)
 
     def _matched(self, how: str) -> DataFrame:
-        return self._table.join(self.documents.select(self._key), how).selectExpr(*map(quoted, self._columns))
+        return self._table.join(self._document_keys, how).selectExpr(*map(quoted, self._columns))
 
     def replaced_rows(self) -> DataFrame:
         """The table's rows that the documents replace."""
@@ -89,6 +103,6 @@ class Merge:
     def audited_rows(self) -> DataFrame:
         """The merged table with each document's ``line_id`` and ``n_replaced``; null and 0 for kept rows."""
         counts = self._table.rows.groupBy(self._key).agg(F.count("*").alias("n_replaced"))
-        replaced = counts.join(self.documents.select(self._key), self._key, "left_semi")
+        replaced = counts.join(self._document_keys, self._key, "left_semi")
         merged = union_all([self._matched("left_anti"), self.documents.join(replaced, self._key, "left")])
         return merged.selectExpr(*map(quoted, self._columns), LINE_ID, "coalesce(n_replaced, 0) AS n_replaced")

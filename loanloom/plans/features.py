@@ -21,7 +21,7 @@ from loanloom.operators.ordering import first_rows
 from loanloom.operators.reshape import numeric_columns, union_named
 from loanloom.operators.roc import SCORE, SCORE_NAME, exact_auc, score_names, stacked_scores
 from loanloom.operators.splits import with_fold, with_split
-from loanloom.runtime.scratch import checkpointed, scratch_folder
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS
 from loanloom.sources.tables import read_loan_tables, read_table
 
@@ -90,10 +90,7 @@ def hashed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns and category values share each hash slot."""
     table = build_features(read_loan_tables(spark, data_dir)).unfilled
-    terms = checkpointed(Encoding.of(table).terms(table))
-    # One row per slot, however many terms there are.
-    crowding = F.broadcast(terms.groupBy("slot").agg(F.count("*").alias("n_terms_in_slot")))
-    return terms.join(crowding, "slot").select(*terms.columns, "n_terms_in_slot")
+    return Encoding.of(table).slot_map(table)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

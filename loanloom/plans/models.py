@@ -1,27 +1,21 @@
 """Training, tuning, explaining and applying the default-risk models."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.jobs.grid_search import run_grid_search
-from loanloom.jobs.scoring import publish_scores, run_retraining, train_scorer
+from loanloom.jobs.scoring import publish_scores, run_retraining, train_and_score, train_scorer
 from loanloom.models import diagnostics
 from loanloom.models.classifiers import DAILY_MODELS, daily_models
 from loanloom.models.examples import Examples
 from loanloom.models.explain import permutation_importances, slot_weight_table
-from loanloom.models.scorer import PROBABILITY, Scorer, prediction
+from loanloom.models.scorer import Scorer
 from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT, FeatureTable, build_features
-from loanloom.operators.roc import auc_per_column
 from loanloom.operators.splits import SHARES, SPLIT, TEST, TRAIN, with_split
-from loanloom.runtime.scratch import checkpointed, scratch_folder
-from loanloom.schemas import BORROWER, LABEL
+from loanloom.runtime.scratch import scratch_folder
 from loanloom.sources.feed import read_feed_table
 from loanloom.sources.tables import NEW_APPLICATIONS, read_loan_tables, read_table
 
-log = logging.getLogger(__name__)
-
 
 def _features(spark: SparkSession, data_dir: str, null_limit: float = DAILY_NULL_LIMIT) -> FeatureTable:
     return build_features(read_loan_tables(spark, data_dir), null_limit)
@@ -31,14 +25,6 @@ def _train(examples: Examples, *models: str) -> Scorer:
     return Scorer.train(daily_models(*models), examples.part(TRAIN), examples.encoding)
 
 
-def _model_scores(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    examples = Examples.of(_features(spark, data_dir))
-    predicted = _train(examples, model).predict(with_split(examples.rows))
-    scores = checkpointed(predicted.select(BORROWER, LABEL, SPLIT, PROBABILITY))
-    log.info("test AUC of %s: %s", model, auc_per_column(scores.where(F.col(SPLIT) == TEST), [PROBABILITY]).first().auc)
-    return scores.select("*", prediction())
-
-
 def _slot_weights(spark: SparkSession, data_dir: str, *models: str) -> DataFrame:
     features = _features(spark, data_dir)
     return slot_weight_table(_train(Examples.of(features), *models), features.unfilled)
@@ -46,17 +32,17 @@ def _slot_weights(spark: SparkSession, data_dir: str, *models: str) -> DataFrame
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's probability of default by a random forest fitted on the training split."""
-    return _model_scores(spark, data_dir, "rf")
+    return train_and_score(read_loan_tables(spark, data_dir), "rf")
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's probability of default by logistic regression fitted on the training split."""
-    return _model_scores(spark, data_dir, "lr")
+    return train_and_score(read_loan_tables(spark, data_dir), "lr")
 
 
 def boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every application's probability of default by boosted trees fitted on the training split."""
-    return _model_scores(spark, data_dir, "gbt")
+    return train_and_score(read_loan_tables(spark, data_dir), "gbt")
 
 
 def baseline_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

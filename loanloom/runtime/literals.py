@@ -4,12 +4,9 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MOST_BROADCAST_ROWS = 100_000
-
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """The given tuples as a DataFrame.
@@ -20,11 +17,3 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def broadcast_if_small(rows: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
-    """Narrow ``rows`` for a join: broadcast if there are at most ``most_rows``, else left to be shuffled."""
-    head = rows.limit(most_rows + 1).toArrow()
-    if head.num_rows > most_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))

@@ -9,10 +9,10 @@ at a time.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.operators.upserts import latest_per_key
+from loanloom.operators.upserts import latest_if_matching, latest_per_key
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
 from loanloom.schemas import ddl
@@ -51,11 +51,19 @@ class KeyedTable:
         """The stored rows with their ``batch_id``, replaced ones too."""
         return self._scan(self._parts(self._folder()))
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Without upserts since the last rewrite, this is a plain scan."""
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """The current rows, or those of them that meet ``condition``.
+
+        Without upserts since the last rewrite this is a plain scan.
+        """
         parts = self._parts(self._folder())
         stored = self._scan(parts)
-        current = latest_per_key(stored, self.key, self.version) if _UPSERTS in parts else stored
+        if _UPSERTS not in parts:
+            current = stored if condition is None else stored.where(condition)
+        elif condition is None:
+            current = latest_per_key(stored, self.key, self.version)
+        else:
+            current = latest_if_matching(stored, self.key, self.version, condition)
         return current.selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

@@ -1,6 +1,8 @@
 """The document store: ``<root>/<database>/<collection>``, each collection a keyed Parquet table."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +38,8 @@ class Collection(KeyedTable):
         """The current documents whose fields, named in either case, have exactly the given values."""
         wanted = {name.lower(): value for name, value in (conditions or {}).items()}
         require_columns(self.columns, wanted, self.record.collection)
-        documents = self.read()
-        for name, value in wanted.items():
-            documents = documents.where(F.col(name).eqNullSafe(F.lit(value)))
-        return documents
+        matches = [F.col(name).eqNullSafe(F.lit(value)) for name, value in wanted.items()]
+        return self.read(reduce(operator.and_, matches) if matches else None)
 
     def find_one(self, conditions: Conditions | None = None) -> Row | None:
         """The matching document with the lowest key."""

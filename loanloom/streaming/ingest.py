@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.runtime.concurrency import run_concurrently
 from loanloom.runtime.literals import small_table
 from loanloom.runtime.scratch import cached
-from loanloom.schemas import COLLECTION, COLUMN_TYPES, LINE_ID, RECORD_TYPES, ddl
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, ddl
 from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 from loanloom.sinks.store import DEFAULT_DATABASE, Database
 from loanloom.sources import feed
@@ -117,4 +117,6 @@ class Ingest(FeedJob):
         self.batch_log.upsert(small_table(self.spark, [entry], ddl(_BATCH_LOG_COLUMNS)), batch_id)
 
     def read(self) -> DataFrame:
-        return self.database.summary().drop("n_source_rows")
+        """One row per document; if arrivals are tracked, with its key's ``first_line_id`` and ``n_lines``."""
+        documents = self.database.summary().drop("n_source_rows")
+        return documents.join(self.arrivals.per_key(), [COLLECTION, DOC_ID], "left") if self.arrivals else documents

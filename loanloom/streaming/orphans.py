@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import union_all, union_named
-from loanloom.operators.skew import SkewedRows
+from loanloom.operators.skew import SkewedRows, broadcast_if_small, fits_broadcast
 from loanloom.operators.upserts import latest_per_key
 from loanloom.runtime.scratch import cached
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LINE_ID, LOAN, PREVIOUS
@@ -46,37 +46,38 @@ class Orphans(FeedJob):
             version=f"struct({LINE_ID}, has_parent)",
         )
 
-    def _existing_parents(self, documents: DataFrame, batch_id: int) -> DataFrame:
+    def _existing_parents(self, documents: DataFrame, most_parents: int, batch_id: int) -> DataFrame:
         """Of the parents that the batch names or brings, those that exist, and whether each ``is_new``."""
-        brought = documents.selectExpr(
+        brought = documents.where(F.col(COLLECTION) != INSTALLMENT.collection).selectExpr(
             f"{_CHILD_COLLECTION} AS {COLLECTION}", f"try_cast({DOC_ID} AS bigint) AS parent_id"
-        ).dropna()
+        )
+        mentioned = broadcast_if_small(union_all([documents.select(*_PARENT), brought]).distinct(), most_parents)
         earlier = self._feed_parents.history().where(F.col(BATCH_ID) != batch_id).select(*_PARENT)
-        mentioned = union_all([documents.select(*_PARENT), brought])
-        known = union_all([self._batch_parents, earlier]).join(mentioned.distinct(), list(_PARENT), "left_semi")
+        known = union_all([self._batch_parents, earlier]).join(mentioned, list(_PARENT), "left_semi")
         return (
             union_all([known.withColumn("is_new", F.lit(False)), brought.withColumn("is_new", F.lit(True))])
             .groupBy(*_PARENT)
             .agg(F.bool_and("is_new").alias("is_new"))
         )
 
+    def _marks(self, documents: DataFrame, parents: DataFrame, most_parents: int) -> DataFrame:
+        """The batch's loans and payments with their mark, and the waiting ones that a new parent clears."""
+        arrived = documents.where(F.col(COLLECTION) != APPLICATION.collection).withColumn("arrived", F.lit(True))
+        children = union_all([arrived, self._children.history().where("NOT has_parent").select(*_CHILD)])
+        if fits_broadcast(most_parents):
+            matched = children.join(F.broadcast(parents), list(_PARENT), "left")
+        else:
+            matched = SkewedRows.detect(children, list(_PARENT)).join(parents, "left")
+        return matched.where("arrived OR is_new").withColumn("has_parent", F.col("is_new").isNotNull())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         records = feed.valid(feed.parse_lines(batch)).withColumn("parent_id", F.expr(_PARENT_ID)).select(*_CHILD)
         with cached(latest_per_key(records, [COLLECTION, DOC_ID], LINE_ID)) as documents:
-            # Counting fills the cache, which lets Spark see how few parents it has to look up.
-            if documents.count() == 0:
-                return
-            with cached(self._existing_parents(documents, batch_id)) as parents:
+            # A document names one parent at most, and may be one itself.
+            most_parents = 2 * documents.count()
+            with cached(self._existing_parents(documents, most_parents, batch_id)) as parents:
                 self._feed_parents.upsert(parents.where("is_new"), batch_id)
-                arrived = documents.where(f"{COLLECTION} != '{APPLICATION.collection}'").selectExpr("*", "true arrived")
-                waiting = self._children.history().where("NOT has_parent").select(*_CHILD)
-                marked = (
-                    SkewedRows.detect(union_all([arrived, waiting]), list(_PARENT))
-                    .join(parents, "left")
-                    .where("arrived OR is_new")
-                    .withColumn("has_parent", F.col("is_new").isNotNull())
-                )
-                self._children.upsert(marked, batch_id)
+                self._children.upsert(self._marks(documents, parents, most_parents), batch_id)
 
     def read(self) -> DataFrame:
         return self._children.read().where("NOT has_parent").drop("has_parent")

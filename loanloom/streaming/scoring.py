@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import require_columns
 from loanloom.models.scorer import PROBABILITY, Scorer, prediction
 from loanloom.operators.features import history_means, with_loan_duration
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.scratch import cached, stored
 from loanloom.schemas import APPLICATION, BORROWER, LINE_ID, LoanTables
 from loanloom.sinks.keyed_table import KeyedTable
@@ -29,10 +30,8 @@ class LiveScores(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(feed.documents(batch, APPLICATION, self._scorer.application_columns)) as applications:
-            # Counting fills the cache, which lets Spark see how few borrowers it has to look up.
-            if applications.count() == 0:
-                return
-            means = self._means.join(applications.select(BORROWER), BORROWER, "left_semi")
+            borrowers = broadcast_if_small(applications.select(BORROWER), applications.count())
+            means = self._means.join(borrowers, BORROWER, "left_semi")
             features = with_loan_duration(applications).join(means, BORROWER, "left")
             self._table.upsert(self._scorer.score(features, BORROWER, LINE_ID).select("*", prediction()), batch_id)
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from loanloom.operators import skew
 from loanloom.runtime.session import build_session, temporary_settings
 from tests.made_up_tables import odd_tables, write_tables
 from tests.support import write_csv_files
@@ -39,8 +40,10 @@ def csv_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like large ones: many partitions, and no join side that is broadcast unasked."""
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Treat small tables like large ones: many partitions, sides too big to broadcast, and keys that get hot."""
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
     overrides = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with temporary_settings(spark, overrides):
         yield

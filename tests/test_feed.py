@@ -5,8 +5,6 @@ import os
 from collections import Counter
 from pathlib import Path
 
-import pytest
-
 from loanloom.jobs.feed_batches import split_feed
 from loanloom.plans.feed import feed_infer_schema_sampled, feed_split_batches
 from loanloom.plans.feed_sql import FEED_INFER_SCHEMA

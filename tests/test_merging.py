@@ -3,8 +3,9 @@
 import pytest
 
 from loanloom.jobs.merging import publish_merged
+from loanloom.operators import skew
 from loanloom.operators.skew import SkewedRows
-from loanloom.operators.upserts import latest_per_key
+from loanloom.operators.upserts import Merge, latest_per_key
 from loanloom.runtime.literals import small_table
 from loanloom.schemas import APPLICATION, INSTALLMENT
 from loanloom.sources.feed import read_feed_table
@@ -28,14 +29,14 @@ def partners(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(skewed, partners, how):
-    detected = SkewedRows.detect(skewed, ["key"], hot_rows=200)
+    detected = SkewedRows.detect(skewed, ["key"])
     assert {row.key for row in detected.hot_keys.collect()} == {7, None}
     assert_rows(detected.join(partners, how), tuples(skewed.join(partners, "key", how)))
 
 
 def test_salting_spreads_the_hot_keys(skewed, partners):
     assert largest_partition_share(skewed.join(partners, "key", "left")) > 1 / 3
-    assert largest_partition_share(SkewedRows.detect(skewed, ["key"], hot_rows=200).join(partners, "left")) < 1 / 4
+    assert largest_partition_share(SkewedRows.detect(skewed, ["key"]).join(partners, "left")) < 1 / 4
 
 
 @pytest.mark.parametrize(
@@ -48,6 +49,16 @@ def test_the_newest_row_wins_whole_and_is_found_before_the_shuffle(spark, sql_ty
     assert before_shuffle in executed_plan(latest).split("Exchange")[-1]
 
 
+@pytest.mark.parametrize(("bound", "is_shuffled"), [(2, False), (1, True)])
+def test_a_merge_shuffles_the_table_only_if_the_documents_exceed_the_bound(spark, monkeypatch, bound, is_shuffled):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", bound)
+    table = spark.range(3).selectExpr("id AS sk_id_curr", "'old' AS code_gender")
+    documents = small_table(spark, [(1, "new"), (5, None)], "sk_id_curr bigint, code_gender string")
+    merged = Merge(table, documents, APPLICATION).rows()
+    assert ("Exchange hashpartitioning" in executed_plan(merged)) == is_shuffled
+    assert_rows(merged, [(0, "old"), (1, "new"), (2, "old"), (5, None)])
+
+
 @pytest.mark.parametrize("record", [APPLICATION, INSTALLMENT], ids=lambda record: record.collection)
 def test_merging_the_same_feed_again_changes_nothing(spark, odd_dir, tmp_path, record):
     lines = read_feed_table(spark, odd_dir)

@@ -1,4 +1,4 @@
-"""Scratch space, temporary settings, small tables and concurrent actions."""
+"""Scratch space, temporary settings and concurrent actions."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,10 +8,9 @@ import pytest
 from loanloom.errors import LoanloomError
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.filesystem import Location
-from loanloom.runtime.literals import broadcast_if_small
 from loanloom.runtime.scratch import SHARED_FOLDER_SETTING, checkpointed, scratch_folder, shared_folder
 from loanloom.runtime.session import temporary_settings
-from tests.support import assert_rows, executed_plan
+from tests.support import assert_rows
 
 
 def cluster_session(conf: dict[str, str], checkpoint_dirs: list[str]) -> SimpleNamespace:
@@ -55,13 +54,6 @@ def test_temporary_settings_are_taken_back(spark):
     assert [spark.conf.get(name, None) for name in settings] == ["8", None]
 
 
-@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(10, True), (9, False)])
-def test_a_side_is_broadcast_only_up_to_its_bound(spark, as_if_large, most_rows, is_broadcast):
-    joined = spark.range(100).join(broadcast_if_small(spark.range(10), most_rows), "id")
-    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
-    assert joined.count() == 10
-
-
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [30, 1, 2]) == [30, 1, 2]
     with pytest.raises(ZeroDivisionError):
