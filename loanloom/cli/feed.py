@@ -15,6 +15,7 @@ from loanloom.cli.options import (
     loan_tables,
     option,
 )
+from loanloom.errors import LoanloomError
 from loanloom.jobs import feed_batches
 from loanloom.jobs.feature_table import FeatureStore
 from loanloom.jobs.merging import publish_merged
@@ -115,7 +116,10 @@ def maintain(spark: SparkSession, args: Args) -> None:
 )
 def show(spark: SparkSession, args: Args) -> None:
     """Show or export a live table as it stands."""
-    deliver(LIVE_TABLES[args.table](spark, args.live).read(), args)
+    job = LIVE_TABLES[args.table](spark, args.live)
+    if not job.has_run():
+        raise LoanloomError(f"{args.table} has not been maintained in {args.live}")
+    deliver(job.read(), args)
 
 
 @commands.command(*TABLES, *STREAM)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from loanloom.operators.upserts import Merge, document_id
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.scratch import stored
-from loanloom.schemas import LINE_ID, LoanTables, RecordType
+from loanloom.schemas import DOC_ID, LINE_ID, LoanTables, RecordType
 from loanloom.sinks.versions import publish
 from loanloom.sources import feed
 
 
-def _merge(table: DataFrame, lines: DataFrame, record: RecordType) -> Merge:
+def _documents(table: DataFrame, lines: DataFrame, record: RecordType) -> DataFrame:
     columns = [name for name in table.columns if name in record.columns]
-    return Merge(table, stored(feed.documents(lines, record, columns), f"{record.collection}-documents"), record)
+    return stored(feed.documents(lines, record, columns).drop(DOC_ID), f"{record.collection}-documents")
 
 
 def merge_feed(
@@ -27,18 +27,20 @@ def merge_feed(
         table = tables.by_record()[record]
         if columns:
             table = table.select(*dict.fromkeys([*record.key, *columns[record]]))
-        return _merge(table, lines, record)
+        return Merge(table, _documents(table, lines, record), record)
 
     return dict(zip(tables.by_record(), map_concurrently(lines.sparkSession, merge, tables.by_record())))
 
 
-def _without_stranded_rows(merged: DataFrame, lines: DataFrame, record: RecordType) -> DataFrame:
-    """An earlier merge's result without the rows from ``lines`` that no key can replace.
+def _without_stranded_rows(merged: DataFrame, documents: DataFrame, record: RecordType) -> DataFrame:
+    """An earlier merge's result without those of ``documents`` that no key can replace.
 
     A key part that is too large for its column reads as null, so such a document would be added again.
     """
     stranded = F.col(LINE_ID).isNotNull() & document_id(record).isNull()
-    return merged.where(~stranded).unionByName(merged.where(stranded).join(lines, LINE_ID, "left_anti"))
+    whole_row = F.struct(*documents.columns)
+    again = documents.where(stranded).select(whole_row.alias("document"))
+    return merged.where(~stranded).union(merged.where(stranded).join(again, whole_row == again.document, "left_anti"))
 
 
 def publish_merged(table: DataFrame, lines: DataFrame, record: RecordType, output: str) -> DataFrame:
@@ -46,6 +48,7 @@ def publish_merged(table: DataFrame, lines: DataFrame, record: RecordType, outpu
 
     ``table`` may be the result of an earlier merge, even the one at ``output``.
     """
+    documents = _documents(table, lines, record)
     if LINE_ID in table.columns:
-        table = _without_stranded_rows(table, lines, record).drop(LINE_ID, "n_replaced")
-    return publish(_merge(table, lines, record).audited_rows(), output)
+        table = _without_stranded_rows(table, documents, record).drop(LINE_ID, "n_replaced")
+    return publish(Merge(table, documents, record).audited_rows(), output)

@@ -1,7 +1,7 @@
 """Labelled applications, encoded once and laid out for the many passes that training makes."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +18,24 @@ _MOST_ROWS_PER_PARTITION = 1_000_000
 _MOST_FITS_AT_ONCE = 9
 
 
-def partition_count(n_rows: int) -> int:
-    """How many partitions to train on.
+def partition_count(n_rows: int, n_fits: int = 1) -> int:
+    """How many partitions to train on when ``n_fits`` run side by side.
 
     A pass takes time for the rows of one partition plus time to merge the statistics of all
     partitions, so the best count grows with the square root of the rows until partitions get too big.
+    Several fits fill the cores together, so each does with fewer.
     """
-    return max(1, round(math.sqrt(n_rows / _ROWS_WORTH_A_PARTITION)), math.ceil(n_rows / _MOST_ROWS_PER_PARTITION))
+    balanced = math.sqrt(n_rows / _ROWS_WORTH_A_PARTITION / min(n_fits, _MOST_FITS_AT_ONCE))
+    return max(1, round(balanced), math.ceil(n_rows / _MOST_ROWS_PER_PARTITION))
+
+
+def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """``rows`` in partitions and an order that follow from their ids alone.
+
+    Trees draw their samples partition by partition. This way the same rows give the same model
+    however they are stored and on any cluster.
+    """
+    return rows.repartition(n_partitions, BORROWER).sortWithinPartitions(BORROWER)
 
 
 def default_class(labelled: DataFrame) -> int:
@@ -40,16 +51,14 @@ class Examples:
     rows: DataFrame
     encoding: Encoding
     n_rows: int
+    n_partitions: int
 
     @classmethod
     def encode(cls, labelled: DataFrame, encoding: Encoding, n_rows: int) -> "Examples":
-        """Encode ``labelled``, which has ``n_rows`` rows.
-
-        Trees draw their samples partition by partition. Partitions and order follow from the ids
-        alone, so the same rows give the same model however they are stored and on any cluster.
-        """
-        laid_out = labelled.repartition(partition_count(n_rows), BORROWER).sortWithinPartitions(BORROWER)
-        return cls(checkpointed(encoding.encode(laid_out, BORROWER, LABEL)), encoding, n_rows)
+        """Encode ``labelled``, which has ``n_rows`` rows."""
+        n_partitions = partition_count(n_rows)
+        encoded = encoding.encode(_laid_out(labelled, n_partitions), BORROWER, LABEL)
+        return cls(checkpointed(encoded), encoding, n_rows, n_partitions)
 
     @classmethod
     def of(cls, features: FeatureTable, use_id: bool = True, n_slots: int | None = None) -> "Examples":
@@ -60,8 +69,15 @@ class Examples:
         """The ``train`` or the ``test`` rows."""
         return with_split(self.rows).where(F.col(SPLIT) == split)
 
+    def for_fits(self, n_fits: int) -> "Examples":
+        """The same examples, laid out for ``n_fits`` fits that run side by side."""
+        n_partitions = partition_count(self.n_rows, n_fits)
+        if n_partitions == self.n_partitions:
+            return self
+        return replace(self, rows=checkpointed(_laid_out(self.rows, n_partitions)), n_partitions=n_partitions)
+
     @property
     def fits_at_once(self) -> int:
         """How many fits it takes to keep the cores busy; two when one alone can fill the cluster."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return min(_MOST_FITS_AT_ONCE, max(2, 3 * cores // partition_count(self.n_rows)))
+        return min(_MOST_FITS_AT_ONCE, max(2, 3 * cores // self.n_partitions))

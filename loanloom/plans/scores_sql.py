@@ -13,10 +13,9 @@ _WEIGHTINGS = """unnest([
 ], recursive := true)"""
 _VOTE = "a * ext_source_1 + b * ext_source_2 + c * ext_source_3"
 
-_TENTHS = """unnest(
-    [{tenths_1: n // 11, tenths_2: n % 11, tenths_3: 10 - n // 11 - n % 11} FOR n IN range(121) IF n // 11 + n % 11 <= 10],
-    recursive := true
-)"""
+_TENTHS = """unnest([
+    {tenths_1: n // 11, tenths_2: n % 11, tenths_3: 10 - n // 11 - n % 11} FOR n IN range(121) IF n // 11 + n % 11 <= 10
+], recursive := true)"""
 _TENTHS_VOTE = "(tenths_1 * ext_source_1 + tenths_2 * ext_source_2 + tenths_3 * ext_source_3) / 10"
 
 

@@ -13,8 +13,6 @@ SETTINGS = {
     # Split the partitions of a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, and the wide application table would get one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # With these two, each batch of a stream reuses the code that was generated for the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.filesystem import Location
-from loanloom.schemas import LINE_ID, LoanTables, RecordType, ddl
+from loanloom.schemas import LoanTables, RecordType, ddl
 
 NEW_APPLICATIONS = "application_test"
 
@@ -28,24 +28,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def useful_tasks(n_bytes: float) -> int:
-    """How many tasks it is worth starting for raw lines that take ``n_bytes`` in Parquet."""
+    """How many tasks it is worth starting to parse or print rows that take ``n_bytes`` in Parquet."""
     return max(1, math.ceil(n_bytes / _BYTES_WORTH_A_TASK))
 
 
-def read_lines_table(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read a Parquet table of raw lines that are going to be parsed.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` read from ``path``, ready for work that costs far more per row than a shuffle.
 
-    Parsing a line costs ten times as much as shuffling it. So a single small file, which may well be
-    one row group and thus one task, is spread over the cores. Any other table is left as it is.
+    A single small file may well be one row group and thus one task, so it is repartitioned. Any other
+    table is left as it is.
     """
-    path = table_path(data_dir, name)
-    lines = spark.read.schema(ddl(columns)).parquet(path)
-    location = Location(spark, path)
-    n_cores = spark.sparkContext.defaultParallelism
+    location = Location(rows.sparkSession, path)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
     if not location.is_file() or location.size() > n_cores * _ROW_GROUP_BYTES:
-        return lines
+        return rows
     n_tasks = min(n_cores, useful_tasks(location.size()))
-    return lines.repartition(n_tasks, LINE_ID) if n_tasks > 1 else lines
+    return rows.repartition(n_tasks) if n_tasks > 1 else rows
+
+
+def read_lines_table(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read a Parquet table of raw lines that are going to be parsed."""
+    path = table_path(data_dir, name)
+    return spread_over_cores(spark.read.schema(ddl(columns)).parquet(path), path)
 
 
 def read_csv_table(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.errors import LoanloomError
+from loanloom.runtime.filesystem import Location
 from loanloom.runtime.session import shuffle_partitions, temporary_settings
 from loanloom.schemas import LINE_ID
 from loanloom.sinks.keyed_table import KeyedTable
@@ -40,6 +41,7 @@ class FeedJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self._progress = f"{output}/_progress/{type(self).__name__}"
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -49,6 +51,10 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
+    def has_run(self) -> bool:
+        """Whether the job was ever started on this ``output``."""
+        return Location(self.spark, self._progress).exists()
+
     def _writer(self, source: FeedSource) -> DataStreamWriter:
         return source.stream(self.spark).writeStream.foreachBatch(
             lambda batch, batch_id: self.process(source.lines(batch, batch_id), batch_id)
@@ -59,9 +65,8 @@ class FeedJob(ABC):
         limits = (shuffle_partitions(self.spark), self.most_partitions, source.most_partitions)
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
         settings["spark.sql.shuffle.partitions"] = str(min(limit for limit in limits if limit))
-        progress = f"{self.output}/_progress/{type(self).__name__}"
         with temporary_settings(self.spark, settings):
-            return self._writer(source).trigger(**trigger).start(checkpointLocation=progress)
+            return self._writer(source).trigger(**trigger).start(checkpointLocation=self._progress)
 
     def start(self, source: FeedSource, batch_seconds: float = BATCH_SECONDS) -> StreamingQuery:
         """Process a batch every ``batch_seconds`` until the returned query is stopped."""

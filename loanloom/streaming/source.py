@@ -38,7 +38,8 @@ class FeedSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The feed as a streaming DataFrame. Raw text lines have no ``line_id`` here yet."""
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark would skip a file that is moved in with a modification time over a week old.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:

@@ -50,6 +50,7 @@ def test_a_raw_feed_is_split_ingested_and_queried(spark, tmp_path: Path, capsys)
 
 
 def test_a_live_table_is_maintained_and_exported(spark, odd_dir, tmp_path):
+    assert main(["show", "quarantine", "--live", str(tmp_path)]) == 1
     run(f"maintain quarantine --feed {odd_dir}/feed_lines.parquet --feed-format parquet --output {tmp_path} --once")
     run(f"show quarantine --live {tmp_path} --output {tmp_path}/export")
     assert_matches_sql(read_published(spark, f"{tmp_path}/export"), streams_sql.STREAM_QUARANTINE, odd_dir)

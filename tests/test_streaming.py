@@ -1,6 +1,7 @@
 """What the streaming jobs hold between batches, after a stop and after a failure. All lines are made up."""
 
 import json
+import os
 import time
 from pathlib import Path
 
@@ -86,12 +87,13 @@ def test_orphans_are_right_after_a_crash(spark, odd_dir, output):
     assert_matches_sql(restarted.read(), streams_sql.STREAM_ORPHAN_DOCUMENTS, odd_dir)
 
 
-def test_a_restarted_ingest_reads_only_new_files_and_gets_through_empty_ones(spark, inbox, output):
+def test_a_restarted_ingest_reads_only_new_files_however_empty_or_old(spark, inbox, output):
     Ingest(spark, output).catch_up(inbox.deliver({5: feed_line("application", sk_id_curr=1, amt_credit=50), 6: "?"}))
     inbox.files[0].write_text("a job that read this file again would fail")
     inbox.deliver({})
     Ingest(spark, output).catch_up(inbox.source)
     inbox.deliver({2: feed_line("application", sk_id_curr=1, amt_credit=20), 7: payment_line(3, 1, amt_payment=9)})
+    os.utime(inbox.files[-1], (1, 1))
     for _ in range(2):
         ingest = Ingest(spark, output).catch_up(inbox.source)
         documents = ingest.read().select("collection", "doc_id", "line_id", "amount")
