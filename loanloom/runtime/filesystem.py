@@ -13,9 +13,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
-
     def subfolders(self) -> list[str]:
         """Sorted names of the folders inside, without those that Spark treats as hidden."""
         if not self.exists():

@@ -2,9 +2,8 @@
 
 An upsert only appends its rows, so it costs as much as the batch and not as much as the table;
 reading keeps the highest version of each key. Appending the same rows again therefore changes
-nothing, which is what makes a batch safe to repeat after a failure. When small files have piled
-up, the current rows are rewritten as the ``base`` of a new version of the table. One job writes
-at a time.
+nothing, which is what makes a batch safe to repeat after a failure. Now and then the current rows
+are rewritten as the ``base`` of a new version of the table. One job writes at a time.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,10 +19,9 @@ from loanloom.sinks.versions import current_version, new_version
 
 BATCH_ID = "batch_id"
 
-# A table is compacted once its upserts have left this many files and this many times as many as
-# its base has. The second condition makes compactions rarer as they get dearer.
-COMPACT_AFTER_FILES = 512
-COMPACT_AFTER_GROWTH = 4
+# Once in this many batches, a table is compacted if its upserts have outgrown its base. All
+# compactions together therefore write at most twice as much as the upserts did.
+BATCHES_PER_CHECK = 64
 
 _BASE = "base"
 _UPSERTS = "upserts"
@@ -32,18 +30,27 @@ _UPSERTS = "upserts"
 class KeyedTable:
     """Rows with the given ``columns``, of which the highest ``version`` per ``key`` is current.
 
-    ``version`` is a SQL expression. It may use ``batch_id``, the number of the upsert that wrote
-    the row, and by default is just that.
+    Args:
+        version: a SQL expression. It may use ``batch_id``, the number of the upsert that wrote the
+            row, and by default is just that.
+        deleted: a SQL condition for the rows that stand for the deletion of their key.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Mapping[str, str], key: Sequence[str], version: str = BATCH_ID
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Mapping[str, str],
+        key: Sequence[str],
+        version: str = BATCH_ID,
+        deleted: str = "false",
     ):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
         self.key = list(key)
         self.version = version
+        self._is_present = f"NOT ({deleted})"
         self._stored_columns = {**columns, BATCH_ID: "bigint"}
         self._own_versions: list[str] = []
 
@@ -64,11 +71,11 @@ class KeyedTable:
             current = latest_per_key(stored, self.key, self.version)
         else:
             current = latest_if_matching(stored, self.key, self.version, condition)
-        return current.selectExpr(*self.columns)
+        return current.where(self._is_present).selectExpr(*self.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, in which a key may occur any number of times."""
-        if self._needs_compaction():
+        if (batch_id + 1) % BATCHES_PER_CHECK == 0 and self._upserts_outgrew_base():
             self.compact()
         self._as_stored(rows, batch_id).write.mode("append").parquet(f"{self._folder()}/{_UPSERTS}/{batch_id}")
 
@@ -80,8 +87,8 @@ class KeyedTable:
             self._rewrite(self._as_stored(rows, batch_id))
 
     def compact(self) -> None:
-        """Rewrite the table without its replaced rows."""
-        self._rewrite(latest_per_key(self.history(), self.key, self.version))
+        """Rewrite the table without its replaced and deleted rows."""
+        self._rewrite(latest_per_key(self.history(), self.key, self.version).where(self._is_present))
 
     def _folder(self) -> str:
         return current_version(self.spark, self.path) or f"{self.path}/initial"
@@ -99,12 +106,9 @@ class KeyedTable:
         typed = [f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self._stored_columns.items()]
         return rows.withColumn(BATCH_ID, F.lit(batch_id)).selectExpr(*typed)
 
-    def _needs_compaction(self) -> bool:
-        folder = self._folder()
-        n_files = Location(self.spark, f"{folder}/{_UPSERTS}").file_count()
-        if n_files < COMPACT_AFTER_FILES:
-            return False
-        return n_files >= COMPACT_AFTER_GROWTH * Location(self.spark, f"{folder}/{_BASE}").file_count()
+    def _upserts_outgrew_base(self) -> bool:
+        sizes = {name: Location(self.spark, path).size() for name, path in self._parts(self._folder()).items()}
+        return sizes.get(_UPSERTS, 0) > sizes.get(_BASE, 0)
 
     def _rewrite(self, current: DataFrame) -> None:
         with new_version(self.spark, self.path) as folder:

@@ -35,12 +35,12 @@ def useful_tasks(n_bytes: float) -> int:
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """The ``rows`` read from ``path``, ready for work that costs far more per row than a shuffle.
 
-    A single small file may well be one row group and thus one task, so it is repartitioned. Any other
-    table is left as it is.
+    A small file may well be one row group and thus one task. So a small table of fewer files than there
+    are cores is repartitioned; any other is left as it is.
     """
     location = Location(rows.sparkSession, path)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not location.is_file() or location.size() > n_cores * _ROW_GROUP_BYTES:
+    if location.file_count() >= n_cores or location.size() > n_cores * _ROW_GROUP_BYTES:
         return rows
     n_tasks = min(n_cores, useful_tasks(location.size()))
     return rows.repartition(n_tasks) if n_tasks > 1 else rows

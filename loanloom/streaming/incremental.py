@@ -19,6 +19,8 @@ from loanloom.sources import feed
 
 WEIGHT = "weight"
 
+_CHANGE_COLUMNS = {COLLECTION: "string", DOC_ID: "string", WEIGHT: "int", LINE_ID: "bigint", "values": "string"}
+
 # Keys that differ only in this many low bits of their parts share one entry of the state store.
 # That spreads the cost of a Python call over many documents, and it bounds an entry at 1,024
 # applications or loans, or 131,072 instalments, whatever the feed holds.
@@ -41,28 +43,28 @@ def _without_repeats(versions: DataFrame) -> DataFrame:
 
 
 def _replacements(versions: DataFrame) -> DataFrame:
-    """The ``values`` that enter and leave the current documents, with their ``weight``."""
+    """The versions that a batch makes current and those that they replace, with their ``weight``."""
 
     def replace(group: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         doc_ids, *stored = state.getOption or ([], [], [])
-        documents = dict(zip(doc_ids, zip(*stored)))
+        before, newer = dict(zip(doc_ids, zip(*stored))), {}
         for frame in frames:
-            changes = []
             for doc_id, line_id, values in zip(frame[DOC_ID], frame[LINE_ID], frame["values"]):
-                if doc_id in documents:
-                    old_line_id, old_values = documents[doc_id]
-                    if line_id <= old_line_id:
-                        continue
-                    changes.append((group[0], -1, old_values))
-                documents[doc_id] = (line_id, values)
-                changes.append((group[0], 1, values))
-            if changes:
-                yield pd.DataFrame(changes, columns=[COLLECTION, WEIGHT, "values"])
-        state.update((list(documents), *map(list, zip(*documents.values()))))
+                current = newer.get(doc_id) or before.get(doc_id)
+                if current is None or line_id > current[0]:
+                    newer[doc_id] = (line_id, values)
+        if not newer:
+            return
+        after = before | newer
+        state.update((list(after), *map(list, zip(*after.values()))))
+        collection, _ = group
+        entering = [(collection, doc_id, 1, *version) for doc_id, version in newer.items()]
+        leaving = [(collection, doc_id, -1, *before[doc_id]) for doc_id in newer if doc_id in before]
+        yield pd.DataFrame(entering + leaving, columns=list(_CHANGE_COLUMNS))
 
     return versions.groupBy(COLLECTION, "neighbourhood").applyInPandasWithState(
         replace,
-        outputStructType=f"{COLLECTION} string, {WEIGHT} int, values string",
+        outputStructType=ddl(_CHANGE_COLUMNS),
         stateStructType="doc_ids array<string>, line_ids array<bigint>, values array<string>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
@@ -70,7 +72,7 @@ def _replacements(versions: DataFrame) -> DataFrame:
 
 
 def document_changes(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream of parsed lines as ``collection``, ``weight`` and the documents' typed ``columns``.
+    """A stream of parsed lines as ``collection``, ``doc_id``, ``weight``, ``line_id`` and the typed ``columns``.
 
     A line that is not newer than its key's document changes nothing, so lines may come in any order
     and more than once.
@@ -85,8 +87,8 @@ def document_changes(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
         f"to_json(struct({values})) AS values",
     )
     document = F.from_json("values", ddl({name: COLUMN_TYPES[name] for name in columns}))
-    changes = _replacements(_without_repeats(versions))
-    return changes.withColumn("document", computed_once(document)).select(COLLECTION, WEIGHT, "document.*")
+    changes = _replacements(_without_repeats(versions)).withColumn("document", computed_once(document))
+    return changes.select(COLLECTION, DOC_ID, WEIGHT, LINE_ID, "document.*")
 
 
 def running_count(condition: str = "true") -> str:

@@ -8,23 +8,23 @@ from loanloom.functions.sql_text import literal
 from loanloom.operators.breakdowns import with_share
 from loanloom.operators.features import DERIVED_COLUMNS, LOAN_DURATION, NEEDED_COLUMNS, PAYMENT_MEANS, PREVIOUS_MEANS
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, INSTALLMENT, LABEL, PREVIOUS, TARGET
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
 from loanloom.streaming.incremental import document_changes, running_count, running_mean
-from loanloom.streaming.runner import AggregatingJob
+from loanloom.streaming.runner import StatefulJob
 
 
-class DashboardCounts(AggregatingJob):
+class DashboardCounts(StatefulJob):
     """Applications and defaults by gender and contract type; a corrected application moves to its new group."""
 
-    needs_line_ids = True
-
     _GROUP = {"code_gender": "string", "name_contract_type": "string"}
 
     def __init__(self, spark: SparkSession, output: str):
-        counts = {"n_applications": "bigint", "n_defaults": "bigint"}
-        super().__init__(spark, output, "dashboard_counts", self._GROUP, counts)
+        columns = {**self._GROUP, "n_applications": "bigint", "n_defaults": "bigint"}
+        table = KeyedTable(spark, f"{output}/dashboard_counts", columns, [*self._GROUP], deleted="n_applications = 0")
+        super().__init__(spark, output, table)
 
-    def aggregate(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         columns = [*self._GROUP, TARGET]
         changes = document_changes(feed.parse_lines_of(APPLICATION, lines, columns), columns)
         return changes.groupBy(*self._GROUP).agg(
@@ -32,29 +32,25 @@ class DashboardCounts(AggregatingJob):
         )
 
     def read(self) -> DataFrame:
-        return with_share(super().read().where("n_applications > 0"), "n_applications")
+        return with_share(self.table.read(), "n_applications")
 
 
-class PaymentMeans(AggregatingJob):
+class PaymentMeans(StatefulJob):
     """Each borrower's four payment means over their current instalment documents."""
 
-    needs_line_ids = True
-
     def __init__(self, spark: SparkSession, output: str):
-        values = {"n_installments": "bigint", **dict.fromkeys(PAYMENT_MEANS, "double")}
-        super().__init__(spark, output, "payment_means", {BORROWER: "bigint"}, values)
+        columns = {BORROWER: "bigint", "n_installments": "bigint", **dict.fromkeys(PAYMENT_MEANS, "double")}
+        table = KeyedTable(spark, f"{output}/payment_means", columns, [BORROWER], deleted="n_installments = 0")
+        super().__init__(spark, output, table)
 
-    def aggregate(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         columns = NEEDED_COLUMNS[INSTALLMENT]
         changes = document_changes(feed.parse_lines_of(INSTALLMENT, lines, columns), columns).dropna(subset=BORROWER)
         means = [F.expr(running_mean(column)).alias(name) for name, column in PAYMENT_MEANS.items()]
         return changes.groupBy(BORROWER).agg(F.expr(running_count()).alias("n_installments"), *means)
 
-    def read(self) -> DataFrame:
-        return super().read().where("n_installments > 0")
-
 
-class LiveFeatures(AggregatingJob):
+class LiveFeatures(StatefulJob):
     """Label, duration and history means of every application on the feed, from the feed alone.
 
     Totals are kept for every borrower, so history may come long before or after its application
@@ -62,8 +58,6 @@ class LiveFeatures(AggregatingJob):
     and duration means like the others: means of one value.
     """
 
-    needs_line_ids = True
-
     _MEANS = {
         APPLICATION: {LABEL: TARGET, LOAN_DURATION: LOAN_DURATION},
         PREVIOUS: PREVIOUS_MEANS,
@@ -71,10 +65,11 @@ class LiveFeatures(AggregatingJob):
     }
 
     def __init__(self, spark: SparkSession, output: str):
-        values = {"n_applications": "bigint", LABEL: "int", **dict.fromkeys(DERIVED_COLUMNS, "double")}
-        super().__init__(spark, output, "live_features", {BORROWER: "bigint"}, values)
+        features = {LABEL: "int", **dict.fromkeys(DERIVED_COLUMNS, "double")}
+        table = KeyedTable(spark, f"{output}/live_features", {BORROWER: "bigint", **features}, [BORROWER])
+        super().__init__(spark, output, table)
 
-    def aggregate(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         columns = sorted({name for names in NEEDED_COLUMNS.values() for name in names})
         measures = {
             name: F.expr(feed.by_collection({record: column}))
@@ -91,7 +86,5 @@ class LiveFeatures(AggregatingJob):
                 F.expr(running_count(f"{COLLECTION} = {literal(APPLICATION.collection)}")).alias("n_applications"),
                 *[F.expr(f"coalesce({running_mean(name)}, 0)").alias(name) for name in measures],
             )
+            .where("n_applications > 0")
         )
-
-    def read(self) -> DataFrame:
-        return super().read().where("n_applications > 0").drop("n_applications")

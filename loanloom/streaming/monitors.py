@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import literal
 from loanloom.operators.features import DAILY_NULL_LIMIT
 from loanloom.schemas import COLLECTION, COLUMN_TYPES, RECORD_TYPES
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.streaming.runner import AggregatingJob
+from loanloom.streaming.runner import StatefulJob
 
 
-class MinuteCounts(AggregatingJob):
+class MinuteCounts(StatefulJob):
     """Lines received and routed per minute of the sender's clock.
 
     There is no watermark, so a line counts in its own minute however late it comes. The state is
     one small row per minute, about half a million a year, whatever the volume of the feed.
     """
 
+    needs_line_ids = False
     most_partitions = 16
 
     _COUNTS = {
@@ -29,10 +31,10 @@ class MinuteCounts(AggregatingJob):
     }
 
     def __init__(self, spark: SparkSession, output: str):
-        counts = dict.fromkeys(self._COUNTS, "bigint")
-        super().__init__(spark, output, "minute_counts", {"minute_start": "timestamp"}, counts)
+        columns = {"minute_start": "timestamp", **dict.fromkeys(self._COUNTS, "bigint")}
+        super().__init__(spark, output, KeyedTable(spark, f"{output}/minute_counts", columns, ["minute_start"]))
 
-    def aggregate(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         return (
             feed.parse_lines(lines)
             .groupBy(F.window("sent_at", "1 minute"))
@@ -41,22 +43,23 @@ class MinuteCounts(AggregatingJob):
         )
 
 
-class NullProfile(AggregatingJob):
+class NullProfile(StatefulJob):
     """Per collection and column, the share of valid lines in which it is absent, null or mistyped.
 
     ``too_sparse`` marks the columns that the training job would prune at ``null_limit``. The state is
     one row of counters per collection.
     """
 
+    needs_line_ids = False
     most_partitions = len(RECORD_TYPES)
 
     def __init__(self, spark: SparkSession, output: str, null_limit: float = DAILY_NULL_LIMIT):
         key = {COLLECTION: "string", "column_name": "string"}
         values = {"n_lines": "bigint", "n_null": "bigint", "null_ratio": "double", "too_sparse": "boolean"}
-        super().__init__(spark, output, "null_profile", key, values)
+        super().__init__(spark, output, KeyedTable(spark, f"{output}/null_profile", key | values, list(key)))
         self._null_limit = null_limit
 
-    def aggregate(self, lines: DataFrame) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
         counters = [F.expr(f"count({feed.field(name)}) AS {name}") for name in COLUMN_TYPES]
         parsed = feed.valid(feed.parse_lines(lines, COLUMN_TYPES))
         return parsed.groupBy(COLLECTION).agg(F.count("*").alias("n_lines"), *counters)
@@ -72,4 +75,4 @@ class NullProfile(AggregatingJob):
             .withColumn("null_ratio", F.expr("n_null / n_lines"))
             .withColumn("too_sparse", F.col("null_ratio") > self._null_limit)
         )
-        super().process(profile, batch_id)
+        self.table.upsert(profile, batch_id)

@@ -6,78 +6,86 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import union_all, union_named
 from loanloom.operators.skew import SkewedRows, broadcast_if_small, fits_broadcast
-from loanloom.operators.upserts import latest_per_key
 from loanloom.runtime.scratch import cached
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LINE_ID, LOAN, PREVIOUS
 from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 from loanloom.sources import feed
-from loanloom.streaming.runner import FeedJob
-
-_PARENT_ID = feed.by_collection({PREVIOUS: feed.field(BORROWER), INSTALLMENT: feed.field(LOAN)})
-_CHILD_COLLECTION = feed.by_collection(
-    {APPLICATION: literal(PREVIOUS.collection), PREVIOUS: literal(INSTALLMENT.collection)}
-)
+from loanloom.streaming.incremental import WEIGHT, document_changes
+from loanloom.streaming.runner import StatefulJob
 
 # A parent goes by the collection of its children and the id under which they name it.
 _PARENT = {COLLECTION: "string", "parent_id": "bigint"}
 _CHILD = {COLLECTION: "string", DOC_ID: "string", LINE_ID: "bigint", "parent_id": "bigint"}
 
 
-class Orphans(FeedJob):
-    """Marks each loan and payment document as it arrives, and clears it when its parent comes later.
+def _as_children(changes: DataFrame) -> DataFrame:
+    parent_id = F.expr(feed.by_collection({PREVIOUS: BORROWER, INSTALLMENT: LOAN}))
+    children = changes.where(F.col(COLLECTION) != APPLICATION.collection)
+    return children.withColumn("parent_id", parent_id).select(*_CHILD, WEIGHT)
+
+
+def _as_parents(changes: DataFrame) -> DataFrame:
+    child_collections = {APPLICATION: literal(PREVIOUS.collection), PREVIOUS: literal(INSTALLMENT.collection)}
+    return changes.where(F.col(COLLECTION) != INSTALLMENT.collection).selectExpr(
+        f"{feed.by_collection(child_collections)} AS {COLLECTION}",
+        f"{feed.by_collection({APPLICATION: BORROWER, PREVIOUS: LOAN})} AS parent_id",
+    )
 
-    Parents are never deleted, so a document's mark only ever goes from orphan to cleared. The stored
-    row that counts is that of the highest line, and for one line the cleared one.
+
+class Orphans(StatefulJob):
+    """Lists each loan and payment document that arrives without its parent.
+
+    An entry is cleared when the parent comes or a newer line replaces the document. Parents are never
+    deleted, so a line that has been cleared never comes back.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, output: str, applications: DataFrame, previous: DataFrame):
-        super().__init__(spark, output)
+        columns = {**_CHILD, "cleared": "boolean"}
+        table = KeyedTable(spark, f"{output}/orphans", columns, [LINE_ID], version="cleared", deleted="cleared")
+        super().__init__(spark, output, table)
         ids = {
             PREVIOUS.collection: applications.selectExpr(f"{BORROWER} AS parent_id"),
             INSTALLMENT.collection: previous.selectExpr(f"{LOAN} AS parent_id"),
         }
         self._batch_parents = union_named(ids, COLLECTION)
         self._feed_parents = KeyedTable(spark, f"{output}/feed_parents", _PARENT, list(_PARENT))
-        self._children = KeyedTable(
-            spark,
-            f"{output}/orphans",
-            {**_CHILD, "has_parent": "boolean"},
-            [COLLECTION, DOC_ID],
-            version=f"struct({LINE_ID}, has_parent)",
-        )
 
-    def _existing_parents(self, documents: DataFrame, most_parents: int, batch_id: int) -> DataFrame:
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return document_changes(feed.parse_lines(lines), [BORROWER, LOAN])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as changes:
+            # A document names one parent at most, and may be one itself.
+            most_parents = 2 * changes.count()
+            with cached(self._existing_parents(changes, most_parents, batch_id)) as parents:
+                self._feed_parents.upsert(parents.where("is_new"), batch_id)
+                self.table.upsert(self._entries(changes, parents, most_parents), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("cleared")
+
+    def _existing_parents(self, changes: DataFrame, most_parents: int, batch_id: int) -> DataFrame:
         """Of the parents that the batch names or brings, those that exist, and whether each ``is_new``."""
-        brought = documents.where(F.col(COLLECTION) != INSTALLMENT.collection).selectExpr(
-            f"{_CHILD_COLLECTION} AS {COLLECTION}", f"try_cast({DOC_ID} AS bigint) AS parent_id"
-        )
-        mentioned = broadcast_if_small(union_all([documents.select(*_PARENT), brought]).distinct(), most_parents)
+        brought = _as_parents(changes)
+        mentioned = union_all([_as_children(changes).select(*_PARENT), brought]).distinct()
         earlier = self._feed_parents.history().where(F.col(BATCH_ID) != batch_id).select(*_PARENT)
-        known = union_all([self._batch_parents, earlier]).join(mentioned, list(_PARENT), "left_semi")
+        known = union_all([self._batch_parents, earlier]).join(
+            broadcast_if_small(mentioned, most_parents), list(_PARENT), "left_semi"
+        )
         return (
             union_all([known.withColumn("is_new", F.lit(False)), brought.withColumn("is_new", F.lit(True))])
             .groupBy(*_PARENT)
             .agg(F.bool_and("is_new").alias("is_new"))
         )
 
-    def _marks(self, documents: DataFrame, parents: DataFrame, most_parents: int) -> DataFrame:
-        """The batch's loans and payments with their mark, and the waiting ones that a new parent clears."""
-        arrived = documents.where(F.col(COLLECTION) != APPLICATION.collection).withColumn("arrived", F.lit(True))
-        children = union_all([arrived, self._children.history().where("NOT has_parent").select(*_CHILD)])
+    def _entries(self, changes: DataFrame, parents: DataFrame, most_parents: int) -> DataFrame:
+        """The changed documents that have no parent, and the listed ones whose parent is new."""
+        listed = self.table.history().where("NOT cleared").select(*_CHILD, F.lit(0).alias(WEIGHT))
+        children = union_all([_as_children(changes), listed])
         if fits_broadcast(most_parents):
             matched = children.join(F.broadcast(parents), list(_PARENT), "left")
         else:
             matched = SkewedRows.detect(children, list(_PARENT)).join(parents, "left")
-        return matched.where("arrived OR is_new").withColumn("has_parent", F.col("is_new").isNotNull())
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = feed.valid(feed.parse_lines(batch)).withColumn("parent_id", F.expr(_PARENT_ID)).select(*_CHILD)
-        with cached(latest_per_key(records, [COLLECTION, DOC_ID], LINE_ID)) as documents:
-            # A document names one parent at most, and may be one itself.
-            most_parents = 2 * documents.count()
-            with cached(self._existing_parents(documents, most_parents, batch_id)) as parents:
-                self._feed_parents.upsert(parents.where("is_new"), batch_id)
-                self._children.upsert(self._marks(documents, parents, most_parents), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._children.read().where("NOT has_parent").drop("has_parent")
+        return matched.where(f"if({WEIGHT} = 0, is_new, is_new IS NULL)").withColumn("cleared", F.col(WEIGHT) < 1)

@@ -1,7 +1,6 @@
 """The life cycle that all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,34 +77,29 @@ class FeedJob(ABC):
         return self
 
 
-class AggregatingJob(FeedJob):
-    """A streaming aggregation in Spark's state store, whose changed groups are upserted after each batch.
+class StatefulJob(FeedJob):
+    """A job that computes on Spark's state store, and upserts what each batch changes into ``table``."""
 
-    Args:
-        name: the folder of its table under ``output``.
-        key: the grouping columns with their types; null is a value like any other.
-        values: the table's other columns with their types.
-    """
-
-    # Whether ``aggregate`` reads ``line_id``, which raw text lines do not have yet.
-    needs_line_ids = False
+    # Whether ``transform`` reads ``line_id``, which raw text lines do not have yet.
+    needs_line_ids = True
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, name: str, key: Mapping[str, str], values: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, output: str, table: KeyedTable):
         super().__init__(spark, output)
-        self._table = KeyedTable(spark, f"{output}/{name}", {**key, **values}, list(key))
+        self.table = table
 
     @abstractmethod
-    def aggregate(self, lines: DataFrame) -> DataFrame:
-        """The aggregation over the stream of lines."""
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """From the stream of lines to the stream of changes that ``process`` gets."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
+        self.table.upsert(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def _writer(self, source: FeedSource) -> DataStreamWriter:
         lines = source.stream(self.spark)
         if self.needs_line_ids and LINE_ID not in lines.columns:
             raise LoanloomError(f"{type(self).__name__} needs line ids: let it follow the numbered-lines table")
-        return self.aggregate(lines).writeStream.outputMode("update").foreachBatch(self.process)
+        return self.transform(lines).writeStream.outputMode(self.output_mode).foreachBatch(self.process)

@@ -64,7 +64,7 @@ def replay(spark: SparkSession, table: str, least_batches: int = 3) -> FeedSourc
     n_bytes, n_files = location.size(), location.file_count()
     n_batches = max(least_batches, math.ceil(n_bytes / MOST_BYTES_PER_BATCH))
     n_tasks = useful_tasks(n_bytes / n_batches)
-    if n_files >= n_batches and not location.is_file():
+    if n_files >= max(n_batches, 2):
         return FeedSource(table, "parquet", n_files // n_batches, n_tasks)
     files_per_batch = min(n_tasks, spark.sparkContext.defaultParallelism)
     folder = f"{scratch_folder(spark, 'replay')}/lines"

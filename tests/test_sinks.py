@@ -28,7 +28,7 @@ from tests.support import (
 
 
 def names_table(spark, path) -> KeyedTable:
-    return KeyedTable(spark, str(path), {"id": "int", "name": "string"}, ["id"])
+    return KeyedTable(spark, str(path), {"id": "int", "name": "string"}, ["id"], deleted="name <=> 'deleted'")
 
 
 def names(spark, *rows: tuple):
@@ -60,16 +60,24 @@ def test_upserts_replace_loaded_rows_and_can_be_repeated(spark, tmp_path):
         assert_rows(names_table(spark, tmp_path).read(), [(1, "a"), (2, None), (3, "c")])
 
 
-def test_compaction_keeps_the_rows_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_FILES", 1)
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER_GROWTH", 0)
-    names_table(spark, tmp_path).load(names(spark, (0, "from an earlier run")), batch_id=0)
+def test_compaction_drops_replaced_and_deleted_rows_and_removes_only_its_own_folders(spark, tmp_path):
+    names_table(spark, tmp_path).load(names(spark, (0, "from an earlier run"), (2, "b")), batch_id=0)
     table = names_table(spark, tmp_path)
-    for batch_id in range(1, 6):
-        table.upsert(names(spark, (1, f"batch {batch_id}")), batch_id)
-    assert_rows(table.read(), [(0, "from an earlier run"), (1, "batch 5")])
-    assert table.history().count() == 3
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000004", "v000005"]
+    for batch_id in range(1, 4):
+        table.upsert(names(spark, (1, f"batch {batch_id}"), (2, "deleted")), batch_id)
+        assert_rows(table.read(), [(0, "from an earlier run"), (1, f"batch {batch_id}")])
+        table.compact()
+    assert_rows(table.history(), [(0, "from an earlier run", 0), (1, "batch 3", 3)])
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
+
+
+def test_a_table_compacts_itself_only_once_its_upserts_outgrow_its_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_CHECK", 1)
+    table, stored_rows = names_table(spark, tmp_path), []
+    for batch_id, n_rows in enumerate([1000, 1, 2000, 1]):
+        table.load(spark.range(n_rows, numPartitions=1).selectExpr("id", "md5(string(id)) AS name"), batch_id)
+        stored_rows.append(table.history().count())
+    assert stored_rows == [1000, 1001, 3001, 2001]
 
 
 def rows_by_doc_id(record: RecordType, columns: str, data_dir: str) -> dict[str, list[str]]:

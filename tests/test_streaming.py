@@ -13,6 +13,7 @@ from loanloom.jobs.scoring import score_applications, train_scorer
 from loanloom.models.classifiers import daily_models
 from loanloom.plans import streams, streams_sql
 from loanloom.schemas import APPLICATION
+from loanloom.sinks import keyed_table
 from loanloom.sources import feed
 from loanloom.sources.tables import read_loan_tables
 from loanloom.streaming.arrivals import Arrivals
@@ -31,7 +32,7 @@ class Inbox:
     def __init__(self, folder: Path):
         folder.mkdir()
         self.files: list[Path] = []
-        self.source = FeedSource(str(folder), "json", files_per_batch=1)
+        self.source = FeedSource(str(folder), "json", files_per_batch=1, most_partitions=2)
 
     def deliver(self, lines: dict[int, str]) -> FeedSource:
         self.files.append(Path(self.source.path, f"{len(self.files)}.json"))
@@ -80,7 +81,8 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, odd_dir, outp
     assert_matches_sql(job(spark, output).catch_up(source).read(), sql, odd_dir)
 
 
-def test_orphans_are_right_after_a_crash(spark, odd_dir, output):
+def test_orphans_are_right_after_a_crash_amid_compactions(spark, odd_dir, output, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_CHECK", 1)
     source, tables = replay(spark, f"{odd_dir}/feed_lines.parquet"), read_loan_tables(spark, odd_dir)
     crash_in_second_batch(Orphans(spark, output, tables.applications, tables.previous), source)
     restarted = Orphans(spark, output, tables.applications, tables.previous).catch_up(source)
@@ -153,12 +155,14 @@ def test_history_that_came_first_waits_for_its_application(spark, inbox, output)
     assert_rows(job.read().select("label", "loan_duration", "prev_mean_loan_duration"), [(1, 0.0, 3.0)])
 
 
-def test_a_parent_that_arrives_later_clears_its_children(spark, inbox, output):
+def test_an_orphan_is_cleared_by_a_later_parent_or_by_a_correction(spark, inbox, output):
     job = Orphans(spark, output, spark.range(1, 2).toDF("sk_id_curr"), spark.range(10, 11).toDF("sk_id_prev"))
     steps = [
         ({1: payment_line(10, 1), 2: payment_line(20, 1)}, [("installment", "20-1-1", 2, 20)]),
         ({5: feed_line("prev_application", sk_id_prev=20, sk_id_curr=2)}, [("prev_application", "20", 5, 2)]),
         ({4: feed_line("prev_application", sk_id_prev=20), 6: feed_line("application", sk_id_curr=2)}, []),
+        ({7: feed_line("prev_application", sk_id_prev=20)}, [("prev_application", "20", 7, None)]),
+        ({8: feed_line("prev_application", sk_id_prev=20, sk_id_curr=1)}, []),
     ]
     for lines, orphans in steps:
         assert_rows(job.catch_up(inbox.deliver(lines)).read(), orphans)

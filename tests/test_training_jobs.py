@@ -1,6 +1,7 @@
 """The training, tuning and scoring jobs, from their input files to what they leave behind."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from loanloom.errors import LoanloomError, MissingColumnsError
 from loanloom.jobs.grid_search import run_grid_search
 from loanloom.jobs.scoring import score_applications, train_scorer
 from loanloom.jobs.training import RATED, run_daily_training, run_experiment, run_tuned_ensemble
-from loanloom.models.classifiers import Boosted, Forest, daily_models
+from loanloom.models.classifiers import Forest, daily_models
 from loanloom.models.tuning import GRIDS, Grid
 from loanloom.plans import models
 from loanloom.plans.feed_sql import MERGE_APPLICATION_UPDATES
@@ -57,11 +58,6 @@ def test_the_tuned_ensemble_takes_its_columns_from_the_second_file(spark, small_
         run_tuned_ensemble(applications.drop("days_birth"), layout, str(tmp_path))
 
 
-def test_the_standard_grids():
-    assert GRIDS["rf"].points() == [Forest(trees, depth) for trees in (10, 20, 30) for depth in (5, 10, 15)]
-    assert GRIDS["gbt"].points() == [Boosted(depth, trees) for depth in (4, 7, 10) for trees in (10, 15, 20)]
-
-
 def test_a_range_gives_evenly_spaced_values_of_the_type_of_its_setting():
     grid = GRIDS["lr"].with_range("max_iter", 5, 12, 3).with_range("penalty", 0, 1, 5)
     assert grid.axes == {"max_iter": (5, 8, 12), "penalty": (0.0, 0.25, 0.5, 0.75, 1.0)}
@@ -69,24 +65,26 @@ def test_a_range_gives_evenly_spaced_values_of_the_type_of_its_setting():
         grid.with_range("num_trees", 1, 2, 2)
 
 
-def test_the_logistic_search_fits_each_point_with_its_own_settings(spark, small_dir):
-    trials = models.logistic_grid_search(spark, small_dir).toPandas().set_index("grid_point")
-    assert list(zip(trials.max_iter, trials.penalty)) == [(n, p) for n in (5, 10, 15) for p in (0.01, 0.255, 0.5)]
-    assert list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
-    assert trials.mean_auc.nunique() > 3 and 0.7 < trials.mean_auc.max() < 0.95
-
-
 @pytest.mark.parametrize(
-    ("model", "grid"),
+    ("search", "axes"),
     [
-        ("rf", Grid(Forest, {"num_trees": (1, 20), "max_depth": (4,)})),
-        ("gbt", Grid(Boosted, {"max_depth": (2,), "max_iter": (1, 6)})),
+        (models.forest_grid_search, {"num_trees": (10, 20, 30), "max_depth": (5, 10, 15)}),
+        (models.logistic_grid_search, {"max_iter": (5, 10, 15), "penalty": (0.01, 0.255, 0.5)}),
+        (models.boosted_grid_search, {"max_depth": (4, 7, 10), "max_iter": (10, 15, 20)}),
     ],
 )
-def test_a_tree_search_prefers_many_trees_to_one_and_refits_them(spark, small_dir, tmp_path: Path, model, grid):
-    one, many = sorted(run_grid_search(read_loan_tables(spark, small_dir), model, str(tmp_path), grid).collect())
-    assert many.is_best and not one.is_best and many.mean_auc > 0.7
-    assert grid.kind(**metrics_in(tmp_path)["chosen_parameters"]) == grid.points()[1]
+def test_a_standard_search_fits_each_point_with_its_own_settings(spark, small_dir, search, axes):
+    trials = search(spark, small_dir).toPandas().set_index("grid_point")
+    assert list(trials[list(axes)].itertuples(index=False)) == list(product(*axes.values()))
+    assert list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
+    assert trials.mean_auc.nunique() > 3 and 0.7 < trials.mean_auc.max() < 0.95
+
+
+def test_a_search_reports_its_winner_and_refits_it(spark, odd_dir, tmp_path: Path):
+    grid = Grid(Forest, {"num_trees": (1, 5), "max_depth": (3,)})
+    trials = run_grid_search(read_loan_tables(spark, odd_dir), "rf", str(tmp_path), grid, n_folds=2)
+    (winner,) = trials.where("is_best").select(*grid.axes).collect()
+    assert metrics_in(tmp_path)["chosen_parameters"] == winner.asDict()
     assert read_published(spark, f"{tmp_path}/slot_weights").toPandas().weight.sum() == pytest.approx(1)
 
 
