@@ -17,13 +17,14 @@ def split_feed(lines: DataFrame, output: str, n_batches: int = N_BATCHES, seed:
     """Deal the lines at random into ``batch_no=<n>`` folders and return them with their ``batch_no``.
 
     Each folder holds newline-delimited JSON, one object per line with its id, time and raw text, so
-    any text survives and the order of arrival still decides between the versions of a key. Ranges
-    of (batch, line) go to the tasks: a small batch gets one file and a huge one several.
+    any text survives and the order of arrival still decides between the versions of a key. The
+    draw that picks a line's batch also picks its task, so the tasks get equal shares without a sampling
+    pass, a small batch gets a file or two, and a huge one many.
     """
     spark = lines.sparkSession
     dealt = lines.withColumn("batch_no", one_of(n_batches, LINE_ID, seed, "batch"))
     n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     with new_version(spark, output) as folder:
-        writer = dealt.repartitionByRange(n_tasks, "batch_no", LINE_ID).write.partitionBy("batch_no")
+        writer = dealt.repartitionById(n_tasks, one_of(n_tasks, LINE_ID, seed, "batch")).write.partitionBy("batch_no")
         writer.json(folder, timestampFormat=_FULL_PRECISION)
     return dealt

@@ -42,8 +42,8 @@ class Orphans(StatefulJob):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str, applications: DataFrame, previous: DataFrame):
-        columns = {**_CHILD, "cleared": "boolean"}
-        table = KeyedTable(spark, f"{output}/orphans", columns, [LINE_ID], version="cleared", deleted="cleared")
+        columns, key = {**_CHILD, "cleared": "boolean"}, [COLLECTION, DOC_ID, LINE_ID]
+        table = KeyedTable(spark, f"{output}/orphans", columns, key, version="cleared", deleted="cleared")
         super().__init__(spark, output, table)
         ids = {
             PREVIOUS.collection: applications.selectExpr(f"{BORROWER} AS parent_id"),
