@@ -1,22 +1,25 @@
-"""Strictly typed reads of CSV fields, as SQL text over a string column.
+"""Splitting CSV lines and reading their fields strictly typed, as SQL text.
 
-A plain cast would also accept blanks around a number and forms such as ``1d`` or ``inf``.
+These are for lines that may hold anything. Spark's ``from_csv`` stops the job at a line of too many
+fields and cuts a line short at U+FFFF, and a plain cast would accept blanks around a number and
+forms such as ``1d`` or ``inf``.
 """
 
 from loanloom.functions.sql_text import literal
 
 _INTEGER = literal(r"\A[+-]?[0-9]+\z")
 _NUMBER = literal(r"\A(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z")
-_FIELD = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
+# A field with its comma: quoted, or with a quote that never closes and takes the rest of the line, or plain.
+_FIELD = literal(r'(?s)("(?:[^"]++|"")*+"[^,]*+|".*|[^,]*+),')
 
 # From the narrowest type to the one that fits any text.
 TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
 
 
 def typed_field(text: str, sql_type: str) -> str:
-    """The field as one of ``TYPES_BY_WIDTH``; null if it is not a value of that type."""
+    """The field as one of ``TYPES_BY_WIDTH``; null if it is empty or not a value of that type."""
     if sql_type == "string":
-        return text
+        return f"if({text} = '', NULL, {text})"
     return f"if({text} RLIKE {_NUMBER if sql_type == 'double' else _INTEGER}, try_cast({text} AS {sql_type}), NULL)"
 
 
@@ -28,10 +31,7 @@ def narrowest_type(text: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The fields of a line of unknown width, as an array of texts that still have their quotes."""
-    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', {_FIELD}), split({line}, ','))"""
-
-
-def unquoted(field: str) -> str:
-    """One of ``split_fields`` without the quotes around it, and with those inside no longer doubled."""
-    return f"""if({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    """The texts of a line's fields, as an array. A field may stand in quotes, with inner quotes doubled."""
+    unquoted = """if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all({line} || ',', {_FIELD}), field -> {unquoted})"
+    return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""

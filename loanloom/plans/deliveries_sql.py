@@ -6,7 +6,7 @@ from loanloom.schemas import APPLICATION, INSTALLMENT, PREVIOUS, RECORD_TYPES, R
 _SPLIT = """(
     SELECT *, [
         nullif(if(raw LIKE '"%"', replace(raw[2:-2], '""', '"'), raw), '')
-        FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
+        FOR raw IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"[^,]*|".*|[^,]*),', 1)
     ] AS fields
     FROM csv_lines
 )"""

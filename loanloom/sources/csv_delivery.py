@@ -8,11 +8,11 @@ the work spreads evenly however unequal the files are.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.csv_values import TYPES_BY_WIDTH, narrowest_type, split_fields, typed_field, unquoted
+from loanloom.functions.csv_values import TYPES_BY_WIDTH, narrowest_type, split_fields, typed_field
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once, union_all
 from loanloom.schemas import LINE_ID, RECORD_TYPES, RecordType
-from loanloom.sources.tables import CSV_DIALECT, read_lines_table
+from loanloom.sources.tables import read_lines_table
 from loanloom.sources.text_lines import numbered_lines, with_origin
 
 DELIVERY_TABLE = "csv_lines"
@@ -40,28 +40,25 @@ def read_delivery_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines_table(spark, data_dir, DELIVERY_TABLE, LINE_COLUMNS)
 
 
-def _fields(width: int) -> Column:
-    """``fields``: the texts ``f0``, ``f1``, ... and ``misfit``, which is set if there are more or fewer."""
-    schema = ", ".join([*(f"f{position} string" for position in range(width)), "misfit string"])
-    options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misfit"}
-    return computed_once(F.from_csv("line_text", schema, options)).alias("fields")
+def _fields() -> Column:
+    return computed_once(F.expr(split_fields("line_text"))).alias("fields")
 
 
 def parse_lines(lines: DataFrame, record: RecordType) -> DataFrame:
     """The data lines of one kind with their typed columns and a ``reason``, null if the line is good."""
-    texts = {name: f"fields.f{position}" for position, name in enumerate(record.columns)}
+    texts = {name: f"get(fields, {position})" for position, name in enumerate(record.columns)}
     typed = [f"{typed_field(texts[name], sql_type)} AS {name}" for name, sql_type in record.columns.items()]
     numbers = [name for name, sql_type in record.columns.items() if sql_type != "string"]
     faults = (
         "line_text = ''",
-        "fields.misfit IS NOT NULL",
-        " OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in numbers),
+        f"size(fields) != {len(texts)}",
+        " OR ".join(f"({name} IS NULL AND {texts[name]} != '')" for name in numbers),
         " OR ".join(f"{name} IS NULL" for name in record.ids),
     )
     reason = " ".join(f"WHEN {fault} THEN '{name}'" for name, fault in zip(REASONS, faults, strict=True))
     return (
         lines.where((F.col("file_kind") == record.table) & (F.col("line_no") != 1))
-        .select(*LINE_COLUMNS, _fields(len(record.columns)))
+        .select(*LINE_COLUMNS, _fields())
         .selectExpr("*", *typed)
         .selectExpr(*LINE_COLUMNS, *record.columns, f"CASE {reason} END AS reason")
     )
@@ -95,10 +92,10 @@ def delivery_report(lines: DataFrame) -> DataFrame:
 def _with_fields(lines: DataFrame) -> DataFrame:
     """One row per field of each line: ``file_kind``, the line's ``width``, the ``ordinal`` and the ``text``."""
     return (
-        lines.select("file_kind", computed_once(F.expr(split_fields("line_text"))).alias("fields"))
+        lines.select("file_kind", _fields())
         .withColumn("width", F.size("fields"))
-        .selectExpr("file_kind", "width", "posexplode(fields) AS (position, field)")
-        .selectExpr("file_kind", "width", "position + 1 AS ordinal", f"{unquoted('field')} AS text")
+        .selectExpr("file_kind", "width", "posexplode(fields) AS (position, text)")
+        .selectExpr("file_kind", "width", "position + 1 AS ordinal", "text")
     )
 
 

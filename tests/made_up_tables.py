@@ -37,7 +37,7 @@ COLUMNS = {
 _BORROWERS = [-3, 0, *range(1, 150), 2**40, 2**62]
 _LOANS = [*range(1000, 1200), 2**41]
 _TEXTS = ["M", "F", "m", " F", "Y", "Cash loans", "Revolving loans", "Other", "", " ", 'a, "b"', "é", "é", "😀"]
-_TEXTS += ["￮", "x=y", "back\\slash", "null", "NaN", "#1", "it's", "long " * 2000]
+_TEXTS += ["￮", "x=y", "back\\slash", "null", "NaN", "#1", "it's", "a\uffffb", "long " * 2000]
 _DOUBLES = [0.0, -0.0, 0.5, 0.25, 1.0, -12.75, 1e-7, 3e6, 1999999.996, math.nan]
 _INTEGERS = [0, 0, 1, 1, 2, -1, -700, 365243, 2**31 - 1, -(2**31)]
 _SPARSE = {"own_car_age": 0.7, "wallsmaterial_mode": 0.6, "livingarea_avg": 0.45, "commonarea_avg": 1.0}
@@ -125,7 +125,7 @@ def _csv_text(chance: random.Random, record: RecordType) -> str:
     if damage < 0.2:
         fields[chance.randrange(len(fields))] = chance.choice(_BAD_FIELDS)
     elif damage < 0.3:
-        fields = chance.choice([[], [" "], fields[:-1], [*fields, ""], ["", *fields[1:]]])
+        fields = chance.choice([[], [" "], fields[:-1], [*fields, ""], ["", *fields[1:]], ["1"] * 25_000])
     return ",".join(fields)
 
 

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from loanloom.jobs.delivery import load_table
-from loanloom.schemas import APPLICATION, INSTALLMENT
-from loanloom.sources.csv_delivery import delivery_report, read_delivery
+from loanloom.runtime.literals import small_table
+from loanloom.schemas import APPLICATION, INSTALLMENT, ddl
+from loanloom.sources.csv_delivery import LINE_COLUMNS, delivery_report, parse_lines, read_delivery
 from loanloom.sources.tables import read_csv_table
 from tests.support import assert_rows
 
@@ -58,3 +59,15 @@ def test_a_delivery_keeps_bad_lines_apart_with_their_file_and_line_number(spark,
         delivery_report(lines).select("file_name", "header_ok", "n_lines", "n_accepted"),
         [("installments_payments_1.csv", True, 4, 2), ("installments_payments_2.csv", False, 2, 0)],
     )
+
+
+def test_no_line_stops_a_load_or_is_cut_short(spark):
+    verdicts = {
+        '1,2,1,1,-5,-5,3,"3"': None,
+        '1,2,1,1,-5,-5,"3,3': "wrong_width",
+        "1," * 25_000: "wrong_width",
+        "1,2,1,1,-5,-5,3,3\uffff4": "bad_number",
+    }
+    rows = [(number, INSTALLMENT.table, "a.csv", number, text) for number, text in enumerate(verdicts, 2)]
+    parsed = parse_lines(small_table(spark, rows, ddl(LINE_COLUMNS)), INSTALLMENT)
+    assert_rows(parsed.select("line_text", "reason"), verdicts.items())

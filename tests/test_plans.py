@@ -61,7 +61,7 @@ def test_the_feature_table_shuffles_each_table_once_and_history_only_as_partial_
 def test_a_csv_line_is_parsed_once_and_other_kinds_are_skipped_in_the_scan(spark, tiny_dir):
     parsed = csv_delivery.parse_lines(csv_delivery.read_delivery_table(spark, tiny_dir), INSTALLMENT)
     plan = executed_plan(parsed.where("reason IS NULL"))
-    assert plan.count("from_csv") == 1
+    assert plan.count("split(line_text") == 1
     assert "EqualTo(file_kind,installments_payments)" in plan
 
 
