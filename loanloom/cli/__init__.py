@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 
 from loanloom.cli import batch, feed, store
 from loanloom.errors import LoanloomError
@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("loanloom").setLevel(logging.INFO)
     try:
         args.run(build_session(f"loanloom {args.command}"), args)
-    except (LoanloomError, AnalysisException) as error:
+    except (LoanloomError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0

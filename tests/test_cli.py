@@ -78,3 +78,34 @@ def test_stored_features_are_refreshed_by_a_later_run(spark, tiny_dir, tmp_path)
 def test_a_ready_made_query_is_run_by_name(spark, tiny_dir, tmp_path):
     run(f"query history_coverage --tables {tiny_dir} --output {tmp_path}")
     assert_matches_sql(read_published(spark, str(tmp_path)), profiles_sql.HISTORY_COVERAGE, tiny_dir)
+
+
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("list-queries", "score_auc: The exact area under the ROC curve"),
+        ("check-delivery --delivery {csv}", "installments_payments.csv"),
+        ("delivery-schema --delivery {csv} --show 200", "AMT_PAYMENT"),
+        ("feed-schema --feed {tiny}/feed_lines.parquet --feed-format parquet --show 200", "NUM_INSTALMENT_NUMBER"),
+    ],
+)
+def test_reports_are_printed(csv_dir, tiny_dir, capsys, command, printed):
+    run(command.format(csv=csv_dir, tiny=tiny_dir))
+    assert printed in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("features {tables} --output {out}", "."),
+        ("grid-search lr {tables} --range max_iter 3 3 1 --range penalty 0.1 0.2 2 --output {out}", "slot_weights"),
+        ("merge {tables} {feed} --output {out}", "installments_payments"),
+        ("backfill {tables} --store {out}", "credit/prev_application"),
+        ("track-orphans {tables} {feed} --output {out} --once", "orphans"),
+    ],
+)
+def test_jobs_leave_their_tables(tiny_dir, tmp_path: Path, command, table):
+    tables = f"--tables {tiny_dir} --table-format parquet"
+    feed = f"--feed {tiny_dir}/feed_lines.* --feed-format parquet"
+    run(command.format(tables=tables, feed=feed, out=tmp_path))
+    assert list((tmp_path / table).rglob("*.parquet"))
