@@ -9,14 +9,21 @@ def without_nan(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def finite_or(value: str, otherwise: str) -> str:
+    """SQL for ``value`` if it is a finite number, and for ``otherwise`` if it is null, NaN or infinite."""
+    return f"if(abs({value}) < double('Infinity'), {value}, {otherwise})"
+
+
 def rounded(value: Column, decimals: int) -> Column:
-    """A double rounded to ``decimals``, so that floating-point noise cannot break a tie.
+    """A double rounded to ``decimals``, halves away from zero, so that floating-point noise cannot break a tie.
 
     Spark's own ``round`` passes every double through a decimal string, which costs more than
-    the rest of a ranking.
+    the rest of a ranking. A value too large to have that many decimals stays as it is.
     """
     scale = 10.0**decimals
-    return F.rint(value * scale) / scale
+    scaled = value * scale
+    whole = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled))
+    return F.when(F.abs(scaled) < 2.0**53, whole / scale).otherwise(value)
 
 
 def loan_duration() -> Column:

@@ -1,7 +1,7 @@
 """The three kinds of classifier and their standard settings."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -15,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.errors import LoanloomError
 from loanloom.models.encoding import FEATURES
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.splits import SEED
@@ -80,6 +81,14 @@ def daily_models(*names: str) -> dict[str, Settings]:
     return {name: DAILY_MODELS[name] for name in names}
 
 
+def setting_type(kind: type[Settings], setting: str) -> type:
+    """Whether a setting of a kind of model is an ``int`` or a ``float``."""
+    types = {field.name: field.type for field in fields(kind)}
+    if setting not in types:
+        raise LoanloomError(f"{kind.__name__} has no setting {setting!r}; expected one of {sorted(types)}")
+    return types[setting]
+
+
 def fit(settings: Settings, rows: DataFrame, default_class: int = 1) -> Model:
     """Fit on ``features`` and ``label``, with label 1 as class ``default_class``."""
     # Declaring two classes saves the pass that would count them, and holds if only one occurs.
@@ -89,9 +98,13 @@ def fit(settings: Settings, rows: DataFrame, default_class: int = 1) -> Model:
 
 
 def with_probability(rows: DataFrame, model: Model, name: str, default_class: int = 1) -> DataFrame:
-    """Add the model's probability of default as the column ``name``."""
+    """Add the model's probability of default as the column ``name``.
+
+    It is one half where inputs are so large that they overflow in both directions.
+    """
     only_probability = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
-    return model.transform(rows, only_probability).withColumn(name, vector_to_array(F.col(name))[default_class])
+    probability = F.nanvl(vector_to_array(F.col(name))[default_class], F.lit(0.5))
+    return model.transform(rows, only_probability).withColumn(name, probability)
 
 
 def with_staged_margins(rows: DataFrame, model: GBTClassificationModel, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.errors import require_columns
+from loanloom.functions.numbers import finite_or
 from loanloom.functions.sql_text import literal, quoted
 from loanloom.operators.reshape import numeric_columns
 from loanloom.operators.skew import broadcast_if_small
@@ -47,11 +48,11 @@ class Encoding:
         return [*self.numeric, *self.text]
 
     def encode(self, rows: DataFrame, *carried: str) -> DataFrame:
-        """The ``carried`` columns and the ``features`` vector. Null and NaN numbers count as 0."""
+        """The ``carried`` columns and the ``features`` vector. Null, NaN and infinite numbers count as 0."""
         require_columns(rows.columns, self.columns, "the table to encode")
         inputs = rows.selectExpr(
             f"struct({', '.join(map(quoted, carried))}) AS _carried",
-            *[f"coalesce(nanvl(double({quoted(name)}), 0), 0) AS {quoted(name)}" for name in self.numeric],
+            *[f"{finite_or(f'double({quoted(name)})', '0')} AS {quoted(name)}" for name in self.numeric],
             *[f"string({quoted(name)}) AS {quoted(name)}" for name in self.text],
         )
         # Sorted, so that the sum in a slot is the same to the last bit for any order of the columns.

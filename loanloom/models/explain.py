@@ -12,6 +12,7 @@ from loanloom.models.scorer import Scorer
 from loanloom.operators.roc import SCORE_NAME, exact_auc, stacked_scores
 from loanloom.operators.splits import SEED
 from loanloom.runtime.literals import small_table
+from loanloom.runtime.scratch import checkpointed
 from loanloom.runtime.session import shuffle_partitions
 from loanloom.schemas import BORROWER, LABEL
 
@@ -74,7 +75,7 @@ def permutation_importances(scorer: Scorer, held_out: DataFrame, n_rows: int, se
         drops) and ``importance_rank`` from 1.
     """
     columns = scorer.encoding.columns
-    scored = scorer.score(_permuted_copies(held_out, columns, n_rows, seed), "variant", LABEL)
+    scored = checkpointed(scorer.score(_permuted_copies(held_out, columns, n_rows, seed), "variant", LABEL))
     rated = exact_auc(stacked_scores(scored, list(scorer.models), ["variant"]), [SCORE_NAME, "variant"])
     auc = {(row[SCORE_NAME], row["variant"]): row["auc"] for row in rated.collect()}
 

@@ -1,8 +1,8 @@
 """How well scores rank defaulters: ROC curves and the area under them.
 
 The area is the share of (label 1, label 0) pairs in which the label 1 row scores higher, equal
-scores counting half. No pair is ever formed: rows are first counted per distinct score, which
-also folds a score shared by many rows into one, and the pairs follow from running sums.
+scores counting half. No pair is ever formed: their number follows from the places that the rows
+take in the order of the scores.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions.numbers import without_nan
 from loanloom.functions.sql_text import literal, quoted
-from loanloom.operators.ordering import BLOCK, in_window_blocks, with_row_index, with_running_totals
+from loanloom.operators.ordering import BLOCK, in_blocks, with_row_index, with_running_totals
 from loanloom.operators.reshape import column_statistics, union_all
 from loanloom.operators.sketches import approximate_quantiles
 from loanloom.runtime.literals import small_table
@@ -72,22 +72,49 @@ def _area(ranges: DataFrame, groups: Sequence[str], order: str, all_groups: Data
     return _merge_ranges(ranges, groups, order).select(*groups, "n_pos", "n_neg", area)
 
 
+def _pairs_per_block(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Consecutive ranges of scores with their ``n_pos``, ``n_neg`` and ``half_wins``, from one range shuffle.
+
+    A label 1 row stands once before and once after the label 0 rows of its score, so that ties count half
+    without being brought together: a score that many rows share is spread over many blocks. Each stand wins
+    against the rows before it that are no stands themselves. Every label 1 row thus counts twice.
+    """
+    stands = scored.where(without_nan(SCORE).isNotNull() & F.col(LABEL).isin(0, 1)).select(
+        *groups,
+        SCORE,
+        F.explode(F.expr(f"if({LABEL} = 1, array(-1Y, 1Y), array(0Y))")).alias("side"),
+        F.spark_partition_id().alias("salt"),
+    )
+    order = [*groups, SCORE, "side"]
+    # The low 33 bits of this id number the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    placed = in_blocks(stands, [*order, "salt"]).sortWithinPartitions(*order).withColumn("place", place)
+    blocks = placed.groupBy(*groups, BLOCK).agg(
+        F.expr("count_if(side != 0) AS n_pos"),
+        F.expr("count_if(side = 0) AS n_neg"),
+        F.expr("sum(if(side != 0, place, 0)) AS places"),
+        F.min("place").alias("first"),
+    )
+    half_wins = "cast(2 * (places - n_pos * first) - n_pos * (n_pos - 1) AS decimal(38)) AS half_wins"
+    return blocks.selectExpr(*groups, BLOCK, "n_pos", "n_neg", half_wins)
+
+
 def exact_auc(scored: DataFrame, groups: Sequence[str], all_groups: DataFrame | None = None) -> DataFrame:
     """Per group, ``n_pos``, ``n_neg`` and the exact ``auc``, which is null if a label is lacking.
 
     Pairs are counted inside each block of scores and then between blocks, so a group may be of
-    any size.
+    any size. ``scored`` is read twice, first for a sample of its scores; store it if it is costly.
 
     Args:
         scored: rows with the ``groups`` columns, ``score`` and ``label``; null and NaN scores are skipped.
         all_groups: groups that get a row even if they have no usable score.
     """
-    counts = in_window_blocks(_counts_per_score(scored, groups), [*groups, SCORE])
-    return _area(_merge_ranges(counts, [*groups, BLOCK], SCORE), groups, BLOCK, all_groups)
+    doubled = _area(_pairs_per_block(scored, groups), groups, BLOCK, all_groups)
+    return doubled.withColumn("n_pos", F.expr("n_pos DIV 2"))
 
 
 def auc_per_column(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """The exact AUC of each score column against ``label``, all from one pass over ``rows``."""
+    """The exact AUC of each score column against ``label``, all from one ranking."""
     return exact_auc(stacked_scores(rows, scores), [SCORE_NAME], score_names(rows.sparkSession, scores))
 
 

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
+from loanloom.functions.numbers import rounded
 from loanloom.operators.roc import auc_per_column, binned_auc
 from loanloom.plans.scores import AGENCY_SCORES, score_auc_binned
 from loanloom.runtime.literals import small_table
-from tests.support import pairwise_auc, run_sql
+from tests.support import pairwise_auc, run_sql, tuples
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -46,6 +47,12 @@ def test_auc_is_the_share_of_won_pairs(scored, rate, error):
     assert found == pytest.approx({name: pairwise_auc(COLUMNS["label"], COLUMNS[name]) for name in SCORES}, abs=error)
 
 
+def test_scores_are_rounded_half_away_from_zero_and_huge_ones_left_alone(spark):
+    expected = {0.0078125: 0.007813, -0.0078125: -0.007813, 0.0078124: 0.007812, 1e305: 1e305, -math.inf: -math.inf}
+    table = small_table(spark, zip(expected), "score double")
+    assert dict(tuples(table.select("score", rounded(table.score, 6)))) == expected
+
+
 def test_auc_agrees_with_the_unbinned_evaluator_of_spark(scored):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="third_tied", numBins=0)
     assert auc_per_column(scored, ["third_tied"]).first().auc == pytest.approx(evaluator.evaluate(scored), abs=1e-12)
