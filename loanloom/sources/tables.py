@@ -58,16 +58,17 @@ def read_csv_table(
     """Read CSV files that start with a header; column names become lower case.
 
     The header decides which columns there are and ``record`` gives their types, so the files are
-    read once. Types are inferred by an extra pass only if the header names columns that ``record``
-    does not know or ``options`` ask for ``inferSchema``. A value that does not fit its type stops
-    the job; ``loanloom.jobs.delivery`` loads files that may hold bad lines.
+    read once. An extra pass infers the types of columns that ``record`` does not know, or of all if
+    ``options`` ask for ``inferSchema``. A value that does not fit its type stops the job;
+    ``loanloom.jobs.delivery`` loads files that may hold bad lines.
     """
     settings = {**CSV_DIALECT, "header": "true", "enforceSchema": "false", "mode": "FAILFAST", **(options or {})}
     infer = settings.pop("inferSchema", "false").lower() == "true"
     names = [name.lower() for name in spark.read.options(**settings).csv(path).columns]
-    if infer or not record.columns.keys() >= set(names):
-        return spark.read.options(**settings).csv(path, inferSchema=True).toDF(*names)
-    return spark.read.options(**settings).csv(path, schema=ddl({name: record.columns[name] for name in names}))
+    types = {} if infer else dict(record.columns)
+    if not types.keys() >= set(names):
+        types = dict(spark.read.options(**settings).csv(path, inferSchema=True).toDF(*names).dtypes) | types
+    return spark.read.options(**settings).csv(path, schema=ddl({name: types[name] for name in names}))
 
 
 def read_loan_tables(spark: SparkSession, data_dir: str) -> LoanTables:

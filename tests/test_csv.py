@@ -19,15 +19,19 @@ def test_the_header_decides_the_columns_and_the_record_their_types(spark, tmp_pa
     assert_rows(table, [(5.0, 1, 'a, "b"'), (None, 2, " c\\d ")])
 
 
-def test_types_are_inferred_when_the_file_has_columns_of_its_own(spark, tmp_path: Path):
-    (tmp_path / "a.csv").write_text("SK_ID_CURR,DAYS_BIRTH,NEW_RATE\n1,-9000.0,0.5\n")
+def test_only_unknown_columns_are_inferred_unless_all_are_asked_for(spark, tmp_path: Path):
+    (tmp_path / "a.csv").write_text("SK_ID_CURR,AMT_CREDIT,NEW_RATE\n1,5,0.5\n")
     table = read_csv_table(spark, f"{tmp_path}/a.csv", APPLICATION)
+    assert table.dtypes == [("sk_id_curr", "bigint"), ("amt_credit", "double"), ("new_rate", "double")]
+    (tmp_path / "b.csv").write_text("SK_ID_CURR,DAYS_BIRTH,NEW_RATE\n1,-9000.0,0.5\n")
+    table = read_csv_table(spark, f"{tmp_path}/b.csv", APPLICATION, {"inferSchema": "true"})
     assert table.columns == ["sk_id_curr", "days_birth", "new_rate"]
     assert_rows(table, [(1, -9000.0, 0.5)])
 
 
-def test_a_value_of_the_wrong_type_stops_a_strict_read(spark, tmp_path: Path):
-    (tmp_path / "a.csv").write_text("SK_ID_CURR,AMT_CREDIT\n1,n/a\n")
+@pytest.mark.parametrize("content", ["SK_ID_CURR,AMT_CREDIT\n1,n/a\n", "SK_ID_CURR,AMT_CREDIT,NEW_RATE\n1,n/a,0.5\n"])
+def test_a_value_of_the_wrong_type_stops_a_strict_read(spark, tmp_path: Path, content):
+    (tmp_path / "a.csv").write_text(content)
     with pytest.raises(Exception, match="a.csv"):
         read_csv_table(spark, f"{tmp_path}/a.csv", APPLICATION).collect()
 
