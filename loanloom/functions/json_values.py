@@ -10,12 +10,31 @@ from pyspark.sql import functions as F
 
 _FAULT = "fault"
 _CHECKSUM = "text checksum"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+    **dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), str(2**31 - 1)),
+}
+
+# A text of up to this many bytes can neither exceed the parser's limit on names nor nest deeper than its stack.
+_HARMLESS_BYTES = 3000
+_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_DATA = r"(?:d|\\u0064)(?:a|\\u0061)(?:t|\\u0074)(?:a|\\u0061)"
+# Each string in turn. Its content is captured unless it is a very long name or that of a container other than data.
+_NEXT_STRING = (
+    rf'\G([^"]*+")(?:{_CHARACTER}{{1000,}}+"(?=\s*:)|(?!{_DATA}"){_CHARACTER}*+"(?=\s*:\s*[\[{{])|({_CHARACTER}*+)")'
+)
 
 # The type to parse a column's field as, so that ``typed_value`` can tell whether it fits.
 PARSE_TYPES = {"int": "bigint", "bigint": "bigint", "double": "double", "string": "variant"}
 
 
+def _tamed(text: Column) -> Column:
+    """``text``, valid if it was, with an empty name for the members that no column reads and that could stop the parser."""
+    return F.when(F.octet_length(text) > _HARMLESS_BYTES, F.regexp_replace(text, _NEXT_STRING, '$1$2"')).otherwise(text)
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """Parse ``text`` with the given DDL ``fields``; read the result with ``parsed_object`` and ``is_one_object``.
 
@@ -23,7 +42,7 @@ def parse_object(text: Column, fields: str) -> Column:
     The parser finds the checksum there only if the text was one complete value.
     """
     checksum = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]}'))
+    framed = F.concat(F.lit('{"values":['), _tamed(text), F.lit(f',{{"{_CHECKSUM}":"'), checksum, F.lit('"}]}'))
     return F.from_json(framed, f"values array<struct<{fields}, `{_CHECKSUM}` string>>, {_FAULT} string", _STRICT)
 
 
@@ -32,9 +51,14 @@ def parsed_object(parsed: Column) -> Column:
     return F.get(parsed["values"], 0)
 
 
+def has_fault(parsed: Column) -> Column:
+    """Whether ``parse_object`` met broken syntax or a value that does not fit its field."""
+    return parsed[_FAULT].isNotNull()
+
+
 def _is_faultless(text: Column, parsed: Column) -> Column:
     reached_end = F.get(parsed["values"], 1)[_CHECKSUM].eqNullSafe(F.xxhash64(text).cast("string"))
-    return parsed[_FAULT].isNull() & parsed_object(parsed).isNotNull() & reached_end
+    return ~has_fault(parsed) & parsed_object(parsed).isNotNull() & reached_end
 
 
 def is_one_object(text: Column, parsed: Column) -> Column:
@@ -51,13 +75,3 @@ def typed_value(value: str, sql_type: str) -> str:
     if sql_type == "string":
         return f"if(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
     return f"try_cast({value} AS {sql_type})"
-
-
-def type_as_written(variant: str) -> str:
-    """SQL for ``bigint``, ``double``, ``boolean``, ``string``, ``struct`` or ``array``; null for JSON null.
-
-    A number with a fraction or an exponent is a double even if it is whole, as ``1.0`` is.
-    """
-    return f"""CASE left(schema_of_variant({variant}), 3)
-        WHEN 'BIG' THEN 'bigint' WHEN 'DEC' THEN 'double' WHEN 'DOU' THEN 'double' WHEN 'BOO' THEN 'boolean'
-        WHEN 'STR' THEN 'string' WHEN 'OBJ' THEN 'struct' WHEN 'ARR' THEN 'array' END"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.operators.upserts import table_documents
 from loanloom.runtime.concurrency import map_concurrently
-from loanloom.schemas import RECORD_TYPES, LoanTables, RecordType
+from loanloom.schemas import EXTRA_FIELDS, RECORD_TYPES, LoanTables, RecordType
 from loanloom.sinks.store import Database
 from loanloom.sinks.versions import publish, read_published
 from loanloom.sources import feed
@@ -45,8 +45,9 @@ def keyless_rows(database: Database, record: RecordType) -> DataFrame:
 def load_feed(lines: DataFrame, database: Database, record_types: Sequence[RecordType] = RECORD_TYPES) -> None:
     """Upsert the valid lines of a feed that has already arrived in full. No shuffle is needed."""
     number = _load_number()
-    map_concurrently(
-        database.spark,
-        lambda record: database[record.collection].upsert(feed.parse_records(lines, record), number),
-        record_types,
-    )
+
+    def load(record: RecordType) -> None:
+        parsed = feed.parse_lines_of(record, lines, record.columns).withColumn(EXTRA_FIELDS, feed.extra_fields())
+        database[record.collection].upsert(feed.records(parsed, record), number)
+
+    map_concurrently(database.spark, load, record_types)

@@ -6,6 +6,7 @@ from loanloom.schemas import RECORD_TYPES, RecordType
 _JSON_TYPES = {
     "int": "('BIGINT', 'UBIGINT')",
     "bigint": "('BIGINT', 'UBIGINT')",
+    "hugeint": "('BIGINT', 'UBIGINT')",
     "double": "('BIGINT', 'UBIGINT', 'DOUBLE')",
     "string": "('VARCHAR')",
 }
@@ -20,7 +21,7 @@ def _lines_and_documents(record: RecordType) -> str:
     return f"""
     {record.collection}_lines AS (
         SELECT line_id, '{record.collection}' AS collection,
-            {" || '-' || ".join(f"{_field(name, 'bigint')}::varchar" for name in record.key)} AS doc_id,
+            {" || '-' || ".join(f"{_field(name, 'hugeint')}::varchar" for name in record.key)} AS doc_id,
             {", ".join(f"{_field(name, sql_type)} AS {name}" for name, sql_type in record.columns.items())}
         FROM parsed
         WHERE (doc ->> '$.type') = '{record.collection}' AND doc_id IS NOT NULL

@@ -26,6 +26,11 @@ def stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ingest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir)).read()
 
 
+def stream_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the feed, and read back from the collections the fields that senders added beyond the known columns."""
+    return Ingest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir)).database.extra_fields()
+
+
 def stream_batch_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of the ingest: its start, its line counts, and the seconds per collection and in all."""
     return Ingest(spark, scratch_folder(spark, "ingest")).catch_up(_feed(spark, data_dir)).batch_log.read()

@@ -1,5 +1,6 @@
 """Folder listings and small files on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def uri(self) -> str:
@@ -26,6 +28,10 @@ class Location:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path) if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def entry_count(self) -> int:
+        """Number of files and folders directly inside; 0 if the folder does not exist."""
+        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+
     def file_count(self) -> int:
         """Number of files at any depth; 0 if the folder does not exist."""
         return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
@@ -51,6 +57,15 @@ class Location:
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
 
+    def replace_text(self, text: str) -> None:
+        """Write the file under another name and rename it, so that a reader finds the old text or the new one whole."""
+        unfinished = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}.tmp")
+        unfinished.write_text(text)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(unfinished._path, self._path, options)
+
     def create_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():

@@ -12,6 +12,7 @@ LABEL = "label"
 LINE_ID = "line_id"
 DOC_ID = "doc_id"
 COLLECTION = "collection"
+EXTRA_FIELDS = "extra_fields"
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -15,13 +15,15 @@ from loanloom.operators.upserts import latest_if_matching, latest_per_key
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
 from loanloom.schemas import ddl
-from loanloom.sinks.versions import current_version, new_version
+from loanloom.sinks.versions import INITIAL, current_version, new_version, superseded_versions
 
 BATCH_ID = "batch_id"
 
-# Once in this many batches, a table is compacted if its upserts have outgrown its base. All
-# compactions together therefore write at most twice as much as the upserts did.
+# Once in this many upserts, a table is compacted if they have outgrown its base, so that all such
+# compactions write at most twice as much as the upserts did. It is also compacted if they have left
+# so many files that listing them slows every read.
 BATCHES_PER_CHECK = 64
+MOST_UPSERT_FILES = 20_000
 
 _BASE = "base"
 _UPSERTS = "upserts"
@@ -34,6 +36,7 @@ class KeyedTable:
         version: a SQL expression. It may use ``batch_id``, the number of the upsert that wrote the
             row, and by default is just that.
         deleted: a SQL condition for the rows that stand for the deletion of their key.
+        sorted_by: a column to keep the files sorted by, so that a filter on it skips most of them.
     """
 
     def __init__(
@@ -44,6 +47,7 @@ class KeyedTable:
         key: Sequence[str],
         version: str = BATCH_ID,
         deleted: str = "false",
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -52,19 +56,21 @@ class KeyedTable:
         self.version = version
         self._is_present = f"NOT ({deleted})"
         self._stored_columns = {**columns, BATCH_ID: "bigint"}
-        self._own_versions: list[str] = []
+        self._sorted_by = sorted_by
+        self._own_folders: set[str] = set()
 
     def history(self) -> DataFrame:
         """The stored rows with their ``batch_id``, replaced ones too."""
         return self._scan(self._parts(self._folder()))
 
-    def read(self, condition: Column | None = None) -> DataFrame:
-        """The current rows, or those of them that meet ``condition``.
+    def read(self, condition: Column | None = None, key_condition: Column | None = None) -> DataFrame:
+        """The current rows, or those of them that meet the conditions.
 
+        ``key_condition`` must be the same for all versions of a key, and so applies before they are compared.
         Without upserts since the last rewrite this is a plain scan.
         """
         parts = self._parts(self._folder())
-        stored = self._scan(parts)
+        stored = self._scan(parts) if key_condition is None else self._scan(parts).where(key_condition)
         if _UPSERTS not in parts:
             current = stored if condition is None else stored.where(condition)
         elif condition is None:
@@ -75,9 +81,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, in which a key may occur any number of times."""
-        if (batch_id + 1) % BATCHES_PER_CHECK == 0 and self._upserts_outgrew_base():
+        if self._is_due_for_compaction():
             self.compact()
-        self._as_stored(rows, batch_id).write.mode("append").parquet(f"{self._folder()}/{_UPSERTS}/{batch_id}")
+        folder, stored = self._folder(), self._as_stored(rows, batch_id)
+        if not Location(self.spark, folder).exists():
+            self._own_folders.add(folder)
+        stored = stored.sortWithinPartitions(self._sorted_by) if self._sorted_by else stored
+        stored.write.mode("append").parquet(f"{folder}/{_UPSERTS}/{batch_id}")
 
     def load(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert ``rows`` that hold each key once. In a new table they become the base."""
@@ -91,7 +101,7 @@ class KeyedTable:
         self._rewrite(latest_per_key(self.history(), self.key, self.version).where(self._is_present))
 
     def _folder(self) -> str:
-        return current_version(self.spark, self.path) or f"{self.path}/initial"
+        return current_version(self.spark, self.path) or f"{self.path}/{INITIAL}"
 
     def _parts(self, folder: str) -> dict[str, str]:
         return {name: f"{folder}/{name}" for name in Location(self.spark, folder).subfolders()}
@@ -106,14 +116,17 @@ class KeyedTable:
         typed = [f"cast({name} AS {sql_type}) AS {name}" for name, sql_type in self._stored_columns.items()]
         return rows.withColumn(BATCH_ID, F.lit(batch_id)).selectExpr(*typed)
 
-    def _upserts_outgrew_base(self) -> bool:
-        sizes = {name: Location(self.spark, path).size() for name, path in self._parts(self._folder()).items()}
-        return sizes.get(_UPSERTS, 0) > sizes.get(_BASE, 0)
+    def _is_due_for_compaction(self) -> bool:
+        folder = self._folder()
+        upserts, base = Location(self.spark, f"{folder}/{_UPSERTS}"), Location(self.spark, f"{folder}/{_BASE}")
+        n_upserts = upserts.entry_count()
+        if n_upserts == 0 or n_upserts % BATCHES_PER_CHECK:
+            return False
+        return not base.exists() or upserts.size() > base.size() or upserts.file_count() > MOST_UPSERT_FILES
 
     def _rewrite(self, current: DataFrame) -> None:
         with new_version(self.spark, self.path) as folder:
-            current.write.parquet(f"{folder}/{_BASE}")
-        # Only versions that this object wrote are removed, and the one before stays for its readers.
-        self._own_versions.append(folder)
-        while len(self._own_versions) > 2:
-            Location(self.spark, self._own_versions.pop(0)).remove()
+            (current.sort(self._sorted_by, *self.key) if self._sorted_by else current).write.parquet(f"{folder}/{_BASE}")
+        self._own_folders.add(folder)
+        for superseded in self._own_folders.intersection(superseded_versions(self.spark, self.path)):
+            Location(self.spark, superseded).remove()

@@ -4,13 +4,14 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError, require_columns
+from loanloom.functions.json_members import json_type, string_content
 from loanloom.operators.reshape import union_named
 from loanloom.runtime.filesystem import Location
-from loanloom.schemas import BORROWER, COLLECTION, DOC_ID, LINE_ID, RECORD_TYPES, RecordType
+from loanloom.schemas import BORROWER, COLLECTION, DOC_ID, EXTRA_FIELDS, LINE_ID, RECORD_TYPES, RecordType
 from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 
 DEFAULT_DATABASE = "credit"
@@ -19,27 +20,35 @@ Conditions = Mapping[str, object]
 
 # A document has a line id if it came from the feed, and a number of source rows if from a backfill.
 _ORIGIN_COLUMNS = {LINE_ID: "bigint", "n_source_rows": "bigint"}
+# The JSON text of the fields that a sender added beyond the record's columns, by name.
+_EXTRA_COLUMN = {EXTRA_FIELDS: "map<string, string>"}
 # Any feed line replaces a backfilled document, and a later backfill replaces an earlier one.
 _VERSION = f"coalesce({LINE_ID}, {BATCH_ID} - {2**63 - 1})"
 
 
+def _all_equal(values: Conditions) -> Column | None:
+    matches = [F.col(name).eqNullSafe(F.lit(value)) for name, value in values.items()]
+    return reduce(operator.and_, matches) if matches else None
+
+
 class Collection(KeyedTable):
     """The documents of one record type, keyed by ``doc_id``."""
 
     def __init__(self, spark: SparkSession, path: str, record: RecordType):
-        super().__init__(spark, path, {DOC_ID: "string", **_ORIGIN_COLUMNS, **record.columns}, [DOC_ID], _VERSION)
+        columns = {DOC_ID: "string", **_ORIGIN_COLUMNS, **record.columns, **_EXTRA_COLUMN}
+        super().__init__(spark, path, columns, [DOC_ID], _VERSION)
         self.record = record
 
     def _as_stored(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        absent = {name: F.lit(None) for name in _ORIGIN_COLUMNS if name not in rows.columns}
+        absent = {name: F.lit(None) for name in (*_ORIGIN_COLUMNS, EXTRA_FIELDS) if name not in rows.columns}
         return super()._as_stored(rows.withColumns(absent), batch_id)
 
     def find(self, conditions: Conditions | None = None) -> DataFrame:
         """The current documents whose fields, named in either case, have exactly the given values."""
         wanted = {name.lower(): value for name, value in (conditions or {}).items()}
         require_columns(self.columns, wanted, self.record.collection)
-        matches = [F.col(name).eqNullSafe(F.lit(value)) for name, value in wanted.items()]
-        return self.read(reduce(operator.and_, matches) if matches else None)
+        of_key = {name: wanted.pop(name) for name in (DOC_ID, *self.record.key) if name in wanted}
+        return self.read(_all_equal(wanted), _all_equal(of_key))
 
     def find_one(self, conditions: Conditions | None = None) -> Row | None:
         """The matching document with the lowest key."""
@@ -93,6 +102,17 @@ class Database:
         }
         return union_named(parts, COLLECTION)
 
+    def extra_fields(self) -> DataFrame:
+        """One row per document and field beyond its columns: its ``json_type``, ``value_text`` and ``value_json``."""
+        fields = F.explode(EXTRA_FIELDS).alias("field_name", "value_json")
+        parts = {name: collection.read().select(DOC_ID, LINE_ID, fields) for name, collection in self._collections.items()}
+        json = F.col("value_json")
+        kind = json_type(json)
+        text = F.when(kind == "string", string_content(json)).when(kind == "boolean", json)
+        return union_named(parts, COLLECTION).select(
+            COLLECTION, DOC_ID, "field_name", LINE_ID, kind.alias("json_type"), text.alias("value_text"), json
+        )
+
     def overview(self, column: str, value: object) -> DataFrame:
         """Per stored collection: ``n_documents``, ``n_matching`` the value, and an ``example_doc_id``."""
 

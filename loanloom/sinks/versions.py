@@ -2,8 +2,8 @@
 
 Each run writes into a new numbered folder under the output path and marks it complete at the
 end. Readers take the newest complete folder, so a run that stops halfway changes nothing for
-them and the next run simply takes its place. Earlier versions are left to the storage's
-retention rules.
+them and the next run simply takes its place. No run deletes what an earlier one wrote;
+``superseded_versions`` says what may go.
 """
 
 import re
@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import LoanloomError
 from loanloom.runtime.filesystem import Location, write_table
 
+# Where a table that grows by appending lies until it is first rewritten as a version.
+INITIAL = "initial"
+
 _COMPLETE = "_COMPLETE"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
@@ -34,6 +37,20 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((folder for folder in folders if Location(spark, f"{folder}/{_COMPLETE}").exists()), None)
 
 
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` that are older than the complete version before the current one.
+
+    That one stays for readers that began before the last run ended. The age of a folder says nothing: the
+    current version of a table that seldom changes may be the oldest thing in a store.
+    """
+    folders = [_version_folder(path, number) for number in _version_numbers(spark, path)]
+    complete = [place for place, folder in enumerate(folders) if Location(spark, f"{folder}/{_COMPLETE}").exists()]
+    if len(complete) < 2:
+        return []
+    unversioned = [f"{path}/{INITIAL}"] if Location(spark, f"{path}/{INITIAL}").exists() else []
+    return unversioned + folders[: complete[-2]]
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a new folder, which becomes the current version if the block ends without an error."""

@@ -7,17 +7,26 @@ integers. Of the valid lines with one key, that with the highest ``line_id`` is
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.json_values import PARSE_TYPES, is_one_object, parse_object, parsed_object, typed_value
+from loanloom.functions.json_members import member, members
+from loanloom.functions.json_values import (
+    PARSE_TYPES,
+    has_fault,
+    is_one_object,
+    parse_object,
+    parsed_object,
+    typed_value,
+)
 from loanloom.functions.sql_text import literal
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.upserts import latest_per_key
-from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
+from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, EXTRA_FIELDS, LINE_ID, RECORD_TYPES, RecordType, ddl
 from loanloom.sources.tables import read_lines_table
-from loanloom.sources.text_lines import numbered_lines, with_origin
+from loanloom.sources.text_lines import FILE_PATH, numbered_lines, with_origin
 
 FEED_TABLE = "feed_lines"
 LINE_COLUMNS = {LINE_ID: "bigint", "sent_at": "timestamp", "line_text": "string"}
@@ -25,14 +34,31 @@ LINE_COLUMNS = {LINE_ID: "bigint", "sent_at": "timestamp", "line_text": "string"
 # Feed files hold raw lines (text) or rows of ``LINE_COLUMNS`` (json, parquet).
 FORMATS = ("text", "json", "parquet")
 
-_KEY_COLUMNS = [name for record in RECORD_TYPES for name in record.key]
+# The files that ``loanloom.jobs.feed_batches`` writes. Each of their lines wraps a raw line with its id and time.
+_SPLIT_BATCH_FILE = r"/batch_no=\d+/[^/]+\.json$"
+
+_KEY_COLUMNS = list(dict.fromkeys(name for record in RECORD_TYPES for name in record.key))
+
+
+def text_as_lines(text: DataFrame, first_line_id: int | None = 0) -> DataFrame:
+    """The result of ``with_origin`` as feed lines, numbered in reading order and dated by their file.
+
+    A stream cannot be numbered; without a ``first_line_id`` there are no ids. The lines of a split feed are
+    recognised by their folder and unwrapped, and keep the ids and times that they had before the split.
+    """
+    if first_line_id is not None:
+        text = numbered_lines(text).withColumn(LINE_ID, F.col(LINE_ID) + first_line_id)
+    lines = text.withColumnRenamed("modified_at", "sent_at")
+    wrapper = F.when(F.col(FILE_PATH).rlike(_SPLIT_BATCH_FILE), F.from_json("line_text", ddl(LINE_COLUMNS)))
+    return lines.select("*", computed_once(wrapper).alias("wrapper")).selectExpr(
+        *(f"if(wrapper.line_text IS NULL, {name}, wrapper.{name}) AS {name}" for name in LINE_COLUMNS if name in lines.columns)
+    )
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
-    """The lines of feed files. Raw lines are numbered in reading order and dated by their file."""
+    """The lines of feed files; see ``text_as_lines`` for raw ones."""
     if file_format == "text":
-        numbered = numbered_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
-        return numbered.withColumnRenamed("modified_at", "sent_at").select(*LINE_COLUMNS)
+        return text_as_lines(with_origin(spark.read.text(path, recursiveFileLookup=True)))
     return spark.read.load(path, file_format, ddl(LINE_COLUMNS), mode="FAILFAST", recursiveFileLookup=True)
 
 
@@ -57,8 +83,40 @@ def _envelope(columns: Iterable[str]) -> str:
     return f"type string, data struct<{ddl(fields)}>"
 
 
+def data_members() -> Column:
+    """The ``name`` and ``json`` text of every field in a valid line's ``data``."""
+    return members(member(F.col("line_text"), "data"))
+
+
+def _keys_read_again(parsed: Column, sql_type: str) -> Column:
+    """The key fields as ``sql_type``, for the rare line whose fault may be an integer beyond 64 bits."""
+    text, fields = F.col("line_text"), ddl({name.upper(): sql_type for name in _KEY_COLUMNS})
+    again = parsed_object(parse_object(text, f"data struct<{fields}>"))["data"]
+    return F.when(has_fault(parsed) & text.rlike(r":\s*+-?\d{19}"), again)
+
+
 def _key_text(record: RecordType) -> str:
-    return " || '-' || ".join(f"string(data.{name.upper()})" for name in record.key)
+    """The key fields joined. One that is too large counts by its digits, provided that they are a number and no text."""
+    return " || '-' || ".join(
+        f"coalesce(string(data.{name}), if(numbers.{name} IS NOT NULL AND digits.{name} RLIKE '^-?[0-9]+$', digits.{name}, NULL))"
+        for name in map(str.upper, record.key)
+    )
+
+
+@cache
+def extra_fields() -> Column:
+    """For a parsed, valid line, the JSON text of each non-null field of ``data`` that is no column of its collection.
+
+    It is null for most lines, in which a search finds no names but the columns' and the envelope's two.
+    """
+    known = {record: [name.upper() for name in record.columns] for record in RECORD_TYPES}
+    other_names = {
+        record: "regexp_count(line_text, " + literal(rf'[{{,]\s*+"(?!(?:{"|".join(names)})")(?:[^"\\]++|\\.)*+"\s*+:') + ")"
+        for record, names in known.items()
+    }
+    columns = F.expr(by_collection({record: f"array({', '.join(map(literal, names))})" for record, names in known.items()}))
+    extra = F.filter(data_members(), lambda found: (found["json"] != "null") & ~F.array_contains(columns, found["name"]))
+    return F.when(F.expr(by_collection(other_names)) > 2, F.map_from_entries(extra))
 
 
 def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
@@ -81,6 +139,7 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     return (
         lines.select("*", computed_once(parse_object(text, _envelope(columns))).alias("parsed"))
         .withColumns({"is_object": is_one_object(text, parsed), "type": envelope["type"], "data": envelope["data"]})
+        .withColumns({"numbers": _keys_read_again(parsed, "double"), "digits": _keys_read_again(parsed, "string")})
         .select("*", computed_once(F.expr(f"if(is_object, {key}, NULL)")).alias(DOC_ID))
         .selectExpr(*lines.columns, "data", f"{collection} AS {COLLECTION}", DOC_ID, f"{reason} AS reason")
     )
@@ -100,9 +159,13 @@ def valid(parsed: DataFrame) -> DataFrame:
 
 
 def records(parsed: DataFrame, record: RecordType, columns: Iterable[str] | None = None) -> DataFrame:
-    """The valid lines of one type as ``doc_id``, ``line_id`` and the typed ``columns``, by default all."""
+    """The valid lines of one type as ``doc_id``, ``line_id`` and the typed ``columns``, by default all.
+
+    The column ``extra_fields`` is passed on if ``parsed`` has it.
+    """
     typed = [f"{field(name)} AS {name}" for name in columns or record.columns]
-    return parsed.where(F.col(COLLECTION) == record.collection).selectExpr(DOC_ID, LINE_ID, *typed)
+    carried = [name for name in parsed.columns if name == EXTRA_FIELDS]
+    return parsed.where(F.col(COLLECTION) == record.collection).selectExpr(DOC_ID, LINE_ID, *typed, *carried)
 
 
 def parse_records(lines: DataFrame, record: RecordType, columns: Sequence[str] | None = None) -> DataFrame:

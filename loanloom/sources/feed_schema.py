@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.draws import uniform
-from loanloom.functions.json_values import type_as_written
+from loanloom.functions.json_members import is_integer, json_type
 from loanloom.schemas import APPLICATION, COLLECTION, INSTALLMENT, LINE_ID, PREVIOUS
-from loanloom.sources.feed import parse_lines, valid
+from loanloom.sources.feed import data_members, parse_lines, valid
 
 # Share of each type's lines that a sampled inference looks at; payments are by far the most common.
 SAMPLE_RATES: Mapping[str, float] = {
@@ -21,12 +21,18 @@ _COMMON_TYPE = """CASE WHEN size(types) = 1 THEN types[0]
     WHEN array_sort(types) = array('bigint', 'double') THEN 'double' ELSE 'string' END"""
 
 
+def _type_as_written(json: Column) -> Column:
+    """A value's SQL type; null for JSON null. A number with a fraction or an exponent is a double even if it is whole."""
+    kind = json_type(json)
+    number = F.when(is_integer(json), "bigint").otherwise("double")
+    return F.when(kind == "number", number).when(kind == "object", "struct").otherwise(kind)
+
+
 def _describe_fields(parsed: DataFrame) -> DataFrame:
-    entries = "explode(from_json(line_text, 'data map<string, variant>').data) AS (field_name, value)"
     per_type = (
         valid(parsed)
-        .selectExpr(COLLECTION, LINE_ID, entries)
-        .groupBy(COLLECTION, "field_name", F.expr(f"{type_as_written('value')} AS type"))
+        .select(COLLECTION, LINE_ID, F.inline(data_members()).alias("field_name", "json"))
+        .groupBy(COLLECTION, "field_name", _type_as_written(F.col("json")).alias("type"))
         .agg(F.count("*").alias("n_lines"), F.min(LINE_ID).alias(LINE_ID))
     )
     return (

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from loanloom.operators.ordering import BLOCK, number_blocks
 from loanloom.schemas import LINE_ID
 
+FILE_PATH = "file_path"
+
 
 def with_origin(text: DataFrame) -> DataFrame:
     """The output of Spark's text reader as ``line_text``, with the piece of the file each line is from."""
@@ -15,6 +17,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
     return text.select(
         F.col("value").alias("line_text"),
+        F.col("_metadata.file_path").alias(FILE_PATH),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         piece.alias(BLOCK),

@@ -1,73 +1,55 @@
-"""Keeping counts and means current while documents replace each other.
+"""Following documents as they replace each other, with Spark's own streaming aggregations and no Python.
 
-A streaming aggregation can only add. So ``document_changes`` turns the feed into rows of weight 1
-for each new document and -1 for the one it replaces, and the aggregation sums weighted values.
-Both steps keep what they know in Spark's state store: a batch looks up only the keys and groups
-that it touches, however much has come before.
+An aggregation can only add. So ``document_changes`` turns the feed into rows of weight 1 for each new
+document and -1 for the one it replaces, and counts and sums add up weighted values. All steps keep
+what they know in the state store: a batch looks up only the keys that it touches, however much has
+come before and however the ids are spread.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from loanloom.operators.reshape import computed_once
-from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, RecordType, ddl
+from loanloom.operators.exact_means import WEIGHT
+from loanloom.schemas import COLLECTION, DOC_ID, LINE_ID
 from loanloom.sources import feed
 
-WEIGHT = "weight"
+KEY = (COLLECTION, DOC_ID)
 
-_CHANGE_COLUMNS = {COLLECTION: "string", DOC_ID: "string", WEIGHT: "int", LINE_ID: "bigint", "values": "string"}
 
-# Keys that differ only in this many low bits of their parts share one entry of the state store.
-# That spreads the cost of a Python call over many documents, and it bounds an entry at 1,024
-# applications or loans, or 131,072 instalments, whatever the feed holds.
-_NEIGHBOUR_BITS = {"sk_id_curr": 10, "sk_id_prev": 10, "num_instalment_version": 1, "num_instalment_number": 6}
-
-
-def _neighbourhood(record: RecordType) -> str:
-    parts = (f"shiftright(data.{name.upper()}, {_NEIGHBOUR_BITS[name]})" for name in record.key)
-    return f"concat_ws(' ', {', '.join(parts)})"
-
-
-def _without_repeats(versions: DataFrame) -> DataFrame:
-    """Keep each key's newest version per Arrow batch, so that a hot key hardly reaches the shuffle."""
-
-    def newest(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.sort_values(LINE_ID).drop_duplicates([COLLECTION, DOC_ID], keep="last")
+def document_versions(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The valid lines as ``collection``, ``doc_id`` and ``version``: a struct of ``line_id`` and the typed ``columns``."""
+    values = ", ".join(f"{feed.field(name)} AS {name}" for name in columns)
+    return feed.valid(parsed).selectExpr(*KEY, f"struct({LINE_ID}, {values}) AS version")
 
-    return versions.mapInPandas(newest, versions.schema)
 
+def touched_keys(versions: DataFrame) -> DataFrame:
+    """In update mode, each key of a batch with its version ``before`` and ``after`` it, and ``n_batches`` that had it.
 
-def _replacements(versions: DataFrame) -> DataFrame:
-    """The versions that a batch makes current and those that they replace, with their ``weight``."""
+    A null version touches its key without changing it. The first aggregation folds a hot key on the map side and
+    yields one row per key and batch, but not what that row replaces. So the second counts those rows, and the
+    third keeps the newest of the odd and of the even ones: the last two. All three share one shuffle.
+    """
+    newest = F.max("version").alias("version")
+    numbered = versions.groupBy(*KEY).agg(newest).groupBy(*KEY).agg(newest, F.count("*").alias("n_batches"))
+    last_two = numbered.groupBy(*KEY).agg(
+        F.expr("max(if(n_batches % 2 = 1, version, NULL)) AS odd"),
+        F.expr("max(if(n_batches % 2 = 0, version, NULL)) AS even"),
+        F.max("n_batches").alias("n_batches"),
+    )
+    return last_two.selectExpr(
+        *KEY, "if(n_batches % 2 = 1, even, odd) AS before", "if(n_batches % 2 = 1, odd, even) AS after", "n_batches"
+    )
 
-    def replace(group: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        doc_ids, *stored = state.getOption or ([], [], [])
-        before, newer = dict(zip(doc_ids, zip(*stored))), {}
-        for frame in frames:
-            for doc_id, line_id, values in zip(frame[DOC_ID], frame[LINE_ID], frame["values"]):
-                current = newer.get(doc_id) or before.get(doc_id)
-                if current is None or line_id > current[0]:
-                    newer[doc_id] = (line_id, values)
-        if not newer:
-            return
-        after = before | newer
-        state.update((list(after), *map(list, zip(*after.values()))))
-        collection, _ = group
-        entering = [(collection, doc_id, 1, *version) for doc_id, version in newer.items()]
-        leaving = [(collection, doc_id, -1, *before[doc_id]) for doc_id in newer if doc_id in before]
-        yield pd.DataFrame(entering + leaving, columns=list(_CHANGE_COLUMNS))
 
-    return versions.groupBy(COLLECTION, "neighbourhood").applyInPandasWithState(
-        replace,
-        outputStructType=ddl(_CHANGE_COLUMNS),
-        stateStructType="doc_ids array<string>, line_ids array<bigint>, values array<string>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def as_changes(touched: DataFrame) -> DataFrame:
+    """The versions that enter or leave among ``touched_keys``, flat and with their ``weight``."""
+    return (
+        touched.where(f"NOT before.{LINE_ID} <=> after.{LINE_ID}")
+        .selectExpr(*KEY, f"stack(2, 1, after, -1, before) AS ({WEIGHT}, version)")
+        .where("version IS NOT NULL")
+        .select(*KEY, WEIGHT, "version.*")
     )
 
 
@@ -77,32 +59,4 @@ def document_changes(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
     A line that is not newer than its key's document changes nothing, so lines may come in any order
     and more than once.
     """
-    values = ", ".join(f"{feed.field(name)} AS {name}" for name in columns)
-    versions = feed.valid(parsed).selectExpr(
-        COLLECTION,
-        feed.by_collection({record: _neighbourhood(record) for record in RECORD_TYPES}) + " AS neighbourhood",
-        DOC_ID,
-        LINE_ID,
-        # As one text, the values pass through pandas untouched: nulls stay null and ids stay exact.
-        f"to_json(struct({values})) AS values",
-    )
-    document = F.from_json("values", ddl({name: COLUMN_TYPES[name] for name in columns}))
-    changes = _replacements(_without_repeats(versions)).withColumn("document", computed_once(document))
-    return changes.select(COLLECTION, DOC_ID, WEIGHT, LINE_ID, "document.*")
-
-
-def running_count(condition: str = "true") -> str:
-    """SQL aggregate over ``document_changes``: the number of current documents that meet ``condition``."""
-    return f"sum(if({condition}, {WEIGHT}, 0))"
-
-
-def running_mean(value: str) -> str:
-    """SQL aggregate over ``document_changes``: the mean of ``value`` in the current documents, skipping nulls.
-
-    The sum is a decimal, so taking a value out again leaves no rounding error behind, even after
-    billions of corrections. What a decimal cannot hold of an extreme value is summed beside it.
-    """
-    exact = f"try_cast({value} AS decimal(27, 12))"
-    rest = f"{value} - coalesce(double({exact}), 0)"
-    total = f"coalesce(double(sum(if({WEIGHT} > 0, {exact}, -{exact}))), 0) + sum({WEIGHT} * ({rest}))"
-    return f"try_divide({total}, {running_count(f'{value} IS NOT NULL')})"
+    return as_changes(touched_keys(document_versions(parsed, columns)))

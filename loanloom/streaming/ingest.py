@@ -7,10 +7,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.operators.reshape import union_all
 from loanloom.runtime.concurrency import run_concurrently
 from loanloom.runtime.literals import small_table
 from loanloom.runtime.scratch import cached
-from loanloom.schemas import COLLECTION, COLUMN_TYPES, DOC_ID, LINE_ID, RECORD_TYPES, ddl
+from loanloom.schemas import BORROWER, COLLECTION, COLUMN_TYPES, DOC_ID, EXTRA_FIELDS, LINE_ID, RECORD_TYPES, ddl
 from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
 from loanloom.sinks.store import DEFAULT_DATABASE, Database
 from loanloom.sources import feed
@@ -102,8 +103,8 @@ class Ingest(FeedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         started_at, started = datetime.now(UTC), time.monotonic()
-        text_if_invalid = F.expr("if(reason IS NULL, NULL, line_text)")
-        with cached(feed.parse_lines(batch, COLUMN_TYPES).withColumn("line_text", text_if_invalid)) as parsed:
+        kept_of_text = {EXTRA_FIELDS: feed.extra_fields(), "line_text": F.expr("if(reason IS NULL, NULL, line_text)")}
+        with cached(feed.parse_lines(batch, COLUMN_TYPES).withColumns(kept_of_text)) as parsed:
             counts = dict(parsed.groupBy(COLLECTION).count().collect())
             seconds, _ = run_concurrently(
                 self.spark,
@@ -120,3 +121,8 @@ class Ingest(FeedJob):
         """One row per document; if arrivals are tracked, with its key's ``first_line_id`` and ``n_lines``."""
         documents = self.database.summary().drop("n_source_rows")
         return documents.join(self.arrivals.per_key(), [COLLECTION, DOC_ID], "left") if self.arrivals else documents
+
+    def outcomes(self) -> DataFrame:
+        """Each document, and each invalid line with its ``reason``, by ``line_no``: its place in a raw feed, from 1."""
+        both = union_all([self.database.summary(), self.quarantine.read().drop("line_text")])
+        return both.selectExpr(f"{LINE_ID} + 1 AS line_no", COLLECTION, DOC_ID, BORROWER, "amount", "reason")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.functions.numbers import loan_duration
-from loanloom.functions.sql_text import literal
 from loanloom.operators.breakdowns import with_share
-from loanloom.operators.features import DERIVED_COLUMNS, LOAN_DURATION, NEEDED_COLUMNS, PAYMENT_MEANS, PREVIOUS_MEANS
-from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, INSTALLMENT, LABEL, PREVIOUS, TARGET
+from loanloom.operators.exact_means import BAND, WEIGHT, ExactMeans
+from loanloom.operators.features import NEEDED_COLUMNS, PAYMENT_MEANS
+from loanloom.operators.running_features import FEATURE_MEANS, feature_sums, features_from
+from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, TARGET
 from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.streaming.incremental import document_changes, running_count, running_mean
+from loanloom.streaming.incremental import document_changes
 from loanloom.streaming.runner import StatefulJob
 
 
@@ -28,7 +28,7 @@ class DashboardCounts(StatefulJob):
         columns = [*self._GROUP, TARGET]
         changes = document_changes(feed.parse_lines_of(APPLICATION, lines, columns), columns)
         return changes.groupBy(*self._GROUP).agg(
-            F.expr(running_count()).alias("n_applications"), F.expr(running_count(f"{TARGET} = 1")).alias("n_defaults")
+            F.sum(WEIGHT).alias("n_applications"), F.expr(f"sum(if({TARGET} = 1, {WEIGHT}, 0))").alias("n_defaults")
         )
 
     def read(self) -> DataFrame:
@@ -36,55 +36,40 @@ class DashboardCounts(StatefulJob):
 
 
 class PaymentMeans(StatefulJob):
-    """Each borrower's four payment means over their current instalment documents."""
+    """Each borrower's four payment means over their current instalment documents.
+
+    They are stored by band of magnitude, which is one row for a borrower without absurd amounts.
+    """
+
+    _MEANS = ExactMeans(BORROWER, "n_installments", tuple(PAYMENT_MEANS))
 
     def __init__(self, spark: SparkSession, output: str):
-        columns = {BORROWER: "bigint", "n_installments": "bigint", **dict.fromkeys(PAYMENT_MEANS, "double")}
-        table = KeyedTable(spark, f"{output}/payment_means", columns, [BORROWER], deleted="n_installments = 0")
+        table = KeyedTable(spark, f"{output}/payment_means", self._MEANS.band_columns, [BORROWER, BAND])
         super().__init__(spark, output, table)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         columns = NEEDED_COLUMNS[INSTALLMENT]
         changes = document_changes(feed.parse_lines_of(INSTALLMENT, lines, columns), columns).dropna(subset=BORROWER)
-        means = [F.expr(running_mean(column)).alias(name) for name, column in PAYMENT_MEANS.items()]
-        return changes.groupBy(BORROWER).agg(F.expr(running_count()).alias("n_installments"), *means)
+        measures = [f"{column} AS {name}" for name, column in PAYMENT_MEANS.items()]
+        weighted = changes.selectExpr(BORROWER, WEIGHT, f"true AS {self._MEANS.counted}", *measures)
+        return self._MEANS.band_means(self._MEANS.sums(weighted))
 
+    def read(self) -> DataFrame:
+        return self._MEANS.means(self.table.read())
 
-class LiveFeatures(StatefulJob):
-    """Label, duration and history means of every application on the feed, from the feed alone.
 
-    Totals are kept for every borrower, so history may come long before or after its application
-    and no join is needed. A borrower has at most one application document, which makes its label
-    and duration means like the others: means of one value.
-    """
-
-    _MEANS = {
-        APPLICATION: {LABEL: TARGET, LOAN_DURATION: LOAN_DURATION},
-        PREVIOUS: PREVIOUS_MEANS,
-        INSTALLMENT: PAYMENT_MEANS,
-    }
+class LiveFeatures(StatefulJob):
+    """Label, duration and history means of every application on the feed, from the feed alone."""
 
     def __init__(self, spark: SparkSession, output: str):
-        features = {LABEL: "int", **dict.fromkeys(DERIVED_COLUMNS, "double")}
-        table = KeyedTable(spark, f"{output}/live_features", {BORROWER: "bigint", **features}, [BORROWER])
+        table = KeyedTable(spark, f"{output}/live_features", FEATURE_MEANS.band_columns, [BORROWER, BAND])
         super().__init__(spark, output, table)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         columns = sorted({name for names in NEEDED_COLUMNS.values() for name in names})
-        measures = {
-            name: F.expr(feed.by_collection({record: column}))
-            for record, means in self._MEANS.items()
-            for name, column in means.items()
-        }
-        return (
-            document_changes(feed.parse_lines(lines, columns), columns)
-            .dropna(subset=BORROWER)
-            .withColumn(LOAN_DURATION, loan_duration())
-            .withColumns(measures)
-            .groupBy(BORROWER)
-            .agg(
-                F.expr(running_count(f"{COLLECTION} = {literal(APPLICATION.collection)}")).alias("n_applications"),
-                *[F.expr(f"coalesce({running_mean(name)}, 0)").alias(name) for name in measures],
-            )
-            .where("n_applications > 0")
-        )
+        sums = feature_sums(document_changes(feed.parse_lines(lines, columns), columns))
+        # An application always touches band 0, so that row can wait in the state until the application comes.
+        return FEATURE_MEANS.band_means(sums.where(f"{BAND} != 0 OR {FEATURE_MEANS.counted} > 0"))
+
+    def read(self) -> DataFrame:
+        return features_from(self.table.read())

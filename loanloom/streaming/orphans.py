@@ -4,32 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql_text import literal
+from loanloom.operators.exact_means import WEIGHT
+from loanloom.operators.lookups import LookupTable, WantedIds
 from loanloom.operators.reshape import union_all, union_named
-from loanloom.operators.skew import SkewedRows, broadcast_if_small, fits_broadcast
+from loanloom.operators.skew import SkewedRows, fits_broadcast
 from loanloom.runtime.scratch import cached
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LINE_ID, LOAN, PREVIOUS
-from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
+from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
-from loanloom.streaming.incremental import WEIGHT, document_changes
+from loanloom.streaming.incremental import as_changes, document_versions, touched_keys
 from loanloom.streaming.runner import StatefulJob
 
+PARENT_ID = "parent_id"
+
+_PARENT_TYPES = {PREVIOUS: APPLICATION, INSTALLMENT: PREVIOUS}
 # A parent goes by the collection of its children and the id under which they name it.
-_PARENT = {COLLECTION: "string", "parent_id": "bigint"}
-_CHILD = {COLLECTION: "string", DOC_ID: "string", LINE_ID: "bigint", "parent_id": "bigint"}
+_PARENT = [COLLECTION, PARENT_ID]
+_CHILD = {COLLECTION: "string", DOC_ID: "string", LINE_ID: "bigint", PARENT_ID: "bigint"}
+
+
+def _parent_id(prefix: str = "") -> str:
+    return feed.by_collection({child: prefix + parent.key[0] for child, parent in _PARENT_TYPES.items()})
 
 
-def _as_children(changes: DataFrame) -> DataFrame:
-    parent_id = F.expr(feed.by_collection({PREVIOUS: BORROWER, INSTALLMENT: LOAN}))
-    children = changes.where(F.col(COLLECTION) != APPLICATION.collection)
-    return children.withColumn("parent_id", parent_id).select(*_CHILD, WEIGHT)
+def _as_parents(touched: DataFrame) -> DataFrame:
+    """The touched keys that have a document and can have children."""
+    child_collection = feed.by_collection({parent: literal(child.collection) for child, parent in _PARENT_TYPES.items()})
+    own_id = feed.by_collection({parent: f"after.{parent.key[0]}" for parent in _PARENT_TYPES.values()})
+    return touched.selectExpr(f"{child_collection} AS {COLLECTION}", f"{own_id} AS {PARENT_ID}").dropna()
 
 
-def _as_parents(changes: DataFrame) -> DataFrame:
-    child_collections = {APPLICATION: literal(PREVIOUS.collection), PREVIOUS: literal(INSTALLMENT.collection)}
-    return changes.where(F.col(COLLECTION) != INSTALLMENT.collection).selectExpr(
-        f"{feed.by_collection(child_collections)} AS {COLLECTION}",
-        f"{feed.by_collection({APPLICATION: BORROWER, PREVIOUS: LOAN})} AS parent_id",
-    )
+def _join_parents(children: DataFrame, parents: DataFrame, most_parents: int, how: str) -> DataFrame:
+    if fits_broadcast(most_parents):
+        return children.join(F.broadcast(parents), _PARENT, how)
+    return SkewedRows.detect(children, _PARENT).join(parents, how)
 
 
 class Orphans(StatefulJob):
@@ -37,55 +45,47 @@ class Orphans(StatefulJob):
 
     An entry is cleared when the parent comes or a newer line replaces the document. Parents are never
     deleted, so a line that has been cleared never comes back.
-    """
 
-    output_mode = "append"
+    A batch finds the feed's parents in the state store, and those of the batch tables in buckets that are
+    written when the job is created. It reads the list itself only for parents that children have waited for.
+    """
 
     def __init__(self, spark: SparkSession, output: str, applications: DataFrame, previous: DataFrame):
         columns, key = {**_CHILD, "cleared": "boolean"}, [COLLECTION, DOC_ID, LINE_ID]
-        table = KeyedTable(spark, f"{output}/orphans", columns, key, version="cleared", deleted="cleared")
+        table = KeyedTable(spark, f"{output}/orphans", columns, key, "cleared", deleted="cleared", sorted_by=PARENT_ID)
         super().__init__(spark, output, table)
         ids = {
-            PREVIOUS.collection: applications.selectExpr(f"{BORROWER} AS parent_id"),
-            INSTALLMENT.collection: previous.selectExpr(f"{LOAN} AS parent_id"),
+            PREVIOUS.collection: applications.selectExpr(f"bigint({BORROWER}) AS {PARENT_ID}"),
+            INSTALLMENT.collection: previous.selectExpr(f"bigint({LOAN}) AS {PARENT_ID}"),
         }
-        self._batch_parents = union_named(ids, COLLECTION)
-        self._feed_parents = KeyedTable(spark, f"{output}/feed_parents", _PARENT, list(_PARENT))
+        self._batch_parents = LookupTable(union_named(ids, COLLECTION), PARENT_ID)
 
     def transform(self, lines: DataFrame) -> DataFrame:
-        return document_changes(feed.parse_lines(lines), [BORROWER, LOAN])
+        """Every line also touches the key of its parent, so that the state store says whether that has a document."""
+        parent_type = feed.by_collection({child: literal(parent.collection) for child, parent in _PARENT_TYPES.items()})
+        both = f"stack(2, {COLLECTION}, {DOC_ID}, version, {parent_type}, string({_parent_id('version.')}), NULL)"
+        versions = document_versions(feed.parse_lines(lines), [BORROWER, LOAN])
+        return touched_keys(versions.selectExpr(f"{both} AS ({COLLECTION}, {DOC_ID}, version)").dropna(subset=DOC_ID))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changes:
-            # A document names one parent at most, and may be one itself.
-            most_parents = 2 * changes.count()
-            with cached(self._existing_parents(changes, most_parents, batch_id)) as parents:
-                self._feed_parents.upsert(parents.where("is_new"), batch_id)
-                self.table.upsert(self._entries(changes, parents, most_parents), batch_id)
+        with cached(batch) as touched:
+            # A touched key is a parent on the feed, in the batch tables, or in both.
+            most_parents = 2 * touched.count()
+            entries = [self._changed_without_parent(touched, most_parents)]
+            awaited = _as_parents(touched.where("before IS NULL AND n_batches > 1"))
+            wanted = WantedIds.of(awaited, PARENT_ID)
+            if wanted.count:
+                waiting = wanted.rows_in(self.table.history().where("NOT cleared")).select(*_CHILD)
+                adopted = _join_parents(waiting, awaited, most_parents, "left_semi")
+                entries.append(adopted.withColumn("cleared", F.lit(True)))
+            self.table.upsert(union_all(entries), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("cleared")
 
-    def _existing_parents(self, changes: DataFrame, most_parents: int, batch_id: int) -> DataFrame:
-        """Of the parents that the batch names or brings, those that exist, and whether each ``is_new``."""
-        brought = _as_parents(changes)
-        mentioned = union_all([_as_children(changes).select(*_PARENT), brought]).distinct()
-        earlier = self._feed_parents.history().where(F.col(BATCH_ID) != batch_id).select(*_PARENT)
-        known = union_all([self._batch_parents, earlier]).join(
-            broadcast_if_small(mentioned, most_parents), list(_PARENT), "left_semi"
-        )
-        return (
-            union_all([known.withColumn("is_new", F.lit(False)), brought.withColumn("is_new", F.lit(True))])
-            .groupBy(*_PARENT)
-            .agg(F.bool_and("is_new").alias("is_new"))
-        )
-
-    def _entries(self, changes: DataFrame, parents: DataFrame, most_parents: int) -> DataFrame:
-        """The changed documents that have no parent, and the listed ones whose parent is new."""
-        listed = self.table.history().where("NOT cleared").select(*_CHILD, F.lit(0).alias(WEIGHT))
-        children = union_all([_as_children(changes), listed])
-        if fits_broadcast(most_parents):
-            matched = children.join(F.broadcast(parents), list(_PARENT), "left")
-        else:
-            matched = SkewedRows.detect(children, list(_PARENT)).join(parents, "left")
-        return matched.where(f"if({WEIGHT} = 0, is_new, is_new IS NULL)").withColumn("cleared", F.col(WEIGHT) < 1)
+    def _changed_without_parent(self, touched: DataFrame, most_parents: int) -> DataFrame:
+        """The versions without a parent that enter in this batch, and those that leave it as ``cleared``."""
+        changes = as_changes(touched).where(F.col(COLLECTION) != APPLICATION.collection)
+        children = changes.withColumn(PARENT_ID, F.expr(_parent_id())).selectExpr(*_CHILD, f"{WEIGHT} < 0 AS cleared")
+        parents = union_all([_as_parents(touched), self._batch_parents.rows_for(children)])
+        return _join_parents(children, parents, most_parents, "left_anti")

@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share."""
 
+import json
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -9,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loanloom.errors import LoanloomError
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.session import shuffle_partitions, temporary_settings
-from loanloom.schemas import LINE_ID
 from loanloom.sinks.keyed_table import KeyedTable
+from loanloom.sources.feed import text_as_lines
 from loanloom.streaming.source import FeedSource
 
 BATCH_SECONDS = 60
@@ -22,6 +23,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Spark refuses chained stateful steps in case a watermark drops rows between them. No job has one.
     "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
@@ -54,9 +57,18 @@ class FeedJob(ABC):
         """Whether the job was ever started on this ``output``."""
         return Location(self.spark, self._progress).exists()
 
+    def _numbered(self, text: DataFrame, batch_id: int) -> DataFrame:
+        """A batch of raw text as feed lines, numbered on from the batch before. A repeated batch gets the same ids."""
+        note = Location(self.spark, f"{self._progress}/line_ids.json")
+        last = json.loads(note.read_text()) if batch_id > 0 else {"batch_id": 0, "first": 0}
+        first = last["first"] if last["batch_id"] == batch_id else last["next"]
+        lines = text_as_lines(text, first)
+        note.replace_text(json.dumps({"batch_id": batch_id, "first": first, "next": first + lines.count()}))
+        return lines
+
     def _writer(self, source: FeedSource) -> DataStreamWriter:
         return source.stream(self.spark).writeStream.foreachBatch(
-            lambda batch, batch_id: self.process(source.lines(batch, batch_id), batch_id)
+            lambda batch, batch_id: self.process(self._numbered(batch, batch_id) if source.is_raw else batch, batch_id)
         )
 
     def _start(self, source: FeedSource, **trigger: object) -> StreamingQuery:
@@ -82,7 +94,6 @@ class StatefulJob(FeedJob):
 
     # Whether ``transform`` reads ``line_id``, which raw text lines do not have yet.
     needs_line_ids = True
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, table: KeyedTable):
         super().__init__(spark, output)
@@ -99,7 +110,8 @@ class StatefulJob(FeedJob):
         return self.table.read()
 
     def _writer(self, source: FeedSource) -> DataStreamWriter:
-        lines = source.stream(self.spark)
-        if self.needs_line_ids and LINE_ID not in lines.columns:
+        if self.needs_line_ids and source.is_raw:
             raise LoanloomError(f"{type(self).__name__} needs line ids: let it follow the numbered-lines table")
-        return self.transform(lines).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        stream = source.stream(self.spark)
+        lines = text_as_lines(stream, first_line_id=None) if source.is_raw else stream
+        return self.transform(lines).writeStream.outputMode("update").foreachBatch(self.process)

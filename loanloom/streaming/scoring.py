@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.errors import require_columns
 from loanloom.models.scorer import PROBABILITY, Scorer, prediction
 from loanloom.operators.features import history_means, with_loan_duration
-from loanloom.operators.skew import broadcast_if_small
-from loanloom.runtime.scratch import cached, stored
-from loanloom.schemas import APPLICATION, BORROWER, LINE_ID, LoanTables
+from loanloom.operators.lookups import LookupTable
+from loanloom.runtime.scratch import cached
+from loanloom.schemas import APPLICATION, BORROWER, DOC_ID, LINE_ID, LoanTables
 from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
 from loanloom.streaming.runner import FeedJob
@@ -16,24 +16,23 @@ from loanloom.streaming.runner import FeedJob
 class LiveScores(FeedJob):
     """The probability of default of each application document.
 
-    The history comes from the batch tables. Its means are computed once when the job is created; a
-    batch only looks up its own borrowers in them.
+    The history comes from the batch tables. Its means are written into buckets once, when the job is
+    created. A small batch reads only its own borrowers' pages of them, and a large one shuffles only itself.
     """
 
     def __init__(self, spark: SparkSession, output: str, model_path: str, history: LoanTables):
         super().__init__(spark, output)
         self._scorer = Scorer.load(spark, model_path)
         require_columns(APPLICATION.columns, self._scorer.application_columns, "the feed's application record")
-        self._means = stored(history_means(history), "history-means")
-        columns = {BORROWER: "bigint", LINE_ID: "bigint", PROBABILITY: "double", "prediction": "int"}
-        self._table = KeyedTable(spark, f"{output}/scores", columns, [BORROWER], LINE_ID)
+        self._means = LookupTable(history_means(history), BORROWER)
+        columns = {DOC_ID: "string", BORROWER: "bigint", LINE_ID: "bigint", PROBABILITY: "double", "prediction": "int"}
+        self._table = KeyedTable(spark, f"{output}/scores", columns, [DOC_ID], LINE_ID)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(feed.documents(batch, APPLICATION, self._scorer.application_columns)) as applications:
-            borrowers = broadcast_if_small(applications.select(BORROWER), applications.count())
-            means = self._means.join(borrowers, BORROWER, "left_semi")
-            features = with_loan_duration(applications).join(means, BORROWER, "left")
-            self._table.upsert(self._scorer.score(features, BORROWER, LINE_ID).select("*", prediction()), batch_id)
+            features = with_loan_duration(applications).join(self._means.rows_for(applications), BORROWER, "left")
+            scores = self._scorer.score(features, DOC_ID, BORROWER, LINE_ID)
+            self._table.upsert(scores.select("*", prediction()), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop(DOC_ID)

@@ -4,20 +4,17 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import LINE_ID, ddl
 from loanloom.sources.feed import LINE_COLUMNS, read_feed
 from loanloom.sources.tables import useful_tasks
-from loanloom.sources.text_lines import numbered_lines, with_origin
+from loanloom.sources.text_lines import with_origin
 
 # A backlog is worked off in batches of this size, so that a failure never costs more than one.
 MOST_BYTES_PER_BATCH = 64 * 2**30
-
-# Raw lines get ids from their batch number times this, which bounds the lines in one batch.
-_IDS_PER_BATCH = 2**38
+REMEMBERED_DAYS = 36_500
 
 
 @dataclass(frozen=True)
@@ -27,45 +24,48 @@ class FeedSource:
     Attributes:
         format: ``text`` for raw lines, which are numbered as they are read and dated by their file;
             ``json`` or ``parquet`` for rows of ``line_id``, ``sent_at`` and ``line_text``.
-        files_per_batch: most files that one batch takes; by default as many as fit ``MOST_BYTES_PER_BATCH``.
+        files_per_batch: most files that one batch takes, in place of ``bytes_per_batch``.
         most_partitions: for a feed that is known to stay small, the most partitions worth shuffling into.
+        bytes_per_batch: most bytes that one batch takes, unless a single file is larger.
+        remembered_days: Spark remembers the names of files for this long, and skips a file that is so much older
+            than the newest. By default none is ever skipped; lower it if millions of files arrive.
     """
 
     path: str
     format: str = "text"
     files_per_batch: int | None = None
     most_partitions: int | None = None
+    bytes_per_batch: int = MOST_BYTES_PER_BATCH
+    remembered_days: int = REMEMBERED_DAYS
+
+    @property
+    def is_raw(self) -> bool:
+        return self.format == "text"
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The feed as a streaming DataFrame. Raw text lines have no ``line_id`` here yet."""
-        # By default Spark would skip a file that is moved in with a modification time over a week old.
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        """The feed as a streaming DataFrame: feed lines, or the input of ``text_as_lines`` if it ``is_raw``."""
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{self.remembered_days}d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", MOST_BYTES_PER_BATCH)
-        if self.format == "text":
-            return with_origin(reader.text(self.path)).withColumnRenamed("modified_at", "sent_at")
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
+        if self.is_raw:
+            return with_origin(reader.text(self.path))
         return reader.load(self.path, self.format, ddl(LINE_COLUMNS), mode="FAILFAST")
 
-    def lines(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One batch of the stream as ``line_id``, ``sent_at`` and ``line_text``."""
-        if self.format == "text":
-            batch = numbered_lines(batch).withColumn(LINE_ID, F.col(LINE_ID) + batch_id * _IDS_PER_BATCH)
-        return batch.select(*LINE_COLUMNS)
-
 
 def replay(spark: SparkSession, table: str, least_batches: int = 3) -> FeedSource:
     """A source that plays a stored Parquet table of feed lines back in several batches.
 
-    A table of enough files is streamed where it lies. Only one of too few is first cut into more.
+    A batch takes an equal share of the bytes, and at most ``MOST_BYTES_PER_BATCH``. A file stream cannot take
+    part of a file, so a table of too few files is first cut into more; any other is streamed where it lies.
     """
     location = Location(spark, table)
     n_bytes, n_files = location.size(), location.file_count()
     n_batches = max(least_batches, math.ceil(n_bytes / MOST_BYTES_PER_BATCH))
     n_tasks = useful_tasks(n_bytes / n_batches)
     if n_files >= max(n_batches, 2):
-        return FeedSource(table, "parquet", n_files // n_batches, n_tasks)
+        return FeedSource(table, "parquet", most_partitions=n_tasks, bytes_per_batch=math.ceil(n_bytes / n_batches))
     files_per_batch = min(n_tasks, spark.sparkContext.defaultParallelism)
     folder = f"{scratch_folder(spark, 'replay')}/lines"
     read_feed(spark, table, "parquet").repartition(n_batches * files_per_batch, LINE_ID).write.parquet(folder)

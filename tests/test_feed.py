@@ -1,23 +1,47 @@
 """Reading, judging, sampling and splitting the JSON feed. All lines are made up, the corrupted ones on purpose."""
 
+import json
 import math
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from loanloom.functions.json_members import members
+from loanloom.jobs.collections import load_feed
 from loanloom.jobs.feed_batches import split_feed
 from loanloom.plans.feed import feed_infer_schema_sampled, feed_split_batches
 from loanloom.plans.feed_sql import FEED_INFER_SCHEMA
 from loanloom.runtime.session import temporary_settings
 from loanloom.schemas import APPLICATION
+from loanloom.sinks.store import Database
 from loanloom.sinks.versions import published_folder
 from loanloom.sources import feed
-from loanloom.sources.feed_schema import SAMPLE_RATES, infer_fields_from_sample
+from loanloom.sources.feed_schema import SAMPLE_RATES, infer_fields, infer_fields_from_sample
 from tests.support import assert_matches_sql, assert_rows, feed_line, feed_of, payment_line, run_sql, tuples
 
 GOOD = feed_line("application", sk_id_curr=1)
 
+
+def application_with(fields: str) -> str:
+    return f'{{"type": "application", "data": {{{fields}, "SK_ID_CURR": 1}}}}'
+
+
+LONG_NUMBER, DEEP_LIST, LONG_NAME = "7" * 1001, "[" * 1001 + "]" * 1001, "N" * 60_000
+
 VERDICTS = {
+    application_with(f'"X": {LONG_NUMBER}'): "1",
+    application_with(f'"X": {DEEP_LIST}'): "1",
+    application_with(f'"{LONG_NAME}": {{"{LONG_NAME}": 1}}'): "1",
+    application_with(f'"CODE_GENDER": {"[" * 100_000}{"]" * 100_000}'): "1",
+    application_with(f'"CODE_GENDER": {"[" * 2900}'): "malformed",
+    application_with(f'"{LONG_NAME}\\q": 1'): "malformed",
+    feed_line("application", sk_id_curr=2**63): str(2**63),
+    payment_line(-(10**50), 2): f"-{10**50}-1-2",
+    feed_line("application", sk_id_curr=str(2**63), other=2**63): "missing_key",
+    feed_line("installment", sk_id_prev=2**63): "missing_key",
     GOOD: "1",
     f"  {GOOD}\t": "1",
     GOOD.replace("application", "\\u0061pplication"): "1",
@@ -41,7 +65,7 @@ VERDICTS = {
 
 
 def test_each_line_gets_a_key_or_a_reason(spark):
-    parsed = feed.parse_lines(feed_of(spark, VERDICTS), ["amt_credit"])
+    parsed = feed.parse_lines(feed_of(spark, VERDICTS), ["amt_credit", "code_gender"])
     assert dict(tuples(parsed.selectExpr("line_text", "coalesce(doc_id, reason)"))) == VERDICTS
 
 
@@ -54,6 +78,49 @@ def test_a_mistyped_field_is_null_and_leaves_the_others_alone(spark):
     assert_rows(records, [("1", 1, None, None, None), ("2", 2, 12.0, None, 'é "x"')])
 
 
+def test_members_are_what_a_json_parser_finds(spark):
+    chance = random.Random(0)
+    scalars = [None, True, 0, -1.5e300, "", ",", '"', "\\", ": ", "[{", "}]", "é\n😀"]
+
+    def made_up_object(depth: int) -> dict:
+        def value() -> object:
+            kind = chance.randrange(4 if depth else 2)
+            return made_up_object(depth - 1) if kind == 2 else [made_up_object(0), []] if kind == 3 else chance.choice(scalars)
+
+        return {str(chance.choice(scalars)): value() for _ in range(chance.randrange(5))}
+
+    texts = [json.dumps(made_up_object(3), indent=[None, 1][n % 2], ensure_ascii=n % 3 == 0) for n in range(300)]
+    for text, found in tuples(feed_of(spark, texts).select("line_text", members(F.col("line_text")))):
+        assert [(member["name"], json.loads(member["json"])) for member in found] == list(json.loads(text).items())
+
+
+def test_no_valid_line_is_lost_to_the_schema_or_counted_twice(spark):
+    fields = ['"ORIGIN": {"a": 1, "a": 2}', '"DUP": "x", "DUP": 2', f'"BIG": {2**64}', f'"BIG": {LONG_NUMBER}']
+    fields += [f'"DEEP": {DEEP_LIST}', f'"{LONG_NAME}": null', '"RATE": 1e2', '"R\\u0041TE": 1']
+    expected = [("SK_ID_CURR", "bigint", 8, 8, 1), ("ORIGIN", "struct", 1, 1, 1), ("DUP", "bigint", 1, 1, 2)]
+    expected += [("BIG", "bigint", 2, 2, 3), ("DEEP", "array", 1, 1, 5), (LONG_NAME, "string", 1, 0, 6)]
+    inferred = infer_fields(feed_of(spark, map(application_with, fields))).drop("collection")
+    assert_rows(inferred, [*expected, ("RATE", "double", 2, 2, 7)])
+
+
+def test_the_extra_fields_of_the_winning_line_are_stored_as_they_were_sent(spark, tmp_path):
+    sent = {
+        "REMARK": ("string", ' a "b"\n', '" a \\"b\\"\\n"'),
+        "amt_credit": ("string", "12", '"12"'),
+        "AMT_PAYMENT": ("number", None, "1e999"),
+        "type": ("boolean", "false", "false"),
+        "data": ("object", None, '{"a": 1, "a": [0.10]}'),
+        "": ("array", None, DEEP_LIST),
+    }
+    fields = [f'"{name}": {value_json}' for name, (*_, value_json) in sent.items()]
+    ignored = ['"GONE": 1', '"GONE": null', '"\\u0041MT_CREDIT": 5', '"CODE_GENDER": [1]']
+    lines = [application_with('"REPLACED": 1'), application_with(", ".join(ignored + fields)), payment_line(1, 1)]
+    database = Database(spark, str(tmp_path))
+    load_feed(feed_of(spark, [*lines, payment_line(1, 2).replace("}}", ', "type": 3}}')]), database)
+    expected = [("application", "1", name, 2, *value) for name, value in sent.items()]
+    assert_rows(database.extra_fields(), [*expected, ("installment", "1-1-2", "type", 4, "number", None, "3")])
+
+
 def test_raw_lines_are_numbered_through_split_files_oldest_first(spark, tmp_path: Path):
     older, newer = [f"older {n}" for n in range(500)], ["newer", "", "last"]
     for modified, (name, lines) in enumerate({"b.ndjson": older, "a.ndjson": newer}.items(), 1):
@@ -97,3 +164,4 @@ def test_each_written_batch_reads_back_exactly_however_the_feed_was_stored(spark
     for batch_no in range(3):
         expected = tuples(dealt.where(f"batch_no = {batch_no}").drop("batch_no"))
         assert_rows(feed.read_feed(spark, f"{folder}/batch_no={batch_no}", "json"), expected)
+    assert_rows(feed.read_feed(spark, folder, "text"), tuples(lines))

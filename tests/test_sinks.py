@@ -1,5 +1,6 @@
 """Versioned outputs, keyed tables and the document store."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,12 +8,14 @@ import pytest
 from loanloom.errors import LoanloomError, MissingColumnsError
 from loanloom.jobs.collections import backfill, keyless_rows, load_feed
 from loanloom.plans.collections import collections_backfill
+from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
 from loanloom.schemas import INSTALLMENT, RECORD_TYPES, RecordType
 from loanloom.sinks import keyed_table
 from loanloom.sinks.keyed_table import KeyedTable
+from loanloom.sinks.metrics import report_metrics
 from loanloom.sinks.store import Database, database_names
-from loanloom.sinks.versions import new_version, publish, read_published
+from loanloom.sinks.versions import new_version, publish, read_published, superseded_versions
 from loanloom.sources.tables import read_loan_tables
 from tests.made_up_tables import HOT_LOAN
 from tests.support import (
@@ -69,6 +72,39 @@ def test_compaction_drops_replaced_and_deleted_rows_and_removes_only_its_own_fol
         table.compact()
     assert_rows(table.history(), [(0, "from an earlier run", 0), (1, "batch 3", 3)])
     assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000003", "v000004"]
+    assert superseded_versions(spark, str(tmp_path)) == [f"{tmp_path}/v000001"]
+
+
+def test_a_table_removes_the_folder_that_it_started_in(spark, tmp_path):
+    table = names_table(spark, tmp_path)
+    table.upsert(names(spark, (1, "a")), 0)
+    table.compact()
+    assert (tmp_path / "initial").exists()
+    table.compact()
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v000001", "v000002"]
+
+
+def test_many_small_upserts_are_compacted_whatever_their_batch_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "BATCHES_PER_CHECK", 2)
+    monkeypatch.setattr(keyed_table, "MOST_UPSERT_FILES", 3)
+    table = names_table(spark, tmp_path)
+    table.load(spark.range(1000).selectExpr("id", "md5(string(id)) AS name"), 0)
+    for batch_id in (10, 20, 30):
+        table.upsert(names(spark, (1, "a")), batch_id)
+    assert table.history().count() == 1001
+
+
+def test_a_stop_while_metrics_are_written_leaves_the_old_ones_whole(spark, tmp_path, monkeypatch):
+    def write_half(location: Location, text: str) -> None:
+        location.write_bytes(text[:5].encode())
+        raise OSError("made-up failure")
+
+    for auc in (0.6, 0.7):
+        report_metrics(spark, str(tmp_path), {"auc": "double"}, [(auc,)])
+    monkeypatch.setattr(Location, "write_text", write_half)
+    with pytest.raises(OSError):
+        report_metrics(spark, str(tmp_path), {"auc": "double"}, [(0.8,)])
+    assert '"auc": 0.7' in Location(spark, f"{tmp_path}/metrics.json").read_text()
 
 
 def test_a_table_compacts_itself_only_once_its_upserts_outgrow_its_base(spark, tmp_path, monkeypatch):
@@ -131,6 +167,8 @@ def test_collections_are_listed_and_queried_by_their_current_documents(spark, tm
     assert applications.find_one({"code_gender": "F"}).sk_id_curr == 9
     assert applications.find_one({"code_gender": "f"}) is None
     assert_rows(applications.distinct("CODE_GENDER"), [("F",)])
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", executed_plan(applications.find({"SK_ID_CURR": 10, "CODE_GENDER": "F"})))
+    assert scans and all("(sk_id_curr,10)" in filters for filters in scans)
 
 
 def test_mistyped_names_are_errors_and_not_empty_results(spark, tmp_path):

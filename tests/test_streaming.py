@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,8 +14,9 @@ from loanloom.errors import LoanloomError
 from loanloom.jobs.scoring import score_applications, train_scorer
 from loanloom.models.classifiers import daily_models
 from loanloom.plans import streams, streams_sql
-from loanloom.schemas import APPLICATION
+from loanloom.schemas import APPLICATION, RECORD_TYPES
 from loanloom.sinks import keyed_table
+from loanloom.sinks.store import Collection
 from loanloom.sources import feed
 from loanloom.sources.tables import read_loan_tables
 from loanloom.streaming.arrivals import Arrivals
@@ -22,8 +25,18 @@ from loanloom.streaming.live_tables import DashboardCounts, LiveFeatures, Paymen
 from loanloom.streaming.monitors import MinuteCounts
 from loanloom.streaming.orphans import Orphans
 from loanloom.streaming.runner import FeedJob
+from loanloom.streaming.scoring import LiveScores
 from loanloom.streaming.source import FeedSource, replay
-from tests.support import assert_matches_sql, assert_rows, feed_line, pairwise_auc, payment_line
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    feed_line,
+    feed_of,
+    pairwise_auc,
+    payment_line,
+    run_sql,
+    tuples,
+)
 
 
 class Inbox:
@@ -127,6 +140,52 @@ def test_a_running_job_picks_up_raw_text_files_as_they_arrive(spark, tmp_path: P
     assert [row.line_text for row in sorted(job.read().collect())] == ["first", "second"]
 
 
+def test_raw_lines_are_numbered_through_batches_crashes_and_restarts(spark, tmp_path: Path, output):
+    (tmp_path / "raw").mkdir()
+    for number, amount in enumerate((5, 6, 7)):
+        (tmp_path / "raw" / f"{number}.ndjson").write_text(f"{payment_line(1, 1, amt_payment=amount)}\n\n")
+        os.utime(tmp_path / "raw" / f"{number}.ndjson", (number + 1, number + 1))
+    source = FeedSource(f"{tmp_path}/raw", files_per_batch=1)
+    crash_in_second_batch(Ingest(spark, output), source)
+    blanks = [(line_no, None, None, None, None, "malformed") for line_no in (2, 4, 6)]
+    assert_rows(Ingest(spark, output).catch_up(source).outcomes(), [(5, "installment", "1-1-1", None, 7.0, None), *blanks])
+
+
+def test_files_are_skipped_by_age_only_if_that_is_asked_for(spark, inbox, output):
+    source = replace(inbox.deliver({1: "recent"}), remembered_days=7)
+    Quarantine(spark, output).catch_up(source)
+    inbox.deliver({2: "old"})
+    os.utime(inbox.files[-1], (1, 1))
+    assert_rows(Quarantine(spark, output).catch_up(source).read(), [(1, "malformed", "recent")])
+
+
+def test_a_replay_in_place_is_bounded_by_bytes(spark, odd_dir):
+    source = replay(spark, f"{odd_dir}/feed_lines.parquet", least_batches=2)
+    n_bytes = sum(file.stat().st_size for file in Path(source.path).iterdir())
+    assert source.path.startswith(odd_dir) and (source.files_per_batch, source.bytes_per_batch) == (None, -(-n_bytes // 2))
+
+
+def test_children_are_written_before_their_parents(spark, output, monkeypatch):
+    written = []
+    monkeypatch.setattr(Collection, "upsert", lambda collection, *_: written.append(collection.record.collection))
+    Ingest(spark, output).process(feed_of(spark, [feed_line("application", sk_id_curr=1)]), 0)
+    assert written == ["installment", "prev_application", "application"]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_extra_fields_come_back_from_the_collections(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), {}
+    columns = {record.collection: set(map(str.upper, record.columns)) for record in RECORD_TYPES}
+    winners = f"SELECT collection, doc_id, line_id, line_text FROM ({streams_sql.STREAM_INGEST_JOB}) NATURAL JOIN feed_lines"
+    for collection, doc_id, line_id, text in tuples(run_sql(winners, data_dir)):
+        for name, value in json.loads(text)["data"].items():
+            if name not in columns[collection] and value is not None:
+                expected[collection, doc_id, name, line_id] = value
+    found = tuples(streams.stream_extra_fields(spark, data_dir))
+    assert {row[:4]: json.loads(row[-1]) for row in found} == expected and len(found) == len(expected)
+    assert {"IS_VERIFIED", "ORIGIN"} <= {row[2] for row in found}
+
+
 def test_a_corrected_application_leaves_its_old_group(spark, tmp_path: Path, output):
     (tmp_path / "raw").mkdir()
     raw, numbered, counts = FeedSource(f"{tmp_path}/raw"), NumberedLines(spark, output), DashboardCounts(spark, output)
@@ -147,6 +206,34 @@ def test_a_huge_amount_that_is_corrected_leaves_no_trace_in_the_mean(spark, inbo
     assert_rows(shown, [(1, 2, 0.15), (2**62 + 1, 1, None)])
 
 
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0], [1], [0]]], ids=str)
+def test_corrections_of_absurd_amounts_give_the_same_means_in_any_batches(spark, inbox, output, batches):
+    first = [
+        *(feed_line("application", sk_id_curr=borrower) for borrower in (1, 2)),
+        payment_line(1, 1, sk_id_curr=1, amt_payment=1e40),
+        payment_line(1, 2, sk_id_curr=1, amt_payment=2e15),
+        payment_line(2, 1, sk_id_curr=2, amt_payment=0.5).replace("0.5", "1e999"),
+        feed_line("application", sk_id_curr=3, amt_credit=1e300, amt_annuity=1e-10),
+    ]
+    corrections = [payment_line(loan, 1, sk_id_curr=loan, amt_payment=100) for loan in (1, 2)]
+    corrections.append(feed_line("application", sk_id_curr=3, amt_credit=100, amt_annuity=10))
+    parts = [dict(enumerate(first)), dict(enumerate(corrections, 10))]
+    for batch in batches:
+        inbox.deliver({line_id: text for part in batch for line_id, text in parts[part].items()})
+    features = LiveFeatures(spark, output).catch_up(inbox.source).read()
+    shown = sorted(tuples(features.select("sk_id_curr", "loan_duration", "pay_mean_amt_payment")))
+    assert shown == [(1, 0.0, 1000000000000050.0), (2, 0.0, 100.0), (3, 10.0, 0.0)]
+
+
+def test_no_live_table_sends_rows_to_python(spark, inbox, output, capsys):
+    jobs = [job(spark, output) for job in (DashboardCounts, PaymentMeans, LiveFeatures)]
+    jobs.append(Orphans(spark, output, spark.range(1).toDF("sk_id_curr"), spark.range(1).toDF("sk_id_prev")))
+    for job in jobs:
+        job.transform(inbox.source.stream(spark)).explain()
+        plan = capsys.readouterr().out
+        assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
 def test_history_that_came_first_waits_for_its_application(spark, inbox, output):
     job = LiveFeatures(spark, output)
     loan = feed_line("prev_application", sk_id_prev=9, sk_id_curr=1, amt_credit=60, amt_annuity=20)
@@ -177,3 +264,16 @@ def test_live_scores_equal_batch_scores_of_the_documents(spark, request, tables,
     live = streams.stream_score_applications(spark, data_dir).drop("line_id")
     assert_rows(live, [(row.sk_id_curr, row.probability, int(row.probability > 0.5)) for row in batch])
     assert pairwise_auc([row.label for row in batch], [row.probability for row in batch]) > lowest_auc
+
+
+def test_absurd_amounts_still_get_a_probability(spark, tiny_dir, inbox, output):
+    history = read_loan_tables(spark, tiny_dir)
+    train_scorer(history, daily_models("lr")).save(spark, f"{output}/model")
+    doubles = [name for name, sql_type in APPLICATION.columns.items() if sql_type == "double"]
+    lines = [
+        feed_line("application", sk_id_curr=1, amt_credit=0.5).replace("0.5", "1e999"),
+        feed_line("application", sk_id_curr=2, amt_credit=1e300, amt_annuity=1e-10),
+        feed_line("application", sk_id_curr=3, **{name: (-1) ** place * 1.7e308 for place, name in enumerate(doubles)}),
+    ]
+    scores = LiveScores(spark, output, f"{output}/model", history).catch_up(inbox.deliver(dict(enumerate(lines)))).read()
+    assert scores.where("probability BETWEEN 0 AND 1 AND prediction = int(probability > 0.5)").count() == 3
