@@ -7,28 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.jobs.merging import merge_feed
+from loanloom.operators.exact_means import WEIGHT
 from loanloom.operators.features import (
     DAILY_NULL_LIMIT,
     DERIVED_COLUMNS,
     NEEDED_COLUMNS,
     build_features,
-    labelled,
-    payment_means,
-    previous_means,
     require_feature_inputs,
-    with_history,
-    with_loan_duration,
-    zero_filled,
 )
+from loanloom.operators.lookups import WantedIds
 from loanloom.operators.profiling import NullShares
 from loanloom.operators.reshape import union_all
-from loanloom.operators.skew import broadcast_if_small
+from loanloom.operators.running_features import FEATURE_MEANS, feature_sums, features_from
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.literals import small_table
 from loanloom.runtime.scratch import stored
-from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS, LoanTables
+from loanloom.schemas import BORROWER, COLLECTION, LABEL, LoanTables, RecordType
 from loanloom.sinks.keyed_table import BATCH_ID, KeyedTable
-from loanloom.sinks.versions import publish
+from loanloom.sinks.versions import publish, read_published
 
 log = logging.getLogger(__name__)
 
@@ -63,48 +59,55 @@ def publish_pruned(tables: Mapping[str, DataFrame], limit_percents: Sequence[int
     )
 
 
+def _weighted(rows: DataFrame, record: RecordType, weight: int) -> DataFrame:
+    return rows.select(F.lit(record.collection).alias(COLLECTION), F.lit(weight).alias(WEIGHT), *NEEDED_COLUMNS[record])
+
+
+def feed_differences(tables: LoanTables, lines: DataFrame) -> DataFrame:
+    """What the feed adds to each borrower's ``feature_sums``: its documents, less the table rows that they replace.
+
+    Each table is scanned once, and shuffled only if the keys of its documents are too many to broadcast.
+    """
+    merges = merge_feed(tables, lines, NEEDED_COLUMNS).items()
+    coming = [_weighted(merge.documents, record, 1) for record, merge in merges]
+    going = [_weighted(merge.replaced_rows(), record, -1) for record, merge in merges]
+    return feature_sums(union_all(coming + going))
+
+
 class FeatureStore:
     """Label, duration and history means per borrower, stored so that the feed can update some of them.
 
+    Beside them lie the exact sums that they come from, so a refresh averages no history again.
     ``touched`` tells the rows that a refresh has written from those of the first build.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         columns = {BORROWER: "bigint", "touched": "boolean", LABEL: "int", **dict.fromkeys(DERIVED_COLUMNS, "double")}
-        self._table = KeyedTable(spark, path, columns, [BORROWER])
+        self._table = KeyedTable(spark, f"{path}/features", columns, [BORROWER])
+        self._sums_path = f"{path}/sums"
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _upsert(self, features: DataFrame, touched: bool) -> None:
+    def _upsert(self, sums: DataFrame, touched: bool) -> None:
         (last_batch,) = self._table.history().agg(F.max(BATCH_ID)).first()
-        self._table.load(zero_filled(features).withColumn("touched", F.lit(touched)), (last_batch or 0) + 1)
+        features = features_from(FEATURE_MEANS.band_means(sums))
+        self._table.load(features.withColumn("touched", F.lit(touched)), (last_batch or 0) + 1)
 
     def build(self, tables: LoanTables) -> None:
         """Store the features of all applications in the batch tables."""
         require_feature_inputs(tables)
-        self._upsert(with_history(tables.applications, tables), touched=False)
+        records = union_all(_weighted(rows, record, 1) for record, rows in tables.by_record().items())
+        self._upsert(publish(feature_sums(records).sortWithinPartitions(BORROWER), self._sums_path), touched=False)
 
     def refresh(self, tables: LoanTables, lines: DataFrame) -> None:
-        """Recompute the borrowers that the feed touches; ``lines`` is all that came since ``tables``.
+        """Update the borrowers that the feed touches; ``lines`` is all that came since ``build`` got ``tables``.
 
         A borrower is touched if a document or a row that it replaces names them, so a record that moves
         to another borrower touches both.
         """
         require_feature_inputs(tables)
-        merges = merge_feed(tables, lines, NEEDED_COLUMNS)
-        changed = [rows for merge in merges.values() for rows in (merge.documents, merge.replaced_rows())]
-        touched = stored(union_all(rows.select(BORROWER) for rows in changed).distinct(), "touched-borrowers")
-        touched = broadcast_if_small(touched, touched.count())
-
-        # Spark moves this filter below the aggregation when the touched ids are few enough to
-        # broadcast; otherwise it joins one row per borrower. Neither way shuffles a hot account whole.
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, BORROWER, "left_semi")
-
-        features = (
-            of_touched(with_loan_duration(labelled(merges[APPLICATION].rows())))
-            .join(of_touched(previous_means(merges[PREVIOUS].rows())), BORROWER, "left")
-            .join(of_touched(payment_means(merges[INSTALLMENT].rows())), BORROWER, "left")
-        )
-        self._upsert(features, touched=True)
+        built = read_published(lines.sparkSession, self._sums_path)
+        differences = stored(feed_differences(tables, lines), "feature-differences")
+        before = WantedIds.of(differences, BORROWER).rows_in(built)
+        self._upsert(FEATURE_MEANS.added_up(before.unionByName(differences)), touched=True)

@@ -14,8 +14,9 @@ from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT,
 from loanloom.operators.roc import SCORE_NAME, auc_per_column, decision_auc
 from loanloom.operators.splits import TEST, TRAIN
 from loanloom.operators.voting import WEIGHTINGS, align_by_key, with_votes
-from loanloom.runtime.scratch import checkpointed
-from loanloom.schemas import APPLICATION, BORROWER, LABEL, TARGET
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.scratch import checkpointed, stored
+from loanloom.schemas import APPLICATION, BORROWER, LABEL, TARGET, LoanTables
 from loanloom.sinks.metrics import report_metrics
 from loanloom.sinks.versions import publish
 from loanloom.sources.tables import read_csv_table, read_loan_csvs
@@ -37,6 +38,12 @@ def _feature_summary(features: FeatureTable) -> dict[str, object]:
     }
 
 
+def parsed_once(tables: LoanTables) -> LoanTables:
+    """CSV tables with the two that are read twice, for their null shares and for their values, stored as Parquet."""
+    spark, twice = tables.applications.sparkSession, (tables.applications, tables.previous)
+    return LoanTables(*map_concurrently(spark, lambda rows: stored(rows, "parsed-csv"), twice), tables.payments)
+
+
 def run_daily_training(
     spark: SparkSession,
     input_dir: str,
@@ -49,7 +56,7 @@ def run_daily_training(
     All models score the same rows in one pass, so their probabilities need no join. The metrics
     replace those of the last run in ``<output>/metrics.json``.
     """
-    features = build_features(read_loan_csvs(spark, input_dir, csv_options), null_limit)
+    features = build_features(parsed_once(read_loan_csvs(spark, input_dir, csv_options)), null_limit)
     examples = Examples.of(features)
     scorer = Scorer.train(DAILY_MODELS, examples.part(TRAIN), examples.encoding, default_class(examples.rows))
     rated = _by_name(auc_per_column(with_votes(scorer.predict(examples.part(TEST)), VOTERS), RATED))
@@ -75,7 +82,7 @@ def run_experiment(
     Besides ``metrics.json``, which lists the fitted parameters, it publishes ``predictions`` (each test
     application's probabilities and votes) and ``slot_weights`` (importances and coefficients).
     """
-    features = build_features(read_loan_csvs(spark, input_dir, csv_options), null_limit)
+    features = build_features(parsed_once(read_loan_csvs(spark, input_dir, csv_options)), null_limit)
     examples = Examples.of(features)
     scorer = Scorer.train(DAILY_MODELS, examples.part(TRAIN), examples.encoding)
 

@@ -85,12 +85,13 @@ class Merge:
         self._columns = table.columns
         self.documents = documents
         n_documents = documents.count()
-        self._document_keys = broadcast_if_small(documents.select(self._key), n_documents)
+        self._n_documents = n_documents
         may_skew = not record.unique and not fits_broadcast(n_documents)
         self._table = SkewedRows.detect(table, self._key) if may_skew else SkewedRows(table, self._key)
 
     def _matched(self, how: str) -> DataFrame:
-        return self._table.join(self._document_keys, how).selectExpr(*map(quoted, self._columns))
+        keys = broadcast_if_small(self.documents.select(self._key), self._n_documents)
+        return self._table.join(keys, how).selectExpr(*map(quoted, self._columns))
 
     def replaced_rows(self) -> DataFrame:
         """The table's rows that the documents replace."""
@@ -101,8 +102,17 @@ class Merge:
         return union_all([self._matched("left_anti"), self.documents]).selectExpr(*map(quoted, self._columns))
 
     def audited_rows(self) -> DataFrame:
-        """The merged table with each document's ``line_id`` and ``n_replaced``; null and 0 for kept rows."""
-        counts = self._table.rows.groupBy(self._key).agg(F.count("*").alias("n_replaced"))
-        replaced = counts.join(self._document_keys, self._key, "left_semi")
-        merged = union_all([self._matched("left_anti"), self.documents.join(replaced, self._key, "left")])
-        return merged.selectExpr(*map(quoted, self._columns), LINE_ID, "coalesce(n_replaced, 0) AS n_replaced")
+        """The merged table with each document's ``line_id`` and ``n_replaced``; null and 0 for kept rows.
+
+        One left join marks each row with the document that replaces it. The kept rows and the counts are two
+        readers of that join, and as both ask for whole rows, they share one shuffle of the table.
+        """
+        columns = list(map(quoted, self._columns))
+        marks = broadcast_if_small(self.documents.select(*self._key, LINE_ID), self._n_documents)
+        marked = self._table.join(marks, "left")
+        # A broadcast join shuffles nothing, and then the counts are better off reading the keys alone.
+        counted = F.lit(1) if fits_broadcast(self._n_documents) else F.coalesce(*(F.col(name).cast("string") for name in columns))
+        counts = marked.groupBy(F.col(LINE_ID).alias("_replacer")).agg(F.count(counted).alias("n_replaced"))
+        documents = self.documents.join(counts, F.col(LINE_ID).eqNullSafe(F.col("_replacer")), "left")
+        merged = union_all([marked.where(F.col(LINE_ID).isNull()), documents])
+        return merged.selectExpr(*columns, LINE_ID, "coalesce(n_replaced, 0) AS n_replaced")

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from loanloom.jobs.feature_table import feed_differences
+from loanloom.jobs.merging import merge_feed
+from loanloom.jobs.training import parsed_once
 from loanloom.operators.features import build_features
 from loanloom.plans import deliveries, features, portfolio, profiles, scores
 from loanloom.runtime.session import temporary_settings
 from loanloom.schemas import APPLICATION, INSTALLMENT
 from loanloom.sources import csv_delivery, feed
-from loanloom.sources.tables import read_loan_tables
+from loanloom.sources.tables import read_loan_csvs, read_loan_tables
 from tests.support import executed_plan
 
 
@@ -58,6 +61,30 @@ def test_the_feature_table_shuffles_each_table_once_and_history_only_as_partial_
     assert payment_columns in columns_read(plan)
 
 
+def test_the_exact_auc_shuffles_the_scores_once(spark, tiny_dir):
+    plan = executed_plan(scores.score_auc(spark, tiny_dir))
+    assert re.findall(r"Exchange (\w+)\(.*\bscore#", plan) == ["rangepartitioning"]
+    assert plan.count("Exchange") == 3
+
+
+def test_the_training_jobs_parse_each_csv_file_once(spark, csv_dir):
+    plan = executed_plan(build_features(parsed_once(read_loan_csvs(spark, csv_dir))).rows)
+    assert re.findall(r"FileScan csv .*/(\w+)\.csv", plan) == [INSTALLMENT.table]
+
+
+def test_a_refresh_scans_the_payments_once_and_sums_only_what_is_replaced(spark, tiny_dir):
+    plan = executed_plan(feed_differences(read_loan_tables(spark, tiny_dir), feed.read_feed_table(spark, tiny_dir)))
+    assert plan.count(f"{INSTALLMENT.table}.parquet") == 1
+    assert plan.count("LeftSemi") == 3 and plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "odd_dir"])
+def test_an_audited_merge_scans_and_shuffles_the_payments_once(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    merge = merge_feed(read_loan_tables(spark, data_dir), feed.read_feed_table(spark, data_dir))[INSTALLMENT]
+    assert executed_plan(merge.audited_rows()).count(f"{INSTALLMENT.table}.parquet") == 1
+
+
 def test_a_csv_line_is_parsed_once_and_other_kinds_are_skipped_in_the_scan(spark, tiny_dir):
     parsed = csv_delivery.parse_lines(csv_delivery.read_delivery_table(spark, tiny_dir), INSTALLMENT)
     plan = executed_plan(parsed.where("reason IS NULL"))
