@@ -1,5 +1,7 @@
 """Commands for deliveries, features and models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.cli.options import (
@@ -13,13 +15,16 @@ from loanloom.cli.options import (
     deliver,
     feed_lines,
     loan_tables,
+    name_and_value,
     null_limit,
     option,
 )
+from loanloom.errors import LoanloomError
 from loanloom.jobs import delivery, scoring, training
 from loanloom.jobs.feature_table import publish_feature_table
-from loanloom.jobs.grid_search import run_grid_search
-from loanloom.models.classifiers import DAILY_MODELS, daily_models
+from loanloom.jobs.grid_search import run_grid_search, tune_and_score
+from loanloom.models.classifiers import DAILY_MODELS, Settings, setting_type
+from loanloom.models.scorer import saved_settings
 from loanloom.models.tuning import GRIDS
 from loanloom.operators.features import DAILY_NULL_LIMIT, EXPERIMENT_NULL_LIMIT
 from loanloom.operators.splits import N_FOLDS
@@ -41,6 +46,23 @@ def _second_table(spark: SparkSession, args: Args) -> DataFrame:
     return read_csv_table(spark, args.applications, APPLICATION, dict(args.csv_option))
 
 
+def _model_settings(spark: SparkSession, args: Args) -> dict[str, Settings]:
+    """The daily settings, then those of saved models, then those given one by one."""
+    settings = dict(DAILY_MODELS)
+    for path in args.settings_from:
+        settings |= saved_settings(spark, path)
+    for name, value in args.set:
+        model, _, setting = name.partition(".")
+        if model not in args.models:
+            raise LoanloomError(f"{name} is a setting of none of the models {args.models}")
+        try:
+            typed = setting_type(type(settings[model]), setting)(value)
+        except ValueError as error:
+            raise LoanloomError(f"{value!r} is no value for {name}") from error
+        settings[model] = replace(settings[model], **{setting: typed})
+    return {model: settings[model] for model in args.models}
+
+
 @commands.command(DELIVERY, *RESULT)
 def check_delivery(spark: SparkSession, args: Args) -> None:
     """Check each CSV file's header and count its good and bad lines."""
@@ -99,23 +121,31 @@ def tuned_ensemble(spark: SparkSession, args: Args) -> None:
     null_limit(EXPERIMENT_NULL_LIMIT),
 )
 def grid_search(spark: SparkSession, args: Args) -> None:
-    """Tune one model by cross-validation and refit the best settings."""
+    """Tune one model by cross-validation, and save the refitted winner in the folder model."""
     grid = GRIDS[args.model]
     for setting, lowest, highest, n in args.range:
         grid = grid.with_range(setting, float(lowest), float(highest), int(n))
     run_grid_search(loan_tables(spark, args), args.model, args.output, grid, args.folds, args.null_limit)
 
 
+@commands.command(*TABLES, APPLICATIONS, OUTPUT, null_limit(EXPERIMENT_NULL_LIMIT))
+def tune(spark: SparkSession, args: Args) -> None:
+    """Tune all three models, save the winners, and score labelled applications with them."""
+    tune_and_score(loan_tables(spark, args), _second_table(spark, args), args.output, null_limit=args.null_limit)
+
+
 @commands.command(
     *TABLES,
     OUTPUT,
     option("--models", nargs="+", choices=list(DAILY_MODELS), default=list(DAILY_MODELS)),
+    option("--settings-from", action="append", default=[], metavar="MODEL", help="take the settings of saved models"),
+    option("--set", type=name_and_value, action="append", default=[], metavar="MODEL.SETTING=VALUE"),
     option("--slots", type=int, help="size of the hashed vector; by default the number of input columns"),
     null_limit(DAILY_NULL_LIMIT),
 )
 def train(spark: SparkSession, args: Args) -> None:
     """Fit models on all applications and save them for scoring."""
-    scorer = scoring.train_scorer(loan_tables(spark, args), daily_models(*args.models), args.null_limit, args.slots)
+    scorer = scoring.train_scorer(loan_tables(spark, args), _model_settings(spark, args), args.null_limit, args.slots)
     scorer.save(spark, args.output)
 
 

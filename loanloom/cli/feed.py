@@ -16,7 +16,7 @@ from loanloom.cli.options import (
     option,
 )
 from loanloom.errors import LoanloomError
-from loanloom.jobs import feed_batches
+from loanloom.jobs import feed_batches, feed_export
 from loanloom.jobs.feature_table import FeatureStore
 from loanloom.jobs.merging import publish_merged
 from loanloom.sources.feed_schema import infer_fields, infer_fields_from_sample
@@ -27,7 +27,7 @@ from loanloom.streaming.monitors import MinuteCounts, NullProfile
 from loanloom.streaming.orphans import Orphans
 from loanloom.streaming.runner import BATCH_SECONDS, FeedJob
 from loanloom.streaming.scoring import LiveScores
-from loanloom.streaming.source import FeedSource
+from loanloom.streaming.source import REMEMBERED_DAYS, FeedSource
 
 commands = Commands()
 
@@ -47,12 +47,13 @@ STREAM = (
     OUTPUT,
     option("--batch-seconds", type=float, default=BATCH_SECONDS, help="time between batches (default: %(default)s)"),
     option("--files-per-batch", type=int),
+    option("--remembered-days", type=int, default=REMEMBERED_DAYS, help="forget and skip files older than this"),
     option("--once", action="store_true", help="process what has arrived, then stop"),
 )
 
 
 def _follow(job: FeedJob, args: Args) -> None:
-    source = FeedSource(args.feed, args.feed_format, args.files_per_batch)
+    source = FeedSource(args.feed, args.feed_format, args.files_per_batch, remembered_days=args.remembered_days)
     if args.once:
         job.catch_up(source)
     else:
@@ -73,10 +74,16 @@ def feed_schema(spark: SparkSession, args: Args) -> None:
     option("--seed", type=int, default=feed_batches.SEED),
 )
 def split_feed(spark: SparkSession, args: Args) -> None:
-    """Cut a large feed into random batches, in the json feed format."""
+    """Cut a large feed into random batches, which the ingest takes as they are."""
     feed_batches.split_feed(feed_lines(spark, args), args.output, args.batches, args.seed)
 
 
+@commands.command(*TABLES, OUTPUT)
+def export_feed(spark: SparkSession, args: Args) -> None:
+    """Write the three batch tables as one feed of JSON lines."""
+    feed_export.export_feed(loan_tables(spark, args), args.output)
+
+
 @commands.command(*TABLES, *FEED, OUTPUT)
 def merge(spark: SparkSession, args: Args) -> None:
     """Merge the feed's documents into the three batch tables."""

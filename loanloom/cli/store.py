@@ -6,6 +6,7 @@ from loanloom.cli.options import DATABASE, RESULT, TABLES, Args, Commands, deliv
 from loanloom.jobs import collections
 from loanloom.schemas import RECORD_TYPES
 from loanloom.sinks.store import Collection, Database, database_names
+from loanloom.sinks.versions import superseded_versions
 
 commands = Commands()
 
@@ -54,3 +55,10 @@ def distinct(spark: SparkSession, args: Args) -> None:
 def compact(spark: SparkSession, args: Args) -> None:
     """Rewrite a collection without its replaced documents. Stop the ingest first."""
     _collection(spark, args).compact()
+
+
+@commands.command(option("table", help="folder of a published output, a collection or a live table"))
+def list_superseded(spark: SparkSession, args: Args) -> None:
+    """Print the folders of a table that are older than its current and previous version, and so may be deleted."""
+    for folder in superseded_versions(spark, args.table):
+        print(folder)

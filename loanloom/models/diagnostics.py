@@ -74,7 +74,7 @@ def penalty_path(examples: Examples, penalties: Sequence[float] = PENALTIES) ->
     the squared standardised coefficients. Both are null unless both labels occur.
     """
     spark = examples.rows.sparkSession
-    examples = examples.for_fits(len(penalties))
+    examples = examples.for_many_fits()
     lowest, highest = examples.rows.agg(F.min(LABEL), F.max(LABEL)).first()
     if lowest == highest:
         minima = [(None, None, 0)] * len(penalties)

@@ -69,9 +69,12 @@ class Examples:
         """The ``train`` or the ``test`` rows."""
         return with_split(self.rows).where(F.col(SPLIT) == split)
 
-    def for_fits(self, n_fits: int) -> "Examples":
-        """The same examples, laid out for ``n_fits`` fits that run side by side."""
-        n_partitions = partition_count(self.n_rows, n_fits)
+    def for_many_fits(self) -> "Examples":
+        """The same examples, laid out for fits that run side by side.
+
+        The layout does not depend on how many they are, so a grid point gets the same rating in any grid.
+        """
+        n_partitions = partition_count(self.n_rows, _MOST_FITS_AT_ONCE)
         if n_partitions == self.n_partitions:
             return self
         return replace(self, rows=checkpointed(_laid_out(self.rows, n_partitions)), n_partitions=n_partitions)

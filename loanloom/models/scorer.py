@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ PROBABILITY = "probability"
 CUTOFF = 0.5
 
 _MANIFEST = "manifest.json"
-_MODEL_CLASSES = {model_class.__name__: model_class for model_class in get_args(Model)}
+_CLASSES = {known.__name__: known for known in (*get_args(Model), *get_args(Settings))}
 
 
 def prediction() -> Column:
@@ -32,6 +32,24 @@ def prediction() -> Column:
     return (F.col(PROBABILITY) > CUTOFF).cast("int").alias("prediction")
 
 
+def application_columns(encoding: Encoding) -> list[str]:
+    """The columns that an application must have to be scored under ``encoding``."""
+    return list(dict.fromkeys([BORROWER, *(name for name in encoding.columns if name not in DERIVED_COLUMNS)]))
+
+
+def _manifest(spark: SparkSession, folder: str) -> dict:
+    return json.loads(Location(spark, f"{folder}/{_MANIFEST}").read_text())
+
+
+def _settings_in(manifest: dict) -> dict[str, Settings]:
+    return {name: _CLASSES[kind](**values) for name, (kind, values) in manifest.get("settings", {}).items()}
+
+
+def saved_settings(spark: SparkSession, path: str) -> dict[str, Settings]:
+    """The settings of the models saved at ``path``, to train new ones with."""
+    return _settings_in(_manifest(spark, published_folder(spark, path)))
+
+
 @dataclass(frozen=True)
 class Scorer:
     """Named models that share one encoding, and the class index that stands for a default in them."""
@@ -39,6 +57,7 @@ class Scorer:
     encoding: Encoding
     models: Mapping[str, Model]
     default_class: int = 1
+    settings: Mapping[str, Settings] = field(default_factory=dict)
 
     @classmethod
     def train(
@@ -51,13 +70,12 @@ class Scorer:
         models = dict(zip(settings, fitted))
         for name, model in models.items():
             log.info("fitted %s: %s", name, fitted_parameters(model))
-        return cls(encoding, models, default_class)
+        return cls(encoding, models, default_class, settings)
 
     @property
     def application_columns(self) -> list[str]:
         """The columns that an application must have to be scored."""
-        own = [name for name in self.encoding.columns if name not in DERIVED_COLUMNS]
-        return list(dict.fromkeys([BORROWER, *own]))
+        return application_columns(self.encoding)
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` with each model's probability of default, and their mean as ``probability``."""
@@ -76,6 +94,7 @@ class Scorer:
             "encoding": asdict(self.encoding),
             "default_class": self.default_class,
             "models": {name: type(model).__name__ for name, model in self.models.items()},
+            "settings": {name: (type(own).__name__, asdict(own)) for name, own in self.settings.items()},
         }
         with new_version(spark, path) as folder:
             map_concurrently(spark, lambda name: self.models[name].save(f"{folder}/{name}"), self.models)
@@ -85,7 +104,8 @@ class Scorer:
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
         """The scorer last saved at ``path``."""
         folder = published_folder(spark, path)
-        manifest = json.loads(Location(spark, f"{folder}/{_MANIFEST}").read_text())
-        classes = {name: _MODEL_CLASSES[class_name] for name, class_name in manifest["models"].items()}
+        manifest = _manifest(spark, folder)
+        classes = {name: _CLASSES[class_name] for name, class_name in manifest["models"].items()}
         models = map_concurrently(spark, lambda name: classes[name].load(f"{folder}/{name}"), classes)
-        return cls(Encoding(**manifest["encoding"]), dict(zip(classes, models)), manifest["default_class"])
+        encoding = Encoding(**manifest["encoding"])
+        return cls(encoding, dict(zip(classes, models)), manifest["default_class"], _settings_in(manifest))

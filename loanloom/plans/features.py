@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.numbers import loan_duration, rounded
 from loanloom.jobs.feature_table import publish_feature_table
 from loanloom.models.encoding import FEATURES, Encoding
+from loanloom.operators.drift import population_stability
 from loanloom.operators.features import (
     DERIVED_COLUMNS,
     EXPERIMENT_NULL_LIMIT,
@@ -16,6 +17,8 @@ from loanloom.operators.features import (
     labelled,
     payment_means,
     previous_means,
+    with_history,
+    zero_filled,
 )
 from loanloom.operators.ordering import first_rows
 from loanloom.operators.reshape import numeric_columns, union_named
@@ -23,7 +26,7 @@ from loanloom.operators.roc import SCORE, SCORE_NAME, exact_auc, score_names, st
 from loanloom.operators.splits import with_fold, with_split
 from loanloom.runtime.scratch import scratch_folder
 from loanloom.schemas import APPLICATION, BORROWER, INSTALLMENT, LABEL, PREVIOUS
-from loanloom.sources.tables import read_loan_tables, read_table
+from loanloom.sources.tables import NEW_APPLICATIONS, read_loan_tables, read_table
 
 WORKING_SET_SIZE = 10_000
 # Means that agree to this many decimals are ranked as ties.
@@ -57,6 +60,13 @@ def feature_auc_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of the second application table has shifted from training, as its stability index."""
+    tables = read_loan_tables(spark, data_dir)
+    new = zero_filled(with_history(read_table(spark, data_dir, NEW_APPLICATIONS), tables))
+    return population_stability(build_features(tables).rows.drop(BORROWER, LABEL), new)
+
+
 def loan_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many regular payments each current and earlier loan amounts to."""
     durations = {

@@ -88,6 +88,39 @@ FROM ranked
 GROUP BY column_name
 """
 
+_NEW_JOINED = joined_with_history("application_test", "previous_application", "installments_payments")
+
+_DRIFT_CELL_LIST = ", ".join(
+    f"""{{column_name: '{name}', number: {"NULL" if sql_type == "string" else f"round({_filled(name)}, 6)"}::double,
+        word: {name if sql_type == "string" else "NULL"}::varchar}}"""
+    for name, sql_type in {**_INPUT_TYPES, **dict.fromkeys(DERIVED_COLUMNS, "double")}.items()
+)
+
+FEATURE_DRIFT_REPORT = f"""
+WITH cells AS MATERIALIZED (
+    SELECT is_new, unnest([{_DRIFT_CELL_LIST}], recursive := true)
+    FROM (SELECT false AS is_new, * FROM {_JOINED} UNION ALL SELECT true, * FROM {_NEW_JOINED})
+),
+training AS (SELECT column_name, list(number ORDER BY number) AS numbers FROM cells WHERE NOT is_new GROUP BY ALL),
+cuts AS (SELECT column_name, [numbers[ceil(k * len(numbers) / 10)::int] FOR k IN range(1, 10)] AS cuts FROM training),
+binned AS (
+    SELECT *, len([cut FOR cut IN cuts IF cut < number]) AS bin,
+        bool_and(is_new) OVER (PARTITION BY column_name, word) AS unseen
+    FROM cells LEFT JOIN cuts USING (column_name)
+),
+bins AS (
+    SELECT column_name, count(*) FILTER (NOT is_new) + 0.5 AS n_old, count(*) FILTER (is_new) + 0.5 AS n_new
+    FROM binned GROUP BY column_name, bin, unseen, if(unseen, NULL, word)
+),
+shares AS (
+    SELECT column_name, n_old / sum(n_old) OVER own AS p, n_new / sum(n_new) OVER own AS q
+    FROM bins WINDOW own AS (PARTITION BY column_name)
+)
+SELECT column_name, count(p) AS n_bins, coalesce(sum((p - q) * ln(p / q)), 0) AS psi
+FROM (SELECT DISTINCT column_name FROM {_kept_cells(40)}) LEFT JOIN shares USING (column_name)
+GROUP BY column_name
+"""
+
 LOAN_DURATIONS = f"""
 SELECT 'application_train' AS table_name, sk_id_curr AS loan_id, sk_id_curr, {_DURATION} AS loan_duration
 FROM application_train

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.jobs.grid_search import run_grid_search
+from loanloom.jobs.grid_search import run_grid_search, tune_and_score
 from loanloom.jobs.scoring import publish_scores, run_retraining, train_and_score, train_scorer
 from loanloom.models import diagnostics
 from loanloom.models.classifiers import DAILY_MODELS, daily_models
@@ -80,6 +80,12 @@ def boosted_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_grid_search(read_loan_tables(spark, data_dir), "gbt", scratch_folder(spark, "boosted-search"))
 
 
+def tune_and_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune the three models, save each winner, and score the second application table with the saved winners."""
+    new_applications = read_table(spark, data_dir, NEW_APPLICATIONS)
+    return tune_and_score(read_loan_tables(spark, data_dir), new_applications, scratch_folder(spark, "tuning"))
+
+
 def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each hash slot to the forest and the boosted trees, with the columns that feed it."""
     weights = _slot_weights(spark, data_dir, "rf", "gbt")

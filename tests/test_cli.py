@@ -7,6 +7,8 @@ import pytest
 
 from loanloom.cli import build_parser, main
 from loanloom.jobs.feature_table import FeatureStore
+from loanloom.models.classifiers import Logistic
+from loanloom.models.scorer import saved_settings
 from loanloom.plans import feed_sql, profiles_sql, streams_sql
 from loanloom.sinks.versions import published_folder, read_published
 from tests.support import assert_matches_sql, assert_rows, feed_line
@@ -38,7 +40,7 @@ def test_a_raw_feed_is_split_ingested_and_queried(spark, tmp_path: Path, capsys)
     (tmp_path / "feed.ndjson").write_text("\n".join(lines))
     run(f"split-feed --feed {tmp_path}/feed.ndjson --batches 4 --output {tmp_path}/batches")
     batches, store = published_folder(spark, f"{tmp_path}/batches"), tmp_path / "store"
-    run(f"ingest --feed {batches} --feed-format json --output {store} --once")
+    run(f"ingest --feed {batches} --output {store} --once")
     run(f"compact application --store {store}")
 
     run(f"list-collections --store {store}")
@@ -63,6 +65,15 @@ def test_a_model_is_trained_and_applied_to_csv_files(spark, csv_dir, tmp_path):
     assert read_published(spark, f"{tmp_path}/scores").where("probability BETWEEN 0 AND 1").count() == 400
 
 
+def test_training_takes_settings_one_by_one_and_from_saved_models(spark, tiny_dir, tmp_path):
+    train = f"train --tables {tiny_dir} --table-format parquet --models lr"
+    run(f"{train} --set lr.max_iter=2 --output {tmp_path}/first")
+    run(f"{train} --settings-from {tmp_path}/first --set lr.penalty=0.5 --output {tmp_path}/second")
+    assert saved_settings(spark, f"{tmp_path}/second") == {"lr": Logistic(max_iter=2, penalty=0.5)}
+    for wrong in ("lr.num_trees=2", "rf.num_trees=2", "lr.max_iter=many"):
+        assert main(f"{train} --set {wrong} --output {tmp_path}/third".split()) == 1
+
+
 def test_a_delivery_becomes_a_feature_table(spark, csv_dir, tmp_path):
     run(f"load-delivery --delivery {csv_dir} --features --output {tmp_path}")
     assert read_published(spark, f"{tmp_path}/feature_table").count() == 2000

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError, MissingColumnsError
-from loanloom.jobs.grid_search import run_grid_search
-from loanloom.jobs.scoring import score_applications, train_scorer
+from loanloom.jobs.grid_search import run_grid_search, tune_and_score
+from loanloom.jobs.scoring import run_retraining, score_applications, train_scorer
 from loanloom.jobs.training import RATED, run_daily_training, run_experiment, run_tuned_ensemble
-from loanloom.models.classifiers import Forest, daily_models
+from loanloom.models.classifiers import Boosted, Forest, Logistic, daily_models
+from loanloom.models.scorer import Scorer
 from loanloom.models.tuning import GRIDS, Grid
 from loanloom.plans import models
 from loanloom.plans.feed_sql import MERGE_APPLICATION_UPDATES
 from loanloom.sinks.versions import read_published
+from loanloom.sources.feed import read_feed_table
 from loanloom.sources.tables import read_loan_tables, read_table
 from tests.support import assert_rows, pairwise_auc, run_sql, tuples
 
@@ -86,6 +88,28 @@ def test_a_search_reports_its_winner_and_refits_it(spark, odd_dir, tmp_path: Pat
     (winner,) = trials.where("is_best").select(*grid.axes).collect()
     assert metrics_in(tmp_path)["chosen_parameters"] == winner.asDict()
     assert read_published(spark, f"{tmp_path}/slot_weights").toPandas().weight.sum() == pytest.approx(1)
+    saved, new = Scorer.load(spark, f"{tmp_path}/model"), read_table(spark, odd_dir, "application_test")
+    assert saved.settings == {"rf": Forest(**winner.asDict())}
+    assert score_applications(saved, new, read_loan_tables(spark, odd_dir)).where("rf BETWEEN 0 AND 1").count() == 20
+
+
+def test_the_saved_winners_of_all_grids_score_the_second_table(spark, small_dir, tmp_path: Path):
+    grids = {
+        "rf": Grid(Forest, {"num_trees": (1, 10), "max_depth": (4,)}),
+        "lr": Grid(Logistic, {"max_iter": (0, 10), "penalty": (0.01,)}),
+        "gbt": Grid(Boosted, {"max_depth": (3,), "max_iter": (1, 4)}),
+    }
+    tables, new = read_loan_tables(spark, small_dir), read_table(spark, small_dir, "application_test")
+    scores, report = tune_and_score(tables, new, str(tmp_path), grids).toPandas(), metrics_in(tmp_path)
+    assert (scores.prediction == (scores.probability > 0.5)).all() and len(scores) == 3 * 400
+    for winner in report["metrics"]:
+        own, points = scores[scores.model == winner["model"]], report["grid_points"][winner["model"]]
+        best = max(points, key=lambda point: point["mean_auc"])
+        assert set(zip(own.grid_point, own.mean_auc)) == {(points.index(best) + 1, best["mean_auc"])}
+        assert report["chosen_parameters"][winner["model"]].items() < best.items()
+        assert 0.6 < winner["auc"] == pytest.approx(pairwise_auc(own.label, own.probability))
+    with pytest.raises(MissingColumnsError, match="new applications lacks needed columns: code_gender"):
+        tune_and_score(tables, new.drop("code_gender"), str(tmp_path), grids)
 
 
 def test_new_applications_are_ranked_by_every_model_and_their_mean(spark, small_dir):
@@ -112,3 +136,10 @@ def test_retraining_uses_the_labelled_rows_of_the_merged_table(spark, request, t
         counts = f"SELECT count(*), count(*) FILTER (target = 1) FROM {source} WHERE target IN (0, 1)"
         assert [(rows[model].n_train, rows[model].n_train_defaults)] == tuples(run_sql(counts, data_dir))
         assert rows[model].auc > lowest_auc
+
+
+def test_the_retrained_model_is_saved_and_can_score(spark, tiny_dir, tmp_path):
+    tables, new = read_loan_tables(spark, tiny_dir), read_table(spark, tiny_dir, "application_test")
+    run_retraining(tables, read_feed_table(spark, tiny_dir), new, str(tmp_path))
+    scores = score_applications(Scorer.load(spark, f"{tmp_path}/model"), new, tables)
+    assert scores.where("lr BETWEEN 0 AND 1").count() == new.count()
