@@ -7,7 +7,8 @@ line that stands in every document costs no task more than any other line.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.tables import RESULT, ROW_KEY, bound_once, join_results, keyed_texts, look_up, settled, whole_text
+from loanloom.functions.arrays import bound_once
+from loanloom.llm.tables import RESULT, ROW_KEY, join_results, keyed_texts, look_up, settled, whole_text
 from loanloom.llm.words import WHITESPACE, lower_ascii
 
 MIN_CHARS = 40
