@@ -20,9 +20,9 @@ from loanloom.llm.batches import binary_column, flat_bytes
 # The ids of all texts end to end, and each text's bounds in them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-# The memory of fragments takes 64 MB for its slots and 48 MB for their ids.
-_N_SLOTS = 1 << 22
-_POOL_IDS = 12 << 20
+# The memory of fragments takes 32 MB for its slots and 32 MB for their ids.
+_N_SLOTS = 1 << 21
+_POOL_IDS = 8 << 20
 _FRAGMENTS_PER_CALL = 200
 
 
