@@ -16,7 +16,8 @@ DECIMALS = 6
 
 
 def _counts_per_value(both: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    cells = F.array(*(F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in values.items()))
+    entries = (F.struct(F.lit(name).alias("column_name"), value.alias("value")) for name, value in values.items())
+    cells = F.array(*entries)
     return (
         both.select("_is_new", F.inline(cells))
         .groupBy("column_name", "value")
@@ -53,13 +54,14 @@ def population_stability(training: DataFrame, new: DataFrame) -> DataFrame:
     half a row more on both sides, so that none is empty. Above 0.1 a shift is worth a look, above 0.25 it is large.
     """
     columns, numeric = training.columns, numeric_columns(training)
-    sides = [rows.select(*columns, F.lit(rows is new).alias("_is_new")) for rows in (training.alias("old"), new)]
-    both = stored(union_all(sides), "drift-features")
+    sides = {False: training, True: new}
+    both = union_all(rows.select(*columns, F.lit(is_new).alias("_is_new")) for is_new, rows in sides.items())
+    both = stored(both, "drift-features")
     bins = stored(_bin_counts(both, numeric, [name for name in columns if name not in numeric]), "drift-bins")
-    totals = bins.groupBy("column_name").agg(F.expr("sum(n_old + 0.5D) AS all_old"), F.expr("sum(n_new + 0.5D) AS all_new"))
+    totals = bins.groupBy("column_name").agg(*(F.expr(f"sum(n_{age} + 0.5D) AS all_{age}") for age in ("old", "new")))
     old_share, new_share = (F.col("n_old") + 0.5) / F.col("all_old"), (F.col("n_new") + 0.5) / F.col("all_new")
     terms = bins.join(F.broadcast(totals), "column_name").select(
         "column_name", F.lit(1).alias("n_bins"), ((old_share - new_share) * F.log(old_share / new_share)).alias("psi")
     )
-    nothing = small_table(training.sparkSession, [(name, 0, 0.0) for name in columns], terms.schema.toNullable().toDDL())
+    nothing = small_table(training.sparkSession, [(name, 0, 0.0) for name in columns], "name string, n int, psi double")
     return terms.union(nothing).groupBy("column_name").agg(F.sum("n_bins").alias("n_bins"), F.sum("psi").alias("psi"))

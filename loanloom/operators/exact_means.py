@@ -53,7 +53,7 @@ class ExactMeans:
     measures: Sequence[str]
 
     def sums(self, weighted: DataFrame) -> DataFrame:
-        """Exact sums by group and ``band`` of rows with a ``weight`` of 1 (comes) or -1 (goes). Works on streams too."""
+        """Exact sums by group and ``band`` of a table or stream of rows whose ``weight`` is 1 (comes) or -1 (goes)."""
         keys = (self.group, BAND, WEIGHT, self.counted)
         bands = {f"{name}_band": F.expr(_band_of(f"double({name})")) for name in self.measures}
         all_usual = " AND ".join(f"{band} = 0" for band in bands)
@@ -82,17 +82,19 @@ class ExactMeans:
     def band_columns(self) -> dict[str, str]:
         """The columns of ``band_means`` and their types."""
         counts = [self.counted, *(f"{name}_n" for name in self.measures)]
-        return {self.group: "bigint", BAND: "int"} | dict.fromkeys(self.measures, "double") | dict.fromkeys(counts, "bigint")
+        values = dict.fromkeys(self.measures, "double") | dict.fromkeys(counts, "bigint")
+        return {self.group: "bigint", BAND: "int", **values}
 
     def band_means(self, sums: DataFrame) -> DataFrame:
         """For each row of ``sums``, each measure's mean in that band, and in ``<measure>_n`` its number of values."""
 
         def mean(name: str) -> str:
             # As decimals, the limbs cancel exactly before anything is rounded.
-            high, low = (f"cast({name}_{place} AS decimal(19)) * {2**_LIMB_BITS} + {name}_{place + 1}" for place in (0, 2))
+            high, low = (f"cast({name}_{at} AS decimal(19)) * {2**_LIMB_BITS} + {name}_{at + 1}" for at in (0, 2))
             total = f"(double({high}) + double({low}) * {_power_of_two(-2 * _LIMB_BITS)}) * {_power_of_two(-_SHIFT)}"
             special = " ".join(f"WHEN {BAND} = {band} THEN double('{value}')" for value, band in _SPECIAL_BANDS.items())
-            return f"CASE WHEN {name}_n = 0 THEN NULL {special} ELSE {_moved(f'{total} / {name}_n', BAND)} END AS {name}"
+            finite = _moved(f"{total} / {name}_n", BAND)
+            return f"CASE WHEN {name}_n = 0 THEN NULL {special} ELSE {finite} END AS {name}"
 
         return sums.selectExpr(*(mean(name) if name in self.measures else name for name in self.band_columns))
 

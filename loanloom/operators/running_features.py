@@ -41,4 +41,5 @@ def feature_sums(records: DataFrame) -> DataFrame:
 
 def features_from(band_means: DataFrame) -> DataFrame:
     """The zero-filled features of the borrowers in ``FEATURE_MEANS.band_means`` who have an application."""
-    return zero_filled(FEATURE_MEANS.means(band_means)).selectExpr(BORROWER, f"int({LABEL}) AS {LABEL}", *DERIVED_COLUMNS)
+    filled = zero_filled(FEATURE_MEANS.means(band_means))
+    return filled.selectExpr(BORROWER, f"int({LABEL}) AS {LABEL}", *DERIVED_COLUMNS)

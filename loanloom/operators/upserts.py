@@ -111,7 +111,8 @@ class Merge:
         marks = broadcast_if_small(self.documents.select(*self._key, LINE_ID), self._n_documents)
         marked = self._table.join(marks, "left")
         # A broadcast join shuffles nothing, and then the counts are better off reading the keys alone.
-        counted = F.lit(1) if fits_broadcast(self._n_documents) else F.coalesce(*(F.col(name).cast("string") for name in columns))
+        any_value = F.coalesce(*(F.col(name).cast("string") for name in columns))
+        counted = F.lit(1) if fits_broadcast(self._n_documents) else any_value
         counts = marked.groupBy(F.col(LINE_ID).alias("_replacer")).agg(F.count(counted).alias("n_replaced"))
         documents = self.documents.join(counts, F.col(LINE_ID).eqNullSafe(F.col("_replacer")), "left")
         merged = union_all([marked.where(F.col(LINE_ID).isNull()), documents])

@@ -64,7 +64,8 @@ class Location:
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf()).rename(unfinished._path, self._path, options)
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(unfinished._path, self._path, options)
 
     def create_temporary_folder(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

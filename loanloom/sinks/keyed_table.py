@@ -126,7 +126,8 @@ class KeyedTable:
 
     def _rewrite(self, current: DataFrame) -> None:
         with new_version(self.spark, self.path) as folder:
-            (current.sort(self._sorted_by, *self.key) if self._sorted_by else current).write.parquet(f"{folder}/{_BASE}")
+            laid_out = current.sort(self._sorted_by, *self.key) if self._sorted_by else current
+            laid_out.write.parquet(f"{folder}/{_BASE}")
         self._own_folders.add(folder)
         for superseded in self._own_folders.intersection(superseded_versions(self.spark, self.path)):
             Location(self.spark, superseded).remove()

@@ -105,7 +105,7 @@ class Database:
     def extra_fields(self) -> DataFrame:
         """One row per document and field beyond its columns: its ``json_type``, ``value_text`` and ``value_json``."""
         fields = F.explode(EXTRA_FIELDS).alias("field_name", "value_json")
-        parts = {name: collection.read().select(DOC_ID, LINE_ID, fields) for name, collection in self._collections.items()}
+        parts = {name: self[name].read().select(DOC_ID, LINE_ID, fields) for name in self._collections}
         json = F.col("value_json")
         kind = json_type(json)
         text = F.when(kind == "string", string_content(json)).when(kind == "boolean", json)

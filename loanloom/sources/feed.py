@@ -50,9 +50,9 @@ def text_as_lines(text: DataFrame, first_line_id: int | None = 0) -> DataFrame:
         text = numbered_lines(text).withColumn(LINE_ID, F.col(LINE_ID) + first_line_id)
     lines = text.withColumnRenamed("modified_at", "sent_at")
     wrapper = F.when(F.col(FILE_PATH).rlike(_SPLIT_BATCH_FILE), F.from_json("line_text", ddl(LINE_COLUMNS)))
-    return lines.select("*", computed_once(wrapper).alias("wrapper")).selectExpr(
-        *(f"if(wrapper.line_text IS NULL, {name}, wrapper.{name}) AS {name}" for name in LINE_COLUMNS if name in lines.columns)
-    )
+    names = [name for name in LINE_COLUMNS if name in lines.columns]
+    unwrapped = [f"if(wrapper.line_text IS NULL, {name}, wrapper.{name}) AS {name}" for name in names]
+    return lines.select("*", computed_once(wrapper).alias("wrapper")).selectExpr(*unwrapped)
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "text") -> DataFrame:
@@ -96,11 +96,13 @@ def _keys_read_again(parsed: Column, sql_type: str) -> Column:
 
 
 def _key_text(record: RecordType) -> str:
-    """The key fields joined. One that is too large counts by its digits, provided that they are a number and no text."""
-    return " || '-' || ".join(
-        f"coalesce(string(data.{name}), if(numbers.{name} IS NOT NULL AND digits.{name} RLIKE '^-?[0-9]+$', digits.{name}, NULL))"
-        for name in map(str.upper, record.key)
-    )
+    """The key fields joined. One that is too large counts by its digits, provided that they are a number."""
+
+    def part(name: str) -> str:
+        is_integer = f"numbers.{name} IS NOT NULL AND digits.{name} RLIKE '^-?[0-9]+$'"
+        return f"coalesce(string(data.{name}), if({is_integer}, digits.{name}, NULL))"
+
+    return " || '-' || ".join(part(name.upper()) for name in record.key)
 
 
 @cache
@@ -109,14 +111,17 @@ def extra_fields() -> Column:
 
     It is null for most lines, in which a search finds no names but the columns' and the envelope's two.
     """
-    known = {record: [name.upper() for name in record.columns] for record in RECORD_TYPES}
-    other_names = {
-        record: "regexp_count(line_text, " + literal(rf'[{{,]\s*+"(?!(?:{"|".join(names)})")(?:[^"\\]++|\\.)*+"\s*+:') + ")"
-        for record, names in known.items()
-    }
-    columns = F.expr(by_collection({record: f"array({', '.join(map(literal, names))})" for record, names in known.items()}))
-    extra = F.filter(data_members(), lambda found: (found["json"] != "null") & ~F.array_contains(columns, found["name"]))
-    return F.when(F.expr(by_collection(other_names)) > 2, F.map_from_entries(extra))
+    known, n_other_names = {}, {}
+    for record in RECORD_TYPES:
+        names = [name.upper() for name in record.columns]
+        other_name = rf'[{{,]\s*+"(?!(?:{"|".join(names)})")(?:[^"\\]++|\\.)*+"\s*+:'
+        known[record] = f"array({', '.join(map(literal, names))})"
+        n_other_names[record] = f"regexp_count(line_text, {literal(other_name)})"
+
+    def is_extra(found: Column) -> Column:
+        return (found["json"] != "null") & ~F.array_contains(F.expr(by_collection(known)), found["name"])
+
+    return F.when(F.expr(by_collection(n_other_names)) > 2, F.map_from_entries(F.filter(data_members(), is_extra)))
 
 
 def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:

@@ -22,7 +22,7 @@ _COMMON_TYPE = """CASE WHEN size(types) = 1 THEN types[0]
 
 
 def _type_as_written(json: Column) -> Column:
-    """A value's SQL type; null for JSON null. A number with a fraction or an exponent is a double even if it is whole."""
+    """A value's SQL type; null for JSON null. A number with a fraction or exponent is a double, even ``1.0``."""
     kind = json_type(json)
     number = F.when(is_integer(json), "bigint").otherwise("double")
     return F.when(kind == "number", number).when(kind == "object", "struct").otherwise(kind)

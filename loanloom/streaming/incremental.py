@@ -19,7 +19,7 @@ KEY = (COLLECTION, DOC_ID)
 
 
 def document_versions(parsed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The valid lines as ``collection``, ``doc_id`` and ``version``: a struct of ``line_id`` and the typed ``columns``."""
+    """The valid lines as ``collection``, ``doc_id`` and ``version``: a struct of ``line_id`` and ``columns``."""
     values = ", ".join(f"{feed.field(name)} AS {name}" for name in columns)
     return feed.valid(parsed).selectExpr(*KEY, f"struct({LINE_ID}, {values}) AS version")
 

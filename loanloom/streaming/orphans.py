@@ -29,7 +29,7 @@ def _parent_id(prefix: str = "") -> str:
 
 def _as_parents(touched: DataFrame) -> DataFrame:
     """The touched keys that have a document and can have children."""
-    child_collection = feed.by_collection({parent: literal(child.collection) for child, parent in _PARENT_TYPES.items()})
+    child_collection = feed.by_collection({own: literal(child.collection) for child, own in _PARENT_TYPES.items()})
     own_id = feed.by_collection({parent: f"after.{parent.key[0]}" for parent in _PARENT_TYPES.values()})
     return touched.selectExpr(f"{child_collection} AS {COLLECTION}", f"{own_id} AS {PARENT_ID}").dropna()
 

@@ -85,7 +85,9 @@ def test_members_are_what_a_json_parser_finds(spark):
     def made_up_object(depth: int) -> dict:
         def value() -> object:
             kind = chance.randrange(4 if depth else 2)
-            return made_up_object(depth - 1) if kind == 2 else [made_up_object(0), []] if kind == 3 else chance.choice(scalars)
+            if kind < 2:
+                return chance.choice(scalars)
+            return made_up_object(depth - 1) if kind == 2 else [made_up_object(0), []]
 
         return {str(chance.choice(scalars)): value() for _ in range(chance.randrange(5))}
 

@@ -167,7 +167,8 @@ def test_collections_are_listed_and_queried_by_their_current_documents(spark, tm
     assert applications.find_one({"code_gender": "F"}).sk_id_curr == 9
     assert applications.find_one({"code_gender": "f"}) is None
     assert_rows(applications.distinct("CODE_GENDER"), [("F",)])
-    scans = re.findall(r"PushedFilters: \[(.*?)\]", executed_plan(applications.find({"SK_ID_CURR": 10, "CODE_GENDER": "F"})))
+    plan = executed_plan(applications.find({"SK_ID_CURR": 10, "CODE_GENDER": "F"}))
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", plan)
     assert scans and all("(sk_id_curr,10)" in filters for filters in scans)
 
 

@@ -148,7 +148,8 @@ def test_raw_lines_are_numbered_through_batches_crashes_and_restarts(spark, tmp_
     source = FeedSource(f"{tmp_path}/raw", files_per_batch=1)
     crash_in_second_batch(Ingest(spark, output), source)
     blanks = [(line_no, None, None, None, None, "malformed") for line_no in (2, 4, 6)]
-    assert_rows(Ingest(spark, output).catch_up(source).outcomes(), [(5, "installment", "1-1-1", None, 7.0, None), *blanks])
+    outcomes = Ingest(spark, output).catch_up(source).outcomes()
+    assert_rows(outcomes, [(5, "installment", "1-1-1", None, 7.0, None), *blanks])
 
 
 def test_files_are_skipped_by_age_only_if_that_is_asked_for(spark, inbox, output):
@@ -162,7 +163,8 @@ def test_files_are_skipped_by_age_only_if_that_is_asked_for(spark, inbox, output
 def test_a_replay_in_place_is_bounded_by_bytes(spark, odd_dir):
     source = replay(spark, f"{odd_dir}/feed_lines.parquet", least_batches=2)
     n_bytes = sum(file.stat().st_size for file in Path(source.path).iterdir())
-    assert source.path.startswith(odd_dir) and (source.files_per_batch, source.bytes_per_batch) == (None, -(-n_bytes // 2))
+    assert source.path.startswith(odd_dir)
+    assert (source.files_per_batch, source.bytes_per_batch) == (None, -(-n_bytes // 2))
 
 
 def test_children_are_written_before_their_parents(spark, output, monkeypatch):
@@ -176,7 +178,8 @@ def test_children_are_written_before_their_parents(spark, output, monkeypatch):
 def test_extra_fields_come_back_from_the_collections(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), {}
     columns = {record.collection: set(map(str.upper, record.columns)) for record in RECORD_TYPES}
-    winners = f"SELECT collection, doc_id, line_id, line_text FROM ({streams_sql.STREAM_INGEST_JOB}) NATURAL JOIN feed_lines"
+    winners = f"""SELECT collection, doc_id, line_id, line_text
+        FROM ({streams_sql.STREAM_INGEST_JOB}) NATURAL JOIN feed_lines"""
     for collection, doc_id, line_id, text in tuples(run_sql(winners, data_dir)):
         for name, value in json.loads(text)["data"].items():
             if name not in columns[collection] and value is not None:
@@ -275,5 +278,6 @@ def test_absurd_amounts_still_get_a_probability(spark, tiny_dir, inbox, output):
         feed_line("application", sk_id_curr=2, amt_credit=1e300, amt_annuity=1e-10),
         feed_line("application", sk_id_curr=3, **{name: (-1) ** place * 1.7e308 for place, name in enumerate(doubles)}),
     ]
-    scores = LiveScores(spark, output, f"{output}/model", history).catch_up(inbox.deliver(dict(enumerate(lines)))).read()
+    job = LiveScores(spark, output, f"{output}/model", history)
+    scores = job.catch_up(inbox.deliver(dict(enumerate(lines)))).read()
     assert scores.where("probability BETWEEN 0 AND 1 AND prediction = int(probability > 0.5)").count() == 3
