@@ -87,7 +87,8 @@ class ShardSet:
             if n_symbols in strides:
                 steps_back[n_symbols] = before, reached
 
-        interleave, blocks, common = np.arange(len(codes)), np.zeros(len(codes), np.int32), np.zeros(len(codes), np.int32)
+        interleave = np.arange(len(codes))
+        blocks, common = np.zeros((2, len(codes)), np.int32)
         for n_symbols in strides:
             before, reached = steps_back[n_symbols]
             symbols = before.take(interleave)

@@ -93,7 +93,8 @@ class ByteGru(NamedTuple):
 
         n_units = states.shape[-1]
         cells = (rows[..., None] * n_units + np.arange(n_units)).ravel()
-        d_inputs = np.reshape([np.bincount(cells, part.ravel(), self.inputs[0].size) for part in d_given], (3, -1, n_units))
+        by_part = [np.bincount(cells, part.ravel(), self.inputs[0].size) for part in d_given]
+        d_inputs = np.reshape(by_part, self.inputs.shape)
         d_inputs[:, PADDING::_N_SYMBOLS] = 0
         return ByteGru(d_inputs, d_recurrent, (d_votes @ states[1:]).sum(axis=0), d_logits.sum(axis=(0, 2))[:, None])
 

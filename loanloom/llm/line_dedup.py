@@ -62,7 +62,7 @@ def _kept_text() -> Column:
 
 
 def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """For each row, ``doc_id``, ``n_lines``, how many of them are dropped as common (``n_dropped``), and the ``text`` left.
+    """For each row, ``doc_id``, its ``n_lines``, the ``n_dropped`` of them that are common, and the ``text`` left.
 
     Lines end at ``\\n`` and are compared without ASCII whitespace at their ends and with A to Z in lower
     case. A line of at least ``min_chars`` code points is common if ``min_documents`` distinct ids have it.

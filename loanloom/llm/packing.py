@@ -23,6 +23,7 @@ from loanloom.llm.tokenizing import encoder_for
 from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
+from loanloom.schemas import ddl
 
 SEQUENCE_TOKENS = 2048
 # Token ids are kept as little-endian unsigned 32-bit numbers in binary columns.
@@ -84,7 +85,8 @@ def pack_documents(
         return sequences, starts % sequence_tokens, doc_ids, starts - firsts[owners], lengths, sizes[owners], ids
 
     placed = _with_global_offsets(settled(_tokenized(docs, tokenizer_path, end_id), "tokens"))
-    schema = "sequence_id bigint, offset bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    counts = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
+    schema = ddl({**dict.fromkeys(counts, "bigint"), "ids": "binary"})
     return map_slices(placed, cut, schema, "ids")
 
 

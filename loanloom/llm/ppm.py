@@ -97,7 +97,8 @@ def _price_by_escaping(symbols: DataFrame, escapes: DataFrame, order: int, rows:
         )
         .fillna({"found_at": -1, "log_prob": -math.log10(N_SYMBOLS)})
     )
-    price = "aggregate(sort_array(nodes), log_prob, (total, node) -> total + if(node.depth > found_at, node.log_escape, 0))"
+    escaped_from = "filter(sort_array(nodes), node -> node.depth > found_at)"
+    price = f"aggregate({escaped_from}, log_prob, (total, node) -> total + node.log_escape)"
     return look_up(rows, settled(walks.select("key", F.expr(price).alias("log_prob")), "escape-prices"), ["key"])
 
 

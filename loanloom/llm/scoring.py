@@ -101,7 +101,9 @@ class CountModel:
         # A key that is frequent here but rare in training makes a skewed partition, which Spark splits at run time.
         rare = partial.select("row", F.explode("rare").alias("key")).join(self.known, "key", "left")
         unknown_key = F.when(F.col("log_prob").isNull(), F.col("key"))
-        sums = rare.groupBy("row").agg(F.sum("log_prob").alias("rare_sum"), F.collect_list(unknown_key).alias("unknown"))
+        sums = rare.groupBy("row").agg(
+            F.sum("log_prob").alias("rare_sum"), F.collect_list(unknown_key).alias("unknown")
+        )
         sums = settled(sums, "rare-events")
         unknown = self.price_unknown(sums.select("row", F.explode("unknown").alias("key")))
         rest = (

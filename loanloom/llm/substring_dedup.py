@@ -36,7 +36,8 @@ _SHARD_LISTS = ("length", "end_row", "region", "digest", "doc_id")
 def _transform(shards: Batches) -> Iterator[Columns]:
     for passages in shards:
         transform, *located = transform_shard(*flat_bytes(passages["passage"]))
-        lists = (list_column(values, [len(passages)]) for values in (*located, *passages.select(_SHARD_LISTS[2:]).columns))
+        described = (*located, *passages.select(_SHARD_LISTS[2:]).columns)
+        lists = (list_column(values, [len(passages)]) for values in described)
         yield [passages["shard"][0].as_py() // SHARDS_PER_BUCKET], [transform.astype("<u2").tobytes()], *lists
 
 
@@ -102,8 +103,8 @@ def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
         "doc_id", "start + offset AS start", f"start + offset + n_windows + {window - 1} AS end"
     )
     copied = distinct.where("doc_id < latest").selectExpr(*_PASSAGE, "doc_id AS earliest")
-    in_whole = look_up(places, copied, _PASSAGE).where("doc_id > earliest").selectExpr("doc_id", "start", "start + length")
-    return in_part.unionAll(in_whole)
+    in_whole = look_up(places, copied, _PASSAGE).where("doc_id > earliest")
+    return in_part.unionAll(in_whole.selectExpr("doc_id", "start", "start + length"))
 
 
 def find_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
@@ -123,15 +124,16 @@ def _without_spans(batch: pa.RecordBatch) -> Columns:
     n_spans = batch["spans"].value_lengths().to_numpy()
     kept = np.delete(data, ranges(bounds[owners_of(n_spans)] + starts, ends - starts))
     n_removed = segment_sums(ends - starts, bounds_of(n_spans))
-    return batch["doc_id"], np.diff(bounds), n_removed, batch["spans"], binary_column(kept, bounds - bounds_of(n_removed))
+    kept_column = binary_column(kept, bounds - bounds_of(n_removed))
+    return batch["doc_id"], np.diff(bounds), n_removed, batch["spans"], kept_column
 
 
 def remove_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES) -> DataFrame:
     """Take out of each text every UTF-8 byte under a window that a document with a smaller id has too.
 
-    Returns for each row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (half-open) and the ``kept``
-    bytes. These are binary, because a span may end inside a character. Windows are judged on the input and never
-    cross documents; what a document repeats only from itself stays.
+    Returns for each row ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` (half-open) and the
+    ``kept`` bytes. These are binary, because a span may end inside a character. Windows are judged on the input
+    and never cross documents; what a document repeats only from itself stays.
 
     A null text is empty. Rows without an id take no part and keep everything. The same holds for all
     but one of different texts under one id, that with the greatest hash. Rows that are repeated whole each

@@ -36,7 +36,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
         and model["type"] == "BPE"
         and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
@@ -77,7 +77,8 @@ class _FragmentEncoder:
         ids, _ = _encode_whole(self._tokenizer, binary_column(data, bounds[breaks]))
         id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         entries = np.empty(len(hashes), self._slots.dtype)
-        entries["hash"], entries["start"], entries["length"] = hashes, self._n_pooled + id_bounds[:-1], np.diff(id_bounds)
+        entries["hash"] = hashes
+        entries["start"], entries["length"] = self._n_pooled + id_bounds[:-1], np.diff(id_bounds)
         self._slots[hashes % _N_SLOTS] = entries
         self._pool[self._n_pooled : self._n_pooled + len(ids)] = ids
         self._n_pooled += len(ids)
@@ -106,4 +107,6 @@ def encoder_for(definition: str) -> Callable[[pa.Array], Encoded]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _FragmentEncoder(tokenizer) if _is_plain_byte_level(json.loads(definition)) else partial(_encode_whole, tokenizer)
+    if _is_plain_byte_level(json.loads(definition)):
+        return _FragmentEncoder(tokenizer)
+    return partial(_encode_whole, tokenizer)

@@ -194,7 +194,7 @@ def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> Dat
                     n_records += len(records)
                     yield *columns, payloads if with_payloads else pa.nulls(len(records))
             if n_records != entry["n_records"]:
-                raise LoanloomError(f"{entry['file']} has {n_records} records, but its manifest says {entry['n_records']}")
+                raise LoanloomError(f"{entry['file']} has {n_records} records instead of {entry['n_records']}")
 
     records = map_partitions(manifest.repartition(max(manifest.count(), 1)), read_files, _RECORD)
     return records if with_payloads else records.drop("payload")

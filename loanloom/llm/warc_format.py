@@ -47,8 +47,12 @@ def _record_id(*identity: object) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii(identity))}>"
 
 
+def _labelled_digest(block: bytes) -> str:
+    return f"sha256:{hashlib.sha256(block).hexdigest()}"
+
+
 def _record(fields: Mapping[str, object], block: bytes) -> bytes:
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    fields = {**fields, "WARC-Block-Digest": _labelled_digest(block), "Content-Length": len(block)}
     head = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
     return b"".join((_VERSION, head.encode(), _BLANK_LINE, block, _BLANK_LINE))
 
@@ -94,9 +98,10 @@ def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             raise LoanloomError(f"a WARC record cannot start with {version[:20]!r}")
         fields = {}
         while line := stream.readline().decode().rstrip("\r\n"):
-            name, _, fields[name] = line.partition(": ")
+            name, _, value = line.partition(": ")
+            fields[name] = value
         block = stream.read(int(fields["Content-Length"]))
-        if stream.read(4) != _BLANK_LINE or fields["WARC-Block-Digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
+        if stream.read(4) != _BLANK_LINE or fields["WARC-Block-Digest"] != _labelled_digest(block):
             raise LoanloomError(f"the WARC record {fields['WARC-Record-ID']} is damaged")
         yield fields, block
 
@@ -105,11 +110,12 @@ def page_records(compressed: BinaryIO) -> Iterator[PageRecord]:
     """The responses and revisits of a file, checked against their digests. A response's payload is measured anew."""
     for fields, block in _records(gzip.GzipFile(fileobj=compressed, mode="rb")):
         kind = fields["WARC-Type"]
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (text and int(text) for text in map(fields.get, ("Page-ID", "Refers-To-Page-ID")))
         http_head, _, payload = block.partition(_BLANK_LINE)
         if kind == RESPONSE:
             digest = hashlib.sha256(payload).hexdigest()
             yield PageRecord(page_id, fields["WARC-Target-URI"], kind, len(payload), digest, None, payload)
         elif kind == REVISIT:
-            size, digest = int(http_head.removeprefix(_HTTP_HEAD)), fields["WARC-Payload-Digest"].removeprefix("sha256:")
+            size = int(http_head.removeprefix(_HTTP_HEAD))
+            digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
             yield PageRecord(page_id, fields["WARC-Target-URI"], kind, size, digest, refers_to, None)

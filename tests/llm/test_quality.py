@@ -60,7 +60,8 @@ def test_no_level_is_taken_that_the_holdout_cannot_certify(spark):
     labels = labels_of(spark, [*((number, row[1]) for number, row in enumerate(rows)), (0, None), (1, 0), (None, 1)])
     chosen = calibrate(measured, labels).select("stratum", "pooled", "n_good", "level")
     # In the noisy stratum, level 15 would reject only 4% of the good documents, but their upper bound is above 5%.
-    assert_rows(chosen, [("clean", False, 300, 15), ("noisy", False, 300, 4), ("rare", True, 100, 7), ("", True, 100, 7)])
+    pooled = [("rare", True, 100, 7), ("", True, 100, 7)]
+    assert_rows(chosen, [("clean", False, 300, 15), ("noisy", False, 300, 4), *pooled])
 
 
 def test_junk_goes_and_prose_stays_without_any_python(spark, as_if_large):
@@ -78,6 +79,7 @@ def test_junk_goes_and_prose_stays_without_any_python(spark, as_if_large):
 def test_without_labels_the_base_rules_decide(spark):
     twice, others = "a b c d e " * 2, [str(number) for number in range(40)]
     texts = [" ".join(others[:9]), " ".join(others[:10]), twice + " ".join(others), twice + " ".join(others[1:])]
-    judged = judge_quality(docs_of(spark, [(number, "en", text) for number, text in enumerate(texts)]), labels_of(spark, []))
+    docs = docs_of(spark, [(number, "en", text) for number, text in enumerate(texts)])
+    judged = judge_quality(docs, labels_of(spark, []))
     assert_rows(judged.select("doc_id", "kept"), [(0, False), (1, True), (2, True), (3, False)])
     assert judge_quality(docs_of(spark, []), labels_of(spark, [(1, 1)])).isEmpty()

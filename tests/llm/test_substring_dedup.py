@@ -38,7 +38,8 @@ def made_up_corpus(chance: random.Random) -> list[Document]:
     source, notice = filler(6000), filler(15)
     quotes = [source[start : start + chance.randrange(5, 120)] for start in chance.choices(range(2000), k=80)]
     texts = [filler(chance.randrange(9)) + quote + filler(chance.randrange(9)) for quote in quotes + [notice] * 250]
-    texts += [source, source[:9000] + "edit" + source[9000:], "ab" * 2000, "ba" * 30, filler(20) * 3, "y" * 49, "z" * 50]
+    texts += [source, source[:9000] + "edit" + source[9000:], "ab" * 2000, "ba" * 30, filler(20) * 3]
+    texts += ["y" * 49, "z" * 50]
     texts += ["".join(chance.choices("aaaaaaaaab", k=300)) for _ in range(5)]
     return numbered(chance, [*ODD_TEXTS, *texts, "y" * 49, "z" * 50, "q" * 30, "q" * 30 + ".", *[texts[0]] * 20])
 

@@ -28,7 +28,8 @@ PAGES += [(5, "c" * 5000, "\r\n\r\nWARC/1.1\r\n\0😀", None), (-(2**63), "d", "
 
 
 def pages_of(spark, pages: list[tuple]):
-    return with_clashing_columns(small_table(spark, [page[:3] for page in pages], "page_id long, url string, html string"))
+    table = small_table(spark, [page[:3] for page in pages], "page_id bigint, url string, html string")
+    return with_clashing_columns(table)
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
@@ -47,10 +48,12 @@ def test_every_page_reads_back_as_a_response_or_a_revisit(spark, archive):
     for page_id, _, html, original in PAGES:
         payload = (html or "").encode()
         described = len(payload), hashlib.sha256(payload).hexdigest(), original
-        expected.append((page_id, "revisit", *described, None) if original else (page_id, "response", *described, payload))
+        kind, stored = ("revisit", None) if original else ("response", payload)
+        expected.append((page_id, kind, *described, stored))
     records = read_warc(spark, str(archive))
     assert_rows(records.drop("url"), expected)
-    assert_rows(records.where("page_id IN (1, 3)").select("url"), [("about:blank",), ("a%20b%0D%0AWARC-Type:%20%C3%BC",)])
+    odd_urls = records.where("page_id IN (1, 3)").select("url")
+    assert_rows(odd_urls, [("about:blank",), ("a%20b%0D%0AWARC-Type:%20%C3%BC",)])
 
 
 def test_the_manifest_lists_sorted_files_of_bounded_size_and_nothing_else_is_left(spark, archive):
