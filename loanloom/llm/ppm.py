@@ -31,6 +31,8 @@ MOST_ORDER = 6
 BOUNDARY = 0xFF
 N_SYMBOLS = 256
 
+_LOG_UNIFORM = -math.log10(N_SYMBOLS)
+
 
 def _grams(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of the lower-cased texts, and their ends, behind the ``order`` bytes before."""
@@ -95,11 +97,12 @@ def _price_by_escaping(symbols: DataFrame, escapes: DataFrame, order: int, rows:
             F.expr("max_by(log_prob, depth) FILTER (WHERE log_prob IS NOT NULL)").alias("log_prob"),
             F.expr("collect_list(struct(depth, log_escape)) FILTER (WHERE log_escape IS NOT NULL)").alias("nodes"),
         )
-        .fillna({"found_at": -1, "log_prob": -math.log10(N_SYMBOLS)})
+        .fillna({"found_at": -1, "log_prob": _LOG_UNIFORM})
     )
     escaped_from = "filter(sort_array(nodes), node -> node.depth > found_at)"
     price = f"aggregate({escaped_from}, log_prob, (total, node) -> total + node.log_escape)"
-    return look_up(rows, settled(walks.select("key", F.expr(price).alias("log_prob")), "escape-prices"), ["key"])
+    prices = settled(walks.select("key", F.expr(price).alias("log_prob")), "escape-prices")
+    return look_up(rows, prices, ["key"], "left").fillna(_LOG_UNIFORM, "log_prob")
 
 
 def train_ppm(docs: DataFrame, order: int = ORDER) -> CountModel:
