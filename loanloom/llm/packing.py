@@ -10,20 +10,18 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
-from loanloom.llm.arrays import bounds_of, owners_of, ranges
-from loanloom.llm.batches import Batches, Columns, binary_column, flat_bytes, map_partitions, map_slices, sliced
+from loanloom.functions.arrays import bound_once
+from loanloom.llm.batches import Batches, Columns, binary_column, map_partitions, sliced
 from loanloom.llm.tables import keyed_texts, settled
 from loanloom.llm.tokenizing import encoder_for
 from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
-from loanloom.schemas import ddl
 
 SEQUENCE_TOKENS = 2048
 # Token ids are kept as little-endian unsigned 32-bit numbers in binary columns.
@@ -59,6 +57,21 @@ def _with_global_offsets(tokenized: DataFrame) -> DataFrame:
     )
 
 
+def _pieces(ids: Column, sequence_tokens: int) -> Column:
+    """A document's pieces, one for each sequence between that of its ``first`` token and that of its last."""
+    first, end = F.col("first"), F.col("first") + F.col("doc_tokens")
+
+    def piece(sequence: Column) -> Column:
+        begin = F.greatest(first, sequence * sequence_tokens)
+        start, length = begin - first, F.least(end, (sequence + 1) * sequence_tokens) - begin
+        own = F.substring(ids, (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
+        fields = {"sequence_id": sequence, "offset": begin % sequence_tokens, "start": start, "length": length}
+        return F.struct(*(value.alias(name) for name, value in fields.items()), own.alias("ids"))
+
+    sequences = F.expr(f"sequence(first DIV {sequence_tokens}, (first + doc_tokens - 1) DIV {sequence_tokens})")
+    return F.transform(sequences, piece)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, sequence_tokens: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -73,21 +86,10 @@ def pack_documents(
     """
     if sequence_tokens < 1:
         raise LoanloomError("a sequence needs at least one token")
-
-    def cut(batch: pa.RecordBatch) -> Columns:
-        firsts, sizes = batch["first"].to_numpy(), batch["doc_tokens"].to_numpy()
-        n_pieces = (firsts + sizes - 1) // sequence_tokens - firsts // sequence_tokens + 1
-        owners, sequences = owners_of(n_pieces), ranges(firsts // sequence_tokens, n_pieces)
-        starts = np.maximum(firsts[owners], sequences * sequence_tokens)
-        lengths = np.minimum((firsts + sizes)[owners], (sequences + 1) * sequence_tokens) - starts
-        ids = binary_column(flat_bytes(batch["ids"])[0], bounds_of(lengths) * ID_TYPE.itemsize)
-        doc_ids = batch["doc_id"].take(owners)
-        return sequences, starts % sequence_tokens, doc_ids, starts - firsts[owners], lengths, sizes[owners], ids
-
     placed = _with_global_offsets(settled(_tokenized(docs, tokenizer_path, end_id), "tokens"))
-    counts = ("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens")
-    schema = ddl({**dict.fromkeys(counts, "bigint"), "ids": "binary"})
-    return map_slices(placed, cut, schema, "ids")
+    pieces = F.inline(bound_once(F.col("ids"), lambda ids: _pieces(ids, sequence_tokens)))
+    cut = placed.select("doc_id", "doc_tokens", pieces)
+    return cut.select("sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
