@@ -7,16 +7,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from loanloom.llm.tables import RESULT
 from loanloom.runtime.scratch import stored
 from loanloom.sources.tables import read_table
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_rows
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 NOTICE = "this notice is long enough to count and stands in many documents"
 
 
-def write_corpus(folder: Path, texts: dict[int, str | None], item: str) -> str:
+def write_corpus(folder: Path, texts: dict[int | None, str | None], item: str) -> str:
     rows = [{"doc_id": doc_id, "text": text, "n_chars": len(text or "")} for doc_id, text in texts.items()]
     pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [item]}), folder / "benchmark.parquet")
@@ -43,5 +44,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_rows(pack(spark, docs, folder).where("start = 0").select("doc_id"), zip(range(80)))
 
 
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
+    chance = random.Random(1)
+    long, short = (" ".join(prose(chance, n_words)) for n_words in (50_000, 20))
+    folder = write_corpus(tmp_path, {1: long, 2: long, None: short}, "an item")
+    once = read_table(spark, folder, "documents")
+    docs = odd = with_clashing_columns(once.union(once)).drop(RESULT)
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == odd.columns
+        docs = stored(stage(spark, docs, folder), name)
+    assert_rows(docs.where("start = 0").select("doc_id"), [(1,), (None,), (None,)])
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, "an item")).isEmpty()

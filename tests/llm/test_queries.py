@@ -5,6 +5,8 @@ import zlib
 import pytest
 
 from loanloom.llm import queries, queries_sql
+from loanloom.llm.__main__ import main
+from loanloom.sinks.versions import read_published
 from loanloom.sources.tables import read_table
 from tests.support import assert_matches_sql, run_sql, tuples
 
@@ -25,6 +27,11 @@ def test_the_report_equals_its_sql(spark, small_dir, query, sql):
     assert_matches_sql(query(spark, small_dir), sql, small_dir)
 
 
+def test_a_report_is_published_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["url_verdicts", "--tables", tiny_dir, "--output", str(tmp_path)])
+    assert_matches_sql(read_published(spark, str(tmp_path)), queries_sql.URL_VERDICTS, tiny_dir)
+
+
 def test_scores_have_the_word_model_of_the_sql_and_ppm_is_about_as_good_on_held_out_texts(spark, small_dir):
     doc_ids = [doc_id for (doc_id,) in tuples(run_sql("SELECT doc_id FROM documents", small_dir))]
     held_out = [doc_id for doc_id in doc_ids if zlib.crc32(str(doc_id).encode()) % 5 == 1]
