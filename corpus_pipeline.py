@@ -4,20 +4,24 @@ Each stage takes the session, the documents that the stage before it kept, and t
 ``labels`` and ``benchmark``. All but the last return the columns of their input. Every stage is written to the
 shared folder and read again, so losing an executor never repeats an earlier stage.
 
-Null texts fail the quality rules, and null ids and other null columns pass through. Rows that are repeated
-whole share their fate. An empty table stays empty. The operators' docstrings give the details.
+Null texts fail the quality rules, and null ids and other null columns pass through. Of a row that is
+repeated under its id, one stays. An empty table stays empty. The operators' docstrings give the details.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm.decontamination import drop_contaminated
 from loanloom.llm.line_dedup import without_common_lines
 from loanloom.llm.near_duplicates import drop_near_duplicates
-from loanloom.llm.packing import pack_documents
+from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.quality import drop_low_quality
 from loanloom.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_documents
 from loanloom.llm.tables import settled
+from loanloom.runtime.session import build_session
+from loanloom.sinks.versions import publish
 from loanloom.sources.tables import read_table
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = settled(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("--output", required=True, help="folder for the sequences")
+    args = parser.parse_args()
+    pieces = run(build_session("corpus pipeline"), args.tables)
+    publish(assemble_sequences(pieces, pad_id=END_OF_DOCUMENT), args.output)
+
+
+if __name__ == "__main__":
+    main()
