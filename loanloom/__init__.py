@@ -1,3 +1,3 @@
 """Loan-risk features, models and feed ingestion on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
