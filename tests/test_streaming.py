@@ -228,6 +228,18 @@ def test_corrections_of_absurd_amounts_give_the_same_means_in_any_batches(spark,
     assert shown == [(1, 0.0, 1000000000000050.0), (2, 0.0, 100.0), (3, 10.0, 0.0)]
 
 
+def test_a_small_batch_touches_only_its_own_keys_in_the_state(spark, inbox, output):
+    lines = [feed_line("application", sk_id_curr=4096 * number) for number in range(500)]
+    job = DashboardCounts(spark, output).catch_up(inbox.deliver(dict(enumerate(lines))))
+    query = job.start(inbox.deliver(dict(enumerate(lines[:2], 500))), batch_seconds=0.1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    *_, last = (progress for progress in query.recentProgress if progress.numInputRows)
+    assert max(operator.numRowsUpdated for operator in last.stateOperators) == 2
+
+
 def test_no_live_table_sends_rows_to_python(spark, inbox, output, capsys):
     jobs = [job(spark, output) for job in (DashboardCounts, PaymentMeans, LiveFeatures)]
     jobs.append(Orphans(spark, output, spark.range(1).toDF("sk_id_curr"), spark.range(1).toDF("sk_id_prev")))
