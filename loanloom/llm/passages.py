@@ -17,7 +17,7 @@ from loanloom.llm.arrays import bounds_of, changes, eight_bytes_at, gram_hashes,
 from loanloom.llm.batches import Columns, binary_column, flat_bytes, list_column, map_slices
 from loanloom.llm.copies import DistinctTexts
 from loanloom.llm.fingerprints import COMMON, FIELDS, FingerprintSearch
-from loanloom.llm.tables import is_small, settled
+from loanloom.llm.tables import settled
 
 MIN_WINDOW_BYTES = 8
 
@@ -100,8 +100,8 @@ def shared_passages(corpus: DistinctTexts, window: int) -> DataFrame:
         schema="doc_id bigint, starts array<bigint>, n_windows array<bigint>, regions array<bigint>",
         slice_bytes=1 << 16,
     )
-    outlines = settled(search.run(corpus.texts, corpus.n_bytes), "passage-outlines")
-    outlined = corpus.texts.join(F.broadcast(outlines) if is_small(outlines) else outlines, "doc_id")
+    # The outlines grow with the corpus, so the texts go to them, once the fingerprints' shuffle has been freed.
+    outlined = corpus.texts.join(settled(search.run(corpus.texts, corpus.n_bytes), "passage-outlines"), "doc_id")
     schema = "doc_id bigint, start bigint, length bigint, region bigint, passage binary"
     passages = map_slices(outlined, partial(_cut, window), schema)
     return settled(passages.withColumn("digest", F.xxhash64("passage")), "passages")
