@@ -23,8 +23,8 @@ COMMON = 64
 # Every record has these fields. ``count`` is 0 until it is known; one that starts as ``COMMON`` always comes back.
 FIELDS = [("hash", "<u8"), ("doc_id", "<i8"), ("count", "u1")]
 
-RECORDS_PER_BUCKET = 600_000
-RECORDS_PER_FLUSH = 1_000_000
+RECORDS_PER_BUCKET = 400_000
+RECORDS_PER_FLUSH = 600_000
 
 _BLOCKS = "bucket int, block binary"
 _SIEVE_SIZE = 1 << 18

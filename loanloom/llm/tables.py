@@ -17,7 +17,11 @@ ROW_KEY = ("doc_id", "text_hash")
 RESULT = "_result_of_row"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held outside the heap by the executor and again by its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
+}
 _PARQUET = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -32,7 +36,7 @@ def settled(rows: DataFrame, purpose: str) -> DataFrame:
     The table outlives any executor, and a job of several steps needs only the disk of its largest one.
     """
     spark = rows.sparkSession
-    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+    with temporary_settings(spark, _FRUGAL):
         return write_table(rows, f"{scratch_folder(spark, purpose)}/rows", _PARQUET)
 
 
