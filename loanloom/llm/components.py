@@ -1,7 +1,8 @@
 """Connected components of a graph that never has to fit one machine.
 
 Large-star and small-star steps (Kiveris et al., 2014) take turns until the edges form stars. After each
-step every task also contracts the edges that it happens to hold, which saves most of the rounds.
+step every task also contracts the edges that it happens to hold, a bounded number at a time. That saves most
+of the rounds, and all that remain once the whole graph has shrunk below that number.
 """
 
 from collections.abc import Iterator
@@ -50,7 +51,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
         if held:
             yield _as_stars(held)
 
-    return settled(map_partitions(edges.distinct(), contract, "high bigint, low bigint"), "edges")
+    return settled(map_partitions(edges, contract, "high bigint, low bigint"), "edges")
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -74,6 +75,8 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two non-null id columns, each ``node`` that can reach a smaller id, with the smallest as ``root``."""
     edges, steps = _contracted(edges.toDF("high", "low")), cycle((_small_star, _large_star))
-    while not _are_stars(edges):
-        edges = _contracted(next(steps)(edges))
-    return edges.toDF("node", "root")
+    while edges.count() >= EDGES_AT_ONCE:
+        if _are_stars(edges):
+            return edges.toDF("node", "root")
+        edges = _contracted(next(steps)(edges).distinct())
+    return _contracted(edges.coalesce(1)).toDF("node", "root")
