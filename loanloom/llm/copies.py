@@ -12,9 +12,9 @@ from loanloom.llm.tables import is_small, keyed_texts, look_up, settled
 class DistinctTexts:
     """The different texts of a corpus.
 
-    ``documents`` has one row per id: ``doc_id``, ``text_hash``, ``n_bytes``, the smallest id with the same text
-    (``first_id``) and the number of ids that have it (``n_copies``). ``texts`` has ``doc_id`` and ``text`` of those
-    smallest ids, and ``n_bytes`` is their size in all.
+    ``documents`` has one row per id: ``doc_id``, its ``n_rows``, ``text_hash``, ``n_bytes``, the smallest id with the
+    same text (``first_id``) and the number of ids that have it (``n_copies``). ``texts`` has ``doc_id`` and ``text`` of
+    those smallest ids, and ``n_bytes`` is their size in all.
 
     Rows without an id are left out. Of different texts under one id, that with the greatest hash counts.
     A row that is repeated whole is repeated in ``texts`` too.
@@ -45,4 +45,4 @@ class DistinctTexts:
         exceptions = F.broadcast(exceptions) if is_small(exceptions) else exceptions
         texts = rows.join(exceptions, F.expr("doc_id = id AND NOT text_hash <=> wanted"), "left_anti")
         n_bytes = documents.where(is_first).agg(F.sum("n_bytes")).first()[0] or 0
-        return cls(documents.drop("n_rows"), texts.select("doc_id", "text"), n_bytes)
+        return cls(documents, texts.select("doc_id", "text"), n_bytes)

@@ -5,9 +5,9 @@ A region is a group of sets to be joined with each other (side 0), or two groups
 cell if it lies in that cell's window: at most twice the radius farther from its pivot than from the nearest.
 Such sets are replicated into a new region for each pair of cells, so every linked pair meets exactly once.
 
-One more cell, the core, takes the sets within half the radius of the pivots' majority set. They all link
-with each other, so a mass of near copies is settled by counting. Regions that are small, or that have
-stopped shrinking, are compared in tiles of bounded size, which return spanning trees and never pairs.
+One more cell, the core, takes the sets around the pivots' majority set that the triangle inequality proves
+to be connected, so a mass of near copies is settled without comparing its members. Regions that are small, or
+that have stopped shrinking, are compared in tiles of bounded size, which return spanning trees and never pairs.
 """
 
 from collections.abc import Iterator
@@ -65,34 +65,43 @@ def _meeting(own: Column, other: Column) -> Column:
     return F.struct(F.concat_ws("/", "region", pair).alias("region"), side.alias("side"))
 
 
-def _subregions(to_majority: Column, to_pivots: Column, radius: float) -> Column:
-    """Where a set meets its own cell and each cell in whose window it lies."""
-    nearest = F.array_min(to_pivots)
-    home = F.when(to_majority <= radius / 2 - _TOLERANCE, _CORE).otherwise(nearest["cell"])
-    windows = F.filter(to_pivots, lambda to: to["distance"] <= nearest["distance"] + 2 * radius + _TOLERANCE)["cell"]
-    cells = F.when(to_majority <= 1.5 * radius + _TOLERANCE, F.array_append(windows, _CORE)).otherwise(windows)
-    return F.transform(cells, lambda cell: _meeting(home, cell))
-
-
-def _split(members: DataFrame, radius: float) -> DataFrame:
-    """The members of the regions one level down. Sets are stored once and replicated as they are read."""
+def _measured(members: DataFrame) -> DataFrame:
+    """The members with their distance ``to_majority`` and, in ``to_pivots``, to the pivot of each cell."""
 
-    def measured(cell: int) -> Column:
+    def to_pivot(cell: int) -> Column:
         pivot, tie_break = F.col(f"pivot_{cell}"), F.xxhash64("region", "doc_id", F.lit(cell))
-        to_pivot = F.struct(_distance(pivot).alias("distance"), tie_break.alias("draw"), F.lit(cell).alias("cell"))
-        return F.when(pivot.isNotNull(), to_pivot)
+        entry = F.struct(_distance(pivot).alias("distance"), tie_break.alias("draw"), F.lit(cell).alias("cell"))
+        return F.when(pivot.isNotNull(), entry)
 
-    distances = F.struct(
-        _distance(F.col("majority")).alias("majority"),
-        F.array_compact(F.array(*map(measured, range(N_PIVOTS)))).alias("pivots"),
-    )
-    placed = look_up(members, settled(_pivots(members), "pivots"), ["region"]).select(
-        *_SET,
-        "region_weight",
+    return look_up(members, settled(_pivots(members), "pivots"), ["region"]).select(
+        *members.columns,
         (F.size("shared") + _SET_WEIGHT).alias("weight"),
-        bound_once(distances, lambda to: _subregions(to["majority"], to["pivots"], radius)).alias("subregions"),
+        _distance(F.col("majority")).alias("to_majority"),
+        F.array_compact(F.array(*map(to_pivot, range(N_PIVOTS)))).alias("to_pivots"),
     )
-    return settled(placed, "placed-sets").select("*", F.inline("subregions")).drop("subregions")
+
+
+def _with_core_radius(measured: DataFrame, radius: float, count_links: bool) -> DataFrame:
+    """For counting, all sets of the core must link with each other. Otherwise a link to the innermost will do."""
+    if count_links:
+        return measured.withColumn("core_radius", F.lit(radius / 2))
+    cores = measured.groupBy("region").agg((radius - F.min("to_majority")).alias("core_radius"))
+    return look_up(measured, settled(cores, "cores"), ["region"])
+
+
+def _subregions(radius: float) -> Column:
+    """Where a set meets its own cell and each cell in whose window it lies."""
+    beyond_core, nearest = F.col("to_majority") - F.col("core_radius"), F.array_min("to_pivots")
+    home = F.when(beyond_core <= -_TOLERANCE, _CORE).otherwise(nearest["cell"])
+    windows = F.filter("to_pivots", lambda to: to["distance"] <= nearest["distance"] + 2 * radius + _TOLERANCE)["cell"]
+    cells = F.when(beyond_core <= radius + _TOLERANCE, F.array_append(windows, _CORE)).otherwise(windows)
+    return F.transform(cells, lambda cell: _meeting(home, cell))
+
+
+def _split(members: DataFrame, radius: float, count_links: bool) -> DataFrame:
+    """The members of the regions one level down. Sets are stored once and replicated as they are read."""
+    placed = _with_core_radius(settled(_measured(members), "measured-sets"), radius, count_links)
+    return placed.select(*_SET, "region_weight", "weight", F.inline(_subregions(radius)))
 
 
 def _plans(members: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def _plans(members: DataFrame) -> DataFrame:
 
 
 def _counted(members: DataFrame) -> DataFrame:
-    """The links of regions in which every pair is known to link."""
+    """The links within a core, none of which has to be looked at."""
     n_links = "CASE side WHEN 0 THEN left_copies - n_copies WHEN 1 THEN right_copies ELSE left_copies END"
     return members.selectExpr("doc_id", "first_id AS linked_to", f"{n_links} AS n_links")
 
@@ -161,21 +170,23 @@ def _compared(members: DataFrame, percent: int) -> DataFrame:
     return map_groups(tiled, "region", partial(_compare_tiles, percent), _LINKS, "side")
 
 
-def link_sets(sets: DataFrame, percent: int) -> DataFrame:
+def link_sets(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Join the sets of each ``island`` with each other where their similarity is at least ``percent``.
 
     A set has a ``doc_id``, stands for ``n_copies`` documents, and has ``n_shingles`` elements, of which ``shared``
-    must list all that any other set has. The result has several rows per linked ``doc_id``. Their ``n_links`` add
-    up to the number of documents that it links with, and their ``linked_to`` connect just what the links connect.
+    must list all that any other set has. The result has several rows per linked ``doc_id``, whose ``linked_to``
+    connect just what the links connect. With ``count_links``, their ``n_links`` add up to the number of documents
+    that it links with.
     """
     members = sets.selectExpr(*_SET, "string(island) AS region", "0 AS side", "bigint(NULL) AS region_weight")
     members, levels = settled(members, "island-sets"), []
     while True:
-        members = _split(members, radius=1 - percent / 100)
+        members = _split(members, 1 - percent / 100, count_links)
         plans = _plans(members)
         levels.append(look_up(members, plans, ["region"]))
         if plans.where("plan = 'split'").count() == 0:
             break
         members = levels[-1].where("plan = 'split'").selectExpr(*_SET, "region", "side", "own_weight AS region_weight")
     planned = reduce(DataFrame.unionByName, levels)
-    return _counted(planned.where("plan = 'count'")).unionAll(_compared(planned.where("plan = 'compare'"), percent))
+    links = _counted(planned.where("plan = 'count'")).unionAll(_compared(planned.where("plan = 'compare'"), percent))
+    return links if count_links else links.drop("n_links")

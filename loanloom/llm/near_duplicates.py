@@ -8,22 +8,34 @@ from loanloom.llm.components import connected_components
 from loanloom.llm.copies import DistinctTexts
 from loanloom.llm.metric_join import link_sets
 from loanloom.llm.shingles import islands, shingle_sets
-from loanloom.llm.tables import ROW_KEY, look_up, settled, without_rows
+from loanloom.llm.tables import RESULT, ROW_KEY, join_results, look_up, settled, without_rows
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 
 
+def _by_text(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """For each distinct text's ``first_id``, its ``n_shingles``, the ``root`` that it links to, and any ``n_links``."""
+    roots = connected_components(links.select("doc_id", "linked_to")).toDF("doc_id", "root")
+    by_text = sets.select("doc_id", "n_shingles").join(roots, "doc_id", "left")
+    if "n_links" in links.columns:
+        by_text = by_text.join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
+    return by_text.withColumnRenamed("doc_id", "first_id")
+
+
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, count_links: bool = False
 ) -> DataFrame:
-    """For each document, ``doc_id``, ``text_hash``, ``n_shingles``, ``n_links`` and ``component_id``.
+    """For each document, ``doc_id``, ``text_hash``, its ``n_rows`` in ``docs``, ``n_shingles`` and ``component_id``.
 
     A document's set is its distinct runs of ``shingle_words`` words, or all its words as one shingle if it has
     fewer. Words are separated by ASCII whitespace, with A to Z in lower case. Two documents link if they have
     at least ``percent`` of the union of their sets in common, and the component is the smallest id that links
     lead to. No link is missed; shingles are told apart by 63-bit hashes.
 
+    ``count_links`` adds ``n_links``, the number of documents that each one links with. In a large group of loose
+    copies that takes a comparison for every pair, which the components alone do not need.
+
     A null text, or one without words, links with nothing. Rows without an id are left out. Rows with one id
     are one document, and if their texts differ, that with the greatest hash counts. Other columns are ignored.
     """
@@ -32,23 +44,20 @@ def group_near_duplicates(
     corpus = DistinctTexts.of(docs)
     sets = shingle_sets(corpus, shingle_words, percent)
     candidates = islands(sets).join(corpus.documents.select("doc_id", "n_copies"), "doc_id")
-    links = settled(link_sets(sets.where("n_rarest > 0").join(candidates, "doc_id"), percent), "links")
-    by_text = (
-        sets.select("doc_id", "n_shingles")
-        .join(links.groupBy("doc_id").agg(F.sum("n_links").alias("n_other_texts")), "doc_id", "left")
-        .join(connected_components(links.select("doc_id", "linked_to")).toDF("doc_id", "root"), "doc_id", "left")
-        .withColumnRenamed("doc_id", "first_id")
-    )
-    return look_up(corpus.documents, settled(by_text, "text-groups"), ["first_id"]).selectExpr(
-        *ROW_KEY,
-        "n_shingles",
-        "if(n_shingles > 0, coalesce(n_other_texts, 0) + n_copies - 1, 0) AS n_links",
-        "if(n_shingles > 0, coalesce(root, first_id), doc_id) AS component_id",
-    )
+    links = settled(link_sets(sets.where("n_rarest > 0").join(candidates, "doc_id"), percent, count_links), "links")
+    columns = [*ROW_KEY, "n_rows", "n_shingles", "if(n_shingles > 0, coalesce(root, first_id), doc_id) AS component_id"]
+    if count_links:
+        columns.append("if(n_shingles > 0, coalesce(n_links, 0) + n_copies - 1, 0) AS n_links")
+    return look_up(corpus.documents, settled(_by_text(sets, links), "text-groups"), ["first_id"]).selectExpr(*columns)
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, without all but the smallest id of each group. Rows left out of the join stay."""
-    return without_rows(docs, group_near_duplicates(docs, shingle_words, percent).where("component_id != doc_id"))
+    """Of each group, one unchanged row with the smallest id. Rows that take no part in the grouping stay too."""
+    groups = group_near_duplicates(docs, shingle_words, percent)
+    kept = without_rows(docs, groups.where("component_id != doc_id OR n_rows > 1"))
+    repeated = groups.where("component_id = doc_id AND n_rows > 1").select(*ROW_KEY)
+    if repeated.count() == 0:
+        return kept
+    return kept.unionAll(join_results(docs, repeated, "inner").dropDuplicates([RESULT]).drop(RESULT))

@@ -112,8 +112,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its group of near duplicates and the number of documents that are 75% similar to it."""
-    return group_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")
+    """For each document, the smallest id that a chain of documents which are 75% similar leads to."""
+    return group_near_duplicates(read_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,33 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWER_WORDS = f"regexp_extract_all({_LOWER.format(_TEXT)}, {_WORD})"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER.format(_TEXT)}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
+
+def _windows(table: str, key: str, n_words: int) -> str:
+    """For each of the ``words`` in ``table``, its place (``start``) and the ``phrase`` of up to so many from there."""
+    return f"""(
+        SELECT {key}, n_words, start,
+               list(word) OVER (PARTITION BY {key} ORDER BY start ROWS BETWEEN CURRENT ROW AND {n_words - 1} FOLLOWING)
+                   AS phrase
+        FROM (
+            SELECT {key}, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start
+            FROM {table}
+        )
+    )"""
+
+
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS n FROM benchmark),
+items AS (SELECT row_number() OVER () AS row, item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
 item_windows AS (
-    SELECT item, n, unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM items WHERE n > 0
+    SELECT item, len(phrase) AS n, phrase FROM {_windows("items", "row, item", 10)} WHERE n = least(n_words, 10)
 ),
 doc_windows AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT n FROM item_windows)
+    SELECT doc_id, start, n, phrase[1:n] AS phrase
+    FROM {_windows("docs", "doc_id", 10)}, (SELECT DISTINCT n FROM item_windows)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM doc_windows JOIN item_windows USING (n, phrase))
+    FROM (SELECT doc_id, item, unnest(range(start, start + n)) AS place FROM doc_windows NATURAL JOIN item_windows)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
@@ -74,12 +86,10 @@ GROUP BY doc_id
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
-sets AS MATERIALIZED (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]
-    ) AS shingles FROM docs
+members AS MATERIALIZED (
+    SELECT doc_id, phrase AS shingle, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM {_windows("docs", "doc_id", 5)} WHERE len(phrase) = least(n_words, 5) GROUP BY doc_id, phrase
 ),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS partner FROM members one JOIN members other USING (shingle)
     WHERE one.doc_id != other.doc_id
@@ -87,13 +97,12 @@ links AS MATERIALIZED (
     HAVING 100 * count(*) >= 75 * (one.size + other.size - count(*))
 ),
 reached (doc_id, partner) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM docs
     UNION SELECT reached.doc_id, links.partner FROM reached JOIN links ON reached.partner = links.doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(partner) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-FROM sets
+SELECT doc_id, (SELECT count(*) FROM members WHERE members.doc_id = reached.doc_id) AS n_shingles,
+       min(partner) AS component_id
+FROM reached GROUP BY doc_id
 """
 
 ARCHIVED_PAGES = """
@@ -108,9 +117,13 @@ FROM payloads
 
 REPEATED_SUBSTRING_REMOVAL = f"""
 WITH docs AS (SELECT doc_id, encode({_TEXT}) AS bytes, strlen({_TEXT}) AS n_bytes FROM documents),
+blocks AS (
+    SELECT doc_id, skipped, bytes[skipped + 1:skipped + 177] AS block
+    FROM (SELECT doc_id, bytes, unnest(range(0, n_bytes - 49, 128)) AS skipped FROM docs)
+),
 windows AS (
-    SELECT doc_id, start, min(doc_id) OVER (PARTITION BY bytes[start:start + 49]) AS earliest
-    FROM (SELECT doc_id, bytes, unnest(range(1, n_bytes - 48)) AS start FROM docs)
+    SELECT doc_id, skipped + place AS start, min(doc_id) OVER (PARTITION BY block[place:place + 49]) AS earliest
+    FROM (SELECT *, unnest(range(1, octet_length(block) - 48)) AS place FROM blocks)
 ),
 repeats AS (
     SELECT doc_id, start, lag(start + 50) OVER (PARTITION BY doc_id ORDER BY start) AS reach
@@ -137,12 +150,7 @@ WITH docs AS (
            [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ),
-windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS phrase
-    FROM docs
-),
-repeated AS (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeated AS (FROM {_windows("docs", "doc_id", 5)} QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
     GROUP BY doc_id

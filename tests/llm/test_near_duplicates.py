@@ -48,8 +48,9 @@ def test_groups_and_link_counts_are_those_of_all_pairs(spark, as_if_large, monke
     sets = {doc_id: set(windows_of(own, min(5, len(own)))) if own else set() for doc_id, own in words.items()}
     links = all_links(sets, 75)
     n_links, roots = Counter(end for link in links for end in link), roots_of(list(sets), links)
-    found = group_near_duplicates(documents(spark, [*rows, *rows[-9:] * 2, (None, rows[-1][1])])).drop("text_hash")
-    assert_rows(found, [(doc_id, len(own), n_links[doc_id], roots[doc_id]) for doc_id, own in sets.items()])
+    docs = documents(spark, [*rows, *rows[-9:] * 2, (None, rows[-1][1])])
+    found = group_near_duplicates(docs, count_links=True).drop("text_hash", "n_rows")
+    assert_rows(found, [(doc_id, len(own), roots[doc_id], n_links[doc_id]) for doc_id, own in sets.items()])
 
 
 @pytest.mark.parametrize("percent", [75, 90])
@@ -61,7 +62,7 @@ def test_recursive_regions_meet_every_linked_pair_exactly_once(spark, monkeypatc
     rows = [(number, len(own), 1 + number % 3, sorted(own), 0) for number, own in sets.items()]
     table = small_table(spark, rows, "doc_id long, n_shingles long, n_copies long, shared array<long>, island long")
 
-    found, links = tuples(metric_join.link_sets(table, percent)), all_links(sets, percent)
+    found, links = tuples(metric_join.link_sets(table, percent, count_links=True)), all_links(sets, percent)
     counted, expected = Counter(), Counter()
     for doc_id, _, n_links in found:
         counted[doc_id] += n_links
@@ -71,13 +72,23 @@ def test_recursive_regions_meet_every_linked_pair_exactly_once(spark, monkeypatc
     assert roots_of(list(sets), [row[:2] for row in found]) == roots_of(list(sets), links)
 
 
-def test_a_mass_of_near_copies_is_settled_by_counting(spark, monkeypatch):
+def copies_of_one_set(spark, n_shingles: str):
+    """Sets that have 100 elements in common and the rest of their ``n_shingles`` to themselves."""
+    columns = "id AS doc_id", "1L AS n_copies", "sequence(1L, 100L) AS shared", "0 AS island"
+    return spark.range(3000).selectExpr(*columns, f"bigint({n_shingles}) AS n_shingles")
+
+
+def test_a_mass_of_close_copies_is_counted_without_being_compared(spark, monkeypatch):
     monkeypatch.setattr(metric_join, "BLOCK_WEIGHT", 6000)
-    columns = "id AS doc_id", "105L AS n_shingles", "1L AS n_copies", "sequence(1L, 100L) AS shared", "0 AS island"
-    links = metric_join.link_sets(spark.range(3000).selectExpr(*columns), 75)
+    links = metric_join.link_sets(copies_of_one_set(spark, "105"), 75, count_links=True)
     assert_rows(links, [(doc_id, 0, 2999) for doc_id in range(3000)])
 
 
+def test_loose_copies_that_link_only_to_their_original_are_joined_in_one_step(spark):
+    sets = copies_of_one_set(spark, "CASE id WHEN 7 THEN 100 WHEN 0 THEN 134 ELSE 133 END")
+    assert_rows(metric_join.link_sets(sets, 75, count_links=False), [(doc_id, 1) for doc_id in range(1, 3000)])
+
+
 def test_a_fingerprint_of_a_third_of_all_records_fills_no_bucket():
     records = np.zeros(30_000, fingerprints.FIELDS)
     records["doc_id"] = np.arange(len(records))
@@ -95,9 +106,9 @@ def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, as_if_larg
     assert_rows(found, [(node, root) for node, root in roots_of(nodes, edges).items() if node != root])
 
 
-def test_the_smallest_id_stays_and_so_do_rows_that_take_no_part(spark):
+def test_the_smallest_id_stays_once_and_so_do_rows_that_take_no_part(spark):
     rows = [(1, "first"), (2, "second"), (3, "first"), (3, "second"), (4, "FIRST"), (4, "FIRST"), (None, "first")]
-    kept = drop_near_duplicates(documents(spark, rows))
+    kept = drop_near_duplicates(documents(spark, [*rows, rows[0]]))
     assert_rows(kept.select("doc_id", "region"), [(1, "clash"), (2, "clash"), (3, "clash"), (None, "clash")])
 
 
