@@ -20,7 +20,7 @@ EDGES_AT_ONCE = 1_000_000
 
 
 def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For nodes 0 to ``n_nodes`` - 1 and the edges between ``left`` and ``right``, each node's smallest reachable node."""
+    """The smallest node that each of ``n_nodes`` reaches over the edges between ``left`` and ``right``."""
     roots = np.arange(n_nodes)
     while len(left):
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
@@ -69,11 +69,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("open")).where("open").count() == 0
+    leaf_with_more_edges = F.bool_or("is_leaf") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(leaf_with_more_edges.alias("unfinished")).where("unfinished").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two non-null id columns, each ``node`` that can reach a smaller id, with the smallest as ``root``."""
+    """For edges between two non-null ids, each ``node`` that reaches a smaller id, with the smallest as ``root``."""
     edges, steps = _contracted(edges.toDF("high", "low")), cycle((_small_star, _large_star))
     while edges.count() >= EDGES_AT_ONCE:
         if _are_stars(edges):

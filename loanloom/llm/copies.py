@@ -27,10 +27,10 @@ class DistinctTexts:
     @classmethod
     def of(cls, docs: DataFrame) -> "DistinctTexts":
         rows = keyed_texts(docs).where("doc_id IS NOT NULL")
-        summary = F.struct("text_hash", F.octet_length("text").alias("n_bytes"), F.xxhash64(F.lit(1), "text").alias("check"))
-        by_id = rows.select("doc_id", summary.alias("text")).groupBy("doc_id")
-        chosen = by_id.agg(F.max("text").alias("text"), F.count("*").alias("n_rows")).select("doc_id", "text.*", "n_rows")
-        chosen = settled(chosen, "text-hashes")
+        summary = "struct(text_hash, octet_length(text) AS n_bytes, xxhash64(1, text) AS check) AS text"
+        by_id = rows.selectExpr("doc_id", summary).groupBy("doc_id")
+        chosen = by_id.agg(F.max("text").alias("text"), F.count("*").alias("n_rows"))
+        chosen = settled(chosen.select("doc_id", "text.*", "n_rows"), "text-hashes")
         same_text = ["text_hash", "check", "n_bytes"]
         copied = chosen.groupBy(*same_text).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"))
         documents = look_up(chosen, settled(copied.where("n_copies > 1"), "copied-texts"), same_text, "left")

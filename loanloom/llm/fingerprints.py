@@ -47,7 +47,7 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
 
 
 def _blocks(records: np.ndarray, buckets: np.ndarray) -> Columns:
-    """One block per bucket, holding the records byte plane by byte plane: shuffle compression then drops most of ids."""
+    """One block per bucket. It holds the records byte plane by byte plane, so that ids compress to almost nothing."""
     order = stable_order(buckets)
     planes = records.take(order).view(np.uint8).reshape(len(records), -1).T
     buckets = buckets.take(order)

@@ -53,7 +53,7 @@ def _pivots(members: DataFrame) -> DataFrame:
     half = F.shiftright(sum(F.col(name).isNotNull().cast("int") for name in names), 1)
     majority = bound_once(
         F.sort_array(F.flatten(present)),
-        lambda pooled: F.array_distinct(F.filter(pooled, lambda shingle, place: shingle == F.get(pooled, place + half))),
+        lambda pooled: F.array_distinct(F.filter(pooled, lambda shingle, at: shingle == F.get(pooled, at + half))),
     )
     return members.groupBy("region").agg(*drawn).withColumn("majority", majority)
 

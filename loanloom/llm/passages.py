@@ -27,7 +27,7 @@ _STRETCH_WINDOWS = 1024
 
 
 def _gram_bytes(window: int) -> int:
-    """A little over half a window, in whole blocks: long enough to be rare, short enough to be shared by many windows."""
+    """A little over half a window, in whole blocks: long enough to be rare, short enough to serve many windows."""
     return 8 * max(round(0.6 * window / 8), 1)
 
 

@@ -42,7 +42,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 
 URL_VERDICTS = rf"""
 WITH rules (verdict, host, path) AS (
-    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+    VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'),
+           ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
 ),
 urls AS (
     SELECT page_id, {_LOWER.format("regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)")} AS host,
@@ -107,7 +108,8 @@ FROM reached GROUP BY doc_id
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
-    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original FROM pages
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original
+    FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
        if(payload_bytes >= 100 AND page_id > original, 'revisit', 'response') AS record_type,
@@ -152,7 +154,8 @@ WITH docs AS (
 ),
 repeated AS (FROM {_windows("docs", "doc_id", 5)} QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM repeated)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(body) - length(regexp_replace(body, {_WORD}, '', 'g')) AS word_chars,
