@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
