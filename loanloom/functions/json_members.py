@@ -11,8 +11,9 @@ from loanloom.functions.arrays import bound_once
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT_CONTAINER = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++)*+[\]}}]'
-# Text up to the next bracket or comma that is neither in a string nor in a container without further nesting.
-_PIECE = rf'\G(?:{_STRING}|[^"\[\]{{}},]++|{_FLAT_CONTAINER})*+[\[\]{{}},]'
+# From behind the opening brace on, text up to the next bracket or comma that is neither in a string nor in a
+# container without further nesting.
+_PIECE = rf'(?:^\s*+\{{(?!\s*+\}})|\G(?!^))((?:{_STRING}|[^"\[\]{{}},]++|{_FLAT_CONTAINER})*+[\[\]{{}},])'
 _BLANKS = " \t\r\n"
 
 
@@ -62,16 +63,19 @@ def _last_of_each_name(found: Column) -> Column:
     return bound_once(found["name"], without_repeats)
 
 
+def _all_members(json_object: Column) -> Column:
+    return F.transform(bound_once(F.regexp_extract_all(json_object, F.lit(_PIECE)), _member_texts), _member)
+
+
 def members(json_object: Column) -> Column:
     """A list of each member's unescaped ``name`` and its value's ``json`` text. Of a repeated name, the last counts."""
-    inside = F.substr(json_object, F.instr(json_object, "{") + 1)
-    texts = bound_once(F.regexp_extract_all(inside, F.lit(_PIECE), 0), _member_texts)
-    return bound_once(F.transform(F.filter(texts, lambda text: text.contains('"')), _member), _last_of_each_name)
+    return bound_once(_all_members(json_object), _last_of_each_name)
 
 
 def member(json_object: Column, name: str) -> Column:
-    """The JSON text of one member's value; null if the object has no such member."""
-    return F.get(F.filter(members(json_object), lambda found: found["name"] == name), 0)["json"]
+    """The JSON text of the last value of one name; null if the object has no such member."""
+    named = F.filter(_all_members(json_object), lambda found: found["name"] == name)
+    return F.try_element_at(named, F.lit(-1))["json"]
 
 
 def json_type(json: Column) -> Column:

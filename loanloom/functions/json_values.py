@@ -31,7 +31,7 @@ PARSE_TYPES = {"int": "bigint", "bigint": "bigint", "double": "double", "string"
 
 
 def _tamed(text: Column) -> Column:
-    """``text``, valid if it was, with an empty name for members that no column reads and that could stop the parser."""
+    """``text``, valid if it was, with empty names for members that no column reads and that may stop the parser."""
     return F.when(F.octet_length(text) > _HARMLESS_BYTES, F.regexp_replace(text, _NEXT_STRING, '$1$2"')).otherwise(text)
 
 

@@ -63,5 +63,6 @@ def population_stability(training: DataFrame, new: DataFrame) -> DataFrame:
     terms = bins.join(F.broadcast(totals), "column_name").select(
         "column_name", F.lit(1).alias("n_bins"), ((old_share - new_share) * F.log(old_share / new_share)).alias("psi")
     )
-    nothing = small_table(training.sparkSession, [(name, 0, 0.0) for name in columns], "name string, n int, psi double")
+    no_bins = [(name, 0, 0.0) for name in columns]
+    nothing = small_table(training.sparkSession, no_bins, "column_name string, n_bins int, psi double")
     return terms.union(nothing).groupBy("column_name").agg(F.sum("n_bins").alias("n_bins"), F.sum("psi").alias("psi"))

@@ -22,7 +22,6 @@ _BAND_BITS = 44
 _SPECIAL_BANDS = {"-Infinity": 100, "Infinity": 101, "NaN": 102}
 # A value's bits are summed in four parts of this size, which leaves room for 2**38 values in a group.
 _LIMB_BITS = 25
-_N_LIMBS = 4
 # Times 2**_SHIFT, the whole part of a value of band 0 fills two limbs, and its fraction fits the other two.
 _SHIFT = 15
 
@@ -53,7 +52,7 @@ class ExactMeans:
     measures: Sequence[str]
 
     def sums(self, weighted: DataFrame) -> DataFrame:
-        """Exact sums by group and ``band`` of a table or stream of rows whose ``weight`` is 1 (comes) or -1 (goes)."""
+        """Exact sums by group and ``band`` of a table or stream whose ``weight`` is 1 (comes) or -1 (goes)."""
         keys = (self.group, BAND, WEIGHT, self.counted)
         bands = {f"{name}_band": F.expr(_band_of(f"double({name})")) for name in self.measures}
         all_usual = " AND ".join(f"{band} = 0" for band in bands)

@@ -33,7 +33,7 @@ class WantedIds:
         return cls(ids, len(listed), listed) if len(listed) <= MOST_LISTED_IDS else cls(ids, ids.count(), None)
 
     def rows_in(self, table: DataFrame, n_buckets: int | None = None) -> DataFrame:
-        """The rows of ``table`` with a wanted id. Only a table without buckets is ever shuffled, for very many ids."""
+        """The rows of ``table`` with a wanted id. Only a table without buckets is ever shuffled."""
         (column,) = self.ids.columns
         if self.listed is not None:
             lists = (", ".join(f"{value}L" for value in values) for values in batched(self.listed, _IDS_PER_LIST))

@@ -124,6 +124,20 @@ def extra_fields() -> Column:
     return F.when(F.expr(by_collection(n_other_names)) > 2, F.map_from_entries(F.filter(data_members(), is_extra)))
 
 
+@cache
+def _parse_step(columns: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    """The column ``parsed`` and those that are read from it. A stream asks for the same ones in every batch."""
+    text, parsed = F.col("line_text"), F.col("parsed")
+    envelope = parsed_object(parsed)
+    return computed_once(parse_object(text, _envelope(columns))).alias("parsed"), {
+        "is_object": is_one_object(text, parsed),
+        "type": envelope["type"],
+        "data": envelope["data"],
+        "numbers": _keys_read_again(parsed, "double"),
+        "digits": _keys_read_again(parsed, "string"),
+    }
+
+
 def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     """Parse each line once and add its verdict. Works on streams too.
 
@@ -133,18 +147,15 @@ def parse_lines(lines: DataFrame, columns: Iterable[str] = ()) -> DataFrame:
     Args:
         columns: what to keep in ``data`` besides the keys. The parser skips all other fields.
     """
-    text = F.col("line_text")
     known = ", ".join(literal(record.collection) for record in RECORD_TYPES)
     key = by_collection({record: _key_text(record) for record in RECORD_TYPES}, "type")
     collection = f"if({DOC_ID} IS NULL, NULL, type)"
     reason = f"""CASE WHEN {DOC_ID} IS NOT NULL THEN NULL WHEN NOT is_object THEN 'malformed'
         WHEN type IN ({known}) THEN 'missing_key' ELSE 'unknown_type' END"""
-    parsed = F.col("parsed")
-    envelope = parsed_object(parsed)
+    parsed, parts = _parse_step(tuple(columns))
     return (
-        lines.select("*", computed_once(parse_object(text, _envelope(columns))).alias("parsed"))
-        .withColumns({"is_object": is_one_object(text, parsed), "type": envelope["type"], "data": envelope["data"]})
-        .withColumns({"numbers": _keys_read_again(parsed, "double"), "digits": _keys_read_again(parsed, "string")})
+        lines.select("*", parsed)
+        .withColumns(parts)
         .select("*", computed_once(F.expr(f"if(is_object, {key}, NULL)")).alias(DOC_ID))
         .selectExpr(*lines.columns, "data", f"{collection} AS {COLLECTION}", DOC_ID, f"{reason} AS reason")
     )
