@@ -2,7 +2,8 @@
 
 A model turns a text into events, such as words or bytes in their context, each named by a 64-bit key, and
 prices every event. The prices of a bounded number of the most frequent events are broadcast and settle
-nearly all occurrences where the texts lie. The rest are joined with the whole model, so nothing is pruned.
+nearly all occurrences where the texts lie. The rest are counted per text and joined with the whole model,
+so nothing is pruned.
 """
 
 from collections.abc import Callable, Iterator
@@ -15,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.arrays import changes, segment_sums
+from loanloom.llm.arrays import changes, owners_of, runs, segment_sums
 from loanloom.llm.batches import Batches, Columns, list_column, map_partitions, map_slices, sliced
 from loanloom.llm.tables import ROW_KEY, keyed_texts, settled
+from loanloom.operators.skew import SkewedRows
 
 # From texts to the keys of their events end to end, and each text's bounds in them.
 Events = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -25,6 +27,7 @@ Events = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # A key and its price take 16 bytes.
 MOST_BROADCAST_EVENTS = 1_000_000
 _MOST_COUNTS_HELD = 1_500_000
+_TALLY = "array<struct<key: bigint, times: bigint>>"
 
 
 def _summed(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,6 +54,15 @@ def count_events(docs: DataFrame, events: Events) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _tally_by_text(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text, a list of every different ``key`` that it has, with the ``times`` that it has it."""
+    owners = owners_of(np.diff(bounds))
+    keys = keys[np.lexsort((keys, owners))]
+    firsts, times = runs(changes(owners, keys))
+    entries = pa.StructArray.from_arrays([keys[firsts], times], ["key", "times"])
+    return list_column(entries, np.diff(np.searchsorted(firsts, bounds)))
+
+
 def _most_frequent(known: DataFrame) -> pd.Series:
     """Prices by key of at most ``MOST_BROADCAST_EVENTS`` events, chosen from a histogram of counts without a sort."""
     band = F.floor(8 * F.log2("count"))
@@ -86,9 +98,9 @@ class CountModel:
             rare = np.flatnonzero(places < 0)
             rare_bounds = np.searchsorted(rare, bounds)
             sums = segment_sums(frequent.value.to_numpy().take(places[places >= 0]), bounds - rare_bounds)
-            return *batch.select(ROW_KEY).columns, np.diff(bounds), sums, list_column(keys[rare], np.diff(rare_bounds))
+            return *batch.select(ROW_KEY).columns, np.diff(bounds), sums, _tally_by_text(keys[rare], rare_bounds)
 
-        schema = "doc_id bigint, text_hash bigint, n_events bigint, frequent_sum double, rare array<bigint>"
+        schema = f"doc_id bigint, text_hash bigint, n_events bigint, frequent_sum double, rare {_TALLY}"
         return map_slices(keyed_texts(docs), price, schema).withColumn("row", F.monotonically_increasing_id())
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -98,16 +110,14 @@ class CountModel:
         also if its id is null or repeated. Other columns are ignored.
         """
         partial = settled(self._priced_by_frequent_events(docs), "partial-scores")
-        # A key that is frequent here but rare in training makes a skewed partition, which Spark splits at run time.
-        rare = partial.select("row", F.explode("rare").alias("key")).join(self.known, "key", "left")
-        unknown_key = F.when(F.col("log_prob").isNull(), F.col("key"))
-        sums = rare.groupBy("row").agg(
-            F.sum("log_prob").alias("rare_sum"), F.collect_list(unknown_key).alias("unknown")
-        )
+        # A key that was rare in training may still stand in every text that is scored.
+        rare = SkewedRows.detect(partial.select("row", F.inline("rare")), ["key"]).join(self.known, "left")
+        price, unpriced = F.col("times") * F.col("log_prob"), F.when(F.isnull("log_prob"), F.struct("key", "times"))
+        sums = rare.groupBy("row").agg(F.sum(price).alias("rare_sum"), F.collect_list(unpriced).alias("unknown"))
         sums = settled(sums, "rare-events")
-        unknown = self.price_unknown(sums.select("row", F.explode("unknown").alias("key")))
+        unknown = self.price_unknown(sums.select("row", F.inline("unknown")))
         rest = (
-            unknown.select("row", "log_prob", F.lit(1).alias("n_unknown"))
+            unknown.select("row", price.alias("log_prob"), F.col("times").alias("n_unknown"))
             .unionAll(sums.select("row", "rare_sum", F.lit(0)))
             .groupBy("row")
             .agg(F.sum("log_prob").alias("rest_sum"), F.sum("n_unknown").alias("n_unknown"))
