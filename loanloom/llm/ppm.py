@@ -1,13 +1,13 @@
-"""Prediction by partial matching over bytes, with escape method C and full exclusion (Moffat, 1990).
+"""Prediction by partial matching over bytes, with estimated escapes and full exclusion.
 
 The model is a trie of contexts: the root is the empty context, and a child reaches one byte further into
 the past. It is kept as tables, in which a node is its ``depth`` and its ``context`` bytes as a number, and a
 ``gram`` is a context followed by one symbol. So the trie may be as large as the corpus makes it.
 
-A node that has seen ``n`` symbols of ``d`` kinds gives a symbol its count / (n + d), and escapes to its parent
-with d / (n + d). The parent then excludes the symbols that the node could have coded. As a parent has seen
-all symbols of its children, that exclusion rescales whatever the parent would answer by one factor per
-node, which is folded into the node's escape price.
+A node divides its probability among the symbols that it has seen, by their ``weight``, and the escape to its
+parent, which weighs 1 for each kind of symbol. The parent then excludes the symbols that the node could have
+coded. As a parent has seen all symbols of its children, that exclusion rescales whatever the parent would
+answer by one factor per node, which is folded into the node's escape price.
 """
 
 import math
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
@@ -24,12 +24,16 @@ from loanloom.llm.batches import flat_bytes
 from loanloom.llm.scoring import CountModel, count_events
 from loanloom.llm.tables import look_up, settled
 from loanloom.llm.words import lower_bytes
+from loanloom.runtime.filesystem import Location, write_table
+from loanloom.sinks.versions import new_version, published_folder
 
 ORDER = 5
 MOST_ORDER = 6
 # A byte that UTF-8 never uses. It fills the context before a text, and is the symbol that ends it.
 BOUNDARY = 0xFF
 N_SYMBOLS = 256
+# A symbol's weight under the escape methods C (Moffat, 1990) and D (Howard, 1993), which escapes half as readily.
+ESCAPE_METHODS = {"C": "count", "D": "2 * count - 1"}
 
 _LOG_UNIFORM = -math.log10(N_SYMBOLS)
 
@@ -57,13 +61,14 @@ def _at_every_depth(grams: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _symbol_counts(grams: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of each symbol at each node, beside the node's ``mass`` n + d. A node has at most 256 rows."""
+def _symbol_counts(grams: DataFrame, order: int, method: str) -> DataFrame:
+    """Each symbol's ``count`` and ``weight`` at each node, and the node's ``mass``. A node has at most 256 rows."""
     return (
         _at_every_depth(grams, order)
         .groupBy("depth", "context", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("mass", F.sum(F.col("count") + 1).over(Window.partitionBy("depth", "context")))
+        .withColumn("weight", F.expr(ESCAPE_METHODS[method]))
+        .withColumn("mass", F.sum(F.col("weight") + 1).over(Window.partitionBy("depth", "context")))
     )
 
 
@@ -72,7 +77,7 @@ def _escapes(symbols: DataFrame) -> DataFrame:
 
     Above the root stands the uniform distribution, as if every byte had been counted once.
     """
-    in_parent = symbols.selectExpr("depth + 1 AS depth", "gram AS shorter", "count AS excluded", "mass AS parent_mass")
+    in_parent = symbols.selectExpr("depth + 1 AS depth", "gram AS shorter", "weight AS excluded", "mass AS parent_mass")
     escape = F.count("*") / F.max("mass")
     share_left = (F.max("parent_mass") - F.sum("excluded")) / F.max("parent_mass")
     return (
@@ -105,18 +110,37 @@ def _price_by_escaping(symbols: DataFrame, escapes: DataFrame, order: int, rows:
     return look_up(rows, prices, ["key"], "left").fillna(_LOG_UNIFORM, "log_prob")
 
 
-def train_ppm(docs: DataFrame, order: int = ORDER) -> CountModel:
+def _model(symbols: DataFrame, escapes: DataFrame, order: int) -> CountModel:
+    symbols = symbols.withColumn("log_prob", F.log10(F.col("weight") / F.col("mass")))
+    deepest = symbols.where(F.col("depth") == order).select(F.col("gram").alias("key"), "count", "log_prob")
+    return CountModel(partial(_grams, order), deepest, partial(_price_by_escaping, symbols, escapes, order))
+
+
+def train_ppm(docs: DataFrame, order: int = ORDER, method: str = "D", save_to: str | None = None) -> CountModel:
     """Count every byte of ``docs``, with A to Z in lower case, in its contexts of up to ``order`` bytes.
 
     The model then stays fixed, so a text's score does not depend on what else is scored. Its ``log_prob``
     divided by -log10(2) is the code length in bits. Repeated rows count again and null texts are empty;
     without any training text, all bytes are equally likely.
+
+    ``method`` is one of ``ESCAPE_METHODS``. The trie lasts as long as the application, unless ``save_to`` names
+    a folder in which to publish it for ``load_ppm``.
     """
     if not 1 <= order <= MOST_ORDER:
         raise LoanloomError(f"the order must be from 1 to {MOST_ORDER}")
-    events = partial(_grams, order)
-    symbols = settled(_symbol_counts(count_events(docs, events), order), "trie-symbols")
-    symbols = symbols.withColumn("log_prob", F.log10(F.col("count") / F.col("mass")))
+    if method not in ESCAPE_METHODS:
+        raise LoanloomError(f"the escape method must be one of {', '.join(ESCAPE_METHODS)}")
+    symbols = settled(_symbol_counts(count_events(docs, partial(_grams, order)), order, method), "trie-symbols")
     escapes = settled(_escapes(symbols), "trie-escapes")
-    deepest = symbols.where(F.col("depth") == order).select(F.col("gram").alias("key"), "count", "log_prob")
-    return CountModel(events, deepest, partial(_price_by_escaping, symbols, escapes, order))
+    if save_to:
+        with new_version(docs.sparkSession, save_to) as folder:
+            symbols, escapes = write_table(symbols, f"{folder}/symbols"), write_table(escapes, f"{folder}/escapes")
+            Location(docs.sparkSession, f"{folder}/order").write_text(str(order))
+    return _model(symbols, escapes, order)
+
+
+def load_ppm(spark: SparkSession, path: str) -> CountModel:
+    """The model that ``train_ppm`` last saved to ``path``."""
+    folder = published_folder(spark, path)
+    order = int(Location(spark, f"{folder}/order").read_text())
+    return _model(spark.read.parquet(f"{folder}/symbols"), spark.read.parquet(f"{folder}/escapes"), order)

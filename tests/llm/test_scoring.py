@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from loanloom.errors import LoanloomError
 from loanloom.llm import scoring
-from loanloom.llm.ppm import BOUNDARY, train_ppm
+from loanloom.llm.ppm import BOUNDARY, load_ppm, train_ppm
 from loanloom.llm.unigram import train_unigram
 from tests.llm.corpora import ODD_TEXTS, documents, lower, numbered, prose, words_of
 from tests.support import assert_rows
@@ -19,11 +21,14 @@ SCORED += [SCORED[5], (None, "w1 unheard"), (None, "w1 unheard"), (SCORED[3][0],
 
 
 class TextbookPpm:
-    def __init__(self, texts: list[str | None], order: int):
+    def __init__(self, texts: list[str | None], order: int, method: str):
         self.order, self.seen = order, defaultdict(Counter)
+        # A new symbol counts once for itself and once for the escape under method C, and half for each under D.
+        self.first_count = {"C": 1.0, "D": 0.5}[method]
         for context, symbol in (event for text in texts for event in self.events(text)):
             for skipped in range(order + 1):
-                self.seen[context[skipped:]][symbol] += 1
+                counts = self.seen[context[skipped:]]
+                counts[symbol] += 1 if symbol in counts else self.first_count
 
     def events(self, text: str | None) -> list[tuple[bytes, int]]:
         padded = bytes([BOUNDARY] * self.order) + lower(text).encode() + bytes([BOUNDARY])
@@ -32,31 +37,58 @@ class TextbookPpm:
     def probability(self, context: bytes, symbol: int) -> float:
         escaped, excluded = 1.0, set()
         for counts in filter(None, (self.seen.get(context[skipped:]) for skipped in range(self.order + 1))):
-            mass = sum(count for other, count in counts.items() if other not in excluded) + len(counts)
+            escape = self.first_count * len(counts)
+            mass = sum(count for other, count in counts.items() if other not in excluded) + escape
             if symbol in counts:
                 return escaped * counts[symbol] / mass
-            escaped, excluded = escaped * len(counts) / mass, excluded | counts.keys()
+            escaped, excluded = escaped * escape / mass, excluded | counts.keys()
         return escaped / (256 - len(excluded))
 
     def score(self, text: str | None) -> float:
         return sum(math.log10(self.probability(*event)) for event in self.events(text))
 
 
-def test_the_textbook_model_is_a_distribution():
-    model = TextbookPpm([text for _, text in TRAINING], 3)
+@pytest.mark.parametrize("method", ["C", "D"])
+def test_the_textbook_model_is_a_distribution(method):
+    model = TextbookPpm([text for _, text in TRAINING], 3, method)
     for context in (b" w1", b"zz ", b"zzz"):
         assert sum(model.probability(context, symbol) for symbol in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "most_broadcast"), [(1, 10**6), (6, 50)])
-def test_ppm_prices_every_byte_like_the_textbook(spark, monkeypatch, order, most_broadcast):
+@pytest.mark.parametrize(("order", "method", "most_broadcast"), [(1, "C", 10**6), (6, "C", 50), (5, "D", 50)])
+def test_ppm_prices_every_byte_like_the_textbook(spark, monkeypatch, order, method, most_broadcast):
     monkeypatch.setattr(scoring, "MOST_BROADCAST_EVENTS", most_broadcast)
-    textbook = TextbookPpm([text for _, text in TRAINING], order)
-    scores = train_ppm(documents(spark, TRAINING), order).score(documents(spark, SCORED))
+    textbook = TextbookPpm([text for _, text in TRAINING], order, method)
+    scores = train_ppm(documents(spark, TRAINING), order, method).score(documents(spark, SCORED))
     expected = [(doc_id, len(textbook.events(text)), textbook.score(text)) for doc_id, text in SCORED]
     assert_rows(scores.select("doc_id", "n_events", "log_prob"), expected)
 
 
+def test_a_saved_trie_scores_like_the_textbook_when_loaded(spark, tmp_path):
+    with pytest.raises(LoanloomError, match="nothing has been published"):
+        load_ppm(spark, str(tmp_path))
+    train_ppm(documents(spark, TRAINING), 3, save_to=str(tmp_path))
+    textbook = TextbookPpm([text for _, text in TRAINING], 3, "D")
+    scores = load_ppm(spark, str(tmp_path)).score(documents(spark, SCORED))
+    assert_rows(scores.select("doc_id", "log_prob"), [(doc_id, textbook.score(text)) for doc_id, text in SCORED])
+
+
+@pytest.mark.parametrize("settings", [{"order": 0}, {"order": 7}, {"method": "X"}])
+def test_settings_out_of_range_are_refused(spark, settings):
+    with pytest.raises(LoanloomError, match="must be"):
+        train_ppm(documents(spark, []), **settings)
+
+
+def test_a_text_sends_each_rare_event_to_the_join_once():
+    tallies = scoring._tally_by_text(np.array([7, -1, 7, 7, 7]), np.array([0, 0, 4, 5, 5]))
+    assert [[tuple(entry.values()) for entry in own] for own in tallies.to_pylist()] == [
+        [],
+        [(-1, 1), (7, 3)],
+        [(7, 1)],
+        [],
+    ]
+
+
 def test_word_scores_are_right_without_any_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(scoring, "MOST_BROADCAST_EVENTS", 0)
     counts = Counter(token for _, text in TRAINING for token in [*words_of(lower(text)), None])
