@@ -5,12 +5,13 @@ Texts are read from end to end in windows that run side by side, so a long text
 byte than a short one.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
@@ -18,13 +19,16 @@ from loanloom.llm import gru
 from loanloom.llm.arrays import bounds_of, changes, owners_of, runs, segment_sums
 from loanloom.llm.batches import Columns, flat_bytes, map_slices
 from loanloom.llm.tables import keyed_texts, whole_text
+from loanloom.runtime.filesystem import Location
 from loanloom.runtime.literals import small_table
+from loanloom.sinks.versions import new_version, published_folder
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 MOST_LANGUAGES = 1000
 
 _WINDOWS_AT_ONCE = 512
+_MODEL_FILE = "identifier.json"
 
 
 def _has_letter() -> Column:
@@ -86,6 +90,20 @@ class LanguageIdentifier:
         windows, _ = _windows(sample["text"].combine_chunks())
         return cls(tuple(languages), gru.train(windows.T, labels, n_units, n_steps, seed))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the languages and weights under ``path``, so that later runs label their texts alike."""
+        weights = self.network and {name: values.tolist() for name, values in self.network._asdict().items()}
+        with new_version(spark, path) as folder:
+            content = json.dumps({"languages": self.languages, "weights": weights})
+            Location(spark, f"{folder}/{_MODEL_FILE}").write_text(content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """The identifier that was last saved to ``path``."""
+        saved = json.loads(Location(spark, f"{published_folder(spark, path)}/{_MODEL_FILE}").read_text())
+        weights = {name: np.array(values, np.float32) for name, values in (saved["weights"] or {}).items()}
+        return cls(tuple(saved["languages"]), gru.ByteGru(**weights) if weights else None)
+
     def _by_position(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the windows, each with its probabilities by (position, language, window)."""
         for first in range(0, len(windows), _WINDOWS_AT_ONCE):

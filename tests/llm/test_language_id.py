@@ -83,6 +83,17 @@ def test_the_partitioning_does_not_change_the_network(labelled):
     assert all(map(np.array_equal, first, second))
 
 
+def test_the_identifier_that_was_saved_last_is_loaded_exactly(spark, identifier, tmp_path):
+    untaught = LanguageIdentifier((), None)
+    untaught.save(spark, str(tmp_path))
+    assert LanguageIdentifier.load(spark, str(tmp_path)) == untaught
+    identifier.save(spark, str(tmp_path))
+    loaded = LanguageIdentifier.load(spark, str(tmp_path))
+    assert all(map(np.array_equal, loaded.network, identifier.network))
+    predicted = loaded.predict(documents(spark, [(1, speak("up", 9, random.Random(3)))]))
+    assert_rows(predicted.select("doc_id", "lang_pred"), [(1, "up")])
+
+
 def test_empty_tables_teach_and_yield_nothing(spark, labelled, identifier):
     untaught = LanguageIdentifier.fit(labelled.limit(0))
     assert_rows(untaught.predict(documents(spark, [(1, "abc")])), [(1, "und", 0.0, [])])
