@@ -13,7 +13,7 @@ import uuid
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
 from loanloom.llm.arrays import bounds_of, changes
-from loanloom.llm.batches import Batches, Columns, map_partitions, map_slices, sliced
+from loanloom.llm.batches import SLICE_BYTES, Batches, Columns, map_partitions, map_slices, sliced
 from loanloom.llm.tables import look_up, settled
-from loanloom.llm.warc_format import Capture, info_record, page_record, page_records
-from loanloom.runtime.filesystem import Location, write_table
+from loanloom.llm.warc_format import Capture, PageRecord, info_record, page_record, page_records
+from loanloom.runtime.filesystem import Location
+from loanloom.sinks.versions import current_version, publish
 
 _MANIFEST = "file string, n_records bigint, n_bytes bigint, sha256 string, first_url string, last_url string"
 _RECORD = (
@@ -158,11 +159,12 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
 
     A null ``html`` is empty. A null or empty ``url`` becomes ``about:blank``, and characters that no URI may hold
     are percent-encoded. A null id ranks last, repeated rows get records of their own, and other columns are
-    ignored. No rows make an archive without files. A folder that already has a manifest is refused.
+    ignored. No rows make an archive without files. A folder with a committed manifest is refused; one in which
+    a run stopped halfway can be written again.
     """
     spark = pages.sparkSession
-    if Location(spark, f"{path}/manifest").exists():
-        raise LoanloomError(f"{path} already holds an archive, or the remains of one")
+    if current_version(spark, f"{path}/manifest"):
+        raise LoanloomError(f"{path} already holds an archive")
     uri, captures = Location(spark, path).uri(), _captures(pages)
     index = settled(captures.drop("payload"), "warc-index")
 
@@ -171,7 +173,20 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
             yield [[value] for value in _write_file(uri, name, members, settings)]
 
     records = _range_sorted(_with_originals(captures, index, settings), _shard_boundaries(index, settings))
-    return write_table(map_partitions(records.drop("sort_key"), write_shards, _MANIFEST), f"{path}/manifest")
+    return publish(map_partitions(records.drop("sort_key"), write_shards, _MANIFEST), f"{path}/manifest")
+
+
+def _in_slices(records: Iterable[PageRecord]) -> Iterator[list[PageRecord]]:
+    """The records in lists of a bounded number of bytes, not counting each list's last record."""
+    held, n_bytes = [], 0
+    for record in records:
+        held.append(record)
+        n_bytes += _HEADER_BYTES + len(record.payload or b"")
+        if n_bytes >= SLICE_BYTES:
+            yield held
+            held, n_bytes = [], 0
+    if held:
+        yield held
 
 
 def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -179,16 +194,17 @@ def read_warc(spark: SparkSession, path: str, with_payloads: bool = True) -> Dat
 
     Each file is streamed by one task. A damaged record, or a file with too few of them, stops the job.
     """
-    if not Location(spark, f"{path}/manifest/_SUCCESS").exists():
+    committed = current_version(spark, f"{path}/manifest")
+    if not committed:
         raise LoanloomError(f"{path} holds no committed archive")
-    uri, manifest = Location(spark, path).uri(), spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
+    uri, manifest = Location(spark, path).uri(), spark.read.schema(_MANIFEST).parquet(committed)
 
     def read_files(batches: Batches) -> Iterator[Columns]:
         file_system, folder = FileSystem.from_uri(uri)
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             n_records = 0
             with file_system.open_input_stream(f"{folder}/{entry['file']}", compression=None) as stream:
-                for records in batched(page_records(stream), 256):
+                for records in _in_slices(page_records(stream)):
                     *columns, payloads = zip(*records)
                     n_records += len(records)
                     yield *columns, payloads if with_payloads else pa.nulls(len(records))

@@ -11,8 +11,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from loanloom.errors import LoanloomError
+from loanloom.llm import warc
+from loanloom.llm.batches import SLICE_BYTES
 from loanloom.llm.warc import WarcSettings, read_warc, write_warc
+from loanloom.llm.warc_format import PageRecord
 from loanloom.runtime.literals import small_table
+from loanloom.sinks.versions import read_published
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_rows
 
@@ -57,7 +61,7 @@ def test_every_page_reads_back_as_a_response_or_a_revisit(spark, archive):
 
 
 def test_the_manifest_lists_sorted_files_of_bounded_size_and_nothing_else_is_left(spark, archive):
-    manifest, files = sorted(spark.read.parquet(f"{archive}/manifest").collect()), files_in(archive)
+    manifest, files = sorted(read_published(spark, f"{archive}/manifest").collect()), files_in(archive)
     assert {entry.file: (entry.n_bytes, entry.sha256) for entry in manifest} == {
         name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()
     }
@@ -87,6 +91,26 @@ def test_an_archive_is_neither_overwritten_nor_read_before_its_commit(spark, arc
     assert write_warc(pages_of(spark, []), str(tmp_path)).isEmpty() and read_warc(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_run_that_stopped_before_its_commit_is_repeated_with_the_same_bytes(spark, archive, tmp_path, monkeypatch):
+    def stop_before_the_commit(manifest, path):
+        manifest.write.parquet(f"{path}/v000001")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warc, "publish", stop_before_the_commit)
+        write_warc(pages_of(spark, PAGES), str(tmp_path), SMALL_FILES)
+    with pytest.raises(LoanloomError, match="no committed archive"):
+        read_warc(spark, str(tmp_path))
+    write_warc(pages_of(spark, PAGES), str(tmp_path), SMALL_FILES)
+    assert files_in(tmp_path) == files_in(archive) and read_warc(spark, str(tmp_path)).count() == len(PAGES)
+
+
+def test_the_reader_holds_few_large_records_at_a_time():
+    sizes = [0, 0, SLICE_BYTES, SLICE_BYTES // 2, SLICE_BYTES // 2, 0]
+    records = [PageRecord(1, "a", "response", size, "", None, bytes(size)) for size in sizes]
+    assert list(warc._in_slices(records)) == [records[:3], records[3:5], records[5:]]
+
+
 def test_a_damaged_payload_stops_the_reader(spark, tmp_path):
     (entry,) = write_warc(pages_of(spark, [(1, "a", "as written")]), str(tmp_path)).collect()
     # The file is corrupted on purpose.
