@@ -9,6 +9,8 @@ repeated under its id, one stays. An empty table stays empty. The operators' doc
 """
 
 import argparse
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +22,14 @@ from loanloom.llm.packing import assemble_sequences, pack_documents
 from loanloom.llm.quality import drop_low_quality
 from loanloom.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_documents
 from loanloom.llm.tables import settled
+from loanloom.runtime.filesystem import Location, write_table
 from loanloom.runtime.session import build_session
-from loanloom.sinks.versions import publish
+from loanloom.sinks.versions import new_version
 from loanloom.sources.tables import read_table
 
+# It lies beside the sequences; the underscore keeps Parquet readers from taking it for data.
+ROW_COUNTS_FILE = "_row_counts.json"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the cutoffs that ``labels`` certify for their language."""
@@ -60,21 +66,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
+def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The table ``documents`` in ``sf_dir`` and then each stage's stored result, by name."""
     docs = read_documents(spark, sf_dir)
+    results = {"documents": docs}
     for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name)
-    return docs
+        docs = results[name] = settled(stage(spark, docs, sf_dir), name)
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``, and return the packed pieces."""
+    return run_stages(spark, sf_dir)["packing"]
+
+
+def publish_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Publish the padded sequences under ``output``, together with the number of rows after each stage."""
+    results = run_stages(spark, sf_dir)
+    with new_version(spark, output) as folder:
+        results["sequences"] = write_table(assemble_sequences(results["packing"], pad_id=END_OF_DOCUMENT), folder)
+        counts = {name: rows.count() for name, rows in results.items()}
+        Location(spark, f"{folder}/{ROW_COUNTS_FILE}").write_text(json.dumps(counts, indent=2))
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark as <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the sequences")
-    args = parser.parse_args()
-    pieces = run(build_session("corpus pipeline"), args.tables)
-    publish(assemble_sequences(pieces, pad_id=END_OF_DOCUMENT), args.output)
+    args = parser.parse_args(argv)
+    publish_sequences(build_session("corpus pipeline"), args.tables, args.output)
 
 
 if __name__ == "__main__":
