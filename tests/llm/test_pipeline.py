@@ -1,5 +1,6 @@
 """The corpus pipeline, on made-up documents with one planted case for each stage."""
 
+import json
 import random
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from loanloom.llm.tables import RESULT
 from loanloom.runtime.scratch import stored
+from loanloom.sinks.versions import published_folder, read_published
 from loanloom.sources.tables import read_table
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_rows
@@ -56,5 +58,23 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     assert_rows(docs.where("start = 0").select("doc_id"), [(1,), (None,), (None,)])
 
 
+def test_the_command_publishes_full_sequences_and_what_each_stage_left(spark, tmp_path):
+    chance = random.Random(2)
+    text, item = (" ".join(prose(chance, n_words)) for n_words in (1000, 30))
+    folder, output = write_corpus(tmp_path, {1: text, 2: text, 3: "short", 4: item}, item), str(tmp_path / "out")
+    corpus_pipeline.main(["--tables", folder, "--output", output])
+    sequences = read_published(spark, output).collect()
+    assert len(sequences) > 1 and {len(sequence.ids) for sequence in sequences} == {4 * 2048}
+    assert json.loads(Path(published_folder(spark, output), corpus_pipeline.ROW_COUNTS_FILE).read_text()) == {
+        "documents": 4,
+        "quality_rules": 3,
+        "line_dedup": 3,
+        "near_duplicates": 2,
+        "decontamination": 1,
+        "packing": len(sequences),
+        "sequences": len(sequences),
+    }
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, "an item")).isEmpty()
