@@ -1,10 +1,15 @@
-"""Run one of the ready-made corpus reports: ``python -m loanloom.llm <report> --tables <folder>``."""
+"""Run a corpus operator or a ready-made report; ``python -m loanloom.llm --help`` lists them."""
 
 import argparse
 from collections.abc import Sequence
 
-from loanloom.cli.options import RESULT, deliver
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
+from loanloom.cli.options import RESULT, Args, deliver
+from loanloom.errors import LoanloomError
 from loanloom.llm import queries
+from loanloom.llm.commands import commands
 from loanloom.runtime.session import build_session
 
 REPORTS = (
@@ -21,17 +26,29 @@ REPORTS = (
 )
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser("loanloom.llm", description="Reports on a text corpus.")
-    reports = parser.add_subparsers(required=True, metavar="report")
+def _run_report(spark: SparkSession, args: Args) -> None:
+    deliver(args.report(spark, args.tables), args)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("loanloom.llm", description="Operators and reports on a text corpus.")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_to(subcommands)
     for report in REPORTS:
-        own = reports.add_parser(report.__name__, help=report.__doc__.replace("%", "%%"))
-        own.set_defaults(report=report)
+        own = subcommands.add_parser(report.__name__, help=report.__doc__.replace("%", "%%"))
+        own.set_defaults(command=report.__name__, run=_run_report, report=report)
         own.add_argument("--tables", required=True, help="folder of <table>.parquet")
         for add_option in RESULT:
             add_option(own)
-    args = parser.parse_args(argv)
-    deliver(args.report(build_session(f"loanloom {args.report.__name__}"), args.tables), args)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    try:
+        args.run(build_session(f"loanloom {args.command}"), args)
+    except (LoanloomError, AnalysisException) as error:
+        raise SystemExit(f"{args.command} failed: {error}") from error
 
 
 if __name__ == "__main__":

@@ -46,6 +46,19 @@ def site_rules(sites: Iterable[tuple[str, str, str]]) -> list[UrlRule]:
     return sorted(rules + bare_hosts, key=lambda rule: (-len(rule.site), rule.verdict != BLOCK))
 
 
+def parse_rules(text: str) -> list[UrlRule]:
+    """The rules of lines that hold a verdict and a pattern, in order. Blank lines and ``#`` comments are skipped."""
+    rules = []
+    for number, line in enumerate(text.splitlines(), 1):
+        fields = line.split()
+        if not fields or fields[0].startswith("#"):
+            continue
+        if len(fields) != 2 or fields[0] not in (ALLOW, BLOCK):
+            raise LoanloomError(f"line {number} of the rules must be {ALLOW} or {BLOCK}, followed by one pattern")
+        rules.append(UrlRule(*fields))
+    return rules
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], otherwise: str = ALLOW) -> DataFrame:
     """For each row of ``pages``, the verdict of the first rule that fits its ``url``, or ``otherwise``.
 
