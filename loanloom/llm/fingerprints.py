@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from loanloom.llm.arrays import changes, mixed, runs, stable_order
-from loanloom.llm.batches import Batches, Columns, map_groups, map_partitions, sliced
+from loanloom.llm.arrays import bounds_of, changes, mixed, ranges, runs, stable_order
+from loanloom.llm.batches import Batches, Columns, binary_column, flat_bytes, map_groups, map_partitions, sliced
 
 # Counts stop here.
 COMMON = 64
@@ -46,18 +47,30 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
+def _transposed(data: np.ndarray, bounds: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Each block of ``data`` read as a matrix of ``shape`` and transposed. Neighbours of one size take one step."""
+    firsts, counts = runs(changes(np.diff(bounds)))
+    alike = zip(np.split(data, bounds[firsts[1:]]), counts)
+    return np.concatenate([blocks.reshape(count, *shape).swapaxes(1, 2).ravel() for blocks, count in alike])
+
+
 def _blocks(records: np.ndarray, buckets: np.ndarray) -> Columns:
-    """One block per bucket. It holds the records byte plane by byte plane, so that ids compress to almost nothing."""
+    """One block per bucket. It holds the records byte plane by byte plane, so that ids compress to almost nothing.
+
+    The larger the corpus, the more and the shorter the blocks, so they are built size by size and not one by one.
+    """
     order = stable_order(buckets)
-    planes = records.take(order).view(np.uint8).reshape(len(records), -1).T
-    buckets = buckets.take(order)
-    starts, lengths = runs(changes(buckets))
-    return buckets[starts], [planes[:, start : start + length].tobytes() for start, length in zip(starts, lengths)]
+    starts, lengths = runs(changes(buckets.take(order)))
+    by_size = stable_order(lengths)
+    starts, lengths = starts[by_size], lengths[by_size]
+    data = records.take(order.take(ranges(starts, lengths))).view(np.uint8)
+    bounds = bounds_of(lengths * records.itemsize)
+    return buckets[order[starts]], binary_column(_transposed(data, bounds, (-1, records.itemsize)), bounds)
 
 
 def _records(group: pa.RecordBatch, dtype: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(block, np.uint8).reshape(dtype.itemsize, -1) for block in group["block"].to_pylist()]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(dtype).ravel()
+    by_size = group["block"].take(pc.sort_indices(pc.binary_length(group["block"])))
+    return _transposed(*flat_bytes(by_size), (dtype.itemsize, -1)).view(dtype)
 
 
 def _bucket_of(values: np.ndarray, n_buckets: int) -> np.ndarray:
