@@ -8,6 +8,9 @@ Such sets are replicated into a new region for each pair of cells, so every link
 One more cell, the core, takes the sets around the pivots' majority set that the triangle inequality proves
 to be connected, so a mass of near copies is settled without comparing its members. Regions that are small, or
 that have stopped shrinking, are compared in tiles of bounded size, which return spanning trees and never pairs.
+
+Around such a mass lie copies with so many edits of their own that no pivot tells them apart. Their sizes prove
+that they cannot link with each other, so they start in a region apart, across from the sets small enough for them.
 """
 
 from collections.abc import Iterator
@@ -38,6 +41,33 @@ _SET = ("doc_id", "n_shingles", "n_copies", "shared")
 _LINKS = "doc_id bigint, linked_to bigint, n_links bigint"
 
 
+def _first_regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Two regions for each island: its close sets with each other, and its loose sets across from close ones.
+
+    A set overlaps with no other by more than it shares, which bounds the size of its partners. It is loose if they
+    must be smaller than itself. Of two loose sets each would have to be the smaller, so they never link.
+    """
+    largest_partner = F.expr(f"{100 + percent}L * size(shared) DIV {percent} - n_shingles")
+    sets = settled(sets.select(*_SET, "island", largest_partner.alias("largest_partner")), "island-sets")
+    is_loose = F.col("largest_partner") < F.col("n_shingles")
+    limits = sets.groupBy("island").agg(
+        F.min(F.when(~is_loose, F.col("n_shingles"))).alias("smallest_close"),
+        F.max(F.when(is_loose, F.col("largest_partner"))).alias("largest_wanted"),
+    )
+    limits = settled(limits.where("smallest_close <= largest_wanted"), "island-limits")
+
+    def place(region: str, side: int) -> Column:
+        return F.struct(F.concat_ws("/", "island", F.lit(region)).alias("region"), F.lit(side).alias("side"))
+
+    places = F.array(
+        F.when(~is_loose, place("close", 0)),
+        F.when(~is_loose & F.expr("n_shingles <= largest_wanted"), place("loose", 1)),
+        F.when(is_loose & F.expr("smallest_close <= largest_partner"), place("loose", 2)),
+    )
+    placed = look_up(sets, limits, ["island"], "left").select(*_SET, F.inline(F.array_compact(places)))
+    return placed.withColumn("region_weight", F.lit(None).cast("bigint"))
+
+
 def _distance(pivot: Column) -> Column:
     in_common = F.size(F.array_intersect("shared", pivot))
     return 1 - in_common / (F.col("n_shingles") + F.size(pivot) - in_common)
@@ -178,8 +208,7 @@ def link_sets(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
     connect just what the links connect. With ``count_links``, their ``n_links`` add up to the number of documents
     that it links with.
     """
-    members = sets.selectExpr(*_SET, "string(island) AS region", "0 AS side", "bigint(NULL) AS region_weight")
-    members, levels = settled(members, "island-sets"), []
+    members, levels = _first_regions(sets, percent), []
     while True:
         members = _split(members, 1 - percent / 100, count_links)
         plans = _plans(members)

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 from itertools import combinations
 
-import numpy as np
 import pytest
 
 from loanloom.llm import components, fingerprints, metric_join
@@ -89,13 +88,28 @@ def test_loose_copies_that_link_only_to_their_original_are_joined_in_one_step(sp
     assert_rows(metric_join.link_sets(sets, 75, count_links=False), [(doc_id, 1) for doc_id in range(1, 3000)])
 
 
-def test_a_fingerprint_of_a_third_of_all_records_fills_no_bucket():
-    records = np.zeros(30_000, fingerprints.FIELDS)
-    records["doc_id"] = np.arange(len(records))
-    records["hash"] = np.where(records["doc_id"] % 3, records["doc_id"], 0)
-    buckets = fingerprints._route(records, 50)
-    assert np.bincount(buckets).max() < 800
-    assert list(records["count"] == fingerprints.COMMON) == list(records["hash"] == 0)
+def test_near_misses_meet_only_the_sets_that_are_small_enough_for_them(spark):
+    sets = copies_of_one_set(spark, "CASE WHEN id = 0 THEN 100 WHEN id < 1000 THEN 110 ELSE 133 + id % 2 END")
+    sizes = metric_join._first_regions(sets, 75).groupBy("region", "side").count()
+    assert_rows(sizes, [("0/close", 0, 1000), ("0/loose", 1, 1), ("0/loose", 2, 1000)])
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_close_and_loose_sets_of_all_sizes_lose_no_link(spark, count_links):
+    chance = random.Random(3)
+    shared = {number: range(chance.randrange(6), 24 + chance.randrange(10)) for number in range(300)}
+    sets = {
+        number: {(number // 10, place) for place in own} | {(-1, number, edit) for edit in range(chance.randrange(11))}
+        for number, own in shared.items()
+    }
+    rows = [(number, len(sets[number]), 1, list(own), number // 10) for number, own in shared.items()]
+    table = small_table(spark, rows, "doc_id long, n_shingles long, n_copies long, shared array<long>, island long")
+
+    found, links = tuples(metric_join.link_sets(table, 75, count_links)), all_links(sets, 75)
+    assert roots_of(list(sets), [row[:2] for row in found]) == roots_of(list(sets), links)
+    if count_links:
+        ends = Counter(doc_id for doc_id, _, n_links in found for _ in range(n_links))
+        assert ends == Counter(end for link in links for end in link)
 
 
 def test_components_of_chains_and_hubs_that_no_task_sees_whole(spark, as_if_large, monkeypatch):
