@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the side tables
 ``labels`` and ``benchmark``. All but the last return the columns of their input. Every stage is written to the
-shared folder and read again, so losing an executor never repeats an earlier stage.
+shared folder and read again, so losing an executor never repeats an earlier stage. In a work folder, the stages
+outlast the application too, and a run that was stopped goes on after the last one that it finished.
 
 Null texts fail the quality rules, and null ids and other null columns pass through. Of a row that is
 repeated under its id, one stays. An empty table stays empty. The operators' docstrings give the details.
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanloom.errors import LoanloomError
 from loanloom.llm.decontamination import drop_contaminated
 from loanloom.llm.line_dedup import without_common_lines
 from loanloom.llm.near_duplicates import drop_near_duplicates
@@ -24,12 +26,15 @@ from loanloom.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_docume
 from loanloom.llm.tables import settled
 from loanloom.runtime.filesystem import Location, write_table
 from loanloom.runtime.session import build_session
-from loanloom.sinks.versions import new_version
-from loanloom.sources.tables import read_table
+from loanloom.sinks.versions import current_version, new_version, publish, read_published
+from loanloom.sources.tables import read_table, table_path
 
 # It lies beside the sequences; the underscore keeps Parquet readers from taking it for data.
 ROW_COUNTS_FILE = "_row_counts.json"
 
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+_INPUTS_FILE = "inputs.json"
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or the cutoffs that ``labels`` certify for their language."""
@@ -66,12 +71,34 @@ STAGES = [
 ]
 
 
-def run_stages(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    """The table ``documents`` in ``sf_dir`` and then each stage's stored result, by name."""
+def _claim(spark: SparkSession, work: str, sf_dir: str) -> None:
+    """Note the address and size of each input in ``work``, and refuse a folder that holds the stages of others."""
+    tables = (Location(spark, table_path(sf_dir, name)) for name in _INPUT_TABLES)
+    inputs, note = {table.uri(): table.size() for table in tables}, Location(spark, f"{work}/{_INPUTS_FILE}")
+    if not note.exists():
+        note.replace_text(json.dumps(inputs, indent=2))
+    elif json.loads(note.read_text()) != inputs:
+        raise LoanloomError(f"{work} holds the stages of other input tables; choose a new work folder")
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work: str | None = None) -> dict[str, DataFrame]:
+    """The table ``documents`` in ``sf_dir`` and then each stage's stored result, by name.
+
+    The results last as long as the application, unless ``work`` names a folder to keep them in. Stages that are
+    complete there are not run again.
+    """
     docs = read_documents(spark, sf_dir)
     results = {"documents": docs}
+    if work:
+        _claim(spark, work, sf_dir)
     for name, stage in STAGES:
-        docs = results[name] = settled(stage(spark, docs, sf_dir), name)
+        if not work:
+            docs = settled(stage(spark, docs, sf_dir), name)
+        elif current_version(spark, f"{work}/{name}"):
+            docs = read_published(spark, f"{work}/{name}")
+        else:
+            docs = publish(stage(spark, docs, sf_dir), f"{work}/{name}")
+        results[name] = docs
     return results
 
 
@@ -80,9 +107,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run_stages(spark, sf_dir)["packing"]
 
 
-def publish_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+def publish_sequences(spark: SparkSession, sf_dir: str, output: str, work: str | None = None) -> None:
     """Publish the padded sequences under ``output``, together with the number of rows after each stage."""
-    results = run_stages(spark, sf_dir)
+    results = run_stages(spark, sf_dir, work)
     with new_version(spark, output) as folder:
         results["sequences"] = write_table(assemble_sequences(results["packing"], pad_id=END_OF_DOCUMENT), folder)
         counts = {name: rows.count() for name, rows in results.items()}
@@ -93,8 +120,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("--tables", required=True, help="folder of documents, labels and benchmark as <table>.parquet")
     parser.add_argument("--output", required=True, help="folder for the sequences")
+    parser.add_argument("--work", help="folder that keeps each stage, so that a stopped run can go on")
     args = parser.parse_args(argv)
-    publish_sequences(build_session("corpus pipeline"), args.tables, args.output)
+    try:
+        publish_sequences(build_session("corpus pipeline"), args.tables, args.output, args.work)
+    except LoanloomError as error:
+        raise SystemExit(f"the corpus pipeline failed: {error}") from error
 
 
 if __name__ == "__main__":

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from loanloom.llm.tables import RESULT
@@ -62,7 +63,7 @@ def test_the_command_publishes_full_sequences_and_what_each_stage_left(spark, tm
     chance = random.Random(2)
     text, item = (" ".join(prose(chance, n_words)) for n_words in (1000, 30))
     folder, output = write_corpus(tmp_path, {1: text, 2: text, 3: "short", 4: item}, item), str(tmp_path / "out")
-    corpus_pipeline.main(["--tables", folder, "--output", output])
+    corpus_pipeline.main(["--tables", folder, "--output", output, "--work", str(tmp_path / "work")])
     sequences = read_published(spark, output).collect()
     assert len(sequences) > 1 and {len(sequence.ids) for sequence in sequences} == {4 * 2048}
     assert json.loads(Path(published_folder(spark, output), corpus_pipeline.ROW_COUNTS_FILE).read_text()) == {
@@ -76,5 +77,28 @@ def test_the_command_publishes_full_sequences_and_what_each_stage_left(spark, tm
     }
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    folder, work, started = write_corpus(tmp_path, {1: "a", 2: "b", 3: "c"}, "an item"), str(tmp_path / "work"), []
+
+    def keeping(name: str, condition: str):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first, failing = keeping("first", "doc_id > 1"), keeping("second", "assert_true(doc_id < 3, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_stages(spark, folder, work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, keeping("second", "doc_id < 3")])
+    assert_rows(corpus_pipeline.run_stages(spark, folder, work)["second"].select("doc_id", "text"), [(2, "b")])
+    assert started == ["first", "second", "second"]
+
+    write_corpus(tmp_path, {1: "another corpus in the same place"}, "an item")
+    with pytest.raises(SystemExit, match="other input tables"):
+        corpus_pipeline.main(["--tables", folder, "--output", str(tmp_path / "out"), "--work", work])
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, {}, "an item")).isEmpty()
