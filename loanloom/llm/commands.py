@@ -3,7 +3,17 @@
 from pyspark.sql import SparkSession
 
 from loanloom.cli.options import OUTPUT, RESULT, Args, Commands, deliver, option
-from loanloom.llm import ppm, substring_dedup, url_filter, warc
+from loanloom.llm import (
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    ppm,
+    quality,
+    substring_dedup,
+    url_filter,
+    warc,
+)
 from loanloom.llm.language_id import LanguageIdentifier
 from loanloom.runtime.filesystem import Location
 
@@ -14,6 +24,85 @@ _PAGES = option("--pages", required=True, help="Parquet table of page_id, url an
 _MODEL = option("--model", required=True, help="the output of the training command")
 
 
+@commands.command(
+    _DOCUMENTS,
+    option("--labels", required=True, help="Parquet table of doc_id and quality, 1 or 0"),
+    option("--stratum", default="lang", help="the column for each of whose values the guarantee holds"),
+    option("--false-rejection", type=float, default=quality.Guarantee.false_rejection),
+    option("--confidence", type=float, default=quality.Guarantee.confidence),
+    option("--cutoffs", action="store_true", help="give each stratum's cutoffs and their evidence, not the documents"),
+    *RESULT,
+)
+def filter_quality(spark: SparkSession, args: Args) -> None:
+    """Keep the documents that pass the base rules and the cutoffs which their labels certify."""
+    docs, labels = spark.read.parquet(args.documents), spark.read.parquet(args.labels)
+    guarantee = quality.Guarantee(args.false_rejection, args.confidence)
+    if args.cutoffs:
+        deliver(quality.calibrate(quality.measure(docs, args.stratum), labels, guarantee), args)
+    else:
+        deliver(quality.drop_low_quality(docs, labels, args.stratum, guarantee), args)
+
+
+@commands.command(
+    _DOCUMENTS,
+    option("--min-chars", type=int, default=line_dedup.MIN_CHARS, help="shorter lines always stay"),
+    option("--min-documents", type=int, default=line_dedup.MIN_DOCUMENTS, help="this many make a line common"),
+    *RESULT,
+)
+def remove_common_lines(spark: SparkSession, args: Args) -> None:
+    """Take the lines that many documents share out of all but the last of them."""
+    docs = spark.read.parquet(args.documents)
+    deliver(line_dedup.without_common_lines(docs, args.min_chars, args.min_documents), args)
+
+
+@commands.command(
+    _DOCUMENTS,
+    option("--shingle-words", type=int, default=near_duplicates.SHINGLE_WORDS),
+    option("--percent", type=int, default=near_duplicates.SIMILARITY_PERCENT, help="the similarity that links"),
+    option("--links", action="store_true", help="give each document's group and number of links, and drop none"),
+    *RESULT,
+)
+def drop_near_duplicates(spark: SparkSession, args: Args) -> None:
+    """Keep the document with the smallest id of each group of exact and near copies."""
+    docs, similarity = spark.read.parquet(args.documents), (args.shingle_words, args.percent)
+    if args.links:
+        groups = near_duplicates.group_near_duplicates(docs, *similarity, count_links=True)
+        deliver(groups.select("doc_id", "component_id", "n_links"), args)
+    else:
+        deliver(near_duplicates.drop_near_duplicates(docs, *similarity), args)
+
+
+@commands.command(
+    _DOCUMENTS,
+    option("--benchmark", required=True, help="Parquet table of item_id and text"),
+    option("--window-words", type=int, default=decontamination.WINDOW_WORDS),
+    option("--spans", action="store_true", help="give the quoting documents with their spans of words and items"),
+    *RESULT,
+)
+def decontaminate(spark: SparkSession, args: Args) -> None:
+    """Keep the documents that quote no benchmark item."""
+    inputs = spark.read.parquet(args.documents), spark.read.parquet(args.benchmark), args.window_words
+    if args.spans:
+        quoting = decontamination.find_contamination(*inputs).where("n_hit > 0")
+        deliver(quoting.select("doc_id", "spans", "item_ids"), args)
+    else:
+        deliver(decontamination.drop_contaminated(*inputs), args)
+
+
+@commands.command(
+    _DOCUMENTS,
+    option("--tokenizer", required=True, help="JSON definition of a tokenizer"),
+    option("--end-id", type=int, required=True, help="the token that closes each document and pads the last sequence"),
+    option("--sequence-tokens", type=int, default=packing.SEQUENCE_TOKENS),
+    *RESULT,
+)
+def pack(spark: SparkSession, args: Args) -> None:
+    """Cut the documents' tokens into training sequences of one length, with their boundary records."""
+    docs = spark.read.parquet(args.documents)
+    pieces = packing.pack_documents(docs, args.tokenizer, args.end_id, args.sequence_tokens)
+    deliver(packing.assemble_sequences(pieces, args.end_id, args.sequence_tokens), args)
+
+
 @commands.command(_DOCUMENTS, OUTPUT)
 def train_language_id(spark: SparkSession, args: Args) -> None:
     """Train the language identifier on the documents that have a lang, and save it."""

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanloom.llm.__main__ import main
+from loanloom.llm.queries import default_tokenizer
 from loanloom.sinks.versions import read_published
 from tests.support import assert_rows
 
@@ -25,6 +26,47 @@ def result_of(spark, tmp_path):
     return run
 
 
+def test_junk_is_dropped_only_if_the_labels_certify_the_guarantee_asked_for(tmp_path, result_of):
+    prose = "one two three four five six seven eight nine ten"
+    texts, ids = [prose] * 20 + [prose.replace(" ", " ||| ")], [*range(21)]
+    docs = written(tmp_path / "docs", doc_id=ids, text=texts, source=["web"] * 21)
+    labels = written(tmp_path / "labels", doc_id=ids, quality=[1] * 20 + [0])
+    command = "filter-quality", "--documents", docs, "--labels", labels, "--stratum", "source"
+    assert result_of(*command, "--cutoffs").isEmpty()
+    cutoffs = result_of(*command, "--false-rejection", "0.2", "--cutoffs")
+    assert_rows(cutoffs.select("stratum", "n_good", "bad_rejected", "symbols_per_word"), [("web", 20, 1, 1.0)])
+    assert_rows(result_of(*command, "--false-rejection", "0.2").select("doc_id"), zip(range(20)))
+
+
+def test_a_common_line_stays_in_the_last_document(tmp_path, result_of):
+    docs = written(tmp_path / "docs", doc_id=[1, 2], text=["a\nMenu", "menu\nb"])
+    kept = result_of("remove-common-lines", "--documents", docs, "--min-chars", "4", "--min-documents", "2")
+    assert_rows(kept, [(1, "a"), (2, "menu\nb")])
+
+
+def test_near_copies_are_dropped_or_counted_at_the_given_similarity(tmp_path, result_of):
+    docs = written(tmp_path / "docs", doc_id=[1, 2, 3, 4], text=["a b c", "b c d", "c d e", "x y z"])
+    command = "drop-near-duplicates", "--documents", docs, "--shingle-words", "1", "--percent", "50"
+    assert_rows(result_of(*command), [(1, "a b c"), (4, "x y z")])
+    assert_rows(result_of(*command, "--links"), [(1, 1, 1), (2, 1, 2), (3, 1, 1), (4, 4, 0)])
+
+
+def test_quotations_of_a_benchmark_are_dropped_or_located(tmp_path, result_of):
+    docs = written(tmp_path / "docs", doc_id=[1, 2], text=["so: What is two plus three?", "what is it"])
+    items = written(tmp_path / "items", item_id=["sum"], text=["what is two plus two"])
+    command = "decontaminate", "--documents", docs, "--benchmark", items, "--window-words", "3"
+    assert_rows(result_of(*command), [(2, "what is it")])
+    located = result_of(*command, "--spans").selectExpr("doc_id", "item_ids[0]", "inline(spans)")
+    assert_rows(located, [(1, "sum", 1, 5)])
+
+
+def test_documents_are_packed_into_sequences_of_the_given_length(tmp_path, result_of):
+    docs = written(tmp_path / "docs", doc_id=[1, 2], text=["a b c d", None])
+    options = "--tokenizer", default_tokenizer(), "--end-id", "7", "--sequence-tokens", "4"
+    sequences = result_of("pack", "--documents", docs, *options).selectExpr("sequence_id", "n_tokens", "length(ids)")
+    assert_rows(sequences, [(0, 4, 16), (1, 2, 16)])
+
+
 def test_a_saved_identifier_labels_other_documents(tmp_path, result_of):
     training = written(tmp_path / "training", doc_id=[1, 2], text=["abba " * 20, "xyyx " * 20], lang=["ab", "xy"])
     docs, model = written(tmp_path / "docs", doc_id=[3, 4, 5], text=["xyyx xyyx", "abba", None]), str(tmp_path / "m")
