@@ -4,13 +4,16 @@ Of every ``w`` consecutive hashes of ``k`` words, both sides keep the smallest a
 span of ``w + k - 1`` words therefore has a common fingerprint at the same place. Fingerprints are
 joined, and each hit is extended to the left and right by comparing the words themselves, so no shared
 window is missed and none is reported because of a hash.
+
+Items often begin with the same instruction, and a phrase of it may stand in a third of all documents. So a hit
+meets each different window of the benchmark once, and items are listed only for windows that really occur.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
@@ -40,9 +43,13 @@ _FILTER_WORDS = 1 << 20
 _FINGERPRINT = "window int, fingerprint bigint, position bigint, before array<binary>, onward array<binary>"
 
 
+def _n_grams(window: int) -> int:
+    return min(_GRAMS_PER_WINDOW, (window + 1) // 2)
+
+
 def winnow(hashes: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the rightmost smallest k-gram in every ``window`` words that lie within one text."""
-    n_grams = min(_GRAMS_PER_WINDOW, (window + 1) // 2)
+    n_grams = _n_grams(window)
     grams = gram_hashes(hashes, window - n_grams + 1)
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - window + 1, 0))
     least, place_of_least = grams[starts], np.zeros(len(starts), np.uint8)
@@ -60,7 +67,8 @@ def _in_context(words: Words, window: int, positions: np.ndarray, prints: np.nda
     """The text of each fingerprint, and its ``_FINGERPRINT`` columns with all words that share a window with it."""
     texts = np.searchsorted(words.bounds, positions, "right") - 1
     places = positions - words.bounds[texts]
-    n_before, n_onward = np.minimum(places, window - 1), np.minimum(words.bounds[texts + 1] - positions, window)
+    n_before = np.minimum(places, _n_grams(window) - 1)
+    n_onward = np.minimum(words.bounds[texts + 1] - positions, window)
     before = list_column(words.values.take(-ranges(1 - positions, n_before)), n_before)
     onward = list_column(words.values.take(ranges(positions, n_onward)), n_onward)
     return texts, (np.full(len(texts), window, np.int32), prints, places, before, onward)
@@ -113,10 +121,35 @@ def _scan(docs: DataFrame, items: DataFrame) -> DataFrame:
     return map_partitions(keyed_texts(docs), fingerprints, schema)
 
 
-def _common_words(left: str, right: str) -> Column:
-    """How many leading words two lists share."""
-    same = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(same, False), False) - 1
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint once for every window around it, with the window's ``words``, ``n_before`` to its left."""
+    n_before = F.expr("explode(sequence(window - size(onward), size(before)))")
+    words = F.expr("concat(reverse(slice(before, 1, n_before)), slice(onward, 1, window - n_before))")
+    extended = fingerprints.withColumn("n_before", n_before)
+    return extended.withColumn("words", F.array_join(words.cast("array<string>"), " ")).drop("before", "onward")
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """The different ``words`` around each ``fingerprint``, with the ``item_ids`` that have them and their digest."""
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    windows = _extended(items).groupBy("fingerprint", "words").agg(item_ids)
+    return settled(windows.withColumn("item_set", F.sha2(F.to_json("item_ids"), 256)), "item-windows")
+
+
+def _hits(scanned: DataFrame, items: DataFrame, windows: DataFrame) -> DataFrame:
+    """``start``, ``end`` and ``item_set`` of the windows to which a fingerprint of both sides extends."""
+    key = ["window", "fingerprint"]
+    matched = look_up(scanned.where("fingerprint IS NOT NULL"), items.select(*key), key, "left_semi")
+    hits = look_up(_extended(matched), windows.drop("item_ids"), ["fingerprint", "words"])
+    spans = hits.selectExpr(*ROW_KEY, "position - n_before AS start", "position - n_before + window AS end", "item_set")
+    return settled(spans, "extended-hits")
+
+
+def _quoted_items(hits: DataFrame, windows: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each document's hits."""
+    members = windows.dropDuplicates(["item_set"]).select("item_set", F.explode("item_ids").alias("item_id"))
+    quoted = look_up(hits.select(*ROW_KEY, "item_set").distinct(), settled(members, "item-sets"), ["item_set"])
+    return quoted.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -136,17 +169,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         raise LoanloomError("a window needs at least one word")
     items = settled(_item_fingerprints(benchmark, window_words), "item-fingerprints")
     scanned = settled(_scan(docs, items), "document-fingerprints")
-    items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    hits = look_up(scanned.where("fingerprint IS NOT NULL"), items, ["window", "fingerprint"]).select(
-        *ROW_KEY,
-        "item_id",
-        "window",
-        (F.col("position") - _common_words("before", "item_before")).alias("start"),
-        (F.col("position") + _common_words("onward", "item_onward")).alias("end"),
-    )
-    hits = settled(hits.where(F.col("end") - F.col("start") >= F.col("window")), "extended-hits")
-    item_ids = hits.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    found = join_on_row_key(merged_spans(hits, ROW_KEY), item_ids)
+    windows = _item_windows(items)
+    hits = _hits(scanned, items, windows)
+    found = join_on_row_key(merged_spans(hits, ROW_KEY), _quoted_items(hits, windows))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return join_on_row_key(scanned.where("n_words IS NOT NULL"), found).select(
         *ROW_KEY,

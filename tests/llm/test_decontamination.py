@@ -6,7 +6,9 @@ import re
 import numpy as np
 import pytest
 
+from loanloom.llm import decontamination
 from loanloom.llm.decontamination import drop_contaminated, find_contamination, winnow
+from loanloom.llm.tables import settled
 from loanloom.runtime.literals import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, lower, numbered, prose, runs_of, windows_of, with_clashing_columns
 from tests.support import assert_rows
@@ -59,6 +61,23 @@ def test_every_occurrence_of_a_window_is_found_and_nothing_else(spark, as_if_lar
     assert_rows(found.drop("text_hash"), [(doc_id, *brute_force(text, items)) for doc_id, text in rows])
 
 
+def test_an_instruction_that_all_items_share_is_not_matched_once_for_each(spark, as_if_large, monkeypatch):
+    sizes = []
+
+    def counted(rows, purpose):
+        table = settled(rows, purpose)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(decontamination, "settled", counted)
+    instruction = "read the question below and then choose the best of these four answers"
+    items = [(number, f"{instruction} q{number}") for number in range(200)]
+    rows = [(number, f"{instruction if number % 2 else instruction[:48]} d{number}") for number in range(200)]
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items))
+    assert_rows(found.drop("text_hash"), [(doc_id, *brute_force(text, items)) for doc_id, text in rows])
+    assert max(sizes) < 10 * len(rows)
+
+
 def test_only_contaminated_rows_are_dropped_and_their_columns_stay(spark):
     docs = documents(spark, [(1, "What is two plus two?"), (1, "two plus three"), (None, "TWO plus two"), (2, None)])
     kept = drop_contaminated(docs, benchmark_of(spark, [(0, "two plus two")]))
