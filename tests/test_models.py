@@ -12,7 +12,7 @@ from loanloom.errors import LoanloomError
 from loanloom.models.classifiers import Boosted, Forest, Logistic, daily_models
 from loanloom.models.diagnostics import PENALTIES, penalty_path
 from loanloom.models.encoding import Encoding
-from loanloom.models.examples import Examples, default_class
+from loanloom.models.examples import Examples, default_class, partition_count
 from loanloom.models.explain import permutation_importances
 from loanloom.models.scorer import Scorer
 from loanloom.models.tuning import best_position, cross_validate
@@ -118,6 +118,12 @@ def test_cross_validation_equals_a_separate_spark_run_for_each_point(examples):
         assert trial.mean_auc == pytest.approx(plain.fit(with_fold(examples.rows)).avgMetrics[0], abs=1e-9)
 
 
+def test_large_tables_are_tuned_in_few_partitions_and_within_memory(spark, examples):
+    assert replace(examples, n_rows=2_000_000).for_many_fits().rows.rdd.getNumPartitions() == 4
+    filling_memory = replace(examples, n_rows=spark.sparkContext.defaultParallelism * 1_000_000)
+    assert filling_memory.fits_at_once == 2 < examples.fits_at_once
+
+
 def test_the_first_of_equally_good_points_wins():
     assert best_position([0.7, None, 0.8, 0.8]) == 2
     assert best_position([None, None]) == 0
