@@ -124,6 +124,11 @@ def test_large_tables_are_tuned_in_few_partitions_and_within_memory(spark, examp
     assert filling_memory.fits_at_once == 2 < examples.fits_at_once
 
 
+def test_a_lone_fit_gets_more_partitions_only_when_they_grow_too_big():
+    sizes = (2_000, 20_000, 2_000_000, 12_000_000, 50_000_000)
+    assert [partition_count(n_rows) for n_rows in sizes] == [1, 4, 12, 12, 50]
+
+
 def test_the_first_of_equally_good_points_wins():
     assert best_position([0.7, None, 0.8, 0.8]) == 2
     assert best_position([None, None]) == 0
