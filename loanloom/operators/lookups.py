@@ -6,7 +6,7 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.skew import broadcast_if_small, fits_broadcast
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.runtime.scratch import scratch_folder
 from loanloom.runtime.session import shuffle_partitions
 
@@ -38,8 +38,9 @@ class WantedIds:
         if self.listed is not None:
             lists = (", ".join(f"{value}L" for value in values) for values in batched(self.listed, _IDS_PER_LIST))
             return table.where(" OR ".join(f"{column} IN ({values})" for values in lists) or "false")
-        if n_buckets and not fits_broadcast(self.count):
-            return table.join(self.ids.repartition(n_buckets, column), column, "left_semi")
+        if n_buckets:
+            # The ids go straight to their buckets; a broadcast would take every batch through the driver.
+            return table.join(self.ids.repartition(n_buckets, column).hint("merge"), column, "left_semi")
         return table.join(broadcast_if_small(self.ids, self.count), column, "left_semi")
 
 

@@ -8,7 +8,7 @@ from loanloom.operators.exact_means import WEIGHT
 from loanloom.operators.lookups import LookupTable, WantedIds
 from loanloom.operators.reshape import union_all, union_named
 from loanloom.operators.skew import SkewedRows, fits_broadcast
-from loanloom.runtime.scratch import cached
+from loanloom.runtime.scratch import checkpointed
 from loanloom.schemas import APPLICATION, BORROWER, COLLECTION, DOC_ID, INSTALLMENT, LINE_ID, LOAN, PREVIOUS
 from loanloom.sinks.keyed_table import KeyedTable
 from loanloom.sources import feed
@@ -21,6 +21,8 @@ _PARENT_TYPES = {PREVIOUS: APPLICATION, INSTALLMENT: PREVIOUS}
 # A parent goes by the collection of its children and the id under which they name it.
 _PARENT = [COLLECTION, PARENT_ID]
 _CHILD = {COLLECTION: "string", DOC_ID: "string", LINE_ID: "bigint", PARENT_ID: "bigint"}
+# A broadcast passes through the driver anew in every batch, so only a small one is worth it.
+_MOST_BROADCAST_PARENTS = 50_000
 
 
 def _parent_id(prefix: str = "") -> str:
@@ -35,9 +37,10 @@ def _as_parents(touched: DataFrame) -> DataFrame:
 
 
 def _join_parents(children: DataFrame, parents: DataFrame, most_parents: int, how: str) -> DataFrame:
-    if fits_broadcast(most_parents):
+    if most_parents <= _MOST_BROADCAST_PARENTS and fits_broadcast(most_parents):
         return children.join(F.broadcast(parents), _PARENT, how)
-    return SkewedRows.detect(children, _PARENT).join(parents, how)
+    # Spark underrates the size of a batch, and would broadcast it without the hint.
+    return SkewedRows.detect(children, _PARENT).join(parents.hint("merge"), how)
 
 
 class Orphans(StatefulJob):
@@ -68,17 +71,19 @@ class Orphans(StatefulJob):
         return touched_keys(versions.selectExpr(f"{both} AS ({COLLECTION}, {DOC_ID}, version)").dropna(subset=DOC_ID))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as touched:
-            # A touched key is a parent on the feed, in the batch tables, or in both.
-            most_parents = 2 * touched.count()
-            entries = [self._changed_without_parent(touched, most_parents)]
-            awaited = _as_parents(touched.where("before IS NULL AND n_batches > 1"))
-            wanted = WantedIds.of(awaited, PARENT_ID)
-            if wanted.count:
-                waiting = wanted.rows_in(self.table.history().where("NOT cleared")).select(*_CHILD)
-                adopted = _join_parents(waiting, awaited, most_parents, "left_semi")
-                entries.append(adopted.withColumn("cleared", F.lit(True)))
-            self.table.upsert(union_all(entries), batch_id)
+        # A cache would keep the stateful steps in the plan: joins of the batch with itself would run them again,
+        # and every task would report all their metrics to the driver.
+        touched = checkpointed(batch)
+        # A touched key is a parent on the feed, in the batch tables, or in both.
+        entries = [self._changed_without_parent(touched, 2 * touched.count())]
+        awaited = _as_parents(touched.where("before IS NULL AND n_batches > 1"))
+        wanted = WantedIds.of(awaited, PARENT_ID)
+        if wanted.count:
+            waiting = self.table.history().where("NOT cleared").select(*_CHILD)
+            waiting = wanted.rows_in(waiting) if wanted.listed else waiting
+            adopted = _join_parents(waiting, awaited, len(_PARENT_TYPES) * wanted.count, "left_semi")
+            entries.append(adopted.withColumn("cleared", F.lit(True)))
+        self.table.upsert(union_all(entries), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("cleared")

@@ -31,6 +31,12 @@ def test_a_large_batch_shuffles_only_itself(spark, as_if_large, table):
     assert "Exchange" not in stored_side
 
 
+def test_a_batch_too_large_to_list_is_not_broadcast(spark, table):
+    found = table.rows_for(spark.range(2000).selectExpr("2048 * id AS key"))
+    assert_rows(found, [(4096 * value, value) for value in range(1000)])
+    assert "Broadcast" not in executed_plan(found)
+
+
 def test_a_sorted_keyed_table_is_pruned_before_and_after_its_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"id": "bigint", "parent": "bigint"}, ["id"], sorted_by="parent")
     table.upsert(spark.range(400_000, numPartitions=1).selectExpr("id", "id * 7919 % 400000 AS parent"), 0)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
 from loanloom.jobs.scoring import score_applications, train_scorer
@@ -30,6 +31,7 @@ from loanloom.streaming.source import FeedSource, replay
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    executed_plan,
     feed_line,
     feed_of,
     pairwise_auc,
@@ -270,6 +272,17 @@ def test_an_orphan_is_cleared_by_a_later_parent_or_by_a_correction(spark, inbox,
         assert_rows(job.catch_up(inbox.deliver(lines)).read(), orphans)
 
 
+def test_the_parents_of_a_large_batch_do_not_pass_through_the_driver(spark, output, monkeypatch):
+    job = Orphans(spark, output, spark.range(1).toDF("sk_id_curr"), spark.range(1, 15_000).toDF("sk_id_prev"))
+    text = F.replace(F.lit(payment_line(777, 1)), F.lit("777"), F.col("id").cast("string"))
+    lines = spark.range(15_000).select(F.col("id").alias("line_id"), text.alias("line_text"))
+    entries = []
+    monkeypatch.setattr(job.table, "upsert", lambda rows, batch_id: entries.append(rows))
+    job.process(job.transform(lines), 0)
+    assert_rows(entries[0].select(*job.table.columns), [("installment", "0-1-1", 0, 0, False)])
+    assert "Broadcast" not in executed_plan(entries[0])
+
+
 @pytest.mark.parametrize(("tables", "lowest_auc"), [("small_dir", 0.65), ("odd_dir", 0.0)])
 def test_live_scores_equal_batch_scores_of_the_documents(spark, request, tables, lowest_auc):
     data_dir = request.getfixturevalue(tables)
