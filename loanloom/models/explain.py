@@ -1,5 +1,6 @@
 """What the models rely on: weights per hash slot, and importance per original column."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,12 +13,12 @@ from loanloom.models.scorer import Scorer
 from loanloom.operators.roc import SCORE_NAME, exact_auc, stacked_scores
 from loanloom.operators.splits import SEED
 from loanloom.runtime.literals import small_table
-from loanloom.runtime.scratch import checkpointed
-from loanloom.runtime.session import shuffle_partitions
+from loanloom.runtime.scratch import stored
 from loanloom.schemas import BORROWER, LABEL
 
 # Values are permuted within random groups of about this many rows.
 _ROWS_PER_GROUP = 500
+_MOST_ROWS_PER_TASK = 100_000
 _UNCHANGED = -1
 
 
@@ -42,8 +43,11 @@ def slot_weight_table(scorer: Scorer, features: DataFrame) -> DataFrame:
 
 
 def _permuted_copies(rows: DataFrame, columns: Sequence[str], n_rows: int, seed: int) -> DataFrame:
-    """Each row unchanged, and once per column with that column's value taken from a random other row."""
-    spark = rows.sparkSession
+    """Each row unchanged, and once per column with that column's value taken from a random other row.
+
+    A copy that would equal its row is left out, and the row stands in for it: ``variants`` lists the positions of
+    the columns that a copy counts for.
+    """
     n_groups = max(1, n_rows // _ROWS_PER_GROUP)
     ring = Window.partitionBy("_group").orderBy(uniform(BORROWER, seed, "permutation order"), BORROWER)
     values = F.struct(*map(quoted, columns))
@@ -51,13 +55,20 @@ def _permuted_copies(rows: DataFrame, columns: Sequence[str], n_rows: int, seed:
         f"if(variant = {position}, _donor.{quoted(name)}, {quoted(name)}) AS {quoted(name)}"
         for position, name in enumerate(columns)
     )
+    equal = ", ".join(
+        f"if(_donor.{quoted(name)} <=> {quoted(name)}, {position}, NULL)" for position, name in enumerate(columns)
+    )
     # A fixed number of partitions, because their size says little about the work after the explode.
+    # They are few, because every task has to unpack the models.
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     return (
         rows.withColumn("_group", one_of(n_groups, BORROWER, seed, "permutation group"))
-        .repartition(shuffle_partitions(spark), "_group")
+        .repartition(n_tasks, "_group")
         .withColumn("_donor", F.coalesce(F.lead(values).over(ring), F.first(values).over(ring)))
-        .withColumn("variant", F.expr(f"explode(sequence({_UNCHANGED}, {len(columns) - 1}))"))
-        .selectExpr("variant", LABEL, *swapped)
+        .withColumn("_equal", F.expr(f"array_compact(array({equal}))"))
+        .withColumn("variant", F.expr(f"explode(array_except(sequence({_UNCHANGED}, {len(columns) - 1}), _equal))"))
+        .withColumn("variants", F.expr(f"if(variant = {_UNCHANGED}, array_append(_equal, variant), array(variant))"))
+        .selectExpr("variants", LABEL, *swapped)
     )
 
 
@@ -75,7 +86,8 @@ def permutation_importances(scorer: Scorer, held_out: DataFrame, n_rows: int, se
         drops) and ``importance_rank`` from 1.
     """
     columns = scorer.encoding.columns
-    scored = checkpointed(scorer.score(_permuted_copies(held_out, columns, n_rows, seed), "variant", LABEL))
+    copies = scorer.score(_permuted_copies(held_out, columns, n_rows, seed), "variants", LABEL)
+    scored = stored(copies.select(F.explode("variants").alias("variant"), LABEL, *scorer.models), "permuted-scores")
     rated = exact_auc(stacked_scores(scored, list(scorer.models), ["variant"]), [SCORE_NAME, "variant"])
     auc = {(row[SCORE_NAME], row["variant"]): row["auc"] for row in rated.collect()}
 

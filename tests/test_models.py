@@ -210,6 +210,24 @@ def test_permutation_finds_the_deciding_column_among_those_that_share_its_slot(s
     assert_rows(importances, [("risk", 1.0), ("noise", 0.0), ("constant", 0.0)])
 
 
+def test_a_copy_that_equals_its_row_is_not_scored_again(spark, monkeypatch):
+    rows = spark.range(100).selectExpr(
+        "id AS sk_id_curr", "int(id > 70) AS label", "id AS risk", "'x' AS constant", "double(NULL) AS absent"
+    )
+    encoding = Encoding.of(rows, use_id=False)
+    fitted = Scorer.train(daily_models("lr"), encoding.encode(rows, "label"), encoding)
+    n_scored, score = [], Scorer.score
+
+    def counting_score(self, copies, *carried):
+        n_scored.append(copies.count())
+        return score(self, copies, *carried)
+
+    monkeypatch.setattr(Scorer, "score", counting_score)
+    importances = permutation_importances(fitted, rows, n_rows=100).select("column_name", "importance")
+    assert_rows(importances, [("risk", 1.0), ("constant", 0.0), ("absent", 0.0)])
+    assert n_scored == [200]
+
+
 def test_the_column_that_a_model_needs_most_is_a_strong_predictor_on_its_own(spark, small_dir):
     strengths = dict(tuples(run_sql(f"SELECT column_name, strength FROM ({FEATURE_AUC_RANKING})", small_dir)))
     ranking = models.column_importances(spark, small_dir).toPandas().set_index("column_name")
