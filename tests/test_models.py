@@ -129,6 +129,12 @@ def test_a_lone_fit_gets_more_partitions_only_when_they_grow_too_big():
     assert [partition_count(n_rows) for n_rows in sizes] == [1, 4, 12, 12, 50]
 
 
+def test_six_times_the_rows_shuffle_at_most_three_times_the_histograms(examples):
+    layouts = [replace(examples, n_rows=n_rows).for_many_fits() for n_rows in (2_000_000, 12_000_000)]
+    assert [layout.rows.rdd.getNumPartitions() for layout in layouts] == [4, 12]
+    assert all(layout.rows.count() == examples.n_rows for layout in layouts)
+
+
 def test_the_first_of_equally_good_points_wins():
     assert best_position([0.7, None, 0.8, 0.8]) == 2
     assert best_position([None, None]) == 0
