@@ -135,6 +135,11 @@ def test_six_times_the_rows_shuffle_at_most_three_times_the_histograms(examples)
     assert all(layout.rows.count() == examples.n_rows for layout in layouts)
 
 
+def test_a_large_table_is_encoded_into_few_partitions_without_losing_a_row(feature_table, examples):
+    large = Examples.encode(feature_table.unfilled, examples.encoding, n_rows=12_000_000)
+    assert (large.rows.rdd.getNumPartitions(), large.rows.count()) == (12, examples.n_rows)
+
+
 def test_the_first_of_equally_good_points_wins():
     assert best_position([0.7, None, 0.8, 0.8]) == 2
     assert best_position([None, None]) == 0
