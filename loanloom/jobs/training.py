@@ -29,6 +29,11 @@ def _by_name(ratings: DataFrame) -> dict[str, Row]:
     return {row[SCORE_NAME]: row for row in ratings.collect()}
 
 
+def _test_votes(scorer: Scorer, examples: Examples) -> DataFrame:
+    """The test rows' probabilities and votes, computed once, because rating them reads them several times."""
+    return checkpointed(with_votes(scorer.predict(examples.part(TEST)), VOTERS).select(LABEL, *RATED))
+
+
 def _feature_summary(features: FeatureTable) -> dict[str, object]:
     return {
         "n_dropped_columns": {table: len(names) for table, names in features.dropped.items()},
@@ -59,7 +64,7 @@ def run_daily_training(
     features = build_features(parsed_once(read_loan_csvs(spark, input_dir, csv_options)), null_limit)
     examples = Examples.of(features)
     scorer = Scorer.train(DAILY_MODELS, examples.part(TRAIN), examples.encoding, default_class(examples.rows))
-    rated = _by_name(auc_per_column(with_votes(scorer.predict(examples.part(TEST)), VOTERS), RATED))
+    rated = _by_name(auc_per_column(_test_votes(scorer, examples), RATED))
     n_slots = examples.encoding.n_slots
     return report_metrics(
         spark,
@@ -119,7 +124,7 @@ def run_tuned_ensemble(
     examples = Examples.encode(labelled(applications), encoding, applications.count())
     scorer = Scorer.train(TUNED_MODELS, examples.part(TRAIN), encoding, default_class(labelled(layout)))
 
-    votes = checkpointed(with_votes(scorer.predict(examples.part(TEST)), VOTERS).select(LABEL, *RATED))
+    votes = _test_votes(scorer, examples)
     rated = _by_name(auc_per_column(votes, RATED))
     decided = _by_name(decision_auc(votes, RATED, CUTOFF))
     return report_metrics(

@@ -3,6 +3,7 @@
 import json
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,21 @@ def test_the_daily_job_rates_three_models_and_four_votes(spark, csv_dir, tmp_pat
     assert "entrances_avg" in dropped and "floorsmax_avg" not in dropped
 
 
+def test_the_daily_job_scores_each_test_application_once(spark, csv_dir, tmp_path, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def probability(borrower):
+        n_scored.add(1)
+        return borrower % 100 / 100
+
+    def predict(encoded):
+        scored = encoded.withColumn("rf", F.udf(probability, "double").asNondeterministic()("sk_id_curr"))
+        return scored.selectExpr("label", "rf", "rf AS lr", "rf AS gbt")
+
+    monkeypatch.setattr(Scorer, "train", lambda *arguments: SimpleNamespace(predict=predict))
+    assert run_daily_training(spark, csv_dir, str(tmp_path)).first().n_test == n_scored.value
+
+
 def test_the_experiment_publishes_what_its_metrics_are_made_of(spark, csv_dir, tmp_path: Path):
     rows = run_experiment(spark, csv_dir, str(tmp_path)).collect()
     predictions = read_published(spark, f"{tmp_path}/predictions").toPandas()
