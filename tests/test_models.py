@@ -9,11 +9,13 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
-from loanloom.models.classifiers import Boosted, Forest, Logistic, daily_models
+from loanloom.models import tuning
+from loanloom.models.classifiers import Boosted, Forest, Logistic, daily_models, fit, with_probability
 from loanloom.models.diagnostics import PENALTIES, penalty_path
 from loanloom.models.encoding import Encoding
 from loanloom.models.examples import Examples, default_class, partition_count
 from loanloom.models.explain import permutation_importances
+from loanloom.models.forests import with_staged_probabilities
 from loanloom.models.scorer import Scorer
 from loanloom.models.tuning import best_position, cross_validate
 from loanloom.operators.features import build_features
@@ -118,6 +120,35 @@ def test_cross_validation_equals_a_separate_spark_run_for_each_point(examples):
         assert trial.mean_auc == pytest.approx(plain.fit(with_fold(examples.rows)).avgMetrics[0], abs=1e-9)
 
 
+def test_forests_of_one_size_share_a_fit_and_are_rated_as_if_fitted_alone(examples, monkeypatch):
+    points, fitted = [Forest(3, 2), Forest(3, 6), Forest(2, 4)], []
+    alone = [cross_validate(examples, [point])[0] for point in points]
+
+    def recording_fit(settings, rows):
+        fitted.append(settings)
+        return fit(settings, rows)
+
+    monkeypatch.setattr(tuning, "fit", recording_fit)
+    assert cross_validate(examples, points) == alone
+    assert len(fitted) == 6 and set(fitted) == {Forest(3, 6), Forest(2, 4)}
+
+
+@pytest.mark.parametrize("num_trees", [1, 5])
+def test_the_top_of_a_deep_forest_scores_exactly_like_a_shallow_one(examples, num_trees):
+    depths = (0, 2, 5, 12)
+    forests = [fit(Forest(num_trees, depth), examples.part(TRAIN)) for depth in depths]
+    scored = with_staged_probabilities(examples.rows, forests[-1], depths, "staged")
+    for depth, forest in zip(depths, forests):
+        scored = with_probability(scored, forest, f"alone_{depth}")
+    rows = scored.collect()
+    assert [row.staged for row in rows] == [[row[f"alone_{depth}"] for depth in depths] for row in rows]
+
+
+def test_a_forest_whose_levels_may_take_several_passes_keeps_its_own_fit():
+    points = [Forest(30, 10), Forest(30, 15), Forest(30, 20)]
+    assert tuning._fits_needed(points, n_slots=70) == {Forest(30, 20): [0, 2], Forest(30, 15): [1]}
+
+
 def test_large_tables_are_tuned_in_few_partitions_and_within_memory(spark, examples):
     assert replace(examples, n_rows=2_000_000).for_many_fits().rows.rdd.getNumPartitions() == 4
     filling_memory = replace(examples, n_rows=spark.sparkContext.defaultParallelism * 1_000_000)
