@@ -16,6 +16,7 @@ from loanloom.operators.splits import TEST, TRAIN
 from loanloom.operators.voting import WEIGHTINGS, align_by_key, with_votes
 from loanloom.runtime.concurrency import map_concurrently
 from loanloom.runtime.scratch import checkpointed, stored
+from loanloom.runtime.session import temporary_settings
 from loanloom.schemas import APPLICATION, BORROWER, LABEL, TARGET, LoanTables
 from loanloom.sinks.metrics import report_metrics
 from loanloom.sinks.versions import publish
@@ -24,6 +25,10 @@ from loanloom.sources.tables import read_csv_table, read_loan_csvs
 VOTERS = tuple(DAILY_MODELS)
 RATED = (*VOTERS, *WEIGHTINGS)
 
+# Code generated for a whole stage reads all columns in one method, too long for the JVM to compile, and merely
+# planning the training summary with it serialises the whole forest.
+_FOR_WIDE_ROWS_AND_DEEP_TREES = {"spark.sql.codegen.wholeStage": "false"}
+
 
 def _by_name(ratings: DataFrame) -> dict[str, Row]:
     return {row[SCORE_NAME]: row for row in ratings.collect()}
@@ -121,8 +126,9 @@ def run_tuned_ensemble(
     require_columns(layout.columns, [TARGET], layout_csv)
     require_columns(applications.columns, [BORROWER, *layout.columns], "the training data")
     encoding = Encoding.of(labelled(layout))
-    examples = Examples.encode(labelled(applications), encoding, applications.count())
-    scorer = Scorer.train(TUNED_MODELS, examples.part(TRAIN), encoding, default_class(labelled(layout)))
+    with temporary_settings(spark, _FOR_WIDE_ROWS_AND_DEEP_TREES):
+        examples = Examples.encode(labelled(applications), encoding, applications.count())
+        scorer = Scorer.train(TUNED_MODELS, examples.part(TRAIN), encoding, default_class(labelled(layout)))
 
     votes = _test_votes(scorer, examples)
     rated = _by_name(auc_per_column(votes, RATED))

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
 from loanloom.models.encoding import FEATURES
+from loanloom.models.forests import with_probability_tree_by_tree
 from loanloom.operators.reshape import computed_once
 from loanloom.operators.splits import SEED
 from loanloom.schemas import LABEL
 
 # One double for each of the two classes.
 _BYTES_PER_BIN = 16
+# Every task unpacks its own copy of a model, and a deep forest grows with its training rows.
+_MOST_NODES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -113,6 +116,9 @@ def with_probability(rows: DataFrame, model: Model, name: str, default_class: in
 
     It is one half where inputs are so large that they overflow in both directions.
     """
+    is_large_forest = isinstance(model, RandomForestClassificationModel) and model.totalNumNodes > _MOST_NODES_PER_TASK
+    if is_large_forest and not rows.isStreaming:
+        return with_probability_tree_by_tree(rows, model, name, default_class)
     only_probability = {model.probabilityCol: name, model.rawPredictionCol: "", model.predictionCol: ""}
     probability = F.nanvl(vector_to_array(F.col(name))[default_class], F.lit(0.5))
     return model.transform(rows, only_probability).withColumn(name, probability)

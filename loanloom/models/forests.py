@@ -1,5 +1,6 @@
-"""Applying a fitted random forest: at several depths at once."""
+"""Applying a fitted random forest: at several depths at once, or tree by tree when it is large."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.models.encoding import FEATURES
-from loanloom.runtime.scratch import scratch_folder
+from loanloom.operators.reshape import union_all
+from loanloom.runtime.concurrency import map_concurrently
+from loanloom.runtime.scratch import checkpointed, scratch_folder
+
+_MOST_TREES_AT_ONCE = 12
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 def _node_tables(spark: SparkSession, model: RandomForestClassificationModel) -> list[pd.DataFrame]:
@@ -77,3 +83,31 @@ def with_staged_probabilities(
         return pa.ListArray.from_arrays(offsets, (votes[..., 1] / votes.sum(axis=2)).ravel())
 
     return rows.withColumn(name, probabilities(vector_to_array(F.col(FEATURES))))
+
+
+def with_probability_tree_by_tree(
+    rows: DataFrame, model: RandomForestClassificationModel, name: str, class_index: int
+) -> DataFrame:
+    """Add the probability of a class. Each tree votes in tasks of its own, so that no task unpacks the forest.
+
+    The votes are computed at once, and added in the order of the trees to give the forest's result to the last bit.
+    """
+    spark, trees = rows.sparkSession, model.trees
+    numbered = checkpointed(rows.withColumn("_row", F.monotonically_increasing_id()))
+    at_once = min(len(trees), _MOST_TREES_AT_ONCE)
+    # At least two for each tree, because Spark reads a union of single partitions in one task.
+    n_tasks = max(2, spark.sparkContext.defaultParallelism / at_once, numbered.count() / _MOST_ROWS_PER_TASK)
+    inputs = numbered.select("_row", FEATURES).coalesce(math.ceil(n_tasks))
+
+    def votes(position: int) -> DataFrame:
+        tree = trees[position]
+        only_counts = {tree.rawPredictionCol: "counts", tree.probabilityCol: "", tree.predictionCol: ""}
+        counts = tree.transform(inputs, only_counts).select("_row", vector_to_array(F.col("counts")).alias("counts"))
+        shares = ", ".join(f"coalesce(try_divide(counts[{k}], counts[0] + counts[1]), 0) AS p{k}" for k in (0, 1))
+        return checkpointed(counts.selectExpr("_row", f"struct({position} AS tree, {shares}) AS vote"))
+
+    all_votes = union_all(map_concurrently(spark, votes, range(len(trees)), at_once))
+    per_row = all_votes.repartition("_row").groupBy("_row").agg(F.sort_array(F.collect_list("vote")).alias("votes"))
+    sums = [F.aggregate(f"votes.p{k}", F.lit(0.0), lambda total, share: total + share) for k in (0, 1)]
+    probabilities = per_row.select("_row", (sums[class_index] / (sums[0] + sums[1])).alias(name))
+    return numbered.join(probabilities.hint("merge"), "_row").drop("_row")

@@ -9,7 +9,7 @@ from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from loanloom.errors import LoanloomError
-from loanloom.models import tuning
+from loanloom.models import classifiers, tuning
 from loanloom.models.classifiers import Boosted, Forest, Logistic, daily_models, fit, with_probability
 from loanloom.models.diagnostics import PENALTIES, penalty_path
 from loanloom.models.encoding import Encoding
@@ -95,6 +95,16 @@ def test_the_probability_is_that_of_default_whichever_class_it_is(examples):
     assert_rows(first.predict(examples.rows), tuples(second.predict(examples.rows)))
 
 
+@pytest.mark.parametrize("index", [0, 1])
+def test_a_large_forest_gives_the_same_scores_without_being_applied_whole(examples, monkeypatch, index):
+    forest = fit(Forest(5, 8), examples.part(TRAIN), index)
+    twice = examples.rows.union(examples.rows)
+    expected = with_probability(twice, forest, "rf", index).orderBy("sk_id_curr").collect()
+    monkeypatch.setattr(classifiers, "_MOST_NODES_PER_TASK", forest.totalNumNodes - 1)
+    monkeypatch.setattr(forest, "transform", lambda *arguments: pytest.fail("every task got the whole forest"))
+    assert with_probability(twice, forest, "rf", index).orderBy("sk_id_curr").collect() == expected
+
+
 def test_a_table_without_defaults_is_fitted_but_cannot_be_rated(examples):
     repaid = replace(examples, rows=examples.rows.withColumn("label", F.lit(0)))
     fitted = Scorer.train(SMALL_MODELS, repaid.rows, repaid.encoding)
